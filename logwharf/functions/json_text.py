@@ -8,7 +8,9 @@ together by a broken upload would pass as one. Each text is therefore parsed ins
 closes properly around exactly one value.
 """
 
+import operator
 from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +58,11 @@ def _record(text: Column, shape: DataType) -> Column:
     return let(_parse(text, shape), content)
 
 
+def _is_reprinted(value: Column) -> Column:
+    # The byte comparisons spare nearly all values the regular expression.
+    return (value < ":") & (value.contains(".") | value.startswith('"')) & value.rlike(_REPRINTED_FRACTION)
+
+
 def _fractions_quoted(text: Column) -> Column:
     return F.regexp_replace(text, _KEY_AND_FRACTION, '$1"$2"')
 
@@ -86,21 +93,22 @@ def with_fields(
     Columns named in ``strings_only`` are null unless their JSON value is a string.
     """
     text = F.col(text_column)
-    quoted = _fractions_quoted(text)
     shape = _shape({path: VariantType() if name in strings_only else StringType() for name, path in paths.items()})
 
     def field(record: Column, name: str) -> Column:
-        value = record
-        for key in paths[name].split("."):
-            value = value[key]
-        if name in strings_only:
-            return F.when(json_kind(value) == "string", value.cast("string"))
-        return F.when(value.rlike(_REPRINTED_FRACTION), F.get_json_object(quoted, f"$.{paths[name]}")).otherwise(value)
+        value = reduce(operator.getitem, paths[name].split("."), record)
+        return F.when(json_kind(value) == "string", value.cast("string")) if name in strings_only else value
+
+    def as_written(value: Column, path: Column) -> Column:
+        return F.when(_is_reprinted(value), F.call_function("get_json_object", _fractions_quoted(text), path)).otherwise(value)
 
-    def columns(record: Column) -> Column:
-        return F.struct(record.isNotNull().alias(flag), *[field(record, name).alias(name) for name in paths])
+    def fields(record: Column) -> Column:
+        values = F.array(*[field(record, name) for name in paths])
+        return F.when(record.isNotNull(), F.zip_with(values, F.lit([f"$.{path}" for path in paths.values()]), as_written))
 
-    return rows.select("*", F.inline(F.transform(F.array(_record(text, shape)), columns)))
+    parsed = rows.withColumn("_fields", once(let(_record(text, shape), fields)))
+    named = [f"_fields[{place}] AS {name}" for place, name in enumerate(paths)]
+    return parsed.selectExpr("* EXCEPT (_fields)", f"_fields IS NOT NULL AS {flag}", *named)
 
 
 def with_members(rows: DataFrame, text_column: str) -> DataFrame:
@@ -109,7 +117,7 @@ def with_members(rows: DataFrame, text_column: str) -> DataFrame:
     shape = MapType(StringType(), StringType())
 
     def as_written(key: Column, value: Column) -> Column:
-        return F.when(value.rlike(_REPRINTED_FRACTION), _record(_fractions_quoted(text), shape)[key]).otherwise(value)
+        return F.when(_is_reprinted(value), _record(_fractions_quoted(text), shape)[key]).otherwise(value)
 
     opened = rows.withColumn("members", once(F.transform_values(_record(text, shape), as_written)))
     return opened.withColumn("is_record", F.col("members").isNotNull())

@@ -42,8 +42,9 @@ def with_day(staged: DataFrame) -> DataFrame:
 
 def count_texts(staged: DataFrame) -> DataFrame:
     """One row per distinct record that has a day, with its number of copies in ``adet``."""
-    dated = with_day(staged.select("log_text")).where(F.col("tarih").isNotNull())
-    return dated.groupBy("log_text", "tarih").agg(F.count("*").alias("adet")).select("log_text", "adet", "tarih")
+    # Counting first means that a text is parsed once, however many copies it has.
+    counted = staged.groupBy("log_text").agg(F.count("*").alias("adet"))
+    return with_day(counted).where(F.col("tarih").isNotNull())
 
 
 def with_event_keys(staged: DataFrame, *fields: str) -> DataFrame:

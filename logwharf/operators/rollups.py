@@ -1,9 +1,23 @@
-"""Labels for the levels of a rollup."""
+"""Counts at several levels of detail in one result."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def level_name(*finest_to_coarsest: str) -> Column:
-    """``level``, the name of a rollup row's level. It tells a column that was left out from a null value."""
-    return F.lit(list(finest_to_coarsest))[F.bit_count(F.grouping_id())].alias("level")
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """``rows`` and one row of nulls. Aggregates skip it, but it makes a total appear even where there are no rows."""
+    return rows.unionByName(rows.sparkSession.range(0, 1, numPartitions=1).select(), allowMissingColumns=True)
+
+
+def roll_up(rows: DataFrame, keys: Sequence[str], levels: Sequence[str], **counts: Column) -> DataFrame:
+    """``counts`` for every prefix of ``keys``. The first count must be positive for any group of real rows.
+
+    ``level`` names a row's prefix, with ``levels`` running from all keys to none. It tells a key that was left
+    out from a null value.
+    """
+    level = F.lit(list(levels))[F.bit_count(F.grouping_id())].alias("level")
+    totals = [F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()]
+    is_wanted = (F.col(next(iter(counts))) > 0) | (F.col("level") == levels[-1])
+    return with_blank_row(rows).rollup(*keys).agg(level, *totals).where(is_wanted).select("level", *keys, *counts)

@@ -122,3 +122,23 @@ class TextCounts(IncrementalTable):
 
     def summarise(self, evidence: DataFrame) -> DataFrame:
         return evidence.groupBy("log_text", "tarih").agg(F.sum("adet").alias("adet"))
+
+
+def refresh_from_landing(warehouse: Warehouse) -> set[Partition]:
+    """Bring the count and structured tables up to date with the landing table, and return the days rewritten.
+
+    The tables end up as steps 2 to 4 would build them, but only the loads that no earlier refresh took are read.
+    These are noted first, so that an interrupted refresh is repeated with exactly the same loads.
+    """
+    begun, finished = warehouse.journal("refreshes/begun"), warehouse.journal("refreshes/finished")
+    refreshes = {name: begun.read(name)["loads"] for name in begun.names()}
+    if new_loads := sorted(warehouse.landing.partitions().difference(*refreshes.values())):
+        name = f"refresh_{len(refreshes):09d}"
+        refreshes[name] = begun.write(name, loads=new_loads)["loads"]
+    days = set()
+    for name in sorted(refreshes.keys() - finished.names()):
+        payloads = events.staged_payloads(warehouse.landing.read(refreshes[name]))
+        for kind in (TextCounts, StructuredEvents):
+            days |= kind(warehouse).apply(payloads, name)
+        finished.write(name)
+    return days

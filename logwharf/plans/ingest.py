@@ -12,7 +12,15 @@ from logwharf.functions.times import moment, utc_now
 from logwharf.operators.admission import accepted, admit_app_lines, rejected, slimmed
 from logwharf.operators.all_text import as_landing_rows
 from logwharf.operators.joins import count_by
-from logwharf.sources.exports import app_of, day_to_ingest, days_between, delivery_day_of, finished_exports, read_share
+from logwharf.sources.exports import (
+    app_of,
+    day_to_ingest,
+    days_between,
+    delivery_day_of,
+    finished_exports,
+    read_share,
+    with_origin,
+)
 from logwharf.sources.gzip_lines import unpack_whole_files
 from logwharf.storage.files import Location, cached, scratch_folder
 from logwharf.storage.landing import LandingFolder
@@ -38,6 +46,13 @@ def land(warehouse: Warehouse, arrivals: DataFrame, *, via_minute_files: bool =
     folder.location.discard()
 
 
+def land_export_lines(warehouse: Warehouse, lines: DataFrame, load_id: str, ingest_time: datetime) -> None:
+    """Land lines that are unpacked already, in the form of the archived ``app_log_lines``, as one load."""
+    labelled = with_origin(lines).withColumns({"ingest_ts": moment(ingest_time), "load_id": F.lit(load_id)})
+    with cached(slimmed(admit_app_lines(labelled), "app_id", "load_id")) as arrivals:
+        land(warehouse, arrivals)
+
+
 def _finished_loads(warehouse: Warehouse, days: Sequence[date], app_id: str | None) -> dict[str, tuple[str, str]]:
     """The day and app of each load in the ledger that concerns these folders. A load is ``<day>_<number>_<app>``."""
     wanted = {day.isoformat() for day in days}
@@ -121,13 +136,13 @@ def log_totals(report: DataFrame) -> DataFrame:
 def ingest_day(
     warehouse: Warehouse,
     share: Location,
-    app_id: str,
+    app_id: str | None = None,
     date_argument: str | None = None,
     *,
     ingest_time: datetime | None = None,
     lenient: bool = False,
 ) -> DataFrame:
-    """The daily ingest: land one app's exports of one day, by default yesterday. Returns the per-file report."""
+    """The daily ingest: land one day of one app or all, by default yesterday. Returns the per-file report."""
     now = ingest_time or utc_now()
     days = [day_to_ingest(date_argument, now)]
     files = read_share(share, days, app_id)

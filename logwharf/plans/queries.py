@@ -5,6 +5,7 @@ tables. The default dates are those of the March 2025 archive.
 """
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,7 +190,8 @@ def exports_to_structured(
 ) -> DataFrame:
     """The structured events after the export lines have gone through the ingest and all three steps."""
     warehouse = Warehouse.scratch(spark, "end-to-end")
-    workflow.run_from_export_lines(warehouse, archive.app_lines(spark, data_dir), "archive", ingest_time)
+    land = partial(ingest.land_export_lines, warehouse, archive.app_lines(spark, data_dir), "archive", ingest_time)
+    workflow.run_with_ingest(warehouse, "archive", land)
     return warehouse.structured.read().select(*HEADLINE_COLUMNS)
 
 

@@ -5,17 +5,14 @@ Each step replaces its table from an earlier one, so a step that failed is simpl
 
 import logging
 import time
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.times import moment
 from logwharf.operators import events
-from logwharf.operators.admission import admit_app_lines, slimmed
-from logwharf.plans.ingest import land
-from logwharf.sources.exports import finished_exports, with_origin
+from logwharf.sources.exports import finished_exports
 from logwharf.sources.gzip_lines import unpack_whole_files
 from logwharf.storage.files import cached
 from logwharf.storage.tables import Partition, Table
@@ -23,6 +20,7 @@ from logwharf.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STEPS = (2, 3, 4)
 PARSED_EVENTS_VIEW = "parsed_events"
 
 
@@ -63,15 +61,15 @@ def create_parsed_events_view(staged: DataFrame) -> DataFrame:
     return staged.sparkSession.table(PARSED_EVENTS_VIEW)
 
 
-def run_steps(warehouse: Warehouse, steps: Collection[int] = (2, 3, 4), landed: DataFrame | None = None) -> None:
+def run_steps(warehouse: Warehouse, steps: Collection[int] = STEPS, landed: DataFrame | None = None) -> None:
     """Run all steps or some, in order; a failure stops the run. Step 2 reads ``landed``, or the landing table."""
+    if unknown := set(steps) - set(STEPS):
+        raise ValueError(f"there is no step {min(unknown)}: choose among {STEPS}")
     work = {
         2: lambda: stage_landed_payloads(warehouse, warehouse.landing.read() if landed is None else landed),
         3: lambda: count_staged_texts(warehouse, warehouse.staging.read()),
         4: lambda: structure_staged_texts(warehouse, warehouse.staging.read()),
     }
-    if unknown := set(steps) - set(work):
-        raise ValueError(f"there is no step {min(unknown)}: choose among 2, 3 and 4")
     warehouse.create_workflow_tables()
     for step in sorted(steps):
         started = time.monotonic()
@@ -79,15 +77,12 @@ def run_steps(warehouse: Warehouse, steps: Collection[int] = (2, 3, 4), landed:
         log.info("step %d took %.1f s", step, time.monotonic() - started)
 
 
-def run_from_export_lines(warehouse: Warehouse, lines: DataFrame, run_id: str, ingest_time: datetime) -> None:
-    """Land export lines and run steps 2 to 4. Called again with its ``run_id``, a run goes on where it stopped."""
+def run_with_ingest(warehouse: Warehouse, run_id: str, ingest: Callable[[], object]) -> None:
+    """Call ``ingest`` as step 1, then run steps 2 to 4. Called again with its id, a run goes on where it stopped."""
     journal = warehouse.journal(f"runs/{run_id}")
-    if not journal.read("step-1"):
-        labelled = with_origin(lines).withColumns({"ingest_ts": moment(ingest_time), "load_id": F.lit(f"run_{run_id}")})
-        with cached(slimmed(admit_app_lines(labelled), "app_id", "load_id")) as arrivals:
-            land(warehouse, arrivals)
-        journal.write("step-1", finished=True)
-    for step in (2, 3, 4):
-        if not journal.read(f"step-{step}"):
-            run_steps(warehouse, [step])
+    for step, work in [(1, ingest), *[(step, partial(run_steps, warehouse, [step])) for step in STEPS]]:
+        if journal.read(f"step-{step}"):
+            log.info("run %s has finished step %d already", run_id, step)
+        else:
+            work()
             journal.write(f"step-{step}", finished=True)

@@ -10,7 +10,7 @@ from logwharf.functions.times import epoch_millis, instant_millis, wall_time
 from logwharf.operators.admission import admit_app_lines
 from logwharf.operators.app_records import app_records
 from logwharf.operators.joins import join_summary
-from logwharf.operators.rollups import level_name
+from logwharf.operators.rollups import roll_up
 from logwharf.operators.sequences import with_value_ranks
 from logwharf.sources.exports import day_folder, day_ingested
 
@@ -23,16 +23,15 @@ def count_ingested_lines(lines: DataFrame) -> DataFrame:
     """Lines read, accepted and rejected at the levels ``file``, ``folder``, ``app`` and ``all``."""
     arrivals = admit_app_lines(lines.withColumn("ingest_ts", F.lit(None).cast("timestamp_ntz")), for_landing=False)
     files = arrivals.groupBy(*_FILE).agg(F.count("*").alias("read"), F.count("reason").alias("rejected"))
-    counts = {
-        "n_files": F.count("*"),
-        "n_lines": F.sum("read"),
-        "n_accepted": F.sum("read") - F.sum("rejected"),
-        "n_rejected": F.sum("rejected"),
-    }
-    levels = files.rollup(*_FILE).agg(
-        level_name("file", "folder", "app", "all"), *[count.alias(name) for name, count in counts.items()]
+    return roll_up(
+        files,
+        _FILE,
+        ("file", "folder", "app", "all"),
+        n_files=F.count("read"),
+        n_lines=F.sum("read"),
+        n_accepted=F.sum("read") - F.sum("rejected"),
+        n_rejected=F.sum("rejected"),
     )
-    return levels.select("level", *_FILE, *counts)
 
 
 def locate_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logwharf.functions.times import real_date
 from logwharf.operators.joins import join_summary
@@ -44,27 +45,28 @@ def count_rule_failures(events: DataFrame, failing: DataFrame) -> DataFrame:
     return rules.join(failures, "rule", "left").fillna({"n_failed": 0})
 
 
-def compare_codecs(landed: DataFrame, folder: Location, codecs: Sequence[str] = BUILT_IN_CODECS) -> DataFrame:
-    """Write landed rows once per codec below ``folder``, and measure each copy's content and size as read back."""
-    spark = landed.sparkSession
-    copies = []
-    for codec in [checked_codec(spark, codec) for codec in codecs]:
-        copy = folder / codec
-        landed.write.parquet(copy.uri, compression=codec)
-        stored = spark.read.schema(landed.schema).parquet(copy.uri)
-        size = read_files(spark, [copy.uri], "*.parquet").agg(F.sum("length")).scalar()
-        copies.append(stored.select("*", F.lit(codec).alias("codec"), size.alias("file_bytes")))
-    copy_count, payload = F.col("count"), F.col("parsed_message")
+def _measure_copy(copy: Location, schema: StructType) -> DataFrame:
+    n_equal, payload = F.col("count"), F.col("parsed_message")
+    size = read_files(copy.spark, [copy.uri], "*.parquet").agg(F.sum("length")).scalar()
     return (
-        reduce(DataFrame.unionByName, copies)
-        .groupBy("codec", "file_bytes", *landed.columns)
+        copy.spark.read.schema(schema)
+        .parquet(copy.uri)
+        .groupBy(*schema.names)
         .count()
-        .groupBy("codec")
         .agg(
-            F.sum(copy_count).alias("n_rows"),
+            F.sum(n_equal).alias("n_rows"),
             F.count("*").alias("n_distinct"),
-            F.sum(copy_count * F.coalesce(F.octet_length(payload), F.lit(0))).alias("payload_bytes"),
-            F.sum(F.when(payload.isNull(), copy_count).otherwise(0)).alias("n_null_payloads"),
-            F.max("file_bytes").alias("file_bytes"),
+            F.sum(n_equal * F.octet_length(payload)).alias("payload_bytes"),
+            F.sum(F.when(payload.isNull(), n_equal)).alias("n_null_payloads"),
         )
+        .fillna(0)
+        .select(F.lit(copy.name).alias("codec"), "*", size.alias("file_bytes"))
     )
+
+
+def compare_codecs(landed: DataFrame, folder: Location, codecs: Sequence[str] = BUILT_IN_CODECS) -> DataFrame:
+    """Write landed rows once per codec below ``folder``, and measure each copy's content and size as read back."""
+    copies = [folder / checked_codec(landed.sparkSession, codec) for codec in codecs]
+    for copy in copies:
+        landed.write.parquet(copy.uri, compression=copy.name)
+    return reduce(DataFrame.unionByName, [_measure_copy(copy, landed.schema) for copy in copies])

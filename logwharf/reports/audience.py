@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logwharf.functions.times import monday_of
 from logwharf.operators.activity import activity_date
 from logwharf.operators.app_records import app_records
-from logwharf.operators.rollups import level_name
+from logwharf.operators.rollups import roll_up, with_blank_row
 from logwharf.schemas import APP_CRASH, SESSION_KEY
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KiB per day.
@@ -21,14 +21,14 @@ _SKETCH_BITS = 14
 
 def count_active_customers(events: DataFrame) -> DataFrame:
     """Events and exact distinct customers and sessions at the levels ``day_platform``, ``day`` and ``all``."""
-    sessions = events.groupBy("tarih", "dp_platform", *SESSION_KEY).count()
-    levels = sessions.rollup("tarih", "dp_platform").agg(
-        level_name("day_platform", "day", "all"),
-        F.sum("count").alias("n_events"),
-        F.count_distinct("customerid").alias("n_customers"),
-        F.count_distinct(*SESSION_KEY).alias("n_sessions"),
+    return roll_up(
+        events.groupBy("tarih", "dp_platform", *SESSION_KEY).count(),
+        ("tarih", "dp_platform"),
+        ("day_platform", "day", "all"),
+        n_events=F.sum("count"),
+        n_customers=F.count_distinct("customerid"),
+        n_sessions=F.count_distinct(*SESSION_KEY),
     )
-    return levels.select("level", "tarih", "dp_platform", "n_events", "n_customers", "n_sessions")
 
 
 def count_rolling_customers(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -116,10 +116,12 @@ def estimate_active_customers(day_sketches: DataFrame) -> DataFrame:
     day = F.col("activity_date")
     periods = F.create_map(F.lit("day"), day, F.lit("week"), monday_of(day), F.lit("all"), F.lit(None))
     return (
-        day_sketches.select(F.explode(periods).alias("period", "period_start"), "n_events", "customers")
+        with_blank_row(day_sketches)
+        .select(F.explode(periods).alias("period", "period_start"), "n_events", "customers")
+        .where(F.col("period_start").isNotNull() | (F.col("period") == "all"))
         .groupBy("period", "period_start")
         .agg(
-            F.sum("n_events").alias("n_events"),
+            F.coalesce(F.sum("n_events"), F.lit(0)).alias("n_events"),
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("est_customers"),
         )
     )

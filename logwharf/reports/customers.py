@@ -53,7 +53,7 @@ class CustomerProfiles:
         )
         stored = self.table.read()
         if not stored.inputFiles():
-            self.table.replace(self._merged(stored, days))
+            self.table.append(self._merged(stored, days))
             return
         taken_in = stored.select("customerid", F.explode("active_days").alias("activity_date"))
         new_days = settled(days.join(taken_in, ["customerid", "activity_date"], "left_anti"))

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""The Spark session of the command line, and the tuning that suits the library's jobs."""
 
 from collections.abc import Mapping
 
@@ -11,21 +11,28 @@ TUNING = {
     # A small batch that fills many folders is still worth writing on many cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """``spark`` with each entry of ``TUNING`` that neither the cluster nor the caller has set."""
+    tuning = dict(TUNING)
+    if spark.sparkContext.master.startswith("local"):
+        # One listing task per day or minute folder only pays where a listing is a network call.
+        tuning[_LISTING_TASKS] = str(spark.sparkContext.defaultParallelism)
+    for name, value in tuning.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Whatever the cluster or ``settings`` configure wins over the tuning here."""
+    """Start or join a tuned session. Without ``master`` it is the one that ``spark-submit`` names."""
     builder = (
         SparkSession.builder.appName("logwharf")
         .config("spark.ui.enabled", "false")
+        # Recording the Python line behind each column expression makes building a plan four times slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    # Spark would otherwise start one listing task for each day or minute folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    for name, value in {**TUNING, **listing}.items():
-        if not configured.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    return tuned((builder.master(master) if master else builder).getOrCreate())

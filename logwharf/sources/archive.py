@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf.schemas import STRUCTURED_EVENTS
+from logwharf.session import tuned
 from logwharf.storage.files import Location
 
 DATASETS = {
@@ -34,8 +35,8 @@ def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``DATASETS``, as it is stored."""
-    return spark.read.schema(DATASETS[name]).parquet(_location(spark, data_dir, name).uri)
+    """One of ``DATASETS``, as it is stored. Every query starts here, so the session gets the library's tuning."""
+    return tuned(spark).read.schema(DATASETS[name]).parquet(_location(spark, data_dir, name).uri)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

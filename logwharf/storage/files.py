@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import tempfile
@@ -24,20 +25,26 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str | PathLike):
         self.spark = spark
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(str(uri))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._fs.makeQualified(path).toString().removesuffix("/")
         self._made_by_this_run = False
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, name: str) -> Location:
-        child = Location(self.spark, f"{self.uri}/{name}")
-        child._made_by_this_run = self._made_by_this_run and self.holds(child)
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} is not a path within a folder")
+        child = copy.copy(self)
+        child.uri = f"{self.uri}/{name}"
         return child
 
+    @property
+    def _path(self) -> Any:
+        return self._new_path(self.uri)
+
     @property
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
@@ -64,12 +71,18 @@ class Location:
         child._made_by_this_run = True
         return child
 
+    def _entries(self) -> Iterator[str]:
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def names(self) -> list[str]:
         """The entries of this folder, without the markers and checksums that Spark also skips."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries())
+
+    def any_entry(self) -> Location | None:
+        """One of the entries that ``names`` lists, at a cost that does not grow with their number."""
+        return next((self / name for name in self._entries()), None)
 
     def matches(self, pattern: str) -> list[str]:
         """The URIs below this folder that match a glob pattern."""

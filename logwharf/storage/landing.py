@@ -66,7 +66,8 @@ def read_landed_files(folder: Location, files: Sequence[str]) -> DataFrame:
     """
     rows = folder.spark.read.option("mergeSchema", "true").parquet(*[f"{folder}/{path}" for path in files])
     own_name = folder.path_within(F.col("_metadata.file_path"))
-    return rows.withColumn("landed_file", F.coalesce(*{"landed_file"} & set(rows.columns), own_name))
+    has_earlier_name = "landed_file" in rows.columns
+    return rows.withColumn("landed_file", F.coalesce("landed_file", own_name) if has_earlier_name else own_name)
 
 
 class LandingFolder:
@@ -135,8 +136,7 @@ def _move_contents(source: Location, target: Location) -> None:
 class AfterLoad:
     """What becomes of a landed file once its rows are safe elsewhere: ``keep``, ``archive`` or ``delete``.
 
-    Only files in a scratch folder of the same run can be deleted. Other files are archived, and the
-    archive's own retention rule decides how long they live.
+    Only files in a scratch folder of the same run can be deleted. Files of anyone else are kept or archived.
     """
 
     action: str = "keep"

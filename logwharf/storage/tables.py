@@ -1,6 +1,6 @@
 """Parquet tables in the Spark catalog, written so that any write can safely be repeated."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +24,9 @@ def _folder_value(value: Partition) -> Partition:
     return value if value is None else value.replace("\0", _NUL) or _EMPTY
 
 
-def _value_of_folder(folder: str) -> Partition:
-    value = unquote(folder.partition("=")[2])
-    return {_NULL_FOLDER: None, _EMPTY: ""}.get(value, value.replace(_NUL, "\0"))
+def _values_of_folder(folder: str) -> list[Partition]:
+    values = [unquote(level.partition("=")[2]) for level in folder.split("/")]
+    return [{_NULL_FOLDER: None, _EMPTY: ""}.get(value, value.replace(_NUL, "\0")) for value in values]
 
 
 def sql_text(text: str) -> str:
@@ -34,6 +34,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(values: Mapping[str, Partition]) -> str:
+    terms = [f"{name} = {'NULL' if text is None else sql_text(_folder_value(text))}" for name, text in values.items()]
+    return f"PARTITION ({', '.join(terms)})" if terms else ""
+
+
 def one_of(column: str, values: Collection[Partition]) -> Column:
     """Like ``isin``, but null matches null."""
     listed = F.col(column).isin([value for value in values if value is not None])
@@ -69,7 +74,7 @@ class Table:
         self._finish_rewrite()
 
     def _register(self, schema: str, codec: str) -> None:
-        has_files = bool(self.location.create().names())
+        has_files = self.location.create().any_entry() is not None
         layout = f"PARTITIONED BY ({', '.join(self.partitioned_by)})" if self.partitioned_by else ""
         self.spark.sql(
             f"""
@@ -97,15 +102,14 @@ class Table:
     def columns(self) -> list[str]:
         return self.spark.table(self.name).columns
 
-    def _folders(self) -> list[str]:
+    def _folders(self, **where: Partition) -> list[str]:
         if not self.partitioned_by:
             return []
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clause(where)}").collect()]
 
     def partitions(self, **where: Partition) -> set[Partition]:
         """The partitions that the catalog knows, optionally only where other partition columns have given values."""
-        specs = [dict(zip(self.partitioned_by, map(_value_of_folder, path.split("/")))) for path in self._folders()]
-        return {spec[self.partitioned_by[0]] for spec in specs if where.items() <= spec.items()}
+        return {_values_of_folder(folder)[0] for folder in self._folders(**where)}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or only those of ``partitions``; the files of other partitions are not even listed."""
@@ -130,15 +134,11 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Overwrite each partition that occurs in ``rows``, and empty those of ``partitions`` that do not."""
         folders = self._folders() if partitions else []
-        old_files = {
-            folder: (self.location / folder).names()
-            for folder in folders
-            if _value_of_folder(folder.split("/")[0]) in partitions
-        }
+        old_files = {at: (self.location / at).any_entry() for at in folders if _values_of_folder(at)[0] in partitions}
         self._insert(rows, overwrite=True)
-        # Every write names its files anew, so a folder with the same files as before received no row.
-        for folder, names in old_files.items():
-            if (self.location / folder).names() == names:
+        # Every write names its files anew, so a folder that still has an old one received no row.
+        for folder, old_file in old_files.items():
+            if old_file is not None and old_file.exists():
                 self._empty(folder)
 
     def rewrite(self, rows: DataFrame) -> None:
@@ -189,11 +189,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _empty(self, folder: str) -> None:
-        values = [_folder_value(_value_of_folder(part)) for part in folder.split("/")]
-        spec = ", ".join(
-            f"{name} = {'NULL' if value is None else sql_text(value)}"
-            for name, value in zip(self.partitioned_by, values)
-        )
-        nothing = ", ".join(["NULL"] * (len(self.columns) - len(values)))
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+        partition = _partition_clause(dict(zip(self.partitioned_by, _values_of_folder(folder))))
+        nothing = ", ".join(["NULL"] * (len(self.columns) - len(self.partitioned_by)))
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")

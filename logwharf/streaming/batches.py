@@ -1,5 +1,6 @@
 """How streams are paced, started and stopped."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,15 +11,18 @@ from logwharf.functions.times import utc_now
 from logwharf.plans.incremental import IncrementalTable
 from logwharf.storage.files import Journal, Location
 
+# A source is asked for about this many records per batch unless a job says otherwise.
+RECORDS_PER_BATCH = 10_000
+_POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class Pace:
-    """A batch of about ``records`` records every ``seconds`` seconds.
+    """A batch every ``seconds`` seconds.
 
     With ``until_caught_up`` batches follow each other at once, and the stream ends when nothing is pending.
     """
 
-    records: int = 10_000
     seconds: int = 1020
     until_caught_up: bool = False
 
@@ -47,14 +51,21 @@ def start_batches(
 
 
 def keep_current(table: IncrementalTable, stream: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-    """Upsert each batch of ``stream`` into ``table``."""
-    return start_batches(stream, table.apply, table.warehouse.checkpoint(table.name), pace)
+    """Upsert each batch of ``stream`` into ``table``, which this stream must have fed from its first row on."""
+    checkpoint = table.warehouse.checkpoint(table.name)
+    if not checkpoint.exists() and table.table.partitions():
+        raise ValueError(f"{table.name} has rows from elsewhere, which a new stream would overwrite or count again")
+    return start_batches(stream, table.apply, checkpoint, pace)
 
 
-def stop_cleanly(query: StreamingQuery, restart: Callable[[Pace], StreamingQuery]) -> None:
-    """Stop a running stream and land all that is pending, without waiting for its next interval.
+def run_until(stop: threading.Event, start: Callable[[Pace], StreamingQuery], pace: Pace = Pace()) -> None:
+    """Run the stream that ``start`` begins until it ends, fails or ``stop`` is set.
 
-    ``restart`` starts the same stream at a given pace.
+    A stop is clean: whatever is pending then still lands, without waiting for the next interval.
     """
-    query.stop()
-    restart(CATCH_UP).awaitTermination()
+    query = start(pace)
+    while not query.awaitTermination(_POLL_SECONDS):
+        if stop.is_set():
+            query.stop()
+            start(CATCH_UP).awaitTermination()
+            return
