@@ -4,8 +4,8 @@ A *record* is a text that is exactly one valid JSON object. A *field* is the val
 dotted path, as text: strings unescaped, numbers and booleans as written, objects and arrays as JSON.
 
 Left alone, Spark's parsers stop after the first value and ignore what follows, so two records glued
-together by a broken upload would pass as one. Each text is therefore parsed inside a frame, which only
-closes properly around exactly one value.
+together by a broken upload would pass as one. Each text is therefore parsed inside a frame: a list in which
+an end mark has to follow exactly one value.
 """
 
 import operator
@@ -18,7 +18,15 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from logwharf.functions.evaluation import let, once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "unfit",
+}
+
+_FRAME = "logwharf_frame"
+_END_MARK = f'{{"{_FRAME}":""}}'
 
 # How Spark prints a fraction that it was asked to read as text: 5.10 comes back as 5.1.
 _REPRINTED_FRACTION = r'^(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
@@ -30,30 +38,29 @@ _KINDS = {"ARR": "array", "BOO": "boolean", "VOI": "null", "OBJ": "object", "STR
 
 
 def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f",{_END_MARK}]}}"))
 
 
 def _parse(text: Column, shape: DataType) -> Column:
-    frame = StructType().add("content", ArrayType(shape)).add("closed", "boolean").add("unfit", "string")
-    return F.from_json(_framed(text), frame, _STRICT)
-
-
-def _holds_one_value(frame: Column) -> Column:
-    return frame["closed"].isNotNull() & F.size(frame["content"]).eqNullSafe(1)
+    return F.from_json(_framed(text), StructType().add(_FRAME, ArrayType(shape)).add("unfit", "string"), _STRICT)
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON value of any kind. Never null."""
-    return let(_parse(text, StringType()), lambda frame: _holds_one_value(frame) & frame["unfit"].isNull())
+
+    def is_intact(frame: Column) -> Column:
+        return frame["unfit"].isNull() & F.get(frame[_FRAME], 1).eqNullSafe(_END_MARK)
+
+    return let(_parse(text, StringType()), is_intact)
 
 
 def _record(text: Column, shape: DataType) -> Column:
-    """``text`` read as ``shape``, or null if it is no record."""
+    """``text`` read as ``shape``, or null if it is no record. ``shape`` has to have room for the end mark."""
 
     def content(frame: Column) -> Column:
+        is_alone = F.get(frame[_FRAME], 1)[_FRAME].isNotNull()
         # Spark flags broken syntax and a mere change of type alike; a second look tells them apart.
-        valid = _holds_one_value(frame) & (frame["unfit"].isNull() | is_json(text))
-        return F.when(valid, frame["content"][0])
+        return F.when(is_alone & (frame["unfit"].isNull() | is_json(text)), frame[_FRAME][0])
 
     return let(_parse(text, shape), content)
 
@@ -67,6 +74,11 @@ def _fractions_quoted(text: Column) -> Column:
     return F.regexp_replace(text, _KEY_AND_FRACTION, '$1"$2"')
 
 
+def _allow_repeated_keys(rows: DataFrame) -> None:
+    """A key may be repeated in valid JSON, which Spark's variant parser only accepts by a session setting."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _shape(leaves: Mapping[str, DataType]) -> StructType:
     """The nested struct type that has the given types at the given dotted paths."""
     fields, branches = [], {}
@@ -92,19 +104,24 @@ def with_fields(
     The boolean column ``flag`` says whether the text is a record; all fields of other texts are null.
     Columns named in ``strings_only`` are null unless their JSON value is a string.
     """
+    if strings_only:
+        _allow_repeated_keys(rows)
     text = F.col(text_column)
-    shape = _shape({path: VariantType() if name in strings_only else StringType() for name, path in paths.items()})
+    leaves = {path: VariantType() if name in strings_only else StringType() for name, path in paths.items()}
+    shape = _shape(leaves).add(_FRAME, "string")
 
     def field(record: Column, name: str) -> Column:
         value = reduce(operator.getitem, paths[name].split("."), record)
         return F.when(json_kind(value) == "string", value.cast("string")) if name in strings_only else value
 
     def as_written(value: Column, path: Column) -> Column:
-        return F.when(_is_reprinted(value), F.call_function("get_json_object", _fractions_quoted(text), path)).otherwise(value)
+        written = F.call_function("get_json_object", _fractions_quoted(text), path)
+        return F.when(_is_reprinted(value), written).otherwise(value)
 
     def fields(record: Column) -> Column:
         values = F.array(*[field(record, name) for name in paths])
-        return F.when(record.isNotNull(), F.zip_with(values, F.lit([f"$.{path}" for path in paths.values()]), as_written))
+        json_paths = F.lit([f"$.{path}" for path in paths.values()])
+        return F.when(record.isNotNull(), F.zip_with(values, json_paths, as_written))
 
     parsed = rows.withColumn("_fields", once(let(_record(text, shape), fields)))
     named = [f"_fields[{place}] AS {name}" for place, name in enumerate(paths)]
@@ -126,15 +143,13 @@ def with_members(rows: DataFrame, text_column: str) -> DataFrame:
 def with_variant(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add the text as a variant column, for work that depends on the kinds of values.
 
-    The column is null unless the text is exactly one valid JSON value. A key may be repeated in valid
-    JSON, which Spark's variant parser only accepts by a session setting; this turns that setting on.
+    The column is null unless the text is exactly one valid JSON value.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _allow_repeated_keys(rows)
 
     def content(frame: Column) -> Column:
-        closed = F.try_variant_get(frame, "$.closed", "boolean")
-        alone = F.try_variant_get(frame, "$.content[1]", "variant").isNull()
-        return F.when(closed & alone, F.try_variant_get(frame, "$.content[0]", "variant"))
+        is_alone = F.try_variant_get(frame, f"$.{_FRAME}[1].{_FRAME}", "string").isNotNull()
+        return F.when(is_alone, F.try_variant_get(frame, f"$.{_FRAME}[0]", "variant"))
 
     return rows.withColumn(name, once(let(F.try_parse_json(_framed(F.col(text_column))), content)))
 

@@ -43,7 +43,9 @@ def learn_templates(lines: DataFrame, rare_share: float = RARE_SHARE) -> DataFra
     ).withColumn("shape_id", F.sha2("shape", 256))
 
     words, position = F.split("shape", " "), ("length", "place", "word")
-    placed = shapes.select("shape_id", "n_lines", F.size(words).alias("length"), F.posexplode(words).alias("place", "word"))
+    placed = shapes.select(
+        "shape_id", "n_lines", F.size(words).alias("length"), F.posexplode(words).alias("place", "word")
+    )
     frequencies = placed.groupBy(*position).agg(F.sum("n_lines").alias("frequency"))
     # Each list holds the words of a single line.
     rated = (
@@ -54,7 +56,8 @@ def learn_templates(lines: DataFrame, rare_share: float = RARE_SHARE) -> DataFra
             F.median(F.when(F.col("word") != NUMBER, F.col("frequency"))).alias("usual"),
         )
     )
-    kept = F.transform("words", lambda at: F.when(at["frequency"] < rare_share * F.col("usual"), WORD).otherwise(at["word"]))
+    rare_below = rare_share * F.col("usual")
+    kept = F.transform("words", lambda at: F.when(at["frequency"] < rare_below, WORD).otherwise(at["word"]))
     templates = (
         shapes.join(rated, "shape_id")
         .groupBy(F.array_join(kept, " ").alias("template"))

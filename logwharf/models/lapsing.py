@@ -58,4 +58,5 @@ def backtest_lapsing(events: DataFrame, cutoff: date, horizon: timedelta = HORIZ
     """Per customer seen before ``cutoff``: the ``lapse_probability`` known then, and whether they really ``lapsed``."""
     active_days = events.select("customerid", activity_date()).distinct()
     probability = _fit_probability(_customers_at(active_days, cutoff - horizon, horizon), horizon)
-    return _customers_at(active_days, cutoff, horizon).select("customerid", "lapsed", probability.alias("lapse_probability"))
+    customers = _customers_at(active_days, cutoff, horizon)
+    return customers.select("customerid", "lapsed", probability.alias("lapse_probability"))

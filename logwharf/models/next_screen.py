@@ -39,7 +39,8 @@ class NextScreenModel:
             "prior", prior_moves * F.col("count") / F.sum("count").over(Window.partitionBy("view_id"))
         ).select(*step, "prior", F.max("prior").over(Window.partitionBy("view_id")).alias("route_prior"))
         own = join_summary(moves.groupBy("customerid", *step).count(), priors, step, "inner")
-        contenders = own.withColumn("score", F.col("count") + F.col("prior")).where(F.col("score") > F.col("route_prior"))
+        score = F.col("count") + F.col("prior")
+        contenders = own.where(score > F.col("route_prior")).withColumn("score", score)
         targets = common.groupBy("next_view").agg(F.sum("count").alias("count"))
         return cls(
             routes=common.groupBy("view_id").agg(most_frequent("next_view", "count").alias("route")),
@@ -50,7 +51,8 @@ class NextScreenModel:
     def predict(self, places: DataFrame) -> DataFrame:
         """Add ``predicted_next`` to rows with a ``customerid`` and a ``view_id``."""
         known = join_summary(join_summary(places, self.habits, ["customerid", "view_id"]), self.routes, ["view_id"])
-        return known.select(*places.columns, F.coalesce("habit", "route", self.favourite.scalar()).alias("predicted_next"))
+        best_guess = F.coalesce("habit", "route", self.favourite.scalar())
+        return known.select(*places.columns, best_guess.alias("predicted_next"))
 
 
 def backtest_next_screen(events: DataFrame, cutoff: datetime) -> DataFrame:

@@ -15,7 +15,7 @@ _CUSTOMERS_PER_TASK = 100_000
 
 
 class Segmentation(NamedTuple):
-    """``customers`` with their segment and distance from its mean, and the ``means``: a share per segment and screen."""
+    """``customers`` with their segment and distance from its mean; ``means`` with a share per segment and screen."""
 
     customers: DataFrame
     means: DataFrame
@@ -35,12 +35,13 @@ def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
 def segment_customers(
     events: DataFrame, segments: int = 5, n_screens: int = 20, min_visits: int = 20, seed: int = 0
 ) -> Segmentation:
-    """Segment the customers with at least ``min_visits`` visits by their shares of the ``n_screens`` busiest screens."""
+    """Segment customers with at least ``min_visits`` visits by their shares of the ``n_screens`` busiest screens."""
     usage = settled(visits(events).groupBy("customerid", "view_id").count())
     busiest = usage.groupBy("view_id").agg(F.sum("count").alias("visits")).orderBy(F.desc("visits"), "view_id")
     screens = [row["view_id"] for row in busiest.take(n_screens)]
 
-    shares = [F.sum(F.when(F.col("view_id") == screen, F.col("count")).otherwise(0)) / F.sum("count") for screen in screens]
+    on_screens = [F.when(F.col("view_id") == screen, F.col("count")).otherwise(0) for screen in screens]
+    shares = [F.sum(on_screen) / F.sum("count") for on_screen in on_screens]
     profiles = usage.groupBy("customerid").agg(
         F.sum("count").alias("n_visits"), F.array(*shares).cast("array<double>").alias("profile")
     )
@@ -51,8 +52,9 @@ def segment_customers(
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     by_screen = F.map_from_arrays(F.lit(screens).cast("array<string>"), "mean")
+    # The broadcast side has one row per segment.
+    with_means = assigned.join(F.broadcast(means), "segment")
     return Segmentation(
-        # The broadcast side has one row per segment.
-        assigned.join(F.broadcast(means), "segment").select("customerid", "n_visits", "segment", distance.alias("distance")),
+        with_means.select("customerid", "n_visits", "segment", distance.alias("distance")),
         means.select("segment", F.explode(by_screen).alias("view_id", "share")),
     )

@@ -98,7 +98,8 @@ def discover_columns(
     records: DataFrame, known: Collection[str] = (), max_columns: int = MAX_COLUMNS
 ) -> tuple[dict[str, str], bool]:
     """The column for each key in ``members``, and whether further keys have to share the overflow column."""
-    keys = records.select(F.explode(F.map_keys("members")).alias("key")).groupBy("key").count()
+    shapes = records.groupBy(F.map_keys("members").alias("keys")).count()
+    keys = shapes.select(F.explode("keys").alias("key"), "count").groupBy("key").agg(F.sum("count").alias("count"))
     has_column = F.col("key").isin(list(known))
     found = [row["key"] for row in keys.orderBy(has_column.desc(), F.desc("count"), "key").take(max_columns + 1)]
     names = name_columns(found, known)

@@ -1,24 +1,29 @@
 """Connected components and random-walk equations over edge lists.
 
-Both iterate with joins and cut their lineage in the shared checkpoint folder. An iteration costs several Spark
-jobs however few edges there are, so an edge list that is counted to be small is finished with NumPy instead.
+Both iterate with joins and cut their lineage in the shared checkpoint folder.
 """
 
+import math
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.joins import join_summary
 from logwharf.storage.files import settled
 
-SMALL_GRAPH_ROWS = 500_000
-_DIRECT_SOLVE_NODES = 3_000
-
+# Executors receive these functions with their tasks and need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _collected(rows: DataFrame) -> pd.DataFrame:
-    return rows.toArrow().to_pandas()
+EDGES_PER_TASK = 500_000
+# The moves between an app's screens are summed up before they come here, so more traffic does not add terms.
+SMALL_GRAPH_TERMS = 500_000
+_DIRECT_SOLVE_NODES = 3_000
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,7 +36,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return join_summary(edges, smallest, ["high"]).select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    repointed = join_summary(edges, smallest, ["high"]).select(moved.alias("high"), F.col("smallest").alias("low"))
+    return repointed.distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -40,37 +46,42 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("parents") > 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _components_of_few(edges: DataFrame) -> DataFrame:
-    links = _collected(edges)
-    codes, nodes = pd.factorize(pd.concat([links["high"], links["low"]]), sort=True)
+def _shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace one task's share of the edges by no more edges that connect the same nodes directly."""
+    if not (share := list(batches)):
+        return
+    edges = pd.concat(share)
+    codes, nodes = pd.factorize(pd.concat([edges["high"], edges["low"]]), sort=True)
     high, low = np.split(codes, 2)
     root = np.arange(len(nodes))
     while not np.array_equal(root[high], root[low]):
         np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    names = pa.array(nodes, pa.string())
-    return edges.sparkSession.createDataFrame(pa.table({"node": names, "component": names.take(root)}))
+    yield pd.DataFrame({"high": nodes, "low": nodes[root]})[root != np.arange(len(nodes))]
 
 
-def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH_ROWS) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for links between string columns a and b.
 
-    Nodes that are the smallest of their component may be left out. This is the alternating star algorithm of
+    Nodes that are the smallest of their component are left out. This is the alternating star algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the edge list never grows, no task
-    gathers the neighbours of a hub, and long chains need only logarithmically many iterations.
+    gathers the neighbours of a hub, and long chains need only logarithmically many iterations. In between, each
+    task shortens the paths in an evenly dealt share of the edges, which saves iterations.
     """
     pairs = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = settled(pairs.where(F.col("high") != F.col("low")).distinct())
-    while edges.count() > small_graph:
+    edges = pairs.where(F.col("high") != F.col("low")).distinct()
+    n_edges = edges.count()
+    while True:
+        shares = edges.repartition(max(math.ceil(n_edges / edges_per_task), 1), "high", "low")
+        edges = settled(shares.mapInPandas(_shorten_paths, "high string, low string"))
         if _is_forest_of_stars(edges):
             return edges.toDF("node", "component")
-        edges = settled(_small_star(_large_star(edges)))
-    return _components_of_few(edges)
+        n_edges, edges = edges.count(), _small_star(_large_star(edges))
 
 
 def _solve_few(terms: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
-    rows = _collected(terms)
+    rows = terms.toArrow().to_pandas()
     target, nodes = pd.factorize(rows["node"], sort=True)
     source, weight, size = nodes.get_indexer(rows["source"]), rows["weight"].to_numpy(), len(nodes)
     is_constant, is_edge = rows["source"].isna().to_numpy(), source >= 0
@@ -101,13 +112,14 @@ def _solve_few(terms: DataFrame, tolerance: float, max_iterations: int) -> DataF
 
 
 def solve_walk(
-    terms: DataFrame, *, tolerance: float = 1e-12, max_iterations: int = 10_000, small_graph: int = SMALL_GRAPH_ROWS
+    terms: DataFrame, *, tolerance: float = 1e-12, max_iterations: int = 10_000, small_graph: int = SMALL_GRAPH_TERMS
 ) -> DataFrame:
     """Solve ``value(node) = sum of weight * value(source)`` over ``terms`` (node, source, weight).
 
     A term without a source is a constant. Weights are not negative and must let every walk die out. Returns
     ``node`` and ``value`` for each node that has a term. Each iteration passes on only what the last one added,
-    until that is less than ``tolerance`` of the total.
+    until that is less than ``tolerance`` of the total. An iteration costs several Spark jobs however few terms
+    there are, so terms that are counted to be at most ``small_graph`` are solved with NumPy instead.
     """
     terms = settled(terms.select("node", "source", F.col("weight").cast("double")))
     if terms.count() <= small_graph:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 32 MB of key hashes.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``summary`` that has one row per value of ``keys``; null keys match each other.
@@ -17,6 +20,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def narrowed_to_keys_of(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose key occurs in ``batch``, and possibly a few whose key only has the same hash.
+
+    ``batch`` is counted. Up to ``MAX_BROADCAST_KEYS`` rows its key hashes are broadcast, so that the history is only
+    scanned; a larger batch meets it in a shuffle.
+    """
+    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
+    wanted = F.broadcast(hashes) if batch.count() <= MAX_BROADCAST_KEYS else hashes.distinct()
+    return history.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
 def counts_side_by_side(key: str, *counts: DataFrame) -> DataFrame:
     """One row per ``key`` (null included) with the sums of all other columns of ``counts``, 0 where there is none."""
     stacked = counts[0]

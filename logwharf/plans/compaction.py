@@ -6,12 +6,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.operators.joins import join_summary
 from logwharf.storage.files import Location
 from logwharf.storage.landing import AfterLoad, GrowingTable, read_landed_files
 from logwharf.storage.warehouse import Warehouse
 
 UNKNOWN = "unknown"
 _HOUR = ["date", "hour"]
+_ORIGIN = [*_HOUR, "landed_file"]
 _TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -54,13 +56,14 @@ def compact(warehouse: Warehouse, folder: Location, after: AfterLoad = AfterLoad
         return table
     small = _with_hour(read_landed_files(folder, files))
     table.add_columns(small.columns)
-    if table.partitions():
-        stored = table.read()
-        fresh = small.join(stored.select(*_HOUR, "landed_file").distinct(), [*_HOUR, "landed_file"], "left_anti")
+    stored = table.read().join(small.select(*_HOUR).distinct(), _HOUR, "left_semi")
+    if table.partitions() and not stored.isEmpty():
+        fresh = join_summary(small, stored.select(*_ORIGIN).distinct(), _ORIGIN, "left_anti")
         neighbours = stored.join(fresh.select(*_HOUR).distinct(), _HOUR, "left_semi")
         table.rewrite(neighbours.unionByName(fresh, allowMissingColumns=True))
     else:
-        table.rewrite(table.read().unionByName(small, allowMissingColumns=True))
+        absent = {name: F.lit(None).cast("string") for name in table.columns_missing_from(small)}
+        table.replace_partitions(small.withColumns(absent))
 
     unmatched = small.groupBy("landed_file").count().exceptAll(table.read().groupBy("landed_file").count())
     if example := unmatched.first():

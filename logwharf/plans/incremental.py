@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logwharf import schemas
 from logwharf.operators import events
-from logwharf.operators.joins import join_summary
+from logwharf.operators.joins import join_summary, narrowed_to_keys_of
 from logwharf.plans.workflow import write_structured
 from logwharf.storage.files import cached
 from logwharf.storage.tables import Partition, Table
@@ -82,7 +82,7 @@ class KeyedIncrementalTable(IncrementalTable):
             evidence.replace_partitions(all_new)
             return evidence
         with cached(condensed) as rows:
-            seen = evidence.read().join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
+            seen = narrowed_to_keys_of(evidence.read(), rows, self.key)
             homed = join_summary(rows, seen.select(*self.key, self.partition).distinct(), self.key)
             evidence.replace_partitions(homed.withColumn(self.partition, F.coalesce(self.partition, "delivery_id")))
         return evidence

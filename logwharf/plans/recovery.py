@@ -97,7 +97,8 @@ def quarantine_messages(warehouse: Warehouse, messages: DataFrame, load_id: str,
     """
     arrivals = admit_atm_messages(messages.withColumn("ingest_ts", moment(ingest_time)), for_landing=False)
     broken_inside = F.when(F.col("message_text").isNotNull() & F.col("parsed_message").isNull(), "inner_not_json")
-    flagged = arrivals.withColumns({"dropped": F.col("reason").isNotNull(), "reason": F.coalesce("reason", broken_inside)})
+    verdict = {"dropped": F.col("reason").isNotNull(), "reason": F.coalesce("reason", broken_inside)}
+    flagged = arrivals.withColumns(verdict)
     problems = settled(
         rejected(flagged)
         .groupBy(*MESSAGE_KEY, *_ORIGIN, "ingest_ts", "reason", "dropped", "raw")

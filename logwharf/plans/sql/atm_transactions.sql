@@ -7,9 +7,9 @@ SELECT
     inner_text ->> '$.transaction.type' AS transaction_type,
     status,
     inner_text ->> '$.transaction.currency' AS currency,
-    try_cast(
-        regexp_extract(inner_text ->> '$.transaction.amount', '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DECIMAL(18, 2)
-    ) AS amount,
+    try_cast(regexp_extract(
+        inner_text ->> '$.transaction.amount', '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'
+    ) AS DECIMAL(18, 2)) AS amount,
     transacted_instant AS transaction_time
 FROM messages
 WHERE transaction_id IS NOT NULL

@@ -19,7 +19,7 @@ SELECT
     partition_no,
     offset_no,
     path[2:] AS path,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
+    if(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE'), 'number', replace(lower(kind), 'varchar', 'string'))
         AS json_type,
     CASE WHEN kind IN ('VARCHAR', 'BOOLEAN') THEN node ->> '$' END AS text_value,
     CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN node::DOUBLE END AS number_value

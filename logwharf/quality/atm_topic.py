@@ -48,7 +48,10 @@ def find_error_bursts(messages: DataFrame, tolerance: int = ERROR_TOLERANCE) ->
         .agg(F.bool_and("is_record").alias("is_usable"), F.min("broker_time").alias("started_at"))
     )
     runs = _offset_order().runs(
-        distinct, lambda previous, this: previous["is_usable"] == this["is_usable"], ["is_usable"], {"started_at": F.min}
+        distinct,
+        lambda previous, this: previous["is_usable"] == this["is_usable"],
+        compared=["is_usable"],
+        totals={"started_at": F.min},
     )
     return runs.where(~F.col("first.is_usable") & (F.col("n_rows") >= tolerance)).select(
         "partition_no",

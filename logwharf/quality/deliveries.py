@@ -72,7 +72,8 @@ def find_redelivered_files(lines: DataFrame) -> DataFrame:
 def tabulate_late_arrivals(lines: DataFrame) -> DataFrame:
     """Records per event day and delivery day, with the share of the event day that has been delivered by then."""
     event_day = wall_time(F.col("clientcreationdate")).cast("date").alias("event_day")
-    cells = app_records(lines, "clientcreationdate").groupBy(event_day, "folder_day").agg(F.count("*").alias("n_records"))
+    records = app_records(lines, "clientcreationdate")
+    cells = records.groupBy(event_day, "folder_day").agg(F.count("*").alias("n_records"))
     deliveries = Window.partitionBy("event_day")
     share = F.sum("n_records").over(deliveries.orderBy("folder_day")) / F.sum("n_records").over(deliveries)
     days_late = F.datediff("folder_day", "event_day").alias("days_late")
@@ -86,10 +87,11 @@ def measure_delivery_lag(lines: DataFrame, percents: Sequence[int] = (50, 95, 99
     """
     release = {"dp_platform": "platform", "dp_appversionname": "app_version"}
     keys, lag = list(release.values()), F.col("lag")
+    under_way = epoch_millis(F.col("receivedat")) - instant_millis(F.col("clientcreationdate"))
     counts = (
         app_records(lines, *release, "receivedat", "clientcreationdate")
         .withColumnsRenamed(release)
-        .select(*keys, once(epoch_millis(F.col("receivedat")) - instant_millis(F.col("clientcreationdate"))).alias("lag"))
+        .select(*keys, once(under_way).alias("lag"))
         .where(lag.isNotNull())
         .groupBy(*keys, "lag")
         .agg(F.count("*").alias("n"))

@@ -48,7 +48,8 @@ def trace_line_fates(staged: DataFrame) -> DataFrame:
     kind = F.when(F.col("best.eventdisplayname").isin(VIEW_STOP, SESSION_STOP), F.col("best.eventdisplayname"))
     per_place = (
         per_day.withColumn("is_kept", early_fate.isNull() & is_first)
-        .groupBy("folder_day", "early_fate", kind.alias("kind"), F.when(kind.isNotNull(), F.col("best.place")).alias("place"))
+        .withColumns({"kind": kind, "place": F.when(kind.isNotNull(), F.col("best.place"))})
+        .groupBy("folder_day", "early_fate", "kind", "place")
         .agg(F.sum("n_lines").alias("n_lines"), F.count_if("is_kept").alias("n_kept"))
     )
     has_view = F.bool_or((F.col("kind") == VIEW_STOP) & (F.col("n_kept") > 0)).over(Window.partitionBy("place"))
@@ -93,7 +94,8 @@ def find_covered_stops(staged: DataFrame) -> DataFrame:
         .where(F.col("eventdisplayname").isin(VIEW_STOP, SESSION_STOP))
         .select(*described, "eventdisplayname")
     )
-    stops = kept.where(F.col("eventdisplayname") == SESSION_STOP).withColumn("cs_duration", number(F.col("cs_duration")))
+    length = number(F.col("cs_duration"))
+    stops = kept.where(F.col("eventdisplayname") == SESSION_STOP).withColumn("cs_duration", length)
     return join_summary(stops, events.covering_views(kept), events.COVER_KEY, "inner").select(*described, "n_views")
 
 

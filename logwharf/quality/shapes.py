@@ -9,7 +9,7 @@ from logwharf.functions.json_text import json_kind, object_members, with_members
 from logwharf.operators.all_text import filled_keys, widen
 from logwharf.operators.app_records import app_records
 from logwharf.operators.joins import join_summary
-from logwharf.storage.files import cached
+from logwharf.storage.files import cached, settled
 from logwharf.storage.landing import LandingFolder
 
 
@@ -26,20 +26,23 @@ def describe_drift(lines: DataFrame) -> DataFrame:
     """Per app version, each path of up to two keys with its kind of value, its share and its number of versions."""
     versioned = app_records(lines, "dp_appversionname").where(F.col("dp_appversionname").isNotNull())
     records = with_variant(versioned.select(F.col("dp_appversionname").alias("app_version"), "line"), "line", "record")
+    # Millions of records share a few shapes, so shapes are counted and one record of each is taken apart.
+    shapes = records.groupBy("app_version", F.schema_of_variant("record")).agg(
+        F.count("*").alias("count"), F.any_value("record").alias("record")
+    )
     nested = F.transform(
         F.map_entries(object_members(F.col("record"))),
         lambda member: _typed_paths(member["value"], F.concat(member["key"], F.lit("."))),
     )
     paths = F.array_distinct(F.concat(_typed_paths(F.col("record"), F.lit("")), F.flatten(nested)))
-    # Millions of records share a few shapes, so shapes are counted before they are taken apart.
-    shapes = records.groupBy("app_version", paths.alias("paths")).count()
-    counts = (
-        shapes.select("app_version", "count", F.inline("paths"))
+    # The entry without a path counts all records of the version.
+    counts = settled(
+        shapes.select("app_version", "count", F.inline(F.array_append(paths, None)))
         .groupBy("app_version", "path", "json_type")
         .agg(F.sum("count").alias("n_records"))
     )
-    totals = shapes.groupBy("app_version").agg(F.sum("count").alias("n_all"))
-    return join_summary(counts, totals, ["app_version"]).select(
+    totals = counts.where(F.col("path").isNull()).select("app_version", F.col("n_records").alias("n_all"))
+    return join_summary(counts.where(F.col("path").isNotNull()), totals, ["app_version"]).select(
         *counts.columns,
         (F.col("n_records") / F.col("n_all")).alias("share"),
         F.count("*").over(Window.partitionBy("path", "json_type")).alias("n_versions"),
@@ -56,7 +59,8 @@ def land_with_kinds(folder: LandingFolder, texts_by_source: Mapping[str, DataFra
         records = with_variant(with_members(texts, "text").where("is_record"), "text", "record")
         kinds = F.transform_values(object_members(F.col("record")), lambda _, value: json_kind(value))
         with cached(records.select("members", F.to_json(kinds).alias("member_kinds"))) as batch:
-            folder.write_batch(source, widen(batch, [F.lit(source).alias("source_id"), "member_kinds"], folder.columns()))
+            added = [F.lit(source).alias("source_id"), "member_kinds"]
+            folder.write_batch(source, widen(batch, added, folder.columns()))
 
 
 def describe_landed_keys(landed: DataFrame, sources: list[str]) -> DataFrame:

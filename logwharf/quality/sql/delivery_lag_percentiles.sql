@@ -1,6 +1,7 @@
 WITH $app_lines,
 releases AS (
-    SELECT platform, app_version, list(lag ORDER BY lag) AS lags, count(*) AS n_records, count(*) FILTER (lag < 0) AS n_negative
+    SELECT platform, app_version, list(lag ORDER BY lag) AS lags, count(*) AS n_records,
+        count(*) FILTER (lag < 0) AS n_negative
     FROM (SELECT platform, app_version, received_ms - epoch_ms(created_instant) AS lag FROM lines)
     WHERE lag IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,8 @@
 WITH $app_lines,
 loaded AS (
-    SELECT unnest(['viewStop', 'clientSessionStop', 'inappMessageClose', 'pushNotificationTapped', 'buttonClick']) AS meant
+    SELECT unnest([
+        'viewStop', 'clientSessionStop', 'inappMessageClose', 'pushNotificationTapped', 'buttonClick'
+    ]) AS meant
 )
 SELECT
     eventdisplayname AS event_name,
@@ -11,6 +13,7 @@ SELECT
     has_loaded_name AS is_loaded,
     meant AS near_miss_of
 FROM lines
-LEFT JOIN loaded ON NOT has_loaded_name AND lower(meant) = lower(regexp_extract(eventdisplayname, '^ *([A-Za-z]+) *$', 1))
+LEFT JOIN loaded
+    ON NOT has_loaded_name AND lower(meant) = lower(regexp_extract(eventdisplayname, '^ *([A-Za-z]+) *$', 1))
 WHERE is_record
 GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH $app_lines
 SELECT
-    CASE grouping(app_id, folder_day, file_name) WHEN 0 THEN 'file' WHEN 1 THEN 'folder' WHEN 3 THEN 'app' ELSE 'all' END
-        AS "level",
+    CASE grouping(app_id, folder_day, file_name)
+        WHEN 0 THEN 'file' WHEN 1 THEN 'folder' WHEN 3 THEN 'app' ELSE 'all'
+    END AS "level",
     app_id,
     folder_day,
     file_name,

@@ -9,7 +9,7 @@ members AS (
 ),
 typed AS (
     SELECT *, coalesce(json_type(member), 'NULL') AS kind,
-        CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
+        if(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE'), 'number', replace(lower(kind), 'varchar', 'string'))
             AS json_type
     FROM members
 )

@@ -1,5 +1,7 @@
 WITH $app_lines,
-cells AS (SELECT created_wall::DATE AS event_day, folder_day, count(*) AS n_records FROM lines WHERE is_record GROUP BY ALL)
+cells AS (
+    SELECT created_wall::DATE AS event_day, folder_day, count(*) AS n_records FROM lines WHERE is_record GROUP BY ALL
+)
 SELECT
     event_day,
     folder_day,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logwharf.functions.times import real_date
-from logwharf.operators.joins import join_summary
+from logwharf.operators.joins import count_by, join_summary
 from logwharf.schemas import EVENT_KEY
 from logwharf.sources.folders import read_files
 from logwharf.storage.compression import BUILT_IN_CODECS, checked_codec
@@ -41,7 +41,7 @@ def find_failing_rows(events: DataFrame) -> DataFrame:
 def count_rule_failures(events: DataFrame, failing: DataFrame) -> DataFrame:
     """One row per ``rule``, broken or not, with the table's ``n_rows`` and the rule's ``n_failed``."""
     rules = events.agg(F.count("*").alias("n_rows")).select(F.explode(F.lit(list(_rules()))).alias("rule"), "n_rows")
-    failures = failing.select(F.explode("broken_rules").alias("rule")).groupBy("rule").agg(F.count("*").alias("n_failed"))
+    failures = count_by(failing.select(F.explode("broken_rules").alias("rule")), "rule", "n_failed")
     return rules.join(failures, "rule", "left").fillna({"n_failed": 0})
 
 

@@ -27,7 +27,8 @@ def trace_versions(events: DataFrame) -> DataFrame:
         .agg(F.max(version).alias("dp_appversionname"))
     )
     compared = timeline.with_neighbours(moments, previous=("dp_appversionname", -1))
-    periods = timeline.with_neighbours(compared.where(~version.eqNullSafe(F.col("previous"))), valid_to=("valid_from", 1))
+    changes = compared.where(~version.eqNullSafe(F.col("previous")))
+    periods = timeline.with_neighbours(changes, valid_to=("valid_from", 1))
     return periods.select(*device, "valid_from", "valid_to", version, F.col("valid_to").isNull().alias("is_current"))
 
 
@@ -75,7 +76,8 @@ class CustomerProfiles:
     @staticmethod
     def _merged(stored: DataFrame, days: DataFrame) -> DataFrame:
         is_new_day = F.col("activity_date").isNotNull()
-        change = F.when(F.bool_and(is_new_day), "inserted").when(F.bool_or(is_new_day), "updated").otherwise("unchanged")
+        is_new, has_news = F.bool_and(is_new_day), F.bool_or(is_new_day)
+        change = F.when(is_new, "inserted").when(has_news, "updated").otherwise("unchanged")
         parts = stored.unionByName(days.withColumn("active_days", F.array("activity_date")), allowMissingColumns=True)
         return parts.groupBy("customerid").agg(
             F.min("first_seen").alias("first_seen"),

@@ -38,7 +38,8 @@ def rank_paths(events: DataFrame, length: int = 4, places: int = 100) -> DataFra
         .agg(F.count_distinct(*SESSION_KEY).alias("n_sessions"), F.count("*").alias("n_times"))
     )
     popularity = [F.desc("n_sessions"), F.desc("n_times"), *steps]
-    return paths.orderBy(*popularity).limit(places).select(F.row_number().over(Window.orderBy(*popularity)).alias("place"), "*")
+    leaders = paths.orderBy(*popularity).limit(places)
+    return leaders.select(F.row_number().over(Window.orderBy(*popularity)).alias("place"), "*")
 
 
 def measure_funnel(events: DataFrame, steps: Sequence[str] = TRANSFER_STEPS) -> DataFrame:
@@ -50,7 +51,7 @@ def measure_funnel(events: DataFrame, steps: Sequence[str] = TRANSFER_STEPS) ->
         if reached:
             # Taking each step as early as possible leaves the most room for the later ones.
             before = reached[-1].drop("step_no")
-            candidates = join_summary(candidates, before, SESSION_KEY, "inner").where(F.col("visit") > F.col("earliest"))
+            candidates = join_summary(candidates, before, SESSION_KEY, "inner").where("visit > earliest")
         earliest = candidates.groupBy(*SESSION_KEY).agg(F.min("visit").alias("earliest"))
         reached.append(earliest.withColumn("step_no", F.lit(number)))
     counts = (
@@ -98,5 +99,5 @@ def estimate_goal_chances(events: DataFrame, goal: str = TRANSFER_STEPS[-1]) ->
     onward = _with_share(counts).where((F.col("view_id") != goal) & F.col("next_view").isNotNull())
     arrived = screens.select("view_id", F.lit(None), (F.col("view_id") == goal).cast("double"))
     terms = onward.select("view_id", "next_view", "share").union(arrived).toDF("node", "source", "weight")
-    chances = solve_walk(terms).select(F.col("node").alias("view_id"), F.least("value", F.lit(1.0)).alias("probability"))
+    chances = solve_walk(terms).select("node", F.least("value", F.lit(1.0))).toDF("view_id", "probability")
     return screens.join(chances, "view_id")

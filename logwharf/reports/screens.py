@@ -84,11 +84,11 @@ def rank_buttons(events: DataFrame, places: int = 5) -> DataFrame:
 
 def measure_message_exposure(events: DataFrame) -> DataFrame:
     """Per in-app message: how often and by how many it was closed, who saw it repeatedly, and how long it was open."""
-    closes = F.col("closes")
+    closes, open_ms = F.col("closes"), usable_duration()
     return (
         named(events, INAPP_CLOSE)
         .groupBy("message_str", "customerid")
-        .agg(F.count("*").alias("closes"), F.sum(usable_duration()).alias("ms"), F.count(usable_duration()).alias("timed"))
+        .agg(F.count("*").alias("closes"), F.sum(open_ms).alias("ms"), F.count(open_ms).alias("timed"))
         .groupBy("message_str")
         .agg(
             F.sum(closes).alias("n_closes"),
@@ -130,9 +130,10 @@ def follow_push_taps(events: DataFrame, within: timedelta = timedelta(seconds=60
         .agg(F.min(F.when(F.col("next.time") <= time + span(within), F.col("next")))["view_id"].alias("view_id"))
     )
     # Grouping sets count the taps by customer and by screen in one pass.
+    groupings = [["message_str", "customerid"], ["message_str", "view_id"]]
     by_customer = F.col("customerid").isNotNull()
     return (
-        followed.groupingSets([["message_str", "customerid"], ["message_str", "view_id"]], "message_str", "customerid", "view_id")
+        followed.groupingSets(groupings, "message_str", "customerid", "view_id")
         .agg(F.count("*").alias("taps"))
         .groupBy("message_str")
         .agg(

@@ -60,7 +60,11 @@ def cut_at_pauses(events: DataFrame, pause: timedelta = timedelta(minutes=30)) -
     return (
         join_summary(pieces, numbers, own_slot, "inner")
         .groupBy("customerid", "period_no")
-        .agg(*span_columns, F.sum("n_events").alias("n_events"), F.count_distinct("cs_sessionid").alias("n_app_sessions"))
+        .agg(
+            *span_columns,
+            F.sum("n_events").alias("n_events"),
+            F.count_distinct("cs_sessionid").alias("n_app_sessions"),
+        )
     )
 
 
@@ -96,7 +100,9 @@ def place_clicks(events: DataFrame) -> DataFrame:
         F.col("atr_entertime").alias("view_entered"),
     )
     views = named(events, VIEW_STOP).where(F.col("atr_viewid").isNotNull()).withColumn("view", view)
-    placed = with_best_enclosing(clicks, views, SESSION_KEY, "clientcreationdate", "atr_entertime", "atr_exittime", "view")
+    placed = with_best_enclosing(
+        clicks, views, SESSION_KEY, time="clientcreationdate", start="atr_entertime", end="atr_exittime", rank="view"
+    )
     return placed.select(*clicks.columns, "view.view_id", "view.view_entered")
 
 

@@ -4,7 +4,8 @@ WITH clicks AS (
     WHERE eventdisplayname = 'buttonClick'
 ),
 shown AS (SELECT * FROM screen_events WHERE eventdisplayname = 'viewStop' AND atr_viewid IS NOT NULL)
-SELECT clicks.*, first(atr_viewid ORDER BY atr_entertime DESC, atr_viewid) AS view_id, max(atr_entertime) AS view_entered
+SELECT clicks.*, first(atr_viewid ORDER BY atr_entertime DESC, atr_viewid) AS view_id,
+    max(atr_entertime) AS view_entered
 FROM clicks
 LEFT JOIN shown
     ON shown.customerid = clicks.customerid AND shown.cs_sessionid = clicks.cs_sessionid

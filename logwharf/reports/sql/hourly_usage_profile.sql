@@ -1,5 +1,6 @@
 WITH clock AS (
-    SELECT n::INTEGER AS hour_of_day, count(DISTINCT (customerid, cs_sessionid)) FILTER (cs_sessionid IS NOT NULL) AS n_sessions
+    SELECT n::INTEGER AS hour_of_day,
+        count(DISTINCT (customerid, cs_sessionid)) FILTER (cs_sessionid IS NOT NULL) AS n_sessions
     FROM range(24) AS hours(n)
     LEFT JOIN screen_events ON cs_start_hour = n
     GROUP BY n

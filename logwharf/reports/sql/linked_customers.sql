@@ -4,7 +4,9 @@ uses AS (
     FROM lines
     WHERE customerid <> ''
 ),
-links AS (SELECT DISTINCT one.customerid AS a, other.customerid AS b FROM uses AS one JOIN uses AS other USING (device)),
+links AS (
+    SELECT DISTINCT one.customerid AS a, other.customerid AS b FROM uses AS one JOIN uses AS other USING (device)
+),
 reached(customerid, origin) AS (
     SELECT customerid, customerid FROM uses
     UNION

@@ -6,7 +6,8 @@ spans AS (
     GROUP BY customerid, cs_sessionid
 ),
 starts AS (
-    SELECT opened, (SELECT count(*) FROM spans AS other WHERE own.opened BETWEEN other.opened AND other.closed) AS n_open
+    SELECT opened,
+        (SELECT count(*) FROM spans AS other WHERE own.opened BETWEEN other.opened AND other.closed) AS n_open
     FROM spans AS own
 )
 SELECT date_trunc('hour', opened) AS hour_start, count(*) AS n_started, max(n_open) AS peak_open,

@@ -30,13 +30,14 @@ TOPIC_INGEST_TIME = datetime(2025, 3, 22, 3)
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
+def dataset_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """The Parquet file, or folder of such files, that holds a dataset."""
     return Location(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``DATASETS``, as it is stored. Every query starts here, so the session gets the library's tuning."""
-    return tuned(spark).read.schema(DATASETS[name]).parquet(_location(spark, data_dir, name).uri)
+    return tuned(spark).read.schema(DATASETS[name]).parquet(dataset_location(spark, data_dir, name).uri)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,7 +47,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     rows = read_dataset(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    is_small = _location(spark, data_dir, name).size() < cores // 2 * _SMALLEST_SPLIT_BYTES
+    is_small = dataset_location(spark, data_dir, name).size() < cores // 2 * _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores) if is_small else rows
 
 

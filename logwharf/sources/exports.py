@@ -66,11 +66,12 @@ def finished_exports(files: DataFrame, days: Sequence[date] | None = None, app_i
 
 
 def _as_exports(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(F.regexp_extract("path", _EXPORT_PATH, 0).alias("file_path"), "length", "content")
+    file_path = F.regexp_extract("path", _EXPORT_PATH, 0).alias("file_path")
+    return binary_files.select(file_path, "length", "content", "uri").where(F.col("file_path") != "")
 
 
 def read_share(share: Location, days: Sequence[date] | None = None, app_id: str | None = None) -> DataFrame:
-    """The export files (``file_path``, ``length``, ``content``) of some days. No other folder is listed."""
+    """The export files of some days, in the form that ``gzip_lines`` unpacks. No other folder is listed."""
     app = "*" if app_id is None else re.sub(r"([\\*?\[\]{}])", r"\\\1", app_id)
     levels = ["year=*/month=*/day=*"] if days is None else [f"{day:year=%Y/month=%m/day=%d}" for day in days]
     folders = [folder for level in levels for folder in share.matches(f"appId={app}/{level}")]

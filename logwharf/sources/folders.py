@@ -1,4 +1,7 @@
-"""Whole files as rows of ``path``, ``length`` and ``content``. Content is only read where a plan uses it."""
+"""Whole files as rows of ``path``, ``length``, ``content`` and the percent-encoded ``uri``.
+
+Content is only read where a plan uses it.
+"""
 
 from collections.abc import Sequence
 
@@ -8,13 +11,15 @@ from pyspark.sql import functions as F
 from logwharf.storage.files import Location
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_URI = "_metadata.file_path AS uri"
 
 
 def read_files(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
     """The files at any depth of ``folders`` whose name matches a glob pattern; no rows without folders."""
     if not folders:
-        return spark.createDataFrame([], _FILES)
-    return spark.read.format("binaryFile").load(list(folders), pathGlobFilter=pattern, recursiveFileLookup="true")
+        return spark.createDataFrame([], f"{_FILES}, uri string")
+    files = spark.read.format("binaryFile").load(list(folders), pathGlobFilter=pattern, recursiveFileLookup="true")
+    return files.selectExpr("*", _URI)
 
 
 def watch_files(folder: Location, pattern: str, **batch_limit: int) -> DataFrame:
@@ -26,6 +31,7 @@ def watch_files(folder: Location, pattern: str, **batch_limit: int) -> DataFrame
         # By default Spark ignores a file whose time lies a week before the newest, as that of a restored file may.
         .option("maxFileAge", "36500d")
         .load(folder.uri)
+        .selectExpr("*", _URI)
     )
 
 

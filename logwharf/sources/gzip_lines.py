@@ -3,6 +3,9 @@
 Spark's text reader either fails on a cut-off file or silently keeps its beginning, and it lets invalid UTF-8
 through. The ingest must take a file whole or not at all, so tasks inflate the files themselves, piece by
 piece: the unpacked text of a file is never held in memory.
+
+Files are rows of ``file_path``, ``length`` and ``content``, and optionally ``uri``. A file that has a ``uri`` may be
+too large for a row: its task then reads it from there, through PyArrow's file systems.
 """
 
 import codecs
@@ -12,8 +15,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,21 +26,33 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LARGE_FILE_BYTES = 32 << 20
+MAX_ROW_BYTES = 512 << 20
 _LINE_COLUMNS = {"is_damaged": pa.bool_(), "line_no": pa.int64(), "line": pa.binary()}
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _PIECE_BYTES = 64 << 10
 _BATCH_BYTES = 8 << 20
 _ROW_OVERHEAD_BYTES = 100
 
-# Turns a file's bytes into whether it is damaged and the lines to take from it.
-_Reader = Callable[[memoryview], tuple[bool, Iterable[bytes]]]
+# Yields the bytes of a file in pieces, from its beginning on each call.
+_Content = Callable[[], Iterator[bytes]]
+# Turns a file into whether it is damaged and the lines to take from it.
+_Reader = Callable[[_Content], tuple[bool, Iterable[bytes]]]
+
+
+def _pieces(held: pa.BinaryScalar, uri: pa.StringScalar) -> Iterator[bytes]:
+    if held.is_valid:
+        file = pa.BufferReader(held.as_buffer())
+    else:
+        file_system, path = FileSystem.from_uri(uri.as_py().replace("s3a://", "s3://", 1))
+        file = file_system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES)
+    with file:
+        yield from iter(partial(file.read, _PIECE_BYTES), b"")
 
 
-def _inflate(content: memoryview) -> Iterator[bytes]:
+def _inflate(content: _Content) -> Iterator[bytes]:
     """Yield all that the members of a gzip file unpack to, then raise ``zlib.error`` if it is incomplete."""
     member = None
-    for start in range(0, len(content), _PIECE_BYTES):
-        piece = bytes(content[start : start + _PIECE_BYTES])
+    for piece in content():
         while piece:
             if member is not None and member.eof:
                 # Zero bytes after a member are padding, as for the gzip tool.
@@ -56,7 +72,7 @@ def _inflate(content: memoryview) -> Iterator[bytes]:
         raise zlib.error("the file is cut off")
 
 
-def _is_damaged(content: memoryview) -> bool:
+def _is_damaged(content: _Content) -> bool:
     decoder = codecs.getincrementaldecoder("utf-8")()
     try:
         for text in _inflate(content):
@@ -67,7 +83,7 @@ def _is_damaged(content: memoryview) -> bool:
     return False
 
 
-def _lines(content: memoryview, *, keep_unfinished: bool) -> Iterator[bytes]:
+def _lines(content: _Content, *, keep_unfinished: bool) -> Iterator[bytes]:
     unfinished = b""
     try:
         for text in _inflate(content):
@@ -80,12 +96,12 @@ def _lines(content: memoryview, *, keep_unfinished: bool) -> Iterator[bytes]:
         yield unfinished
 
 
-def _read_whole(content: memoryview) -> tuple[bool, Iterable[bytes]]:
+def _read_whole(content: _Content) -> tuple[bool, Iterable[bytes]]:
     is_damaged = _is_damaged(content)
     return is_damaged, () if is_damaged else _lines(content, keep_unfinished=True)
 
 
-def _read_damaged(content: memoryview) -> tuple[bool, Iterable[bytes]]:
+def _read_damaged(content: _Content) -> tuple[bool, Iterable[bytes]]:
     is_damaged = _is_damaged(content)
     return is_damaged, _lines(content, keep_unfinished=False) if is_damaged else ()
 
@@ -101,9 +117,9 @@ def _record_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
 
 def _unpack(read: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        files, rows, size = batch.drop_columns("content"), [], 0
-        for place, content in enumerate(batch["content"]):
-            is_damaged, lines = read(memoryview(content.as_buffer()))
+        files, rows, size = batch.drop_columns(["content", "uri"]), [], 0
+        for place, (held, uri) in enumerate(zip(batch["content"], batch["uri"])):
+            is_damaged, lines = read(partial(_pieces, held, uri))
             rows.append((place, is_damaged, None, None))
             for line_no, line in enumerate(lines, start=1):
                 rows.append((place, is_damaged, line_no, line))
@@ -118,22 +134,30 @@ def _unpack(read: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _unpacked(files: DataFrame, read: _Reader, carried: Sequence[str] = ()) -> DataFrame:
     about_file = files.select("file_path", *carried).schema
     schema = StructType([*about_file, *from_arrow_schema(pa.schema(_LINE_COLUMNS))])
-    lines = files.select(*about_file.names, "content").mapInArrow(partial(_unpack, read), schema)
-    return lines.withColumn("line", F.col("line").cast("string"))
+    length = F.col("length")
+
+    def held(condition: Column) -> DataFrame:
+        return files.where(condition).select(*about_file.names, "content", F.lit(None).cast("string").alias("uri"))
+
+    def lines(chosen: DataFrame) -> DataFrame:
+        return chosen.mapInArrow(partial(_unpack, read), schema).withColumn("line", F.col("line").cast("string"))
+
+    large = held(length > LARGE_FILE_BYTES)
+    if "uri" in files.columns:
+        named = files.where(length > MAX_ROW_BYTES).select(*about_file.names, F.lit(None), "uri")
+        large = held(length.between(LARGE_FILE_BYTES + 1, MAX_ROW_BYTES)).union(named)
+    # Only one task can inflate a file; the lines of a large one are then spread for the work to come.
+    return lines(held(length <= LARGE_FILE_BYTES)).union(lines(large).repartition("file_path", "line_no"))
 
 
-def unpack_whole_files(
-    files: DataFrame, carried: Sequence[str] = (), large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The lines of those ``files`` (``file_path``, ``length``, ``content``) that are complete gzip of valid UTF-8.
+def unpack_whole_files(files: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The lines of those ``files`` that are complete gzip of valid UTF-8.
 
     Returns ``file_path``, the ``carried`` columns, ``is_damaged``, ``line_no`` (from 1) and ``line`` (without LF or
     CRLF). Each file also has one row whose ``line_no`` and ``line`` are null, so that damaged and empty files
-    are seen too. Only one task can inflate a file; the lines of a large one are then spread for the work to come.
+    are seen too.
     """
-    is_large = F.col("length") > large_file_bytes
-    spread = _unpacked(files.where(is_large), _read_whole, carried).repartition("file_path", "line_no")
-    return _unpacked(files.where(~is_large), _read_whole, carried).unionByName(spread)
+    return _unpacked(files, _read_whole, carried)
 
 
 def unpack_damaged_files(files: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Play archived datasets back in the form in which they first arrived.
 
 A replay lets the file and stream jobs run on history: to rebuild a warehouse, or to rehearse a change before
-it meets live traffic. Every row is replayed as it is, into a scratch folder that is removed afterwards.
+it meets live traffic. Every row is replayed as it is. Files that a replay has to write for this lie in a
+scratch folder, which it removes afterwards.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwharf.sources.archive import dataset_location, read_dataset
 from logwharf.storage.files import Location, scratch_folder
 
 REPLAY_BATCHES = 2
@@ -26,14 +28,24 @@ def _scratch(rows: DataFrame) -> Iterator[Location]:
 
 
 @contextmanager
-def replay_as_stream(rows: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
-    """``rows`` as a file stream of about ``batches`` batches, each with enough files to occupy all cores."""
-    spark = rows.sparkSession
-    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+def replay_as_stream(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+    """A dataset as a file stream of ``REPLAY_BATCHES`` batches.
+
+    A dataset with too few files to occupy all cores in each batch is first copied into more.
+    """
+    rows = read_dataset(spark, data_dir, name)
+
+    def stream(folder: Location, n_files: int) -> DataFrame:
+        files_per_batch = math.ceil(n_files / REPLAY_BATCHES)
+        return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.uri)
+
+    n_files, enough_files = len(rows.inputFiles()), REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+    if n_files >= enough_files:
+        yield stream(dataset_location(spark, data_dir, name), n_files)
+        return
     with _scratch(rows) as folder:
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.uri)
-        files_per_batch = math.ceil(len(folder.names()) / batches)
-        yield spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.uri)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(folder.uri)
+        yield stream(folder, len(folder.names()))
 
 
 @contextmanager

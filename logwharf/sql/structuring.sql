@@ -19,7 +19,8 @@ kept AS (
 spans AS (
     SELECT *,
         CASE WHEN eventdisplayname = 'viewStop' THEN [entered_wall, exited_wall]
-            WHEN eventdisplayname IN ('clientSessionStop', 'buttonClick') THEN [epoch_ms(started_ms), epoch_ms(stopped_ms)]
+            WHEN eventdisplayname IN ('clientSessionStop', 'buttonClick')
+                THEN [epoch_ms(started_ms), epoch_ms(stopped_ms)]
             ELSE repeat([coalesce(created_wall, epoch_ms(received_ms))], 2)
         END AS span
     FROM kept

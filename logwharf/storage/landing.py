@@ -26,6 +26,11 @@ class GrowingTable(Table):
         if added := [name for name in names if name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_strings(added)})")
 
+    def columns_missing_from(self, rows: DataFrame) -> list[str]:
+        """The columns of the table that ``rows`` lack."""
+        given = {name.lower() for name in rows.columns}
+        return [name for name in self.columns if name.lower() not in given]
+
     def _stored_schema(self, declared: str) -> str:
         stored = _merged_columns(self.location) if self.location.files("*.parquet") else []
         return _strings([*column_names(declared), *stored])
@@ -37,10 +42,9 @@ class LandingTable(GrowingTable):
     def load(self, rows: DataFrame) -> None:
         """Store ``rows`` under the loads named in their ``load_id`` column."""
         self.add_columns(rows.columns)
-        given = {name.lower() for name in rows.columns}
-        as_text = [F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")).alias(name) for name in rows.columns]
-        absent = [F.lit("").alias(name) for name in self.columns if name.lower() not in given]
-        self.replace_partitions(rows.select(*as_text, *absent))
+        as_text = [f"coalesce(string(`{name}`), '') AS `{name}`" for name in rows.columns]
+        absent = [f"'' AS `{name}`" for name in self.columns_missing_from(rows)]
+        self.replace_partitions(rows.selectExpr(*as_text, *absent))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The landed rows. A column that was added after a load reads as ``''`` in that load."""

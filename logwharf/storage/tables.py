@@ -183,8 +183,8 @@ class Table:
             name: F.when(F.col(name) == "", _EMPTY).otherwise(F.replace(name, F.lit("\0"), F.lit(_NUL)))
             for name in self.partitioned_by
         }
-        in_table_order = [stored.get(name, F.col(f"`{name}`")).alias(name) for name in self.columns]
-        self._arranged(rows).select(in_table_order).write.insertInto(self.name, overwrite=overwrite)
+        in_table_order = self._arranged(rows).withColumns(stored).selectExpr(*[f"`{name}`" for name in self.columns])
+        in_table_order.write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a session of its own, whose changes this one would not notice.
         self.spark.catalog.refreshTable(self.name)
 

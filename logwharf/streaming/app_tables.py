@@ -35,7 +35,7 @@ class FirstReceivedEvents(IncrementalTable):
         return (
             copies.groupBy(*EVENT_KEY)
             .agg(best_copy("eventdisplayname").alias("best"), F.sum("n_copies").alias("n_copies"))
-            .select(*EVENT_KEY, "best.received_ms", "best.log_text", "best.line_id", "best.eventdisplayname", "n_copies")
+            .select(*EVENT_KEY, "best.*", "n_copies")
         )
 
 

@@ -28,7 +28,7 @@ def ingest_app_stream(
 ) -> DataFrame:
     """The landing table after the export lines of all apps have arrived."""
     warehouse = Warehouse.scratch(spark, "app-stream")
-    with replay_as_stream(archive.read_dataset(spark, data_dir, "app_log_lines")) as lines:
+    with replay_as_stream(spark, data_dir, "app_log_lines") as lines:
         land_app_lines(warehouse, lines, CATCH_UP, ingest_time=ingest_time).awaitTermination()
     line_id = F.col("source_position").cast("bigint").alias("line_id")
     return warehouse.landing.read().select(line_id, "app_id", "date", "timestamp_str", "parsed_message")
@@ -36,7 +36,7 @@ def ingest_app_stream(
 
 def _land_topic(warehouse: Warehouse, data_dir: str, ingest_time: datetime, *, by_minute: bool) -> LandingFolder:
     folder = LandingFolder(warehouse.root / "atm_files", by_minute=by_minute)
-    with replay_as_stream(archive.read_dataset(warehouse.spark, data_dir, "atm_messages")) as messages:
+    with replay_as_stream(warehouse.spark, data_dir, "atm_messages") as messages:
         land_atm_messages(warehouse, messages, folder, CATCH_UP, ingest_time=ingest_time).awaitTermination()
     return folder
 
@@ -89,52 +89,48 @@ def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _after_replay(kind: type[IncrementalTable], rows: DataFrame) -> DataFrame:
-    table = kind(Warehouse.scratch(rows.sparkSession, kind.name))
-    with replay_as_stream(rows) as stream:
-        keep_current(table, stream, CATCH_UP).awaitTermination()
+def _after_replay(spark: SparkSession, data_dir: str, dataset: str, kind: type[IncrementalTable]) -> DataFrame:
+    table = kind(Warehouse.scratch(spark, kind.name))
+    with replay_as_stream(spark, data_dir, dataset) as stream:
+        keep_current(table, stream.withColumnRenamed("line", "log_text"), CATCH_UP).awaitTermination()
     return table.read()
 
 
-def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return archive.read_dataset(spark, data_dir, "app_log_lines").select(F.col("line").alias("log_text"), *columns)
-
-
 def stream_day_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table, kept current as export lines arrive."""
-    return _after_replay(TextCounts, _lines(spark, data_dir))
+    return _after_replay(spark, data_dir, "app_log_lines", TextCounts)
 
 
 def stream_structured_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structured table, kept current as export lines arrive and overturn earlier rows."""
-    return _after_replay(StructuredEvents, _lines(spark, data_dir)).select(*HEADLINE_COLUMNS)
+    return _after_replay(spark, data_dir, "app_log_lines", StructuredEvents).select(*HEADLINE_COLUMNS)
 
 
 def stream_first_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first received copy of every event of any name, whichever copy was delivered first."""
-    return _after_replay(FirstReceivedEvents, _lines(spark, data_dir, "line_id"))
+    return _after_replay(spark, data_dir, "app_log_lines", FirstReceivedEvents)
 
 
 def stream_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, screens and time span of every app session, closed or not."""
-    return _after_replay(SessionTotals, _lines(spark, data_dir))
+    return _after_replay(spark, data_dir, "app_log_lines", SessionTotals)
 
 
 def stream_minute_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and late records per app and event minute."""
-    return _after_replay(MinuteVolumes, _lines(spark, data_dir, "app_id", "folder_day"))
+    return _after_replay(spark, data_dir, "app_log_lines", MinuteVolumes)
 
 
 def stream_atm_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest status of every ATM transaction."""
-    return _after_replay(LatestStatus, archive.read_dataset(spark, data_dir, "atm_messages"))
+    return _after_replay(spark, data_dir, "atm_messages", LatestStatus)
 
 
 def stream_atm_unanswered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ATM transactions whose request got no result within two minutes."""
-    return _after_replay(UnansweredRequests, archive.read_dataset(spark, data_dir, "atm_messages"))
+    return _after_replay(spark, data_dir, "atm_messages", UnansweredRequests)
 
 
 def stream_atm_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of ATM transactions per region and sliding quarter-hour."""
-    return _after_replay(FailureRates, archive.read_dataset(spark, data_dir, "atm_messages"))
+    return _after_replay(spark, data_dir, "atm_messages", FailureRates)

@@ -83,7 +83,12 @@ def _app_record(rng):
         "_inappMessageName": ["offer", ABSENT],
         "Message_string": ["text", ABSENT],
     }
-    session = {"sessionId": ["s1", "s1", "", None], "startDateTime": EPOCHS, "stopDateTime": EPOCHS, "duration": NUMBERS}
+    session = {
+        "sessionId": ["s1", "s1", "", None],
+        "startDateTime": EPOCHS,
+        "stopDateTime": EPOCHS,
+        "duration": NUMBERS,
+    }
     device = {
         "platform": ["ios", "", None],
         "appVersionName": ["5.9", "5.10", 5, ABSENT],
@@ -127,7 +132,8 @@ def _app_log_lines(rng):
     for session in ("covered", "uncovered", None):
         here = {"clientSession": {"sessionId": session, "duration": 9}, "created": GOOD_TIMES[0]}
         rows += [("RETAIL01", days[0], "a.gz", record(f"{session}-{name}", name, **here)) for name in LOADED_NAMES]
-    rows.append(("RETAIL01", days[-1], "a.gz", record("uncovered-viewStop", "buttonClick", GOOD_TIMES[0], receivedAt=1)))
+    earlier_copy = record("uncovered-viewStop", "buttonClick", GOOD_TIMES[0], receivedAt=1)
+    rows.append(("RETAIL01", days[-1], "a.gz", earlier_copy))
     same_lines = {"x.gz": [0, 0, 1], "copy.gz": [1, 0, 0], "other-counts.gz": [0, 1, 1]}
     rows += [("TRADE02", day, name, lines[at]) for day in days[2:] for name in same_lines for at in same_lines[name]]
     return [(line_id, *row) for line_id, row in enumerate(rows, start=-3)]

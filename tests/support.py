@@ -2,11 +2,16 @@
 
 import gzip
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from logwharf.sources.archive import DATASETS
 
@@ -42,6 +47,36 @@ def duckdb_over(data_dir):
     return connection
 
 
+def dataset_rows(data_dir, name, *columns):
+    """The rows of an archived dataset as dictionaries."""
+    return pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns) or None).to_pylist()
+
+
+def routes_of(data_dir):
+    """The visits of each session of an archive, as (time, screen) in order."""
+    routes = defaultdict(set)
+    columns = ("eventdisplayname", "customerid", "cs_sessionid", "atr_entertime", "atr_viewid")
+    for name, customer, session, *visit in map(dict.values, dataset_rows(data_dir, "screen_events", *columns)):
+        if name == "viewStop" and None not in (session, *visit):
+            routes[customer, session].add(tuple(visit))
+    return {session: sorted(visits) for session, visits in routes.items()}
+
+
+@contextmanager
+def stopped_at(owner, name, call=1):
+    """Expect the job in the block to be cut short just before the given call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == call:
+            raise RuntimeError("stopped by the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stopping)
+        yield
+
+
 def record(event_id="e1", name="viewStop", created="2025-03-10T08:15:30.250Z", **more):
     """The text of an app record of customer c1 on the screen ``home`` in session s1."""
     usual = {"customerId": "c1", "attributes": {"viewId": "home"}, "clientSession": {"sessionId": "s1"}}
@@ -76,6 +111,13 @@ def deliver(share, name, content, day=DAY, app_id="APP"):
     return path
 
 
+def land_file(folder, path, **columns):
+    """Put a Parquet file with the given string columns into a landing folder."""
+    file = local_path(folder) / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}), file)
+
+
 def data_files(location):
     """The paths of the Parquet files below a folder."""
     root = local_path(location)
