@@ -33,6 +33,10 @@ _REPRINTED_FRACTION = r'^(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 # In valid JSON: the closing quote of a key, then a bare number with a fraction or an exponent.
 _KEY_AND_FRACTION = r'([^\s\\{\[,:]"\s*:\s*)(-?\d+[.eE][-+eE\d]*)'
 
+# In valid JSON: all keys and punctuation up to the next string or number, then that value.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"(?=\s*:))*+)(?:(?<quote>"){_STRING_BODY}"|[-\d][-+.eE\d]*)'
+
 # JSON kinds by the first letters of the variant type; all other types are numbers.
 _KINDS = {"ARR": "array", "BOO": "boolean", "VOI": "null", "OBJ": "object", "STR": "string"}
 
@@ -154,6 +158,14 @@ def with_variant(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     return rows.withColumn(name, once(let(F.try_parse_json(_framed(F.col(text_column))), content)))
 
 
+def outline(valid_json: Column) -> Column:
+    """The JSON text with each string as ``"0"`` and each number as ``0``: its keys and kinds without its values.
+
+    Millions of records share a few outlines, so questions about shape are best asked after grouping by this.
+    """
+    return F.regexp_replace(valid_json, _UP_TO_VALUE, "$1${quote}0${quote}")
+
+
 def json_kind(value: Column) -> Column:
     """``array``, ``boolean``, ``null``, ``number``, ``object`` or ``string`` for a variant."""
     kinds = F.create_map(*[F.lit(text) for entry in _KINDS.items() for text in entry])

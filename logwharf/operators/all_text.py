@@ -31,7 +31,7 @@ ADDED_COLUMNS = frozenset(
         "timestamp_str",
         "at_timestamp_str",
         "parsed_message",
-        "member_kinds",
+        "record_outline",
         OVERFLOW_COLUMN,
     }
 )

@@ -2,34 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.json_text import array_elements, json_kind, object_members, with_variant
+from logwharf.functions.json_text import json_kind, object_members, with_variant
 from logwharf.storage.files import Location
 
 # Deep enough for ordinary records to be done in one pass.
 LEVELS_PER_PASS = 4
 
 
-def _children(value: Column) -> Column:
-    """The path steps and values one level below a variant; null below a scalar."""
-    members = F.transform(
-        F.map_entries(object_members(value)),
-        lambda member: F.struct(F.concat(F.lit("."), member["key"]).alias("step"), member["value"].alias("child")),
-    )
-    elements = F.transform(
-        array_elements(value),
-        lambda element, place: F.struct(F.concat(F.lit("["), place, F.lit("]")).alias("step"), element.alias("child")),
-    )
-    return F.coalesce(members, elements)
-
-
 def _unfold(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Descend ``LEVELS_PER_PASS`` levels. What is still nested then is left as JSON text in ``nested``."""
+    step = F.coalesce(F.concat(F.lit("."), "key"), F.concat(F.lit("["), "pos", F.lit("]")))
     for _ in range(LEVELS_PER_PASS):
-        nodes = nodes.select("*", F.inline_outer(_children(F.col("value")))).select(
-            *keys, F.concat_ws("", "path", "step").alias("path"), F.coalesce("child", "value").alias("value")
+        children = nodes.sparkSession.tvf.variant_explode_outer(F.col("parent").outer())
+        nodes = (
+            nodes.withColumnRenamed("value", "parent")
+            .lateralJoin(children)
+            .select(*keys, F.concat_ws("", "path", step).alias("path"), F.coalesce("value", "parent").alias("value"))
         )
     value, kind = F.col("value"), F.col("json_type")
     is_nested = kind.isin("object", "array") & ~F.to_json(value).isin("{}", "[]")

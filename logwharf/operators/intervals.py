@@ -1,55 +1,101 @@
 """Match points in time to the intervals that enclose them, without a range join.
 
-A range join pairs every point of a group with every interval of it. This uses the idea of a centred interval
-tree instead. Halve the time axis again and again: each interval straddles a first midpoint, where it is cut into
-the tail of one block and the head of the next. Within a block all pieces then reach to the same end, so walking
-towards that end, a point lies in exactly those pieces that were passed before it. That is a running minimum.
-Each interval becomes two rows, and each point one row for each block size that its group uses.
+A range join pairs every point of a group with every interval of it. Here a group's timeline is cut into stretches
+of about nine minutes, and one pass over a stretch, with a stack of the open intervals, answers all its points.
+
+An interval is only sent to the stretches in which it starts and ends. Of those that span a stretch whole, just the
+best one matters, and finding it is the same question with stretches as the points. It is answered in the same way
+on a coarser timeline, so no task sees more of a group than one stretch, or its weeks.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.functions.times import micros
-from logwharf.operators.joins import join_summary
-from logwharf.operators.sequences import Sequences
 
-_LEVELS = 63
-# About nine minutes of ticks.
-_STRETCH_BITS = 30
+# Executors receive these functions with their tasks and need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A stretch is 2^29 microseconds, 2^10 of these make about a week, and the last timeline is not cut at all.
+_STRETCH_BITS = (29, 10, 62)
+
+
+def _sweep(cell: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each point among sorted rows the ``_interval`` of its cell that opened last and is still open."""
+    still_open = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*still_open, batch])
+        starts_cell = [True, *np.any([pc.not_equal(rows[name][1:], rows[name][:-1]) for name in cell], axis=0)]
+        ends, is_point = rows["_last"].to_numpy().tolist(), rows["_interval"].is_null().to_numpy()
+        stack, matches = [], []
+        for place, end in enumerate(ends):
+            if starts_cell[place]:
+                stack.clear()
+            if is_point[place]:
+                while stack and ends[stack[-1]] < end:
+                    stack.pop()
+                matches.append(stack[-1] if stack else None)
+            else:
+                stack.append(place)
+        still_open = rows.take(pa.array(stack, pa.int64())).to_batches()
+        matched = rows["_interval"].take(pa.array(matches, pa.int64()))
+        yield from rows.drop_columns("_interval").filter(is_point).append_column("_interval", matched).to_batches()
+
 
+def _match(points: DataFrame, intervals: DataFrame, keys: Sequence[str], stretch_bits: Sequence[int]) -> DataFrame:
+    """Add to points at ``_first`` the smallest ``_interval`` among those that reach from ``_first`` to ``_last``.
 
-def _tick(time: str) -> Column:
-    """Half microseconds, so that even an interval of no length has a midpoint between its two ticks."""
-    return micros(F.col(time)) * 2
+    An interval that starts later must be the smaller one.
+    """
+    bits, *coarser = stretch_bits
+    cell, best = [*keys, "_stretch"], F.min("_interval").alias("_interval")
+    first, last = F.shiftright("_first", bits), F.shiftright("_last", bits)
+    opens, closes = F.shiftleft("_stretch", bits), F.shiftleft(F.col("_stretch") + 1, bits) - 1
+
+    pieces = (
+        intervals.withColumn("_stretch", F.explode(F.array_distinct(F.array(first, last))))
+        .groupBy(*cell, F.greatest("_first", opens).alias("_first"), F.least("_last", closes).alias("_last"))
+        .agg(best)
+    )
+    if coarser:
+        spanning = intervals.where(last - first > 1).withColumns({"_first": first + 1, "_last": last - 1})
+        stretches = points.select(*keys, first.alias("_first")).distinct()
+        spanned = _match(stretches, spanning, keys, coarser).where(F.col("_interval").isNotNull())
+        whole = spanned.withColumnRenamed("_first", "_stretch").withColumns({"_first": opens, "_last": closes})
+        pieces = pieces.unionByName(whole)
+
+    placed = points.withColumns({"_last": F.col("_first"), "_stretch": first})
+    in_order = (
+        placed.unionByName(pieces, allowMissingColumns=True)
+        .repartition(*cell)
+        .sortWithinPartitions(*cell, "_first", F.desc_nulls_last("_interval"))
+    )
+    return in_order.mapInArrow(partial(_sweep, cell), in_order.schema).select(*points.columns, "_interval")
 
 
-def with_best_enclosing(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, rank: str
+def with_enclosing_interval(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], *, time: str, start: str, end: str, label: str
 ) -> DataFrame:
-    """Add to distinct ``points`` the smallest ``rank`` among the intervals of their group that enclose their ``time``.
+    """Add to ``points`` the ``label`` and ``start`` of the interval of their group that encloses their ``time``.
 
-    Both ends are included. A null key or time never matches; a point without a match gets null.
+    Both ends are included. Of several intervals the last to start wins, then the smallest label. A null key, time
+    or label never matches; a point without a match gets nulls.
     """
-    level, tick, is_point = F.col("_level"), F.col("_tick"), F.col("_is_point")
-    first, last = _tick(start), _tick(end) + 1
-    usable = intervals.dropna(subset=list(keys)).where(F.col(start) <= F.col(end))
-    levelled = usable.withColumn("_level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
-    pieces = levelled.select(*keys, level, rank, F.explode(F.array(first, last)).alias("_tick")).distinct()
-
-    level_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), level)
-    levels_used = levelled.groupBy(*keys).agg(F.bit_or(level_bit).alias("_levels"))
-    levels = F.filter(F.sequence(F.lit(0), F.lit(_LEVELS - 1)), lambda bit: F.getbit("_levels", bit) == 1)
-    timed = join_summary(points.where(F.col(time).isNotNull()), levels_used, keys, "inner")
-    probes = timed.select(*points.columns, _tick(time).alias("_tick"), F.explode(levels).alias("_level"))
-
-    block = F.call_function("shiftright", tick, level)
-    walk = probes.unionByName(pieces, allowMissingColumns=True).withColumns(
-        {"_block": block, "_step": F.when(block % 2 == 0, tick).otherwise(-tick), "_is_point": F.col(rank).isNull()}
+    interval = F.struct((-micros(F.col(start))).alias("_age"), label, start).alias("_interval")
+    spans = (
+        intervals.dropna(subset=[*keys, label])
+        .where(F.col(start) <= F.col(end))
+        .select(*keys, micros(F.col(start)).alias("_first"), micros(F.col(end)).alias("_last"), interval)
     )
-    blocks = Sequences([*keys, "_level", "_block"], ["_step", "_is_point"], F.shiftright("_step", _STRETCH_BITS))
-    found = blocks.with_running_min(walk, "_best", rank).where(is_point & F.col("_best").isNotNull())
-    every_point = points.unionByName(found.select(*points.columns, "_best"), allowMissingColumns=True)
-    return every_point.groupBy(*points.columns).agg(F.min("_best").alias(rank))
+    can_match = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, time)))
+    matched = _match(points.where(can_match).withColumn("_first", micros(F.col(time))), spans, keys, _STRETCH_BITS)
+    labelled = matched.select(*points.columns, f"_interval.{label}", f"_interval.{start}")
+    return labelled.unionByName(points.where(~can_match), allowMissingColumns=True)

@@ -161,9 +161,11 @@ def with_row_numbers(
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     if not large_groups:
         return rows.withColumn(name, place)
+    # Choosing range borders takes passes of its own, which must not repeat the work behind the rows.
+    rows = settled(rows)
     is_large = F.xxhash64(*keys).isin(list(large_groups))
     in_order = rows.where(is_large).repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    # Range borders are sampled, so the shares are stored before they are read twice.
+    # The borders differ from run to run, so the shares are stored before they are read twice.
     shares = settled(
         in_order.withColumns({"_share": F.spark_partition_id(), "_at": F.monotonically_increasing_id(), "_1": F.lit(1)})
     )

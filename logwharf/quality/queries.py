@@ -74,7 +74,7 @@ def landing_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
         "atm": archive.atm_messages(spark, data_dir).selectExpr("msg_value AS text"),
     }
     folder = LandingFolder(scratch_folder(spark, "schema-union") / "batches", by_minute=False)
-    shapes.land_with_kinds(folder, texts)
+    shapes.land_with_outlines(folder, texts)
     return shapes.describe_landed_keys(folder.read(), list(texts))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwharf.functions.json_text import json_kind, object_members, with_members, with_variant
+from logwharf.functions.json_text import json_kind, object_members, outline, with_members, with_variant
 from logwharf.operators.all_text import filled_keys, widen
 from logwharf.operators.app_records import app_records
 from logwharf.operators.joins import join_summary
@@ -25,11 +25,8 @@ def _typed_paths(value: Column, prefix: Column) -> Column:
 def describe_drift(lines: DataFrame) -> DataFrame:
     """Per app version, each path of up to two keys with its kind of value, its share and its number of versions."""
     versioned = app_records(lines, "dp_appversionname").where(F.col("dp_appversionname").isNotNull())
-    records = with_variant(versioned.select(F.col("dp_appversionname").alias("app_version"), "line"), "line", "record")
-    # Millions of records share a few shapes, so shapes are counted and one record of each is taken apart.
-    shapes = records.groupBy("app_version", F.schema_of_variant("record")).agg(
-        F.count("*").alias("count"), F.any_value("record").alias("record")
-    )
+    outlines = versioned.groupBy(F.col("dp_appversionname").alias("app_version"), outline(F.col("line")).alias("text"))
+    shapes = with_variant(outlines.count(), "text", "record")
     nested = F.transform(
         F.map_entries(object_members(F.col("record"))),
         lambda member: _typed_paths(member["value"], F.concat(member["key"], F.lit("."))),
@@ -49,24 +46,24 @@ def describe_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_with_kinds(folder: LandingFolder, texts_by_source: Mapping[str, DataFrame]) -> None:
+def land_with_outlines(folder: LandingFolder, texts_by_source: Mapping[str, DataFrame]) -> None:
     """Land the records among each source's ``text`` as a batch that has only its own keys as columns.
 
     Text columns cannot tell an absent key from a null, or a number from a quoted one, so each row also
-    keeps the kind of each of its values, as JSON in ``member_kinds``.
+    keeps its ``record_outline``.
     """
     for source, texts in texts_by_source.items():
-        records = with_variant(with_members(texts, "text").where("is_record"), "text", "record")
-        kinds = F.transform_values(object_members(F.col("record")), lambda _, value: json_kind(value))
-        with cached(records.select("members", F.to_json(kinds).alias("member_kinds"))) as batch:
-            added = [F.lit(source).alias("source_id"), "member_kinds"]
+        records = with_members(texts, "text").where("is_record")
+        with cached(records.select("members", outline(F.col("text")).alias("record_outline"))) as batch:
+            added = [F.lit(source).alias("source_id"), "record_outline"]
             folder.write_batch(source, widen(batch, added, folder.columns()))
 
 
 def describe_landed_keys(landed: DataFrame, sources: list[str]) -> DataFrame:
-    """Per key of rows from ``land_with_kinds``: the rows of each source that have it, those filled, and its kinds."""
-    kinds = F.from_json("member_kinds", "map<string,string>")
-    shapes = landed.groupBy("source_id", "member_kinds", filled_keys(landed).alias("filled")).count()
+    """Per key of rows with outlines: the rows of each source that have it, those filled, and its kinds."""
+    outlines = landed.groupBy("source_id", "record_outline", filled_keys(landed).alias("filled"))
+    shapes = with_variant(outlines.count(), "record_outline", "record")
+    kinds = F.transform_values(object_members(F.col("record")), lambda _, value: json_kind(value))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

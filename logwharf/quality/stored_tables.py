@@ -13,7 +13,7 @@ from logwharf.operators.joins import count_by, join_summary
 from logwharf.schemas import EVENT_KEY
 from logwharf.sources.folders import read_files
 from logwharf.storage.compression import BUILT_IN_CODECS, checked_codec
-from logwharf.storage.files import Location
+from logwharf.storage.files import Location, settled
 
 
 def _rules() -> dict[str, Column]:
@@ -32,7 +32,8 @@ def _rules() -> dict[str, Column]:
 def find_failing_rows(events: DataFrame) -> DataFrame:
     """The rows of the structured table that break a rule, with the names of these in ``broken_rules``."""
     sizes = events.groupBy(*EVENT_KEY).agg(F.count("*").alias("_rows_with_key"))
-    marked = join_summary(events, sizes.where(F.col("_rows_with_key") > 1), EVENT_KEY)
+    # Once the repeated keys are stored, Spark sees whether they are few enough to spare the table a shuffle.
+    marked = join_summary(events, settled(sizes.where(F.col("_rows_with_key") > 1)), EVENT_KEY)
     rules = _rules()
     broken = F.array_compact(F.array(*[F.when(breaks, name) for name, breaks in rules.items()]))
     return marked.where(reduce(operator.or_, rules.values())).select(*events.columns, broken.alias("broken_rules"))

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwharf.functions.times import micros, slot, slot_start, span
+from logwharf.functions.times import slot, slot_start, span
 from logwharf.operators.activity import named
-from logwharf.operators.intervals import with_best_enclosing
+from logwharf.operators.intervals import with_enclosing_interval
 from logwharf.operators.joins import join_summary
 from logwharf.operators.sequences import Sequences
 from logwharf.schemas import BUTTON_CLICK, PUSH_TAP, SESSION_KEY, VIEW_STOP
@@ -94,16 +94,16 @@ def find_hourly_peaks(events: DataFrame) -> DataFrame:
 def place_clicks(events: DataFrame) -> DataFrame:
     """Each distinct click with the screen of its session that was open at the time: of several, the last entered."""
     clicks = named(events, BUTTON_CLICK).select(*SESSION_KEY, "eventid", "clientcreationdate").distinct()
-    view = F.struct(
-        (-micros(F.col("atr_entertime"))).alias("age"),
-        F.col("atr_viewid").alias("view_id"),
-        F.col("atr_entertime").alias("view_entered"),
+    placed = with_enclosing_interval(
+        clicks,
+        named(events, VIEW_STOP),
+        SESSION_KEY,
+        time="clientcreationdate",
+        start="atr_entertime",
+        end="atr_exittime",
+        label="atr_viewid",
     )
-    views = named(events, VIEW_STOP).where(F.col("atr_viewid").isNotNull()).withColumn("view", view)
-    placed = with_best_enclosing(
-        clicks, views, SESSION_KEY, time="clientcreationdate", start="atr_entertime", end="atr_exittime", rank="view"
-    )
-    return placed.select(*clicks.columns, "view.view_id", "view.view_entered")
+    return placed.withColumnsRenamed({"atr_viewid": "view_id", "atr_entertime": "view_entered"})
 
 
 def find_tap_bursts(events: DataFrame, gap: timedelta = timedelta(seconds=1), min_taps: int = 3) -> DataFrame:

@@ -11,15 +11,15 @@ TUNING = {
     # A small batch that fills many folders is still worth writing on many cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LOCAL_TUNING = {
+    # Listing day and minute folders in tasks only pays where each listing is a network call.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """``spark`` with each entry of ``TUNING`` that neither the cluster nor the caller has set."""
-    tuning = dict(TUNING)
-    if spark.sparkContext.master.startswith("local"):
-        # One listing task per day or minute folder only pays where a listing is a network call.
-        tuning[_LISTING_TASKS] = str(spark.sparkContext.defaultParallelism)
+    """``spark`` with each tuning setting that neither the cluster nor the caller has set."""
+    tuning = TUNING | LOCAL_TUNING if spark.sparkContext.master.startswith("local") else TUNING
     for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

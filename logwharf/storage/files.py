@@ -175,9 +175,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
 
 
 def settled(rows: DataFrame) -> DataFrame:
-    """``rows`` computed now and stored in the shared folder, so that they outlive their inputs and any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """``rows`` computed now and written to the shared folder, so that they outlive their inputs and any executor.
+
+    Unlike a checkpoint, Parquet lets later steps skip columns and lets Spark see the size before it plans a join.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from logwharf.functions.json_text import with_members
 from logwharf.operators import joins
 from logwharf.operators.all_text import OVERFLOW_COLUMN, key_columns, name_columns, widen
 from logwharf.operators.graphs import connected_components, solve_walk
-from logwharf.operators.intervals import with_best_enclosing
+from logwharf.operators.intervals import with_enclosing_interval
 from logwharf.operators.sequences import Sequences, find_large_groups, with_row_numbers
 from tests.support import assert_same_rows, rows_of
 
@@ -75,25 +75,34 @@ def test_a_large_group_gets_the_same_row_numbers_across_tasks(groups, table):
     assert_same_rows(rows_of(numbered), [(*row, rn) for group in groups for rn, row in enumerate(group[::-1], 1)])
 
 
-def test_points_get_the_best_enclosing_interval(spark):
-    rng, start = random.Random(0), datetime(2025, 1, 1)
+def test_points_get_the_enclosing_interval_that_started_last(spark):
+    rng, session = random.Random(0), spark.newSession()
+    # Open intervals have to be carried from one batch of rows to the next.
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
 
     def time():
-        return start + timedelta(microseconds=rng.randrange(-20, 20) * rng.choice([1, 10**6, 10**9, 10**14]))
-
-    points = {(rng.choice(["a", "b", None]), rng.choice([time()] * 9 + [None])) for _ in range(200)}
-    intervals = [(rng.choice(["a", "a", "c", None]), time(), time(), rng.randrange(1000)) for _ in range(120)]
-    matched = with_best_enclosing(
-        spark.createDataFrame(list(points), "key string, time timestamp_ntz"),
-        spark.createDataFrame(intervals, "key string, start timestamp_ntz, end timestamp_ntz, rank int"),
-        *(["key"], "time", "start", "end", "rank"),
+        step = timedelta(microseconds=rng.choice([1, 10**6, 10**9, 10**14]))
+        return datetime(2025, 1, 1) + rng.randrange(-20, 20) * step
+
+    points = [(rng.choice(["a", "b", "c", None]), rng.choice([time()] * 9 + [None])) for _ in range(600)]
+    keys = ["a"] * 8 + ["c", "d", None]
+    intervals = [(rng.choice(keys), time(), time(), rng.choice([1, 2, 3, None])) for _ in range(200)]
+    matched = with_enclosing_interval(
+        session.createDataFrame(points, "key string, at timestamp_ntz"),
+        session.createDataFrame(intervals, "key string, first timestamp_ntz, last timestamp_ntz, name int"),
+        ["key"],
+        time="at",
+        start="first",
+        end="last",
+        label="name",
     )
 
     def best(key, at):
-        ranks = (rank for own, first, last, rank in intervals if key and at and own == key and first <= at <= last)
-        return min(ranks, default=None)
+        usable = [interval for own, *interval in intervals if key and at and own == key]
+        enclosing = [(name, first) for first, last, name in usable if name and first <= at <= last]
+        return max(sorted(enclosing), key=lambda match: match[1], default=(None, None))
 
-    assert_same_rows(rows_of(matched), [(*point, best(*point)) for point in points])
+    assert_same_rows(rows_of(matched), [(*point, *best(*point)) for point in points])
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwharf.functions import numbers, times
-from logwharf.functions.json_text import is_json, json_kind, with_fields, with_members, with_variant
+from logwharf.functions.json_text import is_json, json_kind, outline, with_fields, with_members, with_variant
 from tests.support import rows_of
 
 
@@ -97,6 +97,12 @@ def test_members_are_text_as_written(spark):
     assert dict(members) == {"a": "5.10", "b": "7", "c": None, "d": '{"e":[1.5]}', "": "false"}
 
 
+def test_an_outline_keeps_keys_and_kinds(spark):
+    record = {'k1": "': '":1,\\', "-2": [-1.5e30, "x" * 100_000 + '"\n' * 50_000, {}], "3": True, "": None}
+    [(text,)] = rows_of(texts(spark, [json.dumps(record, indent=1)]), outline(F.col("text")))
+    assert json.loads(text) == {'k1": "': "0", "-2": [0, "0", {}], "3": True, "": None}
+
+
 def test_all_parsers_agree_with_python_on_mutilated_json(spark):
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
