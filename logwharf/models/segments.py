@@ -1,17 +1,20 @@
 """Group customers by the screens they use, with k-means on their shares of visits."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.activity import visits
-from logwharf.storage.files import settled
+from logwharf.storage.files import cached, settled
 
 _CUSTOMERS_PER_TASK = 100_000
+# k-means can settle in a poor grouping, so the tightest of several starts is taken.
+_STARTS = 3
 
 
 class Segmentation(NamedTuple):
@@ -27,8 +30,13 @@ def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     # The starting points depend on how rows are laid out, so the layout is made to depend on the data alone.
     laid_out = profiles.repartition(math.ceil(n_customers / _CUSTOMERS_PER_TASK), "customerid")
-    points = laid_out.sortWithinPartitions("customerid").withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, initSteps=3, predictionCol="segment").fit(points)
+    points = laid_out.sortWithinPartitions("customerid").select(array_to_vector("profile").alias("features"))
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed * _STARTS + start, maxIter=50, predictionCol="segment").fit(points)
+
+    with cached(points), ThreadPoolExecutor(_STARTS) as threads:
+        model = min(threads.map(fit, range(_STARTS)), key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
 
 

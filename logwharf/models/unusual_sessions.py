@@ -7,6 +7,8 @@ Three signs are measured, each in standard errors, so that a long session needs
 - ``surprise``: the moves are rarer than those usually made from the same screens.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ UNUSUAL_SCORE = 4.0
 # A rarely seen screen borrows this many stays from the app as a whole.
 _PRIOR_STAYS = 10
 _SMALLEST_VARIANCE = 1e-4
+# A stay counts as at most 20 times shorter or longer than usual, so that one tied clock reading flags nothing.
+_LARGEST_EXCESS = math.log(20)
 
 
 def _move_norms(moves: DataFrame) -> DataFrame:
@@ -52,12 +56,13 @@ def score_sessions(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataF
     moves = settled(
         ahead.where(F.col("next_view").isNotNull()).select(*SESSION_KEY, "view_id", "next_view", stay.alias("stay"))
     )
+    excess_stay = F.col("stay") - F.col("usual_stay")
     sessions = (
         join_summary(moves, _move_norms(moves), ["view_id", "next_view"], "inner")
         .groupBy(*SESSION_KEY)
         .agg(
             F.count("*").alias("n_moves"),
-            F.sum(F.col("stay") - F.col("usual_stay")).alias("excess_stay"),
+            F.sum(F.signum(excess_stay) * F.least(F.abs(excess_stay), F.lit(_LARGEST_EXCESS))).alias("excess_stay"),
             F.var_samp("stay").alias("stay_variance"),
             F.sum("excess_rarity").alias("excess_rarity"),
             F.sum("rarity_variance").alias("rarity_variance"),

@@ -16,7 +16,7 @@ from logwharf.functions.times import seconds_text
 MAX_COLUMNS = 1000
 OVERFLOW_COLUMN = "other_members"
 
-# Columns that the ingest adds. A key with one of these names gets an escaped column.
+# Columns that the ingest or Spark adds. A key with one of these names gets an escaped column.
 ADDED_COLUMNS = frozenset(
     {
         "source_id",
@@ -32,6 +32,7 @@ ADDED_COLUMNS = frozenset(
         "at_timestamp_str",
         "parsed_message",
         "record_outline",
+        "_metadata",
         OVERFLOW_COLUMN,
     }
 )

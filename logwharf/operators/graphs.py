@@ -8,8 +8,8 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,19 +46,24 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("parents") > 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace one task's share of the edges by no more edges that connect the same nodes directly."""
+def _places(names: pa.ChunkedArray, nodes: pa.Array) -> np.ndarray:
+    """The place of each name among ``nodes``, or -1."""
+    return pc.index_in(names, nodes).fill_null(-1).to_numpy()
+
+
+def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace one task's share of the edges by at most as many that lead straight to the smallest node reached."""
     if not (share := list(batches)):
         return
-    edges = pd.concat(share)
-    codes, nodes = pd.factorize(pd.concat([edges["high"], edges["low"]]), sort=True)
-    high, low = np.split(codes, 2)
+    edges = pa.Table.from_batches(share)
+    nodes = pa.chunked_array(edges["high"].chunks + edges["low"].chunks).unique().sort()
+    high, low = _places(edges["high"], nodes), _places(edges["low"], nodes)
     root = np.arange(len(nodes))
     while not np.array_equal(root[high], root[low]):
         np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    yield pd.DataFrame({"high": nodes, "low": nodes[root]})[root != np.arange(len(nodes))]
+    yield pa.record_batch({"high": nodes, "low": nodes.take(root)}).filter(root != np.arange(len(nodes)))
 
 
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -74,17 +79,18 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     n_edges = edges.count()
     while True:
         shares = edges.repartition(max(math.ceil(n_edges / edges_per_task), 1), "high", "low")
-        edges = settled(shares.mapInPandas(_shorten_paths, "high string, low string"))
+        edges = settled(shares.mapInArrow(_shorten_paths, "high string, low string"))
         if _is_forest_of_stars(edges):
             return edges.toDF("node", "component")
         n_edges, edges = edges.count(), _small_star(_large_star(edges))
 
 
 def _solve_few(terms: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
-    rows = terms.toArrow().to_pandas()
-    target, nodes = pd.factorize(rows["node"], sort=True)
-    source, weight, size = nodes.get_indexer(rows["source"]), rows["weight"].to_numpy(), len(nodes)
-    is_constant, is_edge = rows["source"].isna().to_numpy(), source >= 0
+    rows = terms.toArrow()
+    nodes = rows["node"].unique().sort()
+    target, source = _places(rows["node"], nodes), _places(rows["source"], nodes)
+    weight, size = rows["weight"].to_numpy(), len(nodes)
+    is_constant, is_edge = rows["source"].is_null().to_numpy(), source >= 0
     values = np.bincount(target[is_constant], weight[is_constant], size).astype(float)
     target, source, weight = target[is_edge], source[is_edge], weight[is_edge]
 
@@ -108,7 +114,7 @@ def _solve_few(terms: DataFrame, tolerance: float, max_iterations: int) -> DataF
                 break
         else:
             raise ArithmeticError(f"no convergence within {max_iterations} iterations")
-    return terms.sparkSession.createDataFrame(pa.table({"node": pa.array(nodes, pa.string()), "value": values}))
+    return terms.sparkSession.createDataFrame(pa.table({"node": nodes, "value": values}))
 
 
 def solve_walk(

@@ -20,14 +20,17 @@ _TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 class HourlyTable(GrowingTable):
     """Landed rows by date and hour. An hour with n rows has n // ``rows_per_file`` + 1 files of similar size."""
 
+    cuts_long_files = False
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        hours = rows.groupBy(*_HOUR).agg((F.floor(F.count("*") / self.rows_per_file) + 1).alias("n_files")).toArrow()
-        *first_files, all_files = accumulate(hours["n_files"].to_pylist(), initial=0)
-        layout = rows.sparkSession.createDataFrame(hours.append_column("first_file", pa.array(first_files, pa.int64())))
+        # One row per folder to be written. The working columns are named as no key's column can be.
+        hours = rows.groupBy(*_HOUR).agg((F.floor(F.count("*") / self.rows_per_file) + 1).alias("#files")).toArrow()
+        *first_files, all_files = accumulate(hours["#files"].to_pylist(), initial=0)
+        layout = rows.sparkSession.createDataFrame(hours.append_column("#first", pa.array(first_files, pa.int64())))
         # A row's place in its file deals even equal rows out evenly, and a retried task deals them the same way.
         turn = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-        file_no = F.col("first_file") + F.pmod("turn", "n_files")
-        placed = rows.withColumn("turn", turn).join(layout, _HOUR)
+        file_no = F.col("#first") + F.pmod("#turn", "#files")
+        placed = rows.withColumn("#turn", turn).join(layout, _HOUR)
         return placed.repartitionById(max(all_files, 1), file_no.cast("int"))
 
 

@@ -28,6 +28,8 @@ from logwharf.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LINE_COUNTS = ("n_lines", "n_rejected", "n_landed")
+
 
 def land(warehouse: Warehouse, arrivals: DataFrame, *, via_minute_files: bool = False) -> None:
     """Quarantine the rejected arrivals and land the others, each under its ``load_id``. Best given cached rows.
@@ -76,7 +78,7 @@ def _next_load(file_path: Column, finished: dict[str, tuple[str, str]]) -> Colum
 def _ledger_entries(arrivals: DataFrame, landed: DataFrame) -> DataFrame:
     """Count each file's lines, and fail if the quarantine and the landing table do not add up to them."""
     is_line = F.col("source_position").isNotNull()
-    read = arrivals.groupBy("source_id", "load_id").agg(
+    read = arrivals.groupBy("source_id", "length", "load_id").agg(
         F.when(F.bool_or("is_damaged"), "damaged").otherwise("ok").alias("status"),
         F.count_if(is_line).alias("n_lines"),
         F.count_if(is_line & F.col("reason").isNotNull()).alias("n_rejected"),
@@ -87,6 +89,17 @@ def _ledger_entries(arrivals: DataFrame, landed: DataFrame) -> DataFrame:
     return counts.withColumn("file_path", F.when(adds_up, F.col("source_id")).otherwise(lost))
 
 
+def _unseen(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The files without a ledger entry, and those that were damaged but have changed in length since."""
+    seen = entries.selectExpr("file_path AS seen_path", "length AS seen_length", "status")
+    return files.join(seen, F.expr("file_path = seen_path AND (status = 'ok' OR length = seen_length)"), "left_anti")
+
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    """One row per file. Its damaged versions counted no lines, and none follows the one that was ``ok``."""
+    return entries.groupBy("file_path").agg(*[F.max(name).alias(name) for name in ("status", *_LINE_COUNTS)])
+
+
 def ingest_exports(
     warehouse: Warehouse,
     files: DataFrame,
@@ -106,15 +119,17 @@ def ingest_exports(
     finished = _finished_loads(warehouse, days, app_id)
     new_files = finished_exports(files, days, app_id)
     if finished:
-        new_files = new_files.join(ledger.read(finished), "file_path", "left_anti")
+        new_files = _unseen(new_files, ledger.read(finished))
     labels = {"app_id": app_of(F.col("file_path")), "load_id": _next_load(F.col("file_path"), finished)}
-    lines = (
-        unpack_whole_files(new_files.withColumns(labels), carried=list(labels))
-        .withColumnsRenamed({"file_path": "source_id", "line_no": "source_position"})
-        .withColumn("ingest_ts", moment(ingest_time or utc_now()))
-    )
-    with cached(slimmed(admit_app_lines(lines, lenient=lenient), *labels, "is_damaged")) as arrivals:
-        if loads := [row["load_id"] for row in arrivals.select("load_id").distinct().collect()]:
+    new_files = new_files.withColumns(labels)
+    # One load per day folder with a new file. Finding them reads no content, so a needless rerun is cheap.
+    if loads := [row["load_id"] for row in new_files.select("load_id").distinct().collect()]:
+        lines = (
+            unpack_whole_files(new_files, carried=["length", *labels])
+            .withColumnsRenamed({"file_path": "source_id", "line_no": "source_position"})
+            .withColumn("ingest_ts", moment(ingest_time or utc_now()))
+        )
+        with cached(slimmed(admit_app_lines(lines, lenient=lenient), "length", "is_damaged", *labels)) as arrivals:
             lines_and_damaged_files = arrivals.where(F.col("source_position").isNotNull() | F.col("is_damaged"))
             land(warehouse, lines_and_damaged_files, via_minute_files=via_minute_files)
             ledger.replace_partitions(_ledger_entries(arrivals, warehouse.landing.read(loads)))
@@ -122,14 +137,14 @@ def ingest_exports(
     finished = _finished_loads(warehouse, days, app_id)
     for day in sorted({day.isoformat() for day in days} - {day for day, _ in finished.values()}):
         log.warning("no export files of %s for %s", app_id or "any app", day)
-    return ledger.read(finished).drop("load_id")
+    return _latest_entries(ledger.read(finished))
 
 
 def log_totals(report: DataFrame) -> DataFrame:
     """Log the sums of a per-file report and hand it on."""
-    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("n_lines", "n_landed", "n_rejected")]
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in _LINE_COUNTS]
     totals = report.agg(F.count("*"), F.count_if(F.col("status") == "damaged"), *sums).first()
-    log.info("%d files (%d damaged) with %d lines: %d landed, %d rejected", *totals)
+    log.info("%d files (%d damaged) with %d lines: %d rejected, %d landed", *totals)
     return report
 
 

@@ -16,7 +16,7 @@ from logwharf.operators.admission import (
 )
 from logwharf.operators.all_text import as_landing_rows
 from logwharf.operators.app_records import APP_FIELDS
-from logwharf.operators.joins import join_summary
+from logwharf.operators.joins import join_summary, narrowed_to_keys_of
 from logwharf.schemas import MESSAGE_KEY
 from logwharf.sources.exports import finished_exports, with_origin
 from logwharf.sources.gzip_lines import unpack_damaged_files
@@ -52,8 +52,10 @@ def replay_dumps(warehouse: Warehouse, dumps: DataFrame, ingest_time: datetime)
     ids = {name: F.col("members")[APP_FIELDS[name]] for name in _EVENT_IDS}
     landed_ids = landing.read().select(*_EVENT_IDS).where((F.col("customerid") != "") & (F.col("eventid") != ""))
     dumped = slimmed(admit_dumped_records(dumps.withColumn("ingest_ts", moment(ingest_time)))).withColumns(ids)
-    # Stored rather than cached: it depends on the landing table, which is about to change.
-    arrivals = settled(join_summary(dumped, landed_ids.distinct(), _EVENT_IDS, "left_anti").drop(*_EVENT_IDS))
+    with cached(dumped):
+        known_ids = narrowed_to_keys_of(landed_ids, dumped, _EVENT_IDS).distinct()
+        # Stored rather than cached: it depends on the landing table, which is about to change.
+        arrivals = settled(join_summary(dumped, known_ids, _EVENT_IDS, "left_anti").drop(*_EVENT_IDS))
     quarantine.replace_partitions(_not_yet_in(quarantine, rejected(arrivals)))
     landing.load(as_landing_rows(_not_yet_in(landing, accepted(arrivals)), landing.columns))
     return landing.read(_replays(landing))

@@ -58,6 +58,7 @@ def count_rolling_customers(events: DataFrame, spans: Sequence[int] = (1, 7, 28)
             ],
         )
     )
+    # This window has no partitions, but only one row per date.
     totals = [F.sum(f"change_{days}").over(Window.orderBy(day)).alias(f"active_{days}d") for days in spans]
     return calendar.select(day, *totals, "n_new").where(F.col("n_new").isNotNull())
 

@@ -63,5 +63,5 @@ LANDING = """
 """
 
 EXPORT_LEDGER = """
-    file_path string, status string, n_lines bigint, n_rejected bigint, n_landed bigint, load_id string
+    file_path string, length bigint, status string, n_lines bigint, n_rejected bigint, n_landed bigint, load_id string
 """

@@ -163,9 +163,8 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="logwharf-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="logwharf-"))
+        folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logwharf.schemas import column_names
 from logwharf.storage.compression import DEFAULT_CODEC, checked_codec
 from logwharf.storage.files import Journal, Location
-from logwharf.storage.tables import ROWS_PER_FILE, Partition, Table
+from logwharf.storage.tables import ROWS_PER_FILE, Partition, Table, sql_name
 
 MINUTE_FOLDERS = ("date", "hour", "minute")
 AFTER_LOAD_ACTIONS = ("keep", "archive", "delete")
@@ -42,8 +42,8 @@ class LandingTable(GrowingTable):
     def load(self, rows: DataFrame) -> None:
         """Store ``rows`` under the loads named in their ``load_id`` column."""
         self.add_columns(rows.columns)
-        as_text = [f"coalesce(string(`{name}`), '') AS `{name}`" for name in rows.columns]
-        absent = [f"'' AS `{name}`" for name in self.columns_missing_from(rows)]
+        as_text = [f"coalesce(string({name}), '') AS {name}" for name in map(sql_name, rows.columns)]
+        absent = [f"'' AS {sql_name(name)}" for name in self.columns_missing_from(rows)]
         self.replace_partitions(rows.selectExpr(*as_text, *absent))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ class LandingTable(GrowingTable):
 
 
 def _strings(names: Iterable[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in dict.fromkeys(names))
+    return ", ".join(f"{sql_name(name)} string" for name in dict.fromkeys(names))
 
 
 def _merged_columns(folder: Location) -> list[str]:

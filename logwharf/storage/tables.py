@@ -29,6 +29,11 @@ def _values_of_folder(folder: str) -> list[Partition]:
     return [{_NULL_FOLDER: None, _EMPTY: ""}.get(value, value.replace(_NUL, "\0")) for value in values]
 
 
+def sql_name(name: str) -> str:
+    """``name`` as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_text(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -51,6 +56,9 @@ class Table:
     Where a method takes ``partitions``, these are values of the first partition column.
     """
 
+    # Off for a table that sizes its files itself.
+    cuts_long_files = True
+
     def __init__(
         self,
         name: str,
@@ -75,12 +83,13 @@ class Table:
 
     def _register(self, schema: str, codec: str) -> None:
         has_files = self.location.create().any_entry() is not None
+        limit = self.rows_per_file if self.cuts_long_files else 0
         layout = f"PARTITIONED BY ({', '.join(self.partitioned_by)})" if self.partitioned_by else ""
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema(schema) if has_files else schema})
             USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic', compression '{codec}', maxRecordsPerFile {self.rows_per_file})
+            OPTIONS (partitionOverwriteMode 'dynamic', compression '{codec}', maxRecordsPerFile {limit})
             {layout}
             LOCATION {sql_text(self.location.uri)}
             TBLPROPERTIES ('logwharf.folder' = {sql_text(self.location.uri)})
@@ -183,7 +192,7 @@ class Table:
             name: F.when(F.col(name) == "", _EMPTY).otherwise(F.replace(name, F.lit("\0"), F.lit(_NUL)))
             for name in self.partitioned_by
         }
-        in_table_order = self._arranged(rows).withColumns(stored).selectExpr(*[f"`{name}`" for name in self.columns])
+        in_table_order = self._arranged(rows).withColumns(stored).selectExpr(*map(sql_name, self.columns))
         in_table_order.write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a session of its own, whose changes this one would not notice.
         self.spark.catalog.refreshTable(self.name)

@@ -13,12 +13,12 @@ from logwharf import schemas
 from logwharf.storage.compression import DEFAULT_CODEC, checked_codec
 from logwharf.storage.files import Journal, Location, scratch_folder
 from logwharf.storage.landing import LandingTable
-from logwharf.storage.tables import ROWS_PER_FILE, Table, sql_text
+from logwharf.storage.tables import ROWS_PER_FILE, Table, sql_name, sql_text
 
 
 def columns_ddl(rows: DataFrame) -> str:
     """The columns of ``rows`` as a table definition in which all may be null."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    return ", ".join(f"{sql_name(name)} {kind}" for name, kind in rows.dtypes)
 
 
 class Warehouse:

@@ -188,7 +188,7 @@ def _atm_value(rng):
         "level": ["INFO", 3, None, ABSENT],
         "agentBuild": [412, ABSENT],
         "tags": NOISE,
-        rng.choice(["LEVEL", "hour", "source_id"]): NOISE,
+        rng.choice(["LEVEL", "hour", "source_id", "_metadata", "count", "members"]): NOISE,
     }
     return _text(rng, _object(rng, pools))
 

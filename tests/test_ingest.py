@@ -83,6 +83,9 @@ def test_a_backfill_lands_each_file_once_across_stops_and_reruns(folder, warehou
     assert sorted(rows_of(warehouse.landing.read(), "eventId")) == [("a",), ("a",), ("c",), ("timeless",)]
     assert rows_of(warehouse.quarantine.read(), "source_id", "reason") == [(damaged, "damaged_file")]
 
+    deliver(share, "b.gz", packed(record("b")))
+    assert_same_rows(rows_of(backfill()), [expected[0], (damaged, "ok", 1, 0, 1), expected[2]])
+
 
 def test_a_second_replay_of_dumps_appends_nothing(spark, folder, warehouse):
     warehouse.landing.load(spark.createDataFrame([("old", "c1", "landed")], ["load_id", "customerId", "eventId"]))
@@ -110,9 +113,9 @@ def test_compaction_survives_a_stop_and_takes_later_files(folder):
     land_file(small, "minute=01/a.parquet", timestamp_str=["2025-03-20 22:01:00"] * 3 + [None])
     with stopped_at(AfterLoad, "apply"):
         compaction.compact(warehouse, small, archive)
-    land_file(small, "minute=02/b.parquet", timestamp_str=["2025-03-20 22:02:00"] * 5, level=["INFO"] * 5)
+    land_file(small, "minute=02/b.parquet", timestamp_str=["2025-03-20 22:02:00"] * 5, turn=["left"] * 5)
     table = compaction.compact(warehouse, small, archive)
     expected = [("2025-03-20", "22", 8, 2, 3), ("unknown", "unknown", 1, 1, 1)]
     assert_same_rows(rows_of(compaction.files_per_hour(table)), expected)
-    assert table.read().where("level = 'INFO'").count() == 5
+    assert table.read().where("turn = 'left'").count() == 5
     assert (data_files(small), len(data_files(archive.archive))) == (set(), 2)

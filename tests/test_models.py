@@ -119,9 +119,10 @@ def test_scripted_sessions_stand_out(spark, tmp_path):
     events = [event for number in range(200) for event in session(f"person{number}", human)]
     events += [*session("racing", lambda: human() / 100), *session("timer", lambda: 7)]
     events += [*session("crawler", human, lambda: rng.randrange(4, 8)), *session(None, human), *events[:50]]
+    events += list(session("tied clock", lambda: 0, lambda: 1))[:2]
     scored = rows_of(queries.flag_unusual_sessions(spark, archive_of(tmp_path, events)), "cs_sessionid", "is_unusual")
     flagged = {name for name, is_unusual in scored if is_unusual}
-    assert len(scored) == 203
+    assert len(scored) == 204 and "tied clock" not in flagged
     assert {"racing", "timer", "crawler"} <= flagged and len(flagged) <= 5
 
 
