@@ -19,9 +19,9 @@ from logwharf.sources import exports, folders, topic
 from logwharf.storage.compression import DEFAULT_CODEC
 from logwharf.storage.files import Location
 from logwharf.storage.landing import AfterLoad, LandingFolder
-from logwharf.storage.warehouse import Warehouse
+from logwharf.storage.warehouse import Warehouse, remove_scratch
 from logwharf.streaming import app_tables, atm_tables
-from logwharf.streaming.batches import RECORDS_PER_BATCH, Pace, keep_current, run_until
+from logwharf.streaming.batches import CATCH_UP, Pace, Trigger, keep_current, run_until
 from logwharf.streaming.ingest import land_app_lines, land_atm_messages
 from logwharf.streaming.loader import load_folder
 
@@ -55,8 +55,8 @@ _OPTIONS = {
     "--run-id": {"help": "the name under which a stopped run is continued; by default its app and day"},
     "--archive": {"help": "move finished files into this folder; by default they are kept"},
     "--flat": {"action": "store_true", "help": "write into one folder instead of date=/hour=/minute="},
-    "--records": {"type": int, "default": RECORDS_PER_BATCH, "help": "about how many records a batch has"},
-    "--seconds": {"type": int, "default": Pace.seconds, "help": "the time from one batch to the next"},
+    "--records": {"type": int, "default": Pace.records, "help": "about how many records a batch has; 0 for any"},
+    "--seconds": {"type": int, "default": Pace.seconds, "help": "how often all that is pending is taken"},
     "--catch-up": {"action": "store_true", "help": "end when nothing is pending"},
     "--data": {"required": True, "help": "the folder of the archived datasets"},
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
@@ -95,15 +95,15 @@ def _after_load(spark: SparkSession, given: Options) -> AfterLoad:
     return AfterLoad("archive", Location(spark, given.archive)) if given.archive else AfterLoad("keep")
 
 
-def _run_stream(start: Callable[[Pace], StreamingQuery], given: Options) -> None:
+def _run_stream(start: Callable[[Trigger], StreamingQuery], given: Options) -> None:
     """Run a stream until it has caught up or, without ``--catch-up``, until the process is told to stop."""
+    if given.catch_up:
+        start(CATCH_UP).awaitTermination()
+        return
     stop = threading.Event()
-    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
-    try:
-        run_until(stop, start, Pace(seconds=given.seconds, until_caught_up=given.catch_up))
-    finally:
-        for number, handler in earlier.items():
-            signal.signal(number, handler)
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    run_until(stop, start, Pace(getattr(given, "records", Pace.records), given.seconds))
 
 
 @_command(*_WAREHOUSE, "--share", "--app", "--date", "--lenient")
@@ -143,7 +143,7 @@ def stage_exports(spark: SparkSession, given: Options) -> DataFrame:
 @_command(*_WAREHOUSE)
 def refresh(spark: SparkSession, given: Options) -> None:
     """Update the count and structured tables from new loads, rewriting only the days they touch."""
-    log.info("%d days rewritten", len(incremental.refresh_from_landing(_warehouse(spark, given))))
+    log.info("%d days rewritten", len(incremental.take_in_new_loads(_warehouse(spark, given))))
 
 
 @_command(*_WAREHOUSE, "--day")
@@ -242,7 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand. A job that fails raises, so that a scheduler sees it."""
+    """Run one subcommand. A job that fails raises, so that a scheduler sees it, and leaves its scratch files."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -250,4 +250,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     report = given.command(spark, given)
     if report is not None:
         report.show(truncate=80)
+    remove_scratch(spark)
     return 0

@@ -124,7 +124,7 @@ class TextCounts(IncrementalTable):
         return evidence.groupBy("log_text", "tarih").agg(F.sum("adet").alias("adet"))
 
 
-def refresh_from_landing(warehouse: Warehouse) -> set[Partition]:
+def take_in_new_loads(warehouse: Warehouse) -> set[Partition]:
     """Bring the count and structured tables up to date with the landing table, and return the days rewritten.
 
     The tables end up as steps 2 to 4 would build them, but only the loads that no earlier refresh took are read.

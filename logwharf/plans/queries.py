@@ -18,8 +18,7 @@ from logwharf.operators.all_text import key_columns, time_texts, widen
 from logwharf.operators.envelopes import open_envelopes, transaction_messages
 from logwharf.operators.flatten import flatten_records
 from logwharf.operators.joins import count_by, counts_side_by_side
-from logwharf.plans import compaction, ingest, maintenance, recovery, workflow
-from logwharf.plans.incremental import StructuredEvents
+from logwharf.plans import compaction, incremental, ingest, maintenance, recovery, workflow
 from logwharf.schemas import HEADLINE_COLUMNS, MESSAGE_KEY
 from logwharf.sources import archive
 from logwharf.sources.exports import day_to_ingest, days_between
@@ -197,7 +196,7 @@ def exports_to_structured(
 
 def refresh_touched_days(spark: SparkSession, data_dir: str, *, new_from: date = date(2025, 3, 12)) -> DataFrame:
     """Rows per day of the structured table before and after it takes in the deliveries from ``new_from`` on."""
-    table = StructuredEvents(Warehouse.scratch(spark, "refresh"))
+    table = incremental.StructuredEvents(Warehouse.scratch(spark, "refresh"))
     lines, is_new = archive.staged_lines(spark, data_dir), F.col("folder_day") >= new_from
     table.apply(lines.where(~is_new), "earlier")
     before = settled(count_by(table.read(), "tarih", "rows_before"))
@@ -206,6 +205,17 @@ def refresh_touched_days(spark: SparkSession, data_dir: str, *, new_from: date =
     return counts.withColumn("rewritten", F.coalesce(one_of("tarih", touched), F.lit(False)))
 
 
+def refresh_from_landing(spark: SparkSession, data_dir: str, *, new_from: date = date(2025, 3, 21)) -> DataFrame:
+    """The structured events after the landed rows have come as two loads, each followed by a refresh."""
+    warehouse = Warehouse.scratch(spark, "refresh")
+    landed = archive.read_for_parsing(spark, data_dir, "landing_rows")
+    is_new = F.coalesce(F.col("timestamp_str") >= new_from.isoformat(), F.lit(False))
+    for load_id, rows in {"earlier": landed.where(~is_new), "new": landed.where(is_new)}.items():
+        warehouse.landing.load(rows.withColumn("load_id", F.lit(load_id)))
+        incremental.take_in_new_loads(warehouse)
+    return warehouse.structured.read().select(*HEADLINE_COLUMNS)
+
+
 def rebuild_day_from_counts(spark: SparkSession, data_dir: str, *, day: str = "2025-03-05") -> DataFrame:
     """One day of the structured table, rebuilt from the count table alone."""
     warehouse = Warehouse.scratch(spark, "rebuild")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwharf.functions.json_text import with_fields
-from logwharf.functions.times import moment, slot, span
+from logwharf.functions.times import instant, moment, slot, span
+from logwharf.operators.envelopes import open_envelopes, with_inner_fields
 from logwharf.operators.sequences import Sequences
 from logwharf.schemas import MESSAGE_KEY
 
@@ -74,3 +75,25 @@ def find_silences(messages: DataFrame, checked_at: datetime, silence: timedelta
         .where(F.coalesce("silent_until", moment(checked_at)) > F.col("silent_from") + span(silence))
         .select("host_name", "silent_from", "silent_until")
     )
+
+
+def count_sender_retries(messages: DataFrame) -> DataFrame:
+    """Per machine, the messages that repeat another one's text under a new offset, and so land twice.
+
+    Only messages that state a readable time are counted, since others may be equal by chance.
+    """
+    hosts = with_fields(messages, "msg_value", {"host_name": "host.name"}).drop("is_record")
+    retries = F.col("n_sent") - 1
+    return (
+        with_inner_fields(open_envelopes(hosts), "transaction_id", "transaction_time")
+        .where(instant(F.coalesce("at_timestamp", "transaction_time")).isNotNull())
+        .groupBy("host_name", F.col("transaction_id").isNotNull().alias("is_transaction"), "msg_value")
+        .agg(F.count_distinct(*MESSAGE_KEY).alias("n_sent"))
+        .groupBy("host_name")
+        .agg(
+            F.sum("n_sent").alias("n_messages"),
+            F.sum(retries).alias("n_retries"),
+            F.sum(F.when(F.col("is_transaction"), retries).otherwise(0)).alias("n_transaction_retries"),
+        )
+        .withColumn("retry_share", F.col("n_retries") / F.col("n_messages"))
+    )

@@ -9,7 +9,7 @@ from logwharf.functions.evaluation import once
 from logwharf.functions.times import epoch_millis, instant_millis, wall_time
 from logwharf.operators.admission import admit_app_lines
 from logwharf.operators.app_records import app_records
-from logwharf.operators.joins import join_summary
+from logwharf.operators.fingerprints import find_copied_groups
 from logwharf.operators.rollups import roll_up
 from logwharf.operators.sequences import with_value_ranks
 from logwharf.sources.exports import day_folder, day_ingested
@@ -51,22 +51,10 @@ def locate_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def find_redelivered_files(lines: DataFrame) -> DataFrame:
-    """Each file that holds the same lines as an earlier one of its app, in any order, with that original.
-
-    Files are never compared in pairs. A file's fingerprint is the sum of its lines' SHA-256 digests, taken in
-    four lanes of 60 bits: order does not change it, and tasks can add it up before the shuffle.
-    """
-    lanes = [F.conv(F.substring("digest", 1 + 15 * lane, 15), 16, 10).cast("decimal(28,0)") for lane in range(4)]
-    files = (
-        lines.withColumn("digest", F.sha2("line", 256))
-        .groupBy(*_FILE)
-        .agg(F.count("*").alias("n_lines"), F.array(*[F.sum(lane) for lane in lanes]).alias("fingerprint"))
-    )
-    content = ("app_id", "n_lines", "fingerprint")
-    this = F.struct(F.col("folder_day").alias("original_day"), F.col("file_name").alias("original_name"))
-    originals = files.groupBy(*content).agg(F.min(this).alias("original"), F.count("*").alias("n_files"))
-    copies = join_summary(files, originals.where(F.col("n_files") > 1), content, "inner")
-    return copies.where(this != F.col("original")).select(*_FILE, "original.*", "n_lines")
+    """Each file that holds the same lines as an earlier one of its app, in any order, with that original."""
+    copies = find_copied_groups(lines, ("folder_day", "file_name"), F.col("line"), within=["app_id"])
+    original = ["original.folder_day AS original_day", "original.file_name AS original_name"]
+    return copies.selectExpr(*_FILE, *original, "n_rows AS n_lines")
 
 
 def tabulate_late_arrivals(lines: DataFrame) -> DataFrame:

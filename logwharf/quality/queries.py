@@ -91,6 +91,16 @@ def compression_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tables.compare_codecs(landed, scratch_folder(spark, "codecs"))
 
 
+def reflushed_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that a retried flush wrote a second time, which inflate the counts of step 3."""
+    return stored_tables.find_reflushed_files(archive.read_dataset(spark, data_dir, "landing_rows"))
+
+
+def atm_sender_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cash machine sends a message again, which makes sums over its transactions too high."""
+    return atm_topic.count_sender_retries(archive.atm_messages(spark, data_dir))
+
+
 def atm_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and re-read messages per topic partition."""
     return atm_topic.audit_offsets(archive.read_dataset(spark, data_dir, "atm_messages"))

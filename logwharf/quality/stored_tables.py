@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logwharf.functions.times import real_date
+from logwharf.operators.fingerprints import find_copied_groups
 from logwharf.operators.joins import count_by, join_summary
 from logwharf.schemas import EVENT_KEY
 from logwharf.sources.folders import read_files
 from logwharf.storage.compression import BUILT_IN_CODECS, checked_codec
 from logwharf.storage.files import Location, settled
+from logwharf.storage.tables import sql_name
 
 
 def _rules() -> dict[str, Column]:
@@ -46,6 +48,13 @@ def count_rule_failures(events: DataFrame, failing: DataFrame) -> DataFrame:
     return rules.join(failures, "rule", "left").fillna({"n_failed": 0})
 
 
+def find_reflushed_files(landed: DataFrame) -> DataFrame:
+    """Each ``landed_file`` with exactly the rows of one with a smaller name, as a retried flush leaves them."""
+    content = F.to_json(F.array(*map(sql_name, landed.drop("landed_file").columns)))
+    copies = find_copied_groups(landed, ["landed_file"], content)
+    return copies.selectExpr("landed_file", "original.landed_file AS original_file", "n_rows")
+
+
 def _measure_copy(copy: Location, schema: StructType) -> DataFrame:
     n_equal, payload = F.col("count"), F.col("parsed_message")
     size = read_files(copy.spark, [copy.uri], "*.parquet").agg(F.sum("length")).scalar()

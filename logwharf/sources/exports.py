@@ -82,8 +82,10 @@ def stream_share(share: Location, records_per_batch: int) -> DataFrame:
     """The lines of export files as they arrive, in the form of the archived ``app_log_lines``.
 
     ``line_id`` is the line's place in its file. A damaged file appears as a single row without a line.
+    With ``records_per_batch`` 0, batches have no limit.
     """
-    files = watch_files(share, "*.gz", maxBytesPerTrigger=records_per_batch * PACKED_BYTES_PER_RECORD)
+    limit = {"maxBytesPerTrigger": records_per_batch * PACKED_BYTES_PER_RECORD} if records_per_batch else {}
+    files = watch_files(share, "*.gz", **limit)
     path = F.col("file_path")
     return (
         unpack_whole_files(finished_exports(_as_exports(files)))

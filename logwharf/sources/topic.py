@@ -25,11 +25,11 @@ def topic_options(spark: SparkSession, records_per_batch: int) -> dict[str, str]
     defaults = {
         "startingOffsets": "earliest",
         "kafka.security.protocol": "SSL",
-        "maxOffsetsPerTrigger": str(records_per_batch),
         # Lets several tasks share a busy topic partition.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
-    return defaults | configured
+    limit = {"maxOffsetsPerTrigger": str(records_per_batch)} if records_per_batch else {}
+    return defaults | limit | configured
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:
@@ -43,5 +43,5 @@ def as_messages(kafka_records: DataFrame) -> DataFrame:
 
 
 def stream_topic(spark: SparkSession, records_per_batch: int) -> DataFrame:
-    """The messages of the topic as a stream."""
+    """The messages of the topic as a stream. With ``records_per_batch`` 0, batches have no limit."""
     return as_messages(spark.readStream.format("kafka").options(**topic_options(spark, records_per_batch)).load())

@@ -16,6 +16,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RUN_ID = uuid.uuid4()
+
 # Hadoop and Spark spell one file as file:/a and as file:///a.
 _SCHEME = r"^[\w+.-]+:/+"
 
@@ -65,9 +67,9 @@ class Location:
         self._fs.mkdirs(self._path)
         return self
 
-    def new_child(self, label: str) -> Location:
-        """A place inside this folder under a name never used before. It belongs to this run."""
-        child = self / f"{label}-{uuid.uuid4().hex}"
+    def new_child(self, label: str, unique: uuid.UUID | None = None) -> Location:
+        """A place inside this folder under a name that no other run has used. It belongs to this run."""
+        child = self / f"{label}-{(unique or uuid.uuid4()).hex}"
         child._made_by_this_run = True
         return child
 
@@ -168,9 +170,14 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
+def run_folder(spark: SparkSession) -> Location:
+    """The folder inside the shared one that holds all scratch files of this run, and nothing else."""
+    return shared_folder(spark).new_child("run", RUN_ID)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new place inside the shared folder. It belongs to this run, which may discard it."""
-    return shared_folder(spark).new_child(label)
+    return run_folder(spark).new_child(label)
 
 
 def settled(rows: DataFrame) -> DataFrame:

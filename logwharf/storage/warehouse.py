@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -11,16 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwharf import schemas
 from logwharf.storage.compression import DEFAULT_CODEC, checked_codec
-from logwharf.storage.files import Journal, Location, scratch_folder
+from logwharf.storage.files import RUN_ID, Journal, Location, run_folder, scratch_folder
 from logwharf.storage.landing import LandingTable
 from logwharf.storage.tables import ROWS_PER_FILE, Table, sql_name, sql_text
 
+_SCRATCH_DATABASES = f"logwharf_{RUN_ID.hex}_"
+
 
 def columns_ddl(rows: DataFrame) -> str:
     """The columns of ``rows`` as a table definition in which all may be null."""
     return ", ".join(f"{sql_name(name)} {kind}" for name, kind in rows.dtypes)
 
 
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove the scratch warehouses and files that this run made. Results that lie in them are then gone."""
+    for (database,) in spark.sql(f"SHOW DATABASES LIKE '{_SCRATCH_DATABASES}*'").collect():
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    run_folder(spark).discard()
+
+
 class Warehouse:
     """A folder with one subfolder per table, and the catalog database through which SQL sees them.
 
@@ -47,7 +57,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
         """An empty warehouse in a new folder inside ``spark.checkpoint.dir``."""
-        return cls(scratch_folder(spark, label))
+        return cls(scratch_folder(spark, label), _SCRATCH_DATABASES + uuid.uuid4().hex)
 
     def table(self, name: str, schema: str, partitioned_by: Sequence[str] = (), kind: type[Table] = Table) -> Table:
         """Open a table, creating it if it is missing."""

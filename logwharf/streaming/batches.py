@@ -1,8 +1,11 @@
 """How streams are paced, started and stopped."""
 
 import threading
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,27 +14,26 @@ from logwharf.functions.times import utc_now
 from logwharf.plans.incremental import IncrementalTable
 from logwharf.storage.files import Journal, Location
 
-# A source is asked for about this many records per batch unless a job says otherwise.
-RECORDS_PER_BATCH = 10_000
+# The arguments of Spark's ``DataStreamWriter.trigger``.
+Trigger = Mapping[str, Any]
+CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
+
 _POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
 class Pace:
-    """A batch every ``seconds`` seconds.
+    """Every ``seconds`` seconds, take all that is pending: in batches of about ``records`` records, or with 0 in one.
 
-    With ``until_caught_up`` batches follow each other at once, and the stream ends when nothing is pending.
+    It is the source that cuts the batches, so it has to be opened with the same ``records``.
     """
 
+    records: int = 10_000
     seconds: int = 1020
-    until_caught_up: bool = False
-
-
-CATCH_UP = Pace(until_caught_up=True)
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: Location, pace: Pace
+    stream: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: Location, trigger: Trigger
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its name. After a stop, the last batch may come again under its name.
 
@@ -41,7 +43,6 @@ def start_batches(
     journal = Journal(checkpoint)
     note = journal.read("stream") or journal.write("stream", begun=f"{utc_now():%Y%m%d%H%M%S%f}")
     mark = f"{checkpoint.name}_{note['begun']}"
-    trigger = {"availableNow": True} if pace.until_caught_up else {"processingTime": f"{pace.seconds} seconds"}
     return (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{mark}_{number:09d}"))
         .option("checkpointLocation", checkpoint.uri)
@@ -50,22 +51,26 @@ def start_batches(
     )
 
 
-def keep_current(table: IncrementalTable, stream: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def keep_current(table: IncrementalTable, stream: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Upsert each batch of ``stream`` into ``table``, which this stream must have fed from its first row on."""
     checkpoint = table.warehouse.checkpoint(table.name)
     if not checkpoint.exists() and table.table.partitions():
         raise ValueError(f"{table.name} has rows from elsewhere, which a new stream would overwrite or count again")
-    return start_batches(stream, table.apply, checkpoint, pace)
+    return start_batches(stream, table.apply, checkpoint, trigger)
 
 
-def run_until(stop: threading.Event, start: Callable[[Pace], StreamingQuery], pace: Pace = Pace()) -> None:
-    """Run the stream that ``start`` begins until it ends, fails or ``stop`` is set.
-
-    A stop is clean: whatever is pending then still lands, without waiting for the next interval.
-    """
-    query = start(pace)
-    while not query.awaitTermination(_POLL_SECONDS):
-        if stop.is_set():
-            query.stop()
+def run_until(stop: threading.Event, start: Callable[[Trigger], StreamingQuery], pace: Pace = Pace()) -> None:
+    """Run the stream that ``start`` begins until it fails or ``stop`` is set; what is pending then still lands."""
+    if pace.records:
+        # A timed trigger would take only one limited batch per interval, and fall behind any heavier traffic.
+        while not stop.is_set():
+            next_turn = time.monotonic() + pace.seconds
             start(CATCH_UP).awaitTermination()
-            return
+            stop.wait(next_turn - time.monotonic())
+    else:
+        query = start({"processingTime": f"{pace.seconds} seconds"})
+        while query.isActive and not stop.is_set():
+            query.awaitTermination(_POLL_SECONDS)
+        query.stop()
+        query.awaitTermination()
+    start(CATCH_UP).awaitTermination()

@@ -18,7 +18,7 @@ from logwharf.sources.exports import with_origin
 from logwharf.storage.files import cached
 from logwharf.storage.landing import LandingFolder
 from logwharf.storage.warehouse import Warehouse
-from logwharf.streaming.batches import Pace, start_batches
+from logwharf.streaming.batches import CATCH_UP, Trigger, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def _with_ingest_time(stream: DataFrame, fixed: datetime | None) -> DataFrame:
 
 
 def _start_landing(
-    warehouse: Warehouse, arrivals: DataFrame, store: Callable[[DataFrame, str], None], name: str, pace: Pace
+    warehouse: Warehouse, arrivals: DataFrame, store: Callable[[DataFrame, str], None], name: str, trigger: Trigger
 ) -> StreamingQuery:
     def handle(batch: DataFrame, load_id: str) -> None:
         with cached(batch.withColumn("load_id", F.lit(load_id))) as labelled:
@@ -41,13 +41,13 @@ def _start_landing(
                 store(accepted(labelled), load_id)
         log.info("%s: %d read, %d landed, %d rejected", load_id, n_read, n_read - n_rejected, n_rejected)
 
-    return start_batches(arrivals, handle, warehouse.checkpoint(name), pace)
+    return start_batches(arrivals, handle, warehouse.checkpoint(name), trigger)
 
 
 def land_app_lines(
     warehouse: Warehouse,
     lines: DataFrame,
-    pace: Pace = Pace(),
+    trigger: Trigger = CATCH_UP,
     *,
     ingest_time: datetime | None = None,
     lenient: bool = False,
@@ -58,14 +58,14 @@ def land_app_lines(
         warehouse.landing.load(as_landing_rows(arrivals, warehouse.landing.columns))
 
     admitted = admit_app_lines(_with_ingest_time(with_origin(lines), ingest_time), lenient=lenient)
-    return _start_landing(warehouse, slimmed(admitted, "app_id"), store, "app_exports", pace)
+    return _start_landing(warehouse, slimmed(admitted, "app_id"), store, "app_exports", trigger)
 
 
 def land_atm_messages(
     warehouse: Warehouse,
     messages: DataFrame,
     folder: LandingFolder,
-    pace: Pace = Pace(),
+    trigger: Trigger = CATCH_UP,
     *,
     ingest_time: datetime | None = None,
     lenient: bool = False,
@@ -81,4 +81,4 @@ def land_atm_messages(
         folder.write_batch(load_id, as_landing_rows(arrivals.drop("load_id"), known))
 
     admitted = admit_atm_messages(_with_ingest_time(messages, ingest_time), lenient=lenient)
-    return _start_landing(warehouse, slimmed(admitted), store, "atm_topic", pace)
+    return _start_landing(warehouse, slimmed(admitted), store, "atm_topic", trigger)

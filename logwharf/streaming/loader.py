@@ -12,7 +12,7 @@ from logwharf.sources.folders import watch_files
 from logwharf.storage.files import Journal, Location
 from logwharf.storage.landing import MINUTE_FOLDERS, AfterLoad, read_landed_files
 from logwharf.storage.warehouse import Warehouse
-from logwharf.streaming.batches import Pace, start_batches
+from logwharf.streaming.batches import CATCH_UP, Trigger, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def load_folder(
     warehouse: Warehouse,
     folder: Location,
     after: AfterLoad = AfterLoad(),
-    pace: Pace = Pace(),
+    trigger: Trigger = CATCH_UP,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Watch ``folder`` and its subfolders, and append each new file to the landing table.
@@ -45,4 +45,4 @@ def load_folder(
         after.apply(folder, files)
 
     names = watch_files(folder.create(), "*.parquet", maxFilesPerTrigger=files_per_batch).select("path")
-    return start_batches(names, handle, checkpoint, pace)
+    return start_batches(names, handle, checkpoint, trigger)

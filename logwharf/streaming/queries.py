@@ -18,7 +18,7 @@ from logwharf.storage.landing import MINUTE_FOLDERS, AfterLoad, LandingFolder
 from logwharf.storage.warehouse import Warehouse
 from logwharf.streaming.app_tables import FirstReceivedEvents, MinuteVolumes, SessionTotals
 from logwharf.streaming.atm_tables import FailureRates, LatestStatus, UnansweredRequests
-from logwharf.streaming.batches import CATCH_UP, keep_current
+from logwharf.streaming.batches import keep_current
 from logwharf.streaming.ingest import land_app_lines, land_atm_messages
 from logwharf.streaming.loader import load_folder
 
@@ -29,7 +29,7 @@ def ingest_app_stream(
     """The landing table after the export lines of all apps have arrived."""
     warehouse = Warehouse.scratch(spark, "app-stream")
     with replay_as_stream(spark, data_dir, "app_log_lines") as lines:
-        land_app_lines(warehouse, lines, CATCH_UP, ingest_time=ingest_time).awaitTermination()
+        land_app_lines(warehouse, lines, ingest_time=ingest_time).awaitTermination()
     line_id = F.col("source_position").cast("bigint").alias("line_id")
     return warehouse.landing.read().select(line_id, "app_id", "date", "timestamp_str", "parsed_message")
 
@@ -37,7 +37,7 @@ def ingest_app_stream(
 def _land_topic(warehouse: Warehouse, data_dir: str, ingest_time: datetime, *, by_minute: bool) -> LandingFolder:
     folder = LandingFolder(warehouse.root / "atm_files", by_minute=by_minute)
     with replay_as_stream(warehouse.spark, data_dir, "atm_messages") as messages:
-        land_atm_messages(warehouse, messages, folder, CATCH_UP, ingest_time=ingest_time).awaitTermination()
+        land_atm_messages(warehouse, messages, folder, ingest_time=ingest_time).awaitTermination()
     return folder
 
 
@@ -65,7 +65,7 @@ def ingest_atm_to_table(
     """The landing table after the ATM topic has been written to a flat folder, whose files are loaded and kept."""
     warehouse = Warehouse.scratch(spark, "atm-table")
     folder = _land_topic(warehouse, data_dir, ingest_time, by_minute=False)
-    load_folder(warehouse, folder.location, AfterLoad("keep"), CATCH_UP).awaitTermination()
+    load_folder(warehouse, folder.location, AfterLoad("keep")).awaitTermination()
     landed = warehouse.landing.read()
     envelope = key_columns(landed, "level", "agentBuild", "message", "host", "tags")
     return landed.select(*_message_key(), "timestamp_str", "at_timestamp_str", "parsed_message", *envelope)
@@ -75,7 +75,7 @@ def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, payloads and time range of each landed file, as counted in the table that it was loaded into."""
     warehouse = Warehouse.scratch(spark, "loader")
     with replay_as_landed_files(archive.read_dataset(spark, data_dir, "landing_rows")) as folder:
-        load_folder(warehouse, folder, AfterLoad("delete"), CATCH_UP).awaitTermination()
+        load_folder(warehouse, folder, AfterLoad("delete")).awaitTermination()
     time = F.nullif("timestamp_str", F.lit(""))
     return (
         warehouse.landing.read()
@@ -92,7 +92,7 @@ def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_replay(spark: SparkSession, data_dir: str, dataset: str, kind: type[IncrementalTable]) -> DataFrame:
     table = kind(Warehouse.scratch(spark, kind.name))
     with replay_as_stream(spark, data_dir, dataset) as stream:
-        keep_current(table, stream.withColumnRenamed("line", "log_text"), CATCH_UP).awaitTermination()
+        keep_current(table, stream.withColumnRenamed("line", "log_text")).awaitTermination()
     return table.read()
 
 

@@ -8,6 +8,9 @@ from logwharf.storage.files import Location
 from logwharf.storage.warehouse import Warehouse
 from tests import odd_archive
 
+# Thousands of tiny jobs are over before the optimising compiler would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,10 +22,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     yield session
     session.stop()
 

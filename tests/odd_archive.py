@@ -203,27 +203,17 @@ def _atm_messages(rng):
             arrived = datetime(2025, 3, 21, 20) + timedelta(minutes=10 * rng.randrange(38))
             value = rng.choice([None, *NO_RECORDS]) if is_broken else _atm_value(rng)
             rows.append((partition_no, offset_no, arrived, value))
-    return _with_repeats(rng, rows)
+    sent_again = [(3, offset_no, *row[2:]) for offset_no, row in enumerate(rng.choices(rows, k=40))]
+    return _with_repeats(rng, rows + sent_again)
 
 
 def _landing_rows(rng):
     files = ["data/date=2025-03-20/hour=22/minute=01/a.parquet", "data/A.parquet", "data/a.parquet", "_x y%", ""]
     times = ["2025-03-20 22:01:00", "2025-03-20 03:59:59", "9999-99-99 99:99:99", "2025-03-20 22:01:00\n", "", None]
-    return _with_repeats(
-        rng,
-        [
-            (
-                rng.choice(files),
-                rng.choice(times),
-                rng.choice(times),
-                rng.choice(["1", "a", "", None]),
-                rng.choice(["e1", "e2", "7", "", None]),
-                None,
-                rng.choice([_app_line(rng)] * 6 + ["", None]),
-            )
-            for _ in range(200)
-        ],
-    )
+    pools = [files, times, times, ["1", "a", "", None], ["e1", "e2", "7", "", None], [None]]
+    rows = [(*map(rng.choice, pools), rng.choice([_app_line(rng)] * 6 + ["", None])) for _ in range(200)]
+    rows = _with_repeats(rng, rows)
+    return rows + [("flushed again.parquet", *row) for file, *row in rows if file == files[0]]
 
 
 def _buffer_dumps(rng):

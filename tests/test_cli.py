@@ -3,6 +3,7 @@
 import pytest
 
 from logwharf.cli import main
+from logwharf.storage.files import RUN_ID, run_folder, shared_folder
 from tests.support import deliver, packed, record, rows_of
 
 
@@ -21,9 +22,12 @@ def test_a_table_follows_the_share(spark, folder):
     assert rows_of(spark.table("followed.minute_volumes"), "app_id", "n_records") == [("APP", 2)]
 
 
-def test_a_query_can_be_saved(spark, archives, folder):
-    main(["query", "atm_offset_audit", "--data", archives["odd"], "--output", f"{folder}/audit"])
-    assert spark.read.parquet(f"{folder}/audit").count() == 3
+def test_a_query_can_be_saved_and_leaves_no_scratch_behind(spark, archives, folder):
+    of_another_run = (shared_folder(spark) / "run-other").create()
+    main(["query", "stage_from_landing", "--data", archives["odd"], "--output", f"{folder}/staged"])
+    assert spark.read.parquet(f"{folder}/staged").count() > 0
+    assert of_another_run.exists() and not run_folder(spark).exists()
+    assert not spark.catalog.listDatabases(f"*{RUN_ID.hex}*")
 
 
 @pytest.mark.parametrize("arguments", [[], ["steps", "--warehouse", "w", "--step", "5"], ["query", "x", "--data", "d"]])

@@ -9,7 +9,7 @@ from logwharf.plans import compaction, ingest, recovery
 from logwharf.sources.archive import DATASETS
 from logwharf.sources.exports import day_to_ingest
 from logwharf.sources.folders import read_dumps
-from logwharf.storage.files import shared_folder
+from logwharf.storage.files import run_folder
 from logwharf.storage.landing import AfterLoad, LandingTable
 from logwharf.storage.warehouse import Warehouse
 from tests.support import (
@@ -42,7 +42,7 @@ def test_a_day_without_files_only_warns(folder, warehouse, caplog):
 
 def test_the_daily_ingest_removes_its_minute_files_only_after_the_load(spark, folder, warehouse):
     def minute_files():
-        return set(local_path(shared_folder(spark)).glob("minute-files-*/**/*.parquet"))
+        return set(local_path(run_folder(spark)).glob("minute-files-*/**/*.parquet"))
 
     share, earlier = folder / "share", minute_files()
     path = deliver(share, "a.gz", packed(record(retryCount=2), "{cut", record(created="soon")))

@@ -1,6 +1,7 @@
 """Streams across batches, stops and restarts. The broken messages are made up for the tests."""
 
 import threading
+import time
 from datetime import datetime, timezone
 from functools import partial
 
@@ -15,7 +16,7 @@ from logwharf.sources.exports import stream_share
 from logwharf.storage.landing import AfterLoad, LandingFolder, LandingTable
 from logwharf.streaming import ingest
 from logwharf.streaming.atm_tables import LatestStatus, UnansweredRequests
-from logwharf.streaming.batches import CATCH_UP, Pace, keep_current, run_until
+from logwharf.streaming.batches import Pace, keep_current, run_until, start_batches
 from logwharf.streaming.loader import load_folder
 from tests.support import (
     assert_same_rows,
@@ -49,24 +50,40 @@ class FileTopic:
 def test_exports_land_once_across_a_crash_and_a_clean_stop(folder, warehouse):
     share = folder / "share"
     deliver(share, "a.gz", packed(record("a"), "{cut"))
-    start = partial(ingest.land_app_lines, warehouse, stream_share(share, records_per_batch=1000))
+    start = partial(ingest.land_app_lines, warehouse, stream_share(share, records_per_batch=0))
     # The batch is stored by the time its counts are logged, but Spark has not yet noted it as done.
     with stopped_at(ingest.log, "info"):
-        start(CATCH_UP).awaitTermination()
+        start().awaitTermination()
 
     deliver(share, "b.gz", packed(record("b", newKey=1)), app_id="APP2")
     deliver(share, "c.gz", b"no gzip")
     stop = threading.Event()
     stop.set()
-    run_until(stop, start, Pace(seconds=3600))
+    run_until(stop, start, Pace(records=0, seconds=3600))
     landed = rows_of(warehouse.landing.read(), "app_id", "eventId", "newKey")
     assert_same_rows(landed, [("APP", "a", ""), ("APP2", "b", "1")])
     assert sorted(rows_of(warehouse.quarantine.read(), "reason")) == [("damaged_file",), ("malformed",)]
 
 
+def test_a_backlog_is_taken_in_limited_batches_without_waiting_for_the_interval(folder):
+    messages, sizes, stop = FileTopic(folder), [], threading.Event()
+    for _ in range(3):
+        messages.send(envelope(), envelope())
+
+    def handle(batch, _):
+        sizes.append(batch.count())
+        if len(sizes) == 3:
+            stop.set()
+
+    started = time.monotonic()
+    run_until(stop, partial(start_batches, messages.stream, handle, folder / "checkpoint"), Pace(2, seconds=120))
+    assert sizes == [2, 2, 2]
+    assert time.monotonic() - started < 120
+
+
 def test_topic_messages_reach_folder_and_table_once_with_keys_of_later_batches(folder, warehouse):
     def consume():
-        ingest.land_atm_messages(warehouse, messages.stream, flat, CATCH_UP).awaitTermination()
+        ingest.land_atm_messages(warehouse, messages.stream, flat).awaitTermination()
 
     messages, flat = FileTopic(folder), LandingFolder(folder / "flat", by_minute=False, codec="zstd")
     messages.send(envelope(level="INFO"))
@@ -75,7 +92,7 @@ def test_topic_messages_reach_folder_and_table_once_with_keys_of_later_batches(f
     messages.send("{cut", None)
     messages.send(envelope(agentBuild=412))
     consume()
-    load_folder(warehouse, flat.location, pace=CATCH_UP, files_per_batch=1).awaitTermination()
+    load_folder(warehouse, flat.location, files_per_batch=1).awaitTermination()
 
     assert [name.endswith(".zstd.parquet") and "/" not in name for name in data_files(flat.location)] == [True, True]
     for rows in (flat.read(), warehouse.landing.read()):
@@ -85,7 +102,7 @@ def test_topic_messages_reach_folder_and_table_once_with_keys_of_later_batches(f
 
 def test_the_loader_clears_a_file_only_after_loading_it_once(folder, warehouse):
     def load():
-        load_folder(warehouse, landed, AfterLoad("archive", archive), CATCH_UP).awaitTermination()
+        load_folder(warehouse, landed, AfterLoad("archive", archive)).awaitTermination()
 
     landed, archive = folder / "landed", folder / "archive"
     names = {"flat file+%.parquet", "date=2025-03-20/hour=22/minute=01/a.parquet"}
@@ -103,10 +120,10 @@ def test_the_loader_clears_a_file_only_after_loading_it_once(folder, warehouse):
 def test_a_late_result_clears_a_request_after_a_restart(folder, warehouse):
     messages, table = FileTopic(folder), UnansweredRequests(warehouse)
     messages.send(envelope("t1"))
-    keep_current(table, messages.stream, CATCH_UP).awaitTermination()
+    keep_current(table, messages.stream).awaitTermination()
     assert rows_of(table.read(), "transaction_id", "result_at") == [("t1", None)]
     messages.send(envelope("t1", "approved", "2025-03-21T20:02:00Z"))
-    keep_current(table, messages.stream, CATCH_UP).awaitTermination()
+    keep_current(table, messages.stream).awaitTermination()
     assert rows_of(table.read()) == []
 
 
@@ -115,8 +132,8 @@ def test_a_replayed_batch_is_not_counted_twice(folder, warehouse):
     messages.send(envelope("t1", "approved", "2025-03-21T20:01:00Z"))
     messages.send(envelope("t1", "requested"), envelope("t2"))
     with stopped_at(LatestStatus, "summarise", call=2):
-        keep_current(table, messages.stream, CATCH_UP).awaitTermination()
-    keep_current(table, messages.stream, CATCH_UP).awaitTermination()
+        keep_current(table, messages.stream).awaitTermination()
+    keep_current(table, messages.stream).awaitTermination()
     latest = rows_of(table.read(), "transaction_id", "status", "n_messages")
     assert_same_rows(latest, [("t1", "approved", 2), ("t2", "requested", 1)])
 

@@ -54,16 +54,16 @@ def test_a_single_step_replaces_its_own_table_and_no_other(spark, warehouse):
 def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(warehouse):
     view, stop = record("view", receivedAt=20), record("stop", "clientSessionStop")
     land(warehouse, "first", view, stop, record("quiet", created=TUESDAY))
-    assert incremental.refresh_from_landing(warehouse) == {MONDAY, TUESDAY}
+    assert incremental.take_in_new_loads(warehouse) == {MONDAY, TUESDAY}
     assert_same_rows(stored_events(warehouse), [(MONDAY, "view"), (TUESDAY, "quiet")])
     quiet_files = {file for file in data_files(warehouse.root) if TUESDAY in file}
 
     # An earlier copy that is no view displaces the view, which brings back the stop that it covered.
     land(warehouse, "second", record("view", "buttonClick", receivedAt=10), stop)
     with stopped_at(incremental, "write_structured"):
-        incremental.refresh_from_landing(warehouse)
-    assert incremental.refresh_from_landing(warehouse) == {MONDAY}
-    assert incremental.refresh_from_landing(warehouse) == set()
+        incremental.take_in_new_loads(warehouse)
+    assert incremental.take_in_new_loads(warehouse) == {MONDAY}
+    assert incremental.take_in_new_loads(warehouse) == set()
     assert_same_rows(stored_events(warehouse), [(MONDAY, "view"), (MONDAY, "stop"), (TUESDAY, "quiet")])
     assert dict(rows_of(warehouse.text_counts.read(), "log_text", "adet"))[stop] == 2
     assert {file for file in data_files(warehouse.root) if TUESDAY in file} == quiet_files
