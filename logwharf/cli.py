@@ -3,6 +3,7 @@
 import argparse
 import logging
 import signal
+import textwrap
 import threading
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -62,7 +63,7 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
     "app_table": {"choices": [kind.name for kind in _APP_TABLES]},
     "atm_table": {"choices": [kind.name for kind in _ATM_TABLES]},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
 }
 _WAREHOUSE = ("--warehouse", "--database", "--codec")
 _EXPORT_DAYS = ("--share", "--first", "--last", "--app")
@@ -229,12 +230,22 @@ def query(spark: SparkSession, given: Options) -> DataFrame | None:
     return None
 
 
+def _query_list() -> str:
+    entries = (f"{name:27}{function.__doc__}" for name, function in QUERIES.items())
+    return "\n".join(textwrap.fill(entry, 120, subsequent_indent=" " * 27) for entry in entries)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logwharf", description="Land, clean and analyse app and ATM logs.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        name = command.__name__.replace("_", "-")
-        subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subcommands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_query_list() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in (*options, "--master", "--conf"):
             subparser.add_argument(option, **_OPTIONS[option])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logwharf import schemas
 from logwharf.operators import events
 from logwharf.operators.joins import join_summary, narrowed_to_keys_of
+from logwharf.plans.ingest import unfinished_loads
 from logwharf.plans.workflow import write_structured
 from logwharf.storage.files import cached
 from logwharf.storage.tables import Partition, Table
@@ -132,7 +133,7 @@ def take_in_new_loads(warehouse: Warehouse) -> set[Partition]:
     """
     begun, finished = warehouse.journal("refreshes/begun"), warehouse.journal("refreshes/finished")
     refreshes = {name: begun.read(name)["loads"] for name in begun.names()}
-    if new_loads := sorted(warehouse.landing.partitions().difference(*refreshes.values())):
+    if new_loads := sorted(warehouse.landing.partitions().difference(unfinished_loads(warehouse), *refreshes.values())):
         name = f"refresh_{len(refreshes):09d}"
         refreshes[name] = begun.write(name, loads=new_loads)["loads"]
     days = set()

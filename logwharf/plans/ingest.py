@@ -1,6 +1,7 @@
 """Load gzip export files into the landing table, each file exactly once."""
 
 import logging
+import re
 from collections import Counter
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -29,6 +30,8 @@ from logwharf.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _LINE_COUNTS = ("n_lines", "n_rejected", "n_landed")
+# The files that one run takes from one day folder are a load, named <day>_<number>_<app>.
+_EXPORT_LOAD = re.compile(r"(?P<day>\d{4}-\d\d-\d\d)_\d+_(?P<app>.*)")
 
 
 def land(warehouse: Warehouse, arrivals: DataFrame, *, via_minute_files: bool = False) -> None:
@@ -55,10 +58,15 @@ def land_export_lines(warehouse: Warehouse, lines: DataFrame, load_id: str, inge
         land(warehouse, arrivals)
 
 
+def unfinished_loads(warehouse: Warehouse) -> set[str]:
+    """The landing loads of an ingest that stopped before it wrote the ledger. Its rerun will overwrite them."""
+    return set(filter(_EXPORT_LOAD.match, warehouse.landing.partitions())) - warehouse.export_ledger.partitions()
+
+
 def _finished_loads(warehouse: Warehouse, days: Sequence[date], app_id: str | None) -> dict[str, tuple[str, str]]:
-    """The day and app of each load in the ledger that concerns these folders. A load is ``<day>_<number>_<app>``."""
+    """The day and app of each load in the ledger that concerns these folders."""
     wanted = {day.isoformat() for day in days}
-    folders = {load: tuple(load.split("_", 2)[::2]) for load in warehouse.export_ledger.partitions()}
+    folders = {load: _EXPORT_LOAD.match(load).group("day", "app") for load in warehouse.export_ledger.partitions()}
     return {load: (day, app) for load, (day, app) in folders.items() if day in wanted and app_id in (None, app)}
 
 
@@ -76,7 +84,7 @@ def _next_load(file_path: Column, finished: dict[str, tuple[str, str]]) -> Colum
 
 
 def _ledger_entries(arrivals: DataFrame, landed: DataFrame) -> DataFrame:
-    """Count each file's lines, and fail if the quarantine and the landing table do not add up to them."""
+    """Count each file's lines, and fail unless those rejected and those in the landing table add up to them."""
     is_line = F.col("source_position").isNotNull()
     read = arrivals.groupBy("source_id", "length", "load_id").agg(
         F.when(F.bool_or("is_damaged"), "damaged").otherwise("ok").alias("status"),

@@ -141,7 +141,7 @@ def stage_from_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table that step 3 builds from the export lines."""
     warehouse = Warehouse.scratch(spark, "text-counts")
-    workflow.count_staged_texts(warehouse, archive.staged_lines(spark, data_dir))
+    workflow.count_staged_texts(warehouse, archive.line_texts(spark, data_dir))
     return warehouse.text_counts.read()
 
 
@@ -219,7 +219,7 @@ def refresh_from_landing(spark: SparkSession, data_dir: str, *, new_from: date =
 def rebuild_day_from_counts(spark: SparkSession, data_dir: str, *, day: str = "2025-03-05") -> DataFrame:
     """One day of the structured table, rebuilt from the count table alone."""
     warehouse = Warehouse.scratch(spark, "rebuild")
-    workflow.count_staged_texts(warehouse, archive.staged_lines(spark, data_dir))
+    workflow.count_staged_texts(warehouse, archive.line_texts(spark, data_dir))
     maintenance.rebuild_day(warehouse, day)
     return warehouse.structured.read([day]).select(*HEADLINE_COLUMNS)
 

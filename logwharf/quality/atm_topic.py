@@ -11,6 +11,7 @@ from logwharf.operators.envelopes import open_envelopes, with_inner_fields
 from logwharf.operators.sequences import Sequences
 from logwharf.schemas import MESSAGE_KEY
 
+# This many unusable messages in a row are a burst.
 ERROR_TOLERANCE = 5
 SILENCE = timedelta(minutes=30)
 _OFFSET_STRETCH_BITS = 16

@@ -24,6 +24,7 @@ EVENT_KEY = ("tarih", "customerid", "eventid")
 SESSION_KEY = ("customerid", "cs_sessionid")
 MESSAGE_KEY = ("partition_no", "offset_no")
 
+# The columns of the tables of steps 2, 3 and 4, in the order in which their readers expect them.
 STAGING = "log_text string"
 TEXT_COUNTS = "log_text string, adet bigint, tarih string"
 STRUCTURED_EVENTS = """

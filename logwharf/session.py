@@ -10,6 +10,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch that fills many folders is still worth writing on many cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Let adaptive execution size the partitions of cached rows too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 LOCAL_TUNING = {
     # Listing day and minute folders in tasks only pays where each listing is a network call.

@@ -61,6 +61,11 @@ def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_lines(spark, data_dir).withColumnRenamed("line", "log_text")
 
 
+def line_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the ``log_text`` of the export lines, for work that shuffles before it parses."""
+    return read_dataset(spark, data_dir, "app_log_lines").selectExpr("line AS log_text")
+
+
 def app_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files byte for byte, with their paths on the share."""
     return read_for_parsing(spark, data_dir, "app_log_files").selectExpr("*", "length(content) AS length")

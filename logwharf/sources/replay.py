@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from logwharf.sources.archive import dataset_location, read_dataset
 from logwharf.storage.files import Location, scratch_folder
 
-REPLAY_BATCHES = 2
+MIN_BATCHES = 2
+MAX_FILES_PER_CORE = 16
 
 
 @contextmanager
@@ -29,17 +30,17 @@ def _scratch(rows: DataFrame) -> Iterator[Location]:
 
 @contextmanager
 def replay_as_stream(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
-    """A dataset as a file stream of ``REPLAY_BATCHES`` batches.
+    """A dataset as a file stream of at least ``MIN_BATCHES`` batches, and more if it is large.
 
     A dataset with too few files to occupy all cores in each batch is first copied into more.
     """
-    rows = read_dataset(spark, data_dir, name)
+    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
 
     def stream(folder: Location, n_files: int) -> DataFrame:
-        files_per_batch = math.ceil(n_files / REPLAY_BATCHES)
+        files_per_batch = min(math.ceil(n_files / MIN_BATCHES), MAX_FILES_PER_CORE * cores)
         return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.uri)
 
-    n_files, enough_files = len(rows.inputFiles()), REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+    n_files, enough_files = len(rows.inputFiles()), MIN_BATCHES * cores
     if n_files >= enough_files:
         yield stream(dataset_location(spark, data_dir, name), n_files)
         return

@@ -17,23 +17,48 @@ AFTER_LOAD_ACTIONS = ("keep", "archive", "delete")
 _FILE_THREADS = 16
 
 
+class _ColumnNotes(Journal):
+    """The columns that a set of files has gained, so that nobody has to open every file to learn them."""
+
+    def columns(self) -> list[str]:
+        notes = self.names()
+        return self.read(notes[-1])["columns"] if notes else []
+
+    def add(self, names: Sequence[str]) -> None:
+        known = self.columns()
+        if added := _not_among(known, names):
+            self.write(f"{len(known):06d}", columns=known + added)
+
+
+def _not_among(known: Iterable[str], names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that are not ``known``. Like Spark, this ignores case."""
+    taken = {name.lower() for name in known}
+    return [name for name in names if name.lower() not in taken]
+
+
+def _strings(names: Iterable[str]) -> str:
+    return ", ".join(f"{sql_name(name)} string" for name in dict.fromkeys(names))
+
+
 class GrowingTable(Table):
     """A table of strings that gains columns as records bring new keys."""
 
+    @property
+    def _gained(self) -> _ColumnNotes:
+        return _ColumnNotes(Location(self.spark, f"{self.location}.columns"))
+
     def add_columns(self, names: Sequence[str]) -> None:
         """Add those of ``names`` that the table lacks. Existing files are not rewritten."""
-        known = {name.lower() for name in self.columns}
-        if added := [name for name in names if name.lower() not in known]:
+        if added := _not_among(self.columns, names):
+            self._gained.add(added)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_strings(added)})")
 
     def columns_missing_from(self, rows: DataFrame) -> list[str]:
         """The columns of the table that ``rows`` lack."""
-        given = {name.lower() for name in rows.columns}
-        return [name for name in self.columns if name.lower() not in given]
+        return _not_among(rows.columns, self.columns)
 
     def _stored_schema(self, declared: str) -> str:
-        stored = _merged_columns(self.location) if self.location.files("*.parquet") else []
-        return _strings([*column_names(declared), *stored])
+        return _strings([*column_names(declared), *self._gained.columns()])
 
 
 class LandingTable(GrowingTable):
@@ -55,14 +80,6 @@ class LandingTable(GrowingTable):
         return rows
 
 
-def _strings(names: Iterable[str]) -> str:
-    return ", ".join(f"{sql_name(name)} string" for name in dict.fromkeys(names))
-
-
-def _merged_columns(folder: Location) -> list[str]:
-    return folder.spark.read.option("mergeSchema", "true").parquet(folder.uri).columns
-
-
 def read_landed_files(folder: Location, files: Sequence[str]) -> DataFrame:
     """Landed files, given by their paths within ``folder``, as one table with the union of their columns.
 
@@ -83,7 +100,7 @@ class LandingFolder:
         self.codec = checked_codec(self.spark, codec)
         self._folders = MINUTE_FOLDERS if by_minute else ()
         notes = Location(self.spark, f"{location}.notes")
-        self._batches, self._widenings = Journal(notes / "batches"), Journal(notes / "columns")
+        self._batches, self._gained = Journal(notes / "batches"), _ColumnNotes(notes / "columns")
 
     def write(self, rows: DataFrame) -> None:
         """Add ``rows`` as uniquely named files. Date, hour and minute stay out of the file bodies."""
@@ -96,8 +113,7 @@ class LandingFolder:
 
     def columns(self) -> list[str]:
         """The columns of all batches so far, which a new batch has to spell in the same way."""
-        widenings = self._widenings.names()
-        return self._widenings.read(widenings[-1])["columns"] if widenings else []
+        return self._gained.columns()
 
     def write_batch(self, name: str, rows: DataFrame) -> None:
         """Add one batch of a stream exactly once, however often it is replayed under its name.
@@ -108,9 +124,7 @@ class LandingFolder:
         if note := self._batches.read(name):
             _move_contents(self._batches.folder / note["draft"], self.location)
             return
-        known = self.columns()
-        if added := [column for column in rows.columns if column not in known]:
-            self._widenings.write(f"{len(known):06d}", columns=known + added)
+        self._gained.add(rows.columns)
         draft = self._batches.folder.new_child("draft")
         self._write(rows, draft)
         self._batches.write(name, draft=draft.name)
@@ -122,9 +136,10 @@ class LandingFolder:
 
         Without ``columns`` the table has the union of the files' columns, which costs a look at each file.
         """
+        uri = self.location.create().uri
+        columns = columns or self.spark.read.option("mergeSchema", "true").parquet(uri).columns
         # An explicit schema also keeps Spark from reading the zero-padded folder names as numbers.
-        schema = _strings([*(columns or _merged_columns(self.location)), *self._folders])
-        return self.spark.read.schema(schema).parquet(self.location.create().uri).fillna("")
+        return self.spark.read.schema(_strings([*columns, *self._folders])).parquet(uri).fillna("")
 
 
 def _move_contents(source: Location, target: Location) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logwharf.storage.compression import DEFAULT_CODEC
 from logwharf.storage.files import Journal, Location
 
+# The most rows that one Parquet file may hold.
 ROWS_PER_FILE = 6_500_000
 
 # A day is whatever a device sent, but a folder name can be neither empty nor hold a NUL character.
@@ -87,7 +88,7 @@ class Table:
         layout = f"PARTITIONED BY ({', '.join(self.partitioned_by)})" if self.partitioned_by else ""
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema(schema) if has_files else schema})
+            CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema(schema)})
             USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic', compression '{codec}', maxRecordsPerFile {limit})
             {layout}
@@ -99,7 +100,7 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _stored_schema(self, declared: str) -> str:
-        """The schema under which files from an earlier session are registered again."""
+        """The schema to register, which has to cover the files of earlier sessions."""
         return declared
 
     def _check_is_ours(self) -> None:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from logwharf.plans import compaction, ingest, recovery
+from logwharf.plans import compaction, incremental, ingest, recovery
 from logwharf.sources.archive import DATASETS
 from logwharf.sources.exports import day_to_ingest
 from logwharf.sources.folders import read_dumps
@@ -73,7 +73,9 @@ def test_a_backfill_lands_each_file_once_across_stops_and_reruns(folder, warehou
     damaged = deliver(share, "b.gz", packed(record("b"))[:-4])
     with stopped_at(ingest, "_ledger_entries"):
         backfill()
+    assert warehouse.landing.partitions() and not incremental.take_in_new_loads(warehouse)
     backfill()
+    assert not ingest.unfinished_loads(warehouse)
     late = deliver(share, "c.gz", packed(record("c")))
     expected = [(first, "ok", 3, 0, 3), (damaged, "damaged", 0, 0, 0), (late, "ok", 1, 0, 1)]
     assert_same_rows(rows_of(backfill()), expected)

@@ -21,7 +21,7 @@ def plan_of(capsys):
 
 
 def test_events_are_parsed_in_one_operator_and_reduced_before_the_shuffle(spark, archives, plan_of):
-    texts = archive.read_dataset(spark, archives["odd"], "app_log_lines").selectExpr("line AS log_text")
+    texts = archive.line_texts(spark, archives["odd"])
     kept = events.as_structured(events.first_received(events.parse_events(texts)))
     plan = plan_of(kept)
     assert sum("from_json" in operator for operator in plan.split("\n\n")) == 1

@@ -13,10 +13,11 @@ from logwharf.plans import workflow
 from logwharf.plans.incremental import TextCounts
 from logwharf.sources import topic
 from logwharf.sources.exports import stream_share
+from logwharf.sources.replay import replay_as_stream
 from logwharf.storage.landing import AfterLoad, LandingFolder, LandingTable
 from logwharf.streaming import ingest
 from logwharf.streaming.atm_tables import LatestStatus, UnansweredRequests
-from logwharf.streaming.batches import Pace, keep_current, run_until, start_batches
+from logwharf.streaming.batches import CATCH_UP, Pace, keep_current, run_until, start_batches
 from logwharf.streaming.loader import load_folder
 from tests.support import (
     assert_same_rows,
@@ -144,6 +145,18 @@ def test_a_new_stream_refuses_a_table_that_was_filled_otherwise(spark, folder, w
         keep_current(TextCounts(warehouse), FileTopic(folder).stream)
 
 
+@pytest.mark.parametrize("files_per_core", [0, 2], ids=["copied", "in place"])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, folder, files_per_core):
+    dumps = spark.range(500, numPartitions=files_per_core * spark.sparkContext.defaultParallelism or 1)
+    dumps.selectExpr("string(id) AS dump_file", "'[]' AS content").write.parquet(f"{folder}/buffer_dumps.parquet")
+    files, batches = data_files(folder), []
+    with replay_as_stream(spark, folder.uri, "buffer_dumps") as stream:
+        start_batches(stream, lambda rows, _: batches.append(rows_of(rows)), folder / "at", CATCH_UP).awaitTermination()
+    assert len(batches) == 2
+    assert_same_rows(batches[0] + batches[1], [(str(number), "[]") for number in range(500)])
+    assert data_files(folder) == files
+
+
 def test_the_topic_is_configured_by_session_settings(spark):
     session = spark.newSession()
     with pytest.raises(ValueError, match="kafka.bootstrap.servers"):
