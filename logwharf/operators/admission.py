@@ -108,7 +108,8 @@ def admit_dumped_records(dumps: DataFrame) -> DataFrame:
         "unreadable",
         F.to_json("element").alias("parsed_message"),
     )
-    records = with_members(texts, "parsed_message")
+    # One task opens a dump, however large; its elements are then shared out.
+    records = with_members(texts.repartition("source_id", "source_position"), "parsed_message")
     timed = records.withColumn("event_time", once(instant(F.col("members")["timestamp"])))
     reason = (
         F.when(F.col("source_position").isNull(), "unreadable_dump")

@@ -44,8 +44,7 @@ class IncrementalTable(ABC):
 
     def apply(self, delivery: DataFrame, delivery_id: str) -> set[Partition]:
         """Upsert a delivery and return the partitions that were rewritten for it."""
-        condensed = self.condense(delivery).withColumn("delivery_id", F.lit(delivery_id))
-        evidence = self._remember(condensed)
+        evidence = self._remember(self.condense(delivery), delivery_id)
         if touched := evidence.partitions(delivery_id=delivery_id):
             self._write(self.summarise(evidence.read(touched)), touched)
         return touched
@@ -54,12 +53,11 @@ class IncrementalTable(ABC):
         """The current rows, in the columns of ``schema``."""
         return self.table.read().select(*self._columns)
 
-    def _evidence_table(self, rows: DataFrame) -> Table:
-        return self.warehouse.table(f"{self.name}_evidence", columns_ddl(rows), [self.partition, "delivery_id"])
-
-    def _remember(self, condensed: DataFrame) -> Table:
-        evidence = self._evidence_table(condensed)
-        evidence.replace_partitions(condensed)
+    def _remember(self, condensed: DataFrame, delivery_id: str) -> Table:
+        """Store a condensed delivery and return the evidence table."""
+        rows = condensed.withColumn("delivery_id", F.lit(delivery_id))
+        evidence = self.warehouse.table(f"{self.name}_evidence", columns_ddl(rows), [self.partition, "delivery_id"])
+        evidence.replace_partitions(rows)
         return evidence
 
     def _write(self, rows: DataFrame, touched: Collection[Partition]) -> None:
@@ -71,21 +69,28 @@ class KeyedIncrementalTable(IncrementalTable):
 
     A key lives in the partition of the delivery that first brought it. Most keys are over within minutes, so a
     delivery rewrites a few recent partitions, where hash buckets would have it rewrite the whole table.
+
+    To find these, a delivery scans a side table with one 64-bit hash per key. Keys with the same hash merely
+    share a partition.
     """
 
     key: Sequence[str]
     partition = "first_delivery"
 
-    def _remember(self, condensed: DataFrame) -> Table:
-        all_new = condensed.withColumn(self.partition, F.col("delivery_id"))
-        evidence = self._evidence_table(all_new)
-        if not evidence.partitions():
-            evidence.replace_partitions(all_new)
-            return evidence
-        with cached(condensed) as rows:
-            seen = narrowed_to_keys_of(evidence.read(), rows, self.key)
-            homed = join_summary(rows, seen.select(*self.key, self.partition).distinct(), self.key)
-            evidence.replace_partitions(homed.withColumn(self.partition, F.coalesce(self.partition, "delivery_id")))
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._homes = warehouse.table(f"{self.name}_homes", "key_hash bigint, first_delivery string", [self.partition])
+
+    def _remember(self, condensed: DataFrame, delivery_id: str) -> Table:
+        key_hash, this_delivery = F.xxhash64(*self.key).alias("key_hash"), F.lit(delivery_id)
+        if self._homes.partitions():
+            with cached(condensed.select("*", key_hash)) as rows:
+                known = narrowed_to_keys_of(self._homes.read(), rows, ["key_hash"])
+                homed = join_summary(rows, known, ["key_hash"]).fillna({self.partition: delivery_id})
+                evidence = super()._remember(homed.drop("key_hash"), delivery_id)
+        else:
+            evidence = super()._remember(condensed.withColumn(self.partition, this_delivery), delivery_id)
+        self._homes.replace_partitions(evidence.read([delivery_id]).select(key_hash, self.partition).distinct())
         return evidence
 
 

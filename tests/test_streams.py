@@ -14,6 +14,7 @@ from logwharf.plans.incremental import TextCounts
 from logwharf.sources import topic
 from logwharf.sources.exports import stream_share
 from logwharf.sources.replay import replay_as_stream
+from logwharf.storage.files import Location
 from logwharf.storage.landing import AfterLoad, LandingFolder, LandingTable
 from logwharf.streaming import ingest
 from logwharf.streaming.atm_tables import LatestStatus, UnansweredRequests
@@ -113,6 +114,9 @@ def test_the_loader_clears_a_file_only_after_loading_it_once(folder, warehouse):
         with stopped_at(owner, method):
             load()
         assert data_files(landed) == names
+    with stopped_at(Location, "move_to", call=2):
+        load()
+    assert len(data_files(landed)) == len(data_files(archive)) == 1
     load()
     assert (data_files(landed), data_files(archive)) == (set(), names)
     assert_same_rows(rows_of(warehouse.landing.read(), "landed_file", "minute"), [(name, "01") for name in names])
