@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logwharf.catalogue import QUERIES
+from logwharf.catalogue import AUDITS, QUERIES, REPORTS
 from logwharf.functions.times import utc_now
 from logwharf.plans import compaction, incremental, ingest, maintenance, recovery, workflow
 from logwharf.session import build_session
@@ -48,8 +48,8 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "the folder of the files"},
     "--app": {"help": "the id of one app; by default all"},
     "--date": {"help": "the day of the exports as yyyy-MM-dd; by default yesterday"},
-    "--first": {"required": True, "type": date.fromisoformat, "help": "the first day of the exports"},
-    "--last": {"required": True, "type": date.fromisoformat, "help": "the last day of the exports"},
+    "--first": {"required": True, "type": date.fromisoformat, "help": "the first day to read"},
+    "--last": {"required": True, "type": date.fromisoformat, "help": "the last day to read"},
     "--day": {"required": True, "help": "the value of tarih"},
     "--lenient": {"action": "store_true", "help": "give unreadable times the ingest time instead of rejecting them"},
     "--step": {"type": int, "nargs": "+", "choices": workflow.STEPS, "default": workflow.STEPS, "help": "only these"},
@@ -63,7 +63,9 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
     "app_table": {"choices": [kind.name for kind in _APP_TABLES]},
     "atm_table": {"choices": [kind.name for kind in _ATM_TABLES]},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
+    "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of %(choices)s"},
+    "audit": {"choices": AUDITS, "metavar": "NAME", "help": "one of %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
 }
 _WAREHOUSE = ("--warehouse", "--database", "--codec")
 _EXPORT_DAYS = ("--share", "--first", "--last", "--app")
@@ -75,7 +77,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
-    """Make a function the subcommand of its name. Its docstring is the help, and a report it returns is shown."""
+    """Make a function the subcommand of its name. Its docstring is the help, and rows that it returns are shown."""
 
     def register(function: Command) -> Command:
         _COMMANDS[function] = options
@@ -104,7 +106,7 @@ def _run_stream(start: Callable[[Trigger], StreamingQuery], given: Options) -> N
     stop = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop.set())
-    run_until(stop, start, Pace(getattr(given, "records", Pace.records), given.seconds))
+    run_until(stop, start, Pace(given.records, given.seconds))
 
 
 @_command(*_WAREHOUSE, "--share", "--app", "--date", "--lenient")
@@ -220,14 +222,23 @@ def follow_topic(spark: SparkSession, given: Options) -> None:
     _run_stream(partial(keep_current, _TABLES[given.atm_table](_warehouse(spark, given)), messages), given)
 
 
-@_command("name", "--data", "--output")
-def query(spark: SparkSession, given: Options) -> DataFrame | None:
+@_command("report", *_WAREHOUSE, "--first", "--last", "--output")
+def report(spark: SparkSession, given: Options) -> DataFrame:
+    """Report on a range of days of the structured table."""
+    days = [day.isoformat() for day in exports.days_between(given.first, given.last)]
+    return REPORTS[given.report](_warehouse(spark, given).structured.read(days))
+
+
+@_command("audit", *_EXPORT_DAYS, "--output")
+def audit(spark: SparkSession, given: Options) -> DataFrame:
+    """Examine the undamaged gzip exports of a range of days, without landing them."""
+    return AUDITS[given.audit](exports.export_lines(_export_files(spark, given)).where("line IS NOT NULL"))
+
+
+@_command("query", "--data", "--output")
+def query(spark: SparkSession, given: Options) -> DataFrame:
     """Run a job, audit, report or model on archived datasets."""
-    result = QUERIES[given.name](spark, given.data)
-    if not given.output:
-        return result
-    result.write.parquet(given.output)
-    return None
+    return QUERIES[given.query](spark, given.data)
 
 
 def _query_list() -> str:
@@ -246,7 +257,7 @@ def build_parser() -> argparse.ArgumentParser:
             epilog=_query_list() if command is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, output=None, records=Pace.records)
         for option in (*options, "--master", "--conf"):
             subparser.add_argument(option, **_OPTIONS[option])
     return parser
@@ -258,8 +269,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(given.master, dict(setting.split("=", 1) for setting in given.conf))
-    report = given.command(spark, given)
-    if report is not None:
-        report.show(truncate=80)
+    result = given.command(spark, given)
+    if given.output:
+        result.write.parquet(given.output)
+    elif result is not None:
+        result.show(truncate=80)
     remove_scratch(spark)
     return 0

@@ -78,17 +78,14 @@ def read_share(share: Location, days: Sequence[date] | None = None, app_id: str
     return _as_exports(read_files(share.spark, folders, "*.gz"))
 
 
-def stream_share(share: Location, records_per_batch: int) -> DataFrame:
-    """The lines of export files as they arrive, in the form of the archived ``app_log_lines``.
+def export_lines(files: DataFrame) -> DataFrame:
+    """The lines of export files, in the form of the archived ``app_log_lines``.
 
     ``line_id`` is the line's place in its file. A damaged file appears as a single row without a line.
-    With ``records_per_batch`` 0, batches have no limit.
     """
-    limit = {"maxBytesPerTrigger": records_per_batch * PACKED_BYTES_PER_RECORD} if records_per_batch else {}
-    files = watch_files(share, "*.gz", **limit)
     path = F.col("file_path")
     return (
-        unpack_whole_files(finished_exports(_as_exports(files)))
+        unpack_whole_files(finished_exports(files))
         .where(F.col("line_no").isNotNull() | F.col("is_damaged"))
         .select(
             F.col("line_no").alias("line_id"),
@@ -100,6 +97,12 @@ def stream_share(share: Location, records_per_batch: int) -> DataFrame:
     )
 
 
+def stream_share(share: Location, records_per_batch: int) -> DataFrame:
+    """The ``export_lines`` of the files on a share as they arrive. With 0 records, batches have no limit."""
+    limit = {"maxBytesPerTrigger": records_per_batch * PACKED_BYTES_PER_RECORD} if records_per_batch else {}
+    return export_lines(_as_exports(watch_files(share, "*.gz", **limit)))
+
+
 def with_origin(lines: DataFrame) -> DataFrame:
     """Give lines in the form of ``app_log_lines`` their ``source_id`` (the file's path) and ``source_position``."""
     path = F.concat(day_folder(F.col("app_id"), F.col("folder_day")), F.lit("/"), F.col("file_name"))

@@ -23,7 +23,7 @@ _POLL_SECONDS = 1
 
 @dataclass(frozen=True)
 class Pace:
-    """Every ``seconds`` seconds, take all that is pending: in batches of about ``records`` records, or with 0 in one.
+    """A batch once about ``records`` records are pending, and after ``seconds`` at the latest; 0 records is no limit.
 
     It is the source that cuts the batches, so it has to be opened with the same ``records``.
     """
@@ -59,14 +59,25 @@ def keep_current(table: IncrementalTable, stream: DataFrame, trigger: Trigger =
     return start_batches(stream, table.apply, checkpoint, trigger)
 
 
+def _keep_catching_up(stop: threading.Event, start: Callable[[Trigger], StreamingQuery], longest_wait: float) -> None:
+    """Take all that is pending, again and again, and the sooner the more batches had piled up.
+
+    A timed trigger would take only one limited batch per interval, and fall behind any heavier traffic.
+    """
+    interval = longest_wait
+    while not stop.is_set():
+        started = time.monotonic()
+        query = start(CATCH_UP)
+        query.awaitTermination()
+        n_batches = len(query.recentProgress)
+        interval = max(interval / n_batches, _POLL_SECONDS) if n_batches > 1 else min(2 * interval, longest_wait)
+        stop.wait(started + interval - time.monotonic())
+
+
 def run_until(stop: threading.Event, start: Callable[[Trigger], StreamingQuery], pace: Pace = Pace()) -> None:
     """Run the stream that ``start`` begins until it fails or ``stop`` is set; what is pending then still lands."""
     if pace.records:
-        # A timed trigger would take only one limited batch per interval, and fall behind any heavier traffic.
-        while not stop.is_set():
-            next_turn = time.monotonic() + pace.seconds
-            start(CATCH_UP).awaitTermination()
-            stop.wait(next_turn - time.monotonic())
+        _keep_catching_up(stop, start, pace.seconds)
     else:
         query = start({"processingTime": f"{pace.seconds} seconds"})
         while query.isActive and not stop.is_set():

@@ -1,11 +1,15 @@
 """The command line, from files on a share to tables."""
 
+import re
+
 import pytest
 
 from logwharf.cli import main
 from logwharf.storage.files import RUN_ID, run_folder, shared_folder
 from tests.support import deliver, packed, record, rows_of
 
+DAYS = ["--first", "2025-03-09", "--last", "2025-03-10"]
+
 
 def test_a_daily_run_builds_the_structured_table(spark, folder):
     deliver(folder / "share", "a.gz", packed(record("a"), record("a"), record("b", "appCrash")))
@@ -14,6 +18,15 @@ def test_a_daily_run_builds_the_structured_table(spark, folder):
     assert rows_of(spark.table("daily_run.structured_events"), "tarih", "eventid") == [("2025-03-10", "a")]
     assert sorted(rows_of(spark.table("daily_run.text_counts"), "adet")) == [(1,), (2,)]
 
+    main(["report", "inactivity_sessions", *places[:4], *DAYS, "--output", f"{folder}/periods"])
+    assert rows_of(spark.read.parquet(f"{folder}/periods"), "customerid", "n_events") == [("c1", 1)]
+
+
+def test_an_audit_reads_the_share_directly(spark, folder, capsys):
+    deliver(folder / "share", "a.gz", packed(record(name="VIEWSTOP")))
+    main(["audit", "event_name_census", "--share", f"{folder}/share", *DAYS])
+    assert re.search(r"VIEWSTOP\|.*false\| *viewStop", capsys.readouterr().out)
+
 
 def test_a_table_follows_the_share(spark, folder):
     deliver(folder / "share", "a.gz", packed(record("a"), record("b")))

@@ -4,6 +4,7 @@ import threading
 import time
 from datetime import datetime, timezone
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -83,6 +84,12 @@ def test_a_backlog_is_taken_in_limited_batches_without_waiting_for_the_interval(
     assert time.monotonic() - started < 120
 
 
+def test_the_interval_shrinks_with_heavy_traffic_and_grows_back():
+    stop, backlogs = Mock(**{"is_set.side_effect": [False] * 5 + [True]}), iter([1, 4, 1, 1, 1, 1])
+    run_until(stop, lambda _: Mock(recentProgress=range(next(backlogs))), Pace(seconds=1000))
+    assert [call.args[0] for call in stop.wait.call_args_list] == pytest.approx([1000, 250, 500, 1000, 1000], abs=5)
+
+
 def test_topic_messages_reach_folder_and_table_once_with_keys_of_later_batches(folder, warehouse):
     def consume():
         ingest.land_atm_messages(warehouse, messages.stream, flat).awaitTermination()
