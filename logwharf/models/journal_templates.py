@@ -42,10 +42,10 @@ def learn_templates(lines: DataFrame, rare_share: float = RARE_SHARE) -> DataFra
         )
     ).withColumn("shape_id", F.sha2("shape", 256))
 
-    words, position = F.split("shape", " "), ("length", "place", "word")
-    placed = shapes.select(
-        "shape_id", "n_lines", F.size(words).alias("length"), F.posexplode(words).alias("place", "word")
-    )
+    position = ("length", "place", "word")
+    # The length is taken before the explode, which would otherwise split the line again for each of its words.
+    split = shapes.withColumn("words", F.split("shape", " ")).withColumn("length", F.size("words"))
+    placed = split.select("shape_id", "n_lines", "length", F.posexplode("words").alias("place", "word"))
     frequencies = placed.groupBy(*position).agg(F.sum("n_lines").alias("frequency"))
     # Each list holds the words of a single line.
     rated = (

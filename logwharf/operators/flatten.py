@@ -12,25 +12,35 @@ from logwharf.storage.files import Location
 LEVELS_PER_PASS = 4
 
 
+def _sorted_out(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move each new ``value`` to ``branch`` if it has children, and to ``leaf`` if not.
+
+    Only leaves are carried through an explode, so a long array is not copied for each of its elements.
+    """
+    value, has_children = F.col("value"), F.col("has_children")
+    return nodes.withColumn("has_children", F.to_json(value).rlike(r"^[\[{][^\]}]")).select(
+        *keys,
+        "path",
+        F.when(has_children, value).alias("branch"),
+        F.when(~has_children, value).otherwise(F.col("leaf")).alias("leaf"),
+    )
+
+
 def _unfold(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Descend ``LEVELS_PER_PASS`` levels. What is still nested then is left as JSON text in ``nested``."""
     step = F.coalesce(F.concat(F.lit("."), "key"), F.concat(F.lit("["), "pos", F.lit("]")))
+    nodes = _sorted_out(nodes.withColumn("leaf", F.lit(None).cast("variant")), keys)
     for _ in range(LEVELS_PER_PASS):
-        children = nodes.sparkSession.tvf.variant_explode_outer(F.col("parent").outer())
-        nodes = (
-            nodes.withColumnRenamed("value", "parent")
-            .lateralJoin(children)
-            .select(*keys, F.concat_ws("", "path", step).alias("path"), F.coalesce("value", "parent").alias("value"))
-        )
-    value, kind = F.col("value"), F.col("json_type")
-    is_nested = kind.isin("object", "array") & ~F.to_json(value).isin("{}", "[]")
-    return nodes.withColumn("json_type", json_kind(value)).select(
+        children = nodes.lateralJoin(nodes.sparkSession.tvf.variant_explode_outer(F.col("branch").outer()))
+        nodes = _sorted_out(children.withColumn("path", F.concat_ws("", "path", step)), keys)
+    leaf, kind = F.col("leaf"), F.col("json_type")
+    return nodes.withColumn("json_type", json_kind(leaf)).select(
         *keys,
         "path",
         "json_type",
-        F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
-        F.when(kind == "number", value.try_cast("double")).alias("number_value"),
-        F.when(is_nested, F.to_json(value)).alias("nested"),
+        F.when(kind.isin("string", "boolean"), leaf.cast("string")).alias("text_value"),
+        F.when(kind == "number", leaf.try_cast("double")).alias("number_value"),
+        F.to_json("branch").alias("nested"),
     )
 
 

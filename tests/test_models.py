@@ -129,6 +129,7 @@ def test_scripted_sessions_stand_out(spark, tmp_path):
 def test_journal_lines_fall_into_the_patterns_that_made_them(spark, tmp_path):
     rng = random.Random(0)
     patterns = {"card retained after {n} tries": 40, "link to {word} restored after {n} ms": 60, "door open": 3}
+    patterns["dump" + " {n}" * 100_000] = 1
     lines = [
         pattern.format(n=rng.randrange(999), word="".join(rng.choices("abcdef", k=6)))
         for pattern, n_lines in patterns.items()

@@ -1,5 +1,6 @@
 """The operators for groups of any size, against brute force."""
 
+import json
 import random
 from datetime import datetime, timedelta
 from itertools import accumulate, groupby
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from logwharf.functions.json_text import with_members
 from logwharf.operators import joins
 from logwharf.operators.all_text import OVERFLOW_COLUMN, key_columns, name_columns, widen
+from logwharf.operators.flatten import flatten_records
 from logwharf.operators.graphs import connected_components, solve_walk
 from logwharf.operators.intervals import with_enclosing_interval
 from logwharf.operators.sequences import Sequences, find_large_groups, with_row_numbers
@@ -131,6 +133,12 @@ def test_history_is_narrowed_to_the_keys_of_a_batch(groups, table, monkeypatch,
     assert_same_rows(rows_of(narrowed), groups[1] + groups[2])
 
 
+def test_a_very_long_array_is_flattened_whole(spark, folder):
+    rows = spark.createDataFrame([(1, json.dumps({"notes": list(range(200_000))}))], "key int, text string")
+    leaves = flatten_records(rows, "text", ["key"], folder)
+    assert leaves.where("path = format_string('notes[%d]', int(number_value))").count() == leaves.count() == 200_000
+
+
 def test_every_key_gets_a_column_of_its_own():
     keys = ["level", "Level", "LEVEL", "date", "a.b", "a_2e_b", "key__date", "", "ü", "`"]
     columns = name_columns(keys, known=["Level"])
