@@ -12,30 +12,30 @@ from logwharf.storage.files import Location
 LEVELS_PER_PASS = 4
 
 
-def _sorted_out(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sorted_out(nodes: DataFrame) -> DataFrame:
     """Move each new ``value`` to ``branch`` if it has children, and to ``leaf`` if not.
 
     Only leaves are carried through an explode, so a long array is not copied for each of its elements.
     """
     value, has_children = F.col("value"), F.col("has_children")
     return nodes.withColumn("has_children", F.to_json(value).rlike(r"^[\[{][^\]}]")).select(
-        *keys,
+        "origin",
         "path",
         F.when(has_children, value).alias("branch"),
         F.when(~has_children, value).otherwise(F.col("leaf")).alias("leaf"),
     )
 
 
-def _unfold(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _unfold(nodes: DataFrame) -> DataFrame:
     """Descend ``LEVELS_PER_PASS`` levels. What is still nested then is left as JSON text in ``nested``."""
     step = F.coalesce(F.concat(F.lit("."), "key"), F.concat(F.lit("["), "pos", F.lit("]")))
-    nodes = _sorted_out(nodes.withColumn("leaf", F.lit(None).cast("variant")), keys)
+    nodes = _sorted_out(nodes.withColumn("leaf", F.lit(None).cast("variant")))
     for _ in range(LEVELS_PER_PASS):
         children = nodes.lateralJoin(nodes.sparkSession.tvf.variant_explode_outer(F.col("branch").outer()))
-        nodes = _sorted_out(children.withColumn("path", F.concat_ws("", "path", step)), keys)
+        nodes = _sorted_out(children.withColumn("path", F.concat_ws("", "path", step)))
     leaf, kind = F.col("leaf"), F.col("json_type")
     return nodes.withColumn("json_type", json_kind(leaf)).select(
-        *keys,
+        "origin",
         "path",
         "json_type",
         F.when(kind.isin("string", "boolean"), leaf.cast("string")).alias("text_value"),
@@ -51,15 +51,17 @@ def flatten_records(rows: DataFrame, text_column: str, keys: Sequence[str], fold
     ``folder``, and the next one takes up only the branches that were too deep for it.
     """
     spark = rows.sparkSession
-    records = with_variant(rows, text_column, "record")
-    nodes = records.select(*keys, F.explode(object_members(F.col("record"))).alias("path", "value"))
+    texts = rows.select(F.struct(*keys).alias("origin"), F.col(text_column).alias("text"))
+    records = with_variant(texts, "text", "record")
+    nodes = records.select("origin", F.explode(object_members(F.col("record"))).alias("path", "value"))
     parts = []
     while True:
-        unfolded = _unfold(nodes, keys)
+        unfolded = _unfold(nodes)
         parts.append(folder.new_child("leaves").uri)
         unfolded.write.parquet(parts[-1])
         reader = spark.read.schema(unfolded.schema)
-        deeper = reader.parquet(parts[-1]).where(F.col("nested").isNotNull()).select(*keys, "path", "nested")
+        deeper = reader.parquet(parts[-1]).where(F.col("nested").isNotNull()).select("origin", "path", "nested")
         if deeper.count() == 0:
-            return reader.parquet(*parts).where(F.col("nested").isNull()).drop("nested")
+            leaves = reader.parquet(*parts).where(F.col("nested").isNull())
+            return leaves.select("origin.*", "path", "json_type", "text_value", "number_value")
         nodes = with_variant(deeper, "nested", "value").drop("nested")
