@@ -18,7 +18,7 @@ from logwharf.plans import compaction, incremental, ingest, maintenance, recover
 from logwharf.session import build_session
 from logwharf.sources import exports, folders, topic
 from logwharf.storage.compression import DEFAULT_CODEC
-from logwharf.storage.files import Location
+from logwharf.storage.files import Location, run_folder
 from logwharf.storage.landing import AfterLoad, LandingFolder
 from logwharf.storage.warehouse import Warehouse, remove_scratch
 from logwharf.streaming import app_tables, atm_tables
@@ -269,6 +269,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(given.master, dict(setting.split("=", 1) for setting in given.conf))
+    log.info("scratch files go to %s", run_folder(spark))
     result = given.command(spark, given)
     if given.output:
         result.write.parquet(given.output)

@@ -78,11 +78,14 @@ def run_steps(warehouse: Warehouse, steps: Collection[int] = STEPS, landed: Data
 
 
 def run_with_ingest(warehouse: Warehouse, run_id: str, ingest: Callable[[], object]) -> None:
-    """Call ``ingest`` as step 1, then run steps 2 to 4. Called again with its id, a run goes on where it stopped."""
+    """Call ``ingest`` as step 1, then run steps 2 to 4.
+
+    Called again with its id, a run that stopped goes on from there. One that finished starts anew, since more
+    files may have come.
+    """
     journal = warehouse.journal(f"runs/{run_id}")
-    for step, work in [(1, ingest), *[(step, partial(run_steps, warehouse, [step])) for step in STEPS]]:
-        if journal.read(f"step-{step}"):
-            log.info("run %s has finished step %d already", run_id, step)
-        else:
-            work()
-            journal.write(f"step-{step}", finished=True)
+    work = {1: ingest} | {step: partial(run_steps, warehouse, [step]) for step in STEPS}
+    repeat, n_finished = divmod(len(journal.names()), len(work))
+    for step in list(work)[n_finished:]:
+        work[step]()
+        journal.write(f"{repeat:06d}-step-{step}")

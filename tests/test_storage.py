@@ -1,5 +1,7 @@
 """Tables, landing folders and the care taken with other people's files."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from logwharf.storage.compression import checked_codec
@@ -86,6 +88,12 @@ def test_only_what_this_run_made_can_be_removed(spark, folder):
     assert not scratch.exists()
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_note_is_written_once(folder):
     journal = Journal(folder / "notes")
     journal.write("step", rows=3)

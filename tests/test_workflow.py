@@ -35,6 +35,9 @@ def test_a_run_goes_on_from_the_step_that_failed(spark, warehouse):
     assert rows_of(spark.sql(f"SELECT eventid FROM {warehouse.database}.structured_events")) == [("e1",)]
     assert sorted(rows_of(spark.sql("SELECT atr_viewid, rn FROM parsed_events"))) == [("home", 1), ("home", 2)]
 
+    workflow.run_with_ingest(warehouse, "night", lambda: land(warehouse, "late load", record("late")))
+    assert_same_rows(stored_events(warehouse), [(MONDAY, "e1"), (MONDAY, "late")])
+
 
 def test_a_single_step_replaces_its_own_table_and_no_other(spark, warehouse):
     warehouse.staging.replace(staged(spark, record("old", created=MONDAY), record("undated", created=None)))
