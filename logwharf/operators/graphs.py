@@ -51,23 +51,28 @@ def _places(names: pa.ChunkedArray, nodes: pa.Array) -> np.ndarray:
     return pc.index_in(names, nodes).fill_null(-1).to_numpy()
 
 
+def smallest_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes`` - 1 within one task, the smallest that edges connect it to."""
+    root = np.arange(n_nodes)
+    while not np.array_equal(root[one], root[other]):
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's share of the edges by at most as many that lead straight to the smallest node reached."""
     if not (share := list(batches)):
         return
     edges = pa.Table.from_batches(share)
     nodes = pa.chunked_array(edges["high"].chunks + edges["low"].chunks).unique().sort()
-    high, low = _places(edges["high"], nodes), _places(edges["low"], nodes)
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[high], root[low]):
-        np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
+    root = smallest_connected(_places(edges["high"], nodes), _places(edges["low"], nodes), len(nodes))
     yield pa.record_batch({"high": nodes, "low": nodes.take(root)}).filter(root != np.arange(len(nodes)))
 
 
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``node`` and ``component``, the smallest node it is connected to, for links between string columns a and b.
+    """``node`` and ``component``, the smallest node it is connected to, for links between the columns a and b.
 
     Nodes that are the smallest of their component are left out. This is the alternating star algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the edge list never grows, no task
@@ -79,7 +84,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     n_edges = edges.count()
     while True:
         shares = edges.repartition(max(math.ceil(n_edges / edges_per_task), 1), "high", "low")
-        edges = settled(shares.mapInArrow(_shorten_paths, "high string, low string"))
+        edges = settled(shares.mapInArrow(_shorten_paths, shares.schema))
         if _is_forest_of_stars(edges):
             return edges.toDF("node", "component")
         n_edges, edges = edges.count(), _small_star(_large_star(edges))

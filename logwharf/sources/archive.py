@@ -40,15 +40,18 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tuned(spark).read.schema(DATASETS[name]).parquet(dataset_location(spark, data_dir, name).uri)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset whose rows are costly to process, on all cores even if it is too small for Spark to split.
+def on_all_cores(rows: DataFrame, stored_at: Location) -> DataFrame:
+    """Rows that are costly to process, on all cores even if their files are too small for Spark to split.
 
-    Logs compress tenfold, so a few megabytes are already seconds of parsing. Larger datasets are not shuffled.
+    Text compresses well, so a few megabytes are already seconds of work. Larger datasets are not shuffled.
     """
-    rows = read_dataset(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = dataset_location(spark, data_dir, name).size() < cores // 2 * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored_at.size() < cores // 2 * _SMALLEST_SPLIT_BYTES else rows
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``DATASETS``, on all cores."""
+    return on_all_cores(read_dataset(spark, data_dir, name), dataset_location(spark, data_dir, name))
 
 
 def app_lines(spark: SparkSession, data_dir: str) -> DataFrame:
