@@ -68,7 +68,7 @@ class TemplateMatcher:
         return min(matches, key=lambda match: (match[0] == RIGHTS_RESERVED, -match[1], match[0]), default=(None, None))
 
 
-def _passages(text: str) -> Iterator[str]:
+def passages_of(text: str) -> Iterator[str]:
     """The whole text, each sentence with a cue, and runs of several lengths from each line with a cue."""
     yield text
     lines = text.split("\n")
@@ -81,7 +81,7 @@ def _passages(text: str) -> Iterator[str]:
 def _stated_license(text: Column, matcher: TemplateMatcher) -> Column:
     @F.arrow_udf("license string, cosine double")
     def match(texts: pa.Array) -> pa.Array:
-        found = [matcher.best(_passages(text.as_py()) if text.is_valid else ()) for text in texts]
+        found = [matcher.best(passages_of(text.as_py()) if text.is_valid else ()) for text in texts]
         return pa.array(found, pa.struct({"license": pa.string(), "cosine": pa.float64()}))
 
     # Only texts with a cue leave the JVM.
