@@ -1,7 +1,4 @@
-"""Connected components and random-walk equations over edge lists.
-
-Both iterate with joins and cut their lineage in the shared checkpoint folder.
-"""
+"""Connected components of an edge list, by joins whose lineage is cut in the shared checkpoint folder."""
 
 import math
 import sys
@@ -21,9 +18,6 @@ from logwharf.storage.files import settled
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_TASK = 500_000
-# The moves between an app's screens are summed up before they come here, so more traffic does not add terms.
-SMALL_GRAPH_TERMS = 500_000
-_DIRECT_SOLVE_NODES = 3_000
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -47,8 +41,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _places(names: pa.ChunkedArray, nodes: pa.Array) -> np.ndarray:
-    """The place of each name among ``nodes``, or -1."""
-    return pc.index_in(names, nodes).fill_null(-1).to_numpy()
+    return pc.index_in(names, nodes).to_numpy()
 
 
 def smallest_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -88,67 +81,3 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if _is_forest_of_stars(edges):
             return edges.toDF("node", "component")
         n_edges, edges = edges.count(), _small_star(_large_star(edges))
-
-
-def _solve_few(terms: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
-    rows = terms.toArrow()
-    nodes = rows["node"].unique().sort()
-    target, source = _places(rows["node"], nodes), _places(rows["source"], nodes)
-    weight, size = rows["weight"].to_numpy(), len(nodes)
-    is_constant, is_edge = rows["source"].is_null().to_numpy(), source >= 0
-    values = np.bincount(target[is_constant], weight[is_constant], size).astype(float)
-    target, source, weight = target[is_edge], source[is_edge], weight[is_edge]
-
-    def spread(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(target, weight * amounts[source], size)
-
-    if size <= _DIRECT_SOLVE_NODES:
-        reached = values > 0
-        while not np.array_equal(reached, further := reached | (spread(reached) > 0)):
-            reached = further
-        matrix = np.identity(size)
-        np.subtract.at(matrix, (target, source), weight)
-        # Solving for the reached nodes alone leaves the others at exactly 0.
-        values[reached] = np.linalg.solve(matrix[np.ix_(reached, reached)], values[reached])
-    else:
-        gain = values
-        for _ in range(max_iterations):
-            gain = spread(gain)
-            values = values + gain
-            if gain.sum() <= tolerance * values.sum():
-                break
-        else:
-            raise ArithmeticError(f"no convergence within {max_iterations} iterations")
-    return terms.sparkSession.createDataFrame(pa.table({"node": nodes, "value": values}))
-
-
-def solve_walk(
-    terms: DataFrame, *, tolerance: float = 1e-12, max_iterations: int = 10_000, small_graph: int = SMALL_GRAPH_TERMS
-) -> DataFrame:
-    """Solve ``value(node) = sum of weight * value(source)`` over ``terms`` (node, source, weight).
-
-    A term without a source is a constant. Weights are not negative and must let every walk die out. Returns
-    ``node`` and ``value`` for each node that has a term. Each iteration passes on only what the last one added,
-    until that is less than ``tolerance`` of the total. An iteration costs several Spark jobs however few terms
-    there are, so terms that are counted to be at most ``small_graph`` are solved with NumPy instead.
-    """
-    terms = settled(terms.select("node", "source", F.col("weight").cast("double")))
-    if terms.count() <= small_graph:
-        return _solve_few(terms, tolerance, max_iterations)
-    edges = terms.where(F.col("source").isNotNull())
-    constant = F.sum(F.when(F.col("source").isNull(), F.col("weight")).otherwise(0.0))
-    state = terms.groupBy("node").agg(constant.alias("value"), constant.alias("gain"))
-    for _ in range(max_iterations):
-        gains = state.where(F.col("gain") > 0).select(F.col("node").alias("source"), "gain")
-        passed = F.col("weight") * F.col("gain")
-        arriving = join_summary(edges, gains, ["source"], "inner").select("node", passed, passed)
-        state = settled(
-            state.select("node", "value", F.lit(0.0).alias("gain"))
-            .union(arriving)
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain"))
-        )
-        total, gained = state.agg(F.sum("value"), F.sum("gain")).first()
-        if gained <= tolerance * total:
-            return state.select("node", "value")
-    raise ArithmeticError(f"no convergence within {max_iterations} iterations")

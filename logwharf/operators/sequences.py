@@ -63,15 +63,6 @@ class Sequences:
 
     def with_running_sum(self, rows: DataFrame, name: str, column: str) -> DataFrame:
         """Add the sum of ``column``, which is never null, over each row and all rows before it."""
-        return self._with_running(rows, name, column, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
-
-    def with_running_min(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the smallest non-null ``column`` of each row and all rows before it."""
-        return self._with_running(rows, name, column, F.min, F.least)
-
-    def _with_running(
-        self, rows: DataFrame, name: str, column: str, aggregate: Aggregate, merge: Callable[[Column, Column], Column]
-    ) -> DataFrame:
         # With group and stretch in one struct, the window and the join need only one shuffle between them.
         cut = rows.withColumn("_cell", F.struct(*self.keys, self.stretch.alias("_stretch")))
         so_far = Window.partitionBy("_cell").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
@@ -82,14 +73,14 @@ class Sequences:
         )
         carried = (
             cut.groupBy("_cell")
-            .agg(aggregate(column).alias("_total"))
-            .select("_cell", aggregate("_total").over(earlier_stretches).alias("_earlier"))
+            .agg(F.sum(column).alias("_total"))
+            .select("_cell", F.sum("_total").over(earlier_stretches).alias("_earlier"))
             .where(F.col("_earlier").isNotNull())
         )
         return (
-            cut.withColumn(name, aggregate(column).over(so_far))
+            cut.withColumn(name, F.sum(column).over(so_far))
             .join(carried, "_cell", "left")
-            .withColumn(name, merge(F.col(name), F.col("_earlier")))
+            .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
             .drop("_cell", "_earlier")
         )
 

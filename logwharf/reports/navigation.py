@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwharf.operators.activity import moves, view_entries, visit_order, visits
-from logwharf.operators.graphs import solve_walk
 from logwharf.operators.joins import join_summary
+from logwharf.operators.walks import solve_walk
 from logwharf.schemas import SESSION_KEY
 from logwharf.storage.files import settled
 
@@ -44,7 +44,8 @@ def rank_paths(events: DataFrame, length: int = 4, places: int = 100) -> DataFra
 
 def measure_funnel(events: DataFrame, steps: Sequence[str] = TRANSFER_STEPS) -> DataFrame:
     """For each of the screens ``steps``, the sessions and customers that got there after all steps before it."""
-    entries = view_entries(events).withColumn("visit", F.struct("entered_at", "view_id"))
+    on_the_way = settled(view_entries(events).where(F.col("view_id").isin(list(steps))))
+    entries = on_the_way.withColumn("visit", F.struct("entered_at", "view_id"))
     reached = []
     for number, screen in enumerate(steps, start=1):
         candidates = entries.where(F.col("view_id") == screen)

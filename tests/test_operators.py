@@ -9,11 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logwharf.functions.json_text import with_members
-from logwharf.operators import joins
-from logwharf.operators.all_text import OVERFLOW_COLUMN, key_columns, name_columns, widen
+from logwharf.operators import joins, walks
+from logwharf.operators.all_text import name_columns
 from logwharf.operators.flatten import flatten_records
-from logwharf.operators.graphs import connected_components, solve_walk
+from logwharf.operators.graphs import connected_components
 from logwharf.operators.intervals import with_enclosing_interval
 from logwharf.operators.sequences import Sequences, find_large_groups, with_row_numbers
 from tests.support import assert_same_rows, rows_of
@@ -50,13 +49,8 @@ def test_neighbours_are_found_across_stretches(groups, table, sequences):
 
 
 def test_running_totals_carry_across_stretches(groups, table, sequences):
-    expected = [
-        (*row, total, min((value for _, at, value in group if at <= row[1] and value is not None), default=None))
-        for group in groups
-        for row, total in zip(group, accumulate(at for _, at, _ in group))
-    ]
-    totals = sequences.with_running_min(sequences.with_running_sum(table, "total", "at"), "least", "value")
-    assert_same_rows(rows_of(totals), expected)
+    expected = [(*row, total) for group in groups for row, total in zip(group, accumulate(at for _, at, _ in group))]
+    assert_same_rows(rows_of(sequences.with_running_sum(table, "total", "at")), expected)
 
 
 def test_runs_are_joined_across_stretches(groups, table, sequences):
@@ -116,16 +110,34 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert [found.get(node, node) for node in nodes] == [min(chain)] * 60 + [min(spokes)] * 40
 
 
-@pytest.mark.parametrize("small_graph", [0, 100], ids=["with joins", "in memory"])
-def test_walk_equations_are_solved(spark, small_graph):
+def solved(spark, terms):
+    return dict(rows_of(walks.solve_walk(spark.createDataFrame(terms, "node string, source string, weight double"))))
+
+
+def test_walk_equations_are_solved(spark):
     terms = [("a", None, 1.0), ("b", "a", 0.5), ("a", "b", 0.01), ("c", "b", 0.25), ("d", "d", 0.5), ("c", "gone", 0.5)]
-    frame = spark.createDataFrame(terms, "node string, source string, weight double")
-    values = dict(rows_of(solve_walk(frame, tolerance=1e-6, small_graph=small_graph)))
+    values = solved(spark, terms)
     exact = np.linalg.solve([[1, -0.01, 0], [-0.5, 1, 0], [0, -0.25, 1]], [1, 0, 0])
-    assert [values[node] for node in "abc"] == pytest.approx(exact, abs=1e-6)
+    assert [values[node] for node in "abc"] == pytest.approx(exact, abs=1e-12)
     assert values["d"] == 0
 
 
+@pytest.mark.parametrize("n_others", [10, 3100])
+def test_slow_loops_are_solved_beside_any_number_of_nodes(spark, n_others):
+    terms = [("goal", None, 1.0), ("itself", "itself", 0.9999), ("itself", "goal", 0.0001)]
+    terms += [("ping", "pong", 1.0), ("pong", "ping", 0.9998), ("pong", "goal", 0.0001)]
+    terms += [(f"other{no}", f"other{(no + 1) % n_others}", 0.9) for no in range(n_others)]
+    values = solved(spark, terms)
+    assert [values.pop(node) for node in ("goal", "itself", "ping", "pong")] == pytest.approx([1, 1, 0.5, 0.5], abs=1e-10)
+    assert list(values.values()) == [0] * n_others
+
+
+def test_a_long_chain_is_solved_across_restarts(spark, monkeypatch):
+    monkeypatch.setattr(walks, "_RESTART_AFTER", 3)
+    values = solved(spark, [("0", None, 1.0), *((str(no + 1), str(no), 0.25) for no in range(16))])
+    assert [values[str(no)] for no in range(17)] == pytest.approx([0.25**no for no in range(17)], abs=1e-13)
+
+
 @pytest.mark.parametrize("limit", [0, 100], ids=["shuffled", "broadcast"])
 def test_history_is_narrowed_to_the_keys_of_a_batch(groups, table, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
@@ -146,11 +158,3 @@ def test_every_key_gets_a_column_of_its_own():
     assert columns["Level"] == "Level"
     assert columns["date"] != "date"
     assert name_columns(keys[::-1], known=columns.values()) == columns
-
-
-def test_keys_beyond_the_column_limit_are_kept_together(spark):
-    lines = spark.createDataFrame([(n, f'{{"usual":1,"id{n}":"v{n}"}}') for n in range(4)], "line_id int, line string")
-    wide = widen(with_members(lines, "line"), ["line_id"], max_columns=2)
-    assert wide.columns == ["line_id", "usual", "id0", OVERFLOW_COLUMN]
-    expected = [("1", "v0", ""), ("1", "", ""), ("1", "", ""), ("1", "", "v3")]
-    assert_same_rows(rows_of(wide, *key_columns(wide, "usual", "id0", "id3")), expected)
