@@ -1,21 +1,23 @@
 """Score sessions by how far their pace and path lie from everybody's, to find scripted or faulty clients.
 
-Three signs are measured, each in standard errors, so that a long session needs less deviation to stand out:
+Five signs are measured, each in standard errors, so that a long session needs less deviation to stand out:
 
 - ``pace``: screens are left faster (negative) or slower than those screens usually are;
 - ``regularity``: the times between screens vary less than people's do, as with a timer;
-- ``surprise``: the moves are rarer than those usually made from the same screens.
+- ``surprise``: the moves are rarer than those usually made from the same screens;
+- ``click_pace`` and ``click_regularity``: the first two again, for the times between clicks.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwharf.functions.times import micros
-from logwharf.operators.activity import visit_order, visits
+from logwharf.operators.activity import named, visit_order, visits
 from logwharf.operators.joins import join_summary
-from logwharf.schemas import SESSION_KEY
+from logwharf.operators.sequences import Sequences
+from logwharf.schemas import BUTTON_CLICK, SESSION_KEY
 from logwharf.storage.files import settled
 
 UNUSUAL_SCORE = 4.0
@@ -48,37 +50,50 @@ def _move_norms(moves: DataFrame) -> DataFrame:
     )
 
 
-def score_sessions(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """One row per session with a move between screens: the three signs, their joint ``score`` and ``is_unusual``."""
+def _stay(start: str, end: str) -> Column:
+    # The times between a person's actions are roughly log-normal.
+    return F.log1p((micros(F.col(end)) - micros(F.col(start))) / 1000).alias("stay")
+
+
+def _timing(steps: DataFrame, usual_stay: Column, prefix: str = "") -> list[Column]:
+    """Pace and regularity as aggregates over the ``stay`` of a session's ``steps``."""
+    variance = max(steps.agg(F.var_pop("stay")).first()[0] or 0, _SMALLEST_VARIANCE)
+    excess, n_steps = F.col("stay") - usual_stay, F.count("*")
+    pace = F.sum(F.signum(excess) * F.least(F.abs(excess), F.lit(_LARGEST_EXCESS))) / F.sqrt(n_steps * variance)
+    # The cube root of a ratio of variances is close to normal (Wilson and Hilferty, 1931).
+    spread = F.try_divide(F.lit(2 / 9), n_steps - 1)
+    regularity = (1 - spread - F.cbrt(F.var_samp("stay") / variance)) / F.sqrt(spread)
+    return [pace.alias(f"{prefix}pace"), regularity.alias(f"{prefix}regularity")]
+
+
+def _move_signs(events: DataFrame) -> DataFrame:
     ahead = visit_order().with_neighbours(visits(events), next_view=("view_id", 1), next_at=("entered_at", 1))
-    # Times on a screen are roughly log-normal.
-    stay = F.log1p((micros(F.col("next_at")) - micros(F.col("entered_at"))) / 1000)
-    moves = settled(
-        ahead.where(F.col("next_view").isNotNull()).select(*SESSION_KEY, "view_id", "next_view", stay.alias("stay"))
-    )
-    excess_stay = F.col("stay") - F.col("usual_stay")
-    sessions = (
+    onward = ahead.where(F.col("next_view").isNotNull())
+    moves = settled(onward.select(*SESSION_KEY, "view_id", "next_view", _stay("entered_at", "next_at")))
+    surprise = F.sum("excess_rarity") / F.sqrt(F.sum("rarity_variance") + 1)
+    return (
         join_summary(moves, _move_norms(moves), ["view_id", "next_view"], "inner")
         .groupBy(*SESSION_KEY)
-        .agg(
-            F.count("*").alias("n_moves"),
-            F.sum(F.signum(excess_stay) * F.least(F.abs(excess_stay), F.lit(_LARGEST_EXCESS))).alias("excess_stay"),
-            F.var_samp("stay").alias("stay_variance"),
-            F.sum("excess_rarity").alias("excess_rarity"),
-            F.sum("rarity_variance").alias("rarity_variance"),
-        )
-    )
-    n_moves = F.col("n_moves")
-    usual_variance = F.greatest(moves.agg(F.var_pop("stay")).scalar(), F.lit(_SMALLEST_VARIANCE))
-    # The cube root of a ratio of variances is close to normal (Wilson and Hilferty, 1931).
-    spread = F.try_divide(F.lit(2 / 9), n_moves - 1)
-    regularity = (1 - spread - F.cbrt(F.col("stay_variance") / usual_variance)) / F.sqrt(spread)
-    signs = sessions.select(
-        *SESSION_KEY,
-        n_moves,
-        (F.col("excess_stay") / F.sqrt(n_moves * usual_variance)).alias("pace"),
-        F.coalesce(regularity, F.lit(0.0)).alias("regularity"),
-        (F.col("excess_rarity") / F.sqrt(F.col("rarity_variance") + 1)).alias("surprise"),
+        .agg(F.count("*").alias("n_moves"), *_timing(moves, F.col("usual_stay")), surprise.alias("surprise"))
     )
-    score = F.hypot("pace", F.hypot(F.greatest("regularity", F.lit(0.0)), F.greatest("surprise", F.lit(0.0))))
-    return signs.withColumns({"score": score, "is_unusual": score >= threshold})
+
+
+def _click_signs(events: DataFrame) -> DataFrame:
+    timed = named(events, BUTTON_CLICK).where("cs_sessionid IS NOT NULL AND clientcreationdate IS NOT NULL")
+    clicks = timed.select(*SESSION_KEY, "eventid", F.col("clientcreationdate").alias("at")).distinct()
+    ahead = Sequences.in_time(SESSION_KEY, "at", "eventid").with_neighbours(clicks, next_at=("at", 1))
+    gaps = settled(ahead.where(F.col("next_at").isNotNull()).select(*SESSION_KEY, _stay("at", "next_at")))
+    # Each session has one vote, so that a single flood of clicks does not become the norm.
+    usual_gap = gaps.groupBy(*SESSION_KEY).agg(F.avg("stay").alias("stay")).agg(F.avg("stay")).first()[0]
+    timing = _timing(gaps, F.lit(usual_gap or 0.0), "click_")
+    return gaps.groupBy(*SESSION_KEY).agg(F.count("*").alias("n_click_gaps"), *timing)
+
+
+def score_sessions(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
+    """One row per session: the signs, 0 where it has too few steps for one, their joint ``score`` and ``is_unusual``."""
+    sessions = events.where(F.col("cs_sessionid").isNotNull()).select(*SESSION_KEY).distinct()
+    for signs in (_move_signs(events), _click_signs(events)):
+        sessions = sessions.join(signs, list(SESSION_KEY), "left")
+    telling = [F.greatest(name, F.lit(0.0)) for name in ("regularity", "surprise", "click_regularity")]
+    score = F.sqrt(sum(sign * sign for sign in (F.col("pace"), F.least("click_pace", F.lit(0.0)), *telling)))
+    return sessions.fillna(0).withColumns({"score": score, "is_unusual": score >= threshold})

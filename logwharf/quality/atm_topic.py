@@ -81,20 +81,23 @@ def find_silences(messages: DataFrame, checked_at: datetime, silence: timedelta
 def count_sender_retries(messages: DataFrame) -> DataFrame:
     """Per machine, the messages that repeat another one's text under a new offset, and so land twice.
 
-    Only messages that state a readable time are counted, since others may be equal by chance.
+    ``n_messages`` are all that the ingest accepts. Equal messages that state no time may be equal by chance, so those
+    among ``n_retries`` are also shown as ``n_untimed_retries``.
     """
     hosts = with_fields(messages, "msg_value", {"host_name": "host.name"}).drop("is_record")
-    retries = F.col("n_sent") - 1
+    stated, retries = F.coalesce("at_timestamp", "transaction_time"), F.col("n_sent") - 1
+    kinds = F.col("transaction_id").isNotNull().alias("is_transaction"), stated.isNull().alias("is_untimed")
     return (
         with_inner_fields(open_envelopes(hosts), "transaction_id", "transaction_time")
-        .where(instant(F.coalesce("at_timestamp", "transaction_time")).isNotNull())
-        .groupBy("host_name", F.col("transaction_id").isNotNull().alias("is_transaction"), "msg_value")
+        .where(F.col("is_record") & (stated.isNull() | instant(stated).isNotNull()))
+        .groupBy("host_name", *kinds, "msg_value")
         .agg(F.count_distinct(*MESSAGE_KEY).alias("n_sent"))
         .groupBy("host_name")
         .agg(
             F.sum("n_sent").alias("n_messages"),
             F.sum(retries).alias("n_retries"),
             F.sum(F.when(F.col("is_transaction"), retries).otherwise(0)).alias("n_transaction_retries"),
+            F.sum(F.when(F.col("is_untimed"), retries).otherwise(0)).alias("n_untimed_retries"),
         )
         .withColumn("retry_share", F.col("n_retries") / F.col("n_messages"))
     )

@@ -12,7 +12,8 @@ from logwharf.storage.files import settled
 from logwharf.storage.warehouse import Warehouse
 
 _PROFILES = """
-    customerid string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_events bigint, active_days array<date>,
+    customerid string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_events bigint,
+    active_days array<struct<activity_date: date, n_events: bigint>>,
     last_versioned struct<time: timestamp_ntz, version: string>, last_change string
 """
 
@@ -35,8 +36,8 @@ def trace_versions(events: DataFrame) -> DataFrame:
 class CustomerProfiles:
     """One row per customer, kept current from new days of events alone.
 
-    A profile lists the days that it has taken in. Those are skipped if they come again, so days may be
-    applied repeatedly and in any order, but each customer's day has to come whole.
+    A profile lists the days that it has taken in, with their numbers of events. A day that comes again adds only what
+    it has gained by late rows, so days may be applied repeatedly and in any order, but each has to come whole.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -56,8 +57,10 @@ class CustomerProfiles:
         if not stored.inputFiles():
             self.table.append(self._merged(stored, days))
             return
-        taken_in = stored.select("customerid", F.explode("active_days").alias("activity_date"))
-        new_days = settled(days.join(taken_in, ["customerid", "activity_date"], "left_anti"))
+        day = ["customerid", "activity_date"]
+        taken_in = stored.select("customerid", F.inline("active_days")).groupBy(day).agg(F.sum("n_events").alias("had"))
+        gains = days.join(taken_in, day, "left").withColumn("n_events", F.expr("n_events - coalesce(had, 0)"))
+        new_days = settled(gains.where("n_events > 0").drop("had"))
         if not new_days.isEmpty():
             self.table.rewrite(self._merged(stored, new_days))
 
@@ -68,7 +71,7 @@ class CustomerProfiles:
             "first_seen",
             "last_seen",
             "n_events",
-            F.size("active_days").cast("bigint").alias("n_active_days"),
+            F.size(F.array_distinct("active_days.activity_date")).cast("bigint").alias("n_active_days"),
             F.col("last_versioned.version").alias("last_version"),
             "last_change",
         )
@@ -78,7 +81,8 @@ class CustomerProfiles:
         is_new_day = F.col("activity_date").isNotNull()
         is_new, has_news = F.bool_and(is_new_day), F.bool_or(is_new_day)
         change = F.when(is_new, "inserted").when(has_news, "updated").otherwise("unchanged")
-        parts = stored.unionByName(days.withColumn("active_days", F.array("activity_date")), allowMissingColumns=True)
+        listed = days.withColumn("active_days", F.array(F.struct("activity_date", "n_events")))
+        parts = stored.unionByName(listed, allowMissingColumns=True)
         return parts.groupBy("customerid").agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),

@@ -11,6 +11,7 @@ from logwharf.operators.intervals import with_enclosing_interval
 from logwharf.operators.joins import join_summary
 from logwharf.operators.sequences import Sequences
 from logwharf.schemas import BUTTON_CLICK, PUSH_TAP, SESSION_KEY, VIEW_STOP
+from logwharf.storage.files import settled
 
 
 def _in_sessions(events: DataFrame) -> DataFrame:
@@ -93,6 +94,9 @@ def find_hourly_peaks(events: DataFrame) -> DataFrame:
 
 def place_clicks(events: DataFrame) -> DataFrame:
     """Each distinct click with the screen of its session that was open at the time: of several, the last entered."""
+    used = ("eventdisplayname", "eventid", "clientcreationdate", "atr_entertime", "atr_exittime", "atr_viewid")
+    # The matching reads both kinds of rows several times, and the table only this once.
+    events = settled(events.where(F.col("eventdisplayname").isin(BUTTON_CLICK, VIEW_STOP)).select(*SESSION_KEY, *used))
     clicks = named(events, BUTTON_CLICK).select(*SESSION_KEY, "eventid", "clientcreationdate").distinct()
     placed = with_enclosing_interval(
         clicks,

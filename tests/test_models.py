@@ -126,6 +126,22 @@ def test_scripted_sessions_stand_out(spark, tmp_path):
     assert {"racing", "timer", "crawler"} <= flagged and len(flagged) <= 5
 
 
+def test_every_session_is_scored_and_one_that_only_clicks_can_be_a_bot(spark, tmp_path):
+    rng = random.Random(0)
+
+    def clicks(name, n_clicks, gap=lambda: rng.lognormvariate(2, 0.8)):
+        time, session = datetime(2025, 1, 6), {"customerid": "c", "cs_sessionid": name}
+        for _ in range(n_clicks):
+            time += timedelta(seconds=gap())
+            yield {**session, "eventdisplayname": "buttonClick", "clientcreationdate": time}
+
+    events = [event for no in range(200) for event in clicks(f"person{no}", no % 9 + 1)]
+    events += [*clicks("hammer", 300, lambda: 0.05), {"customerid": "c", "cs_sessionid": "quiet"}]
+    scored = rows_of(queries.flag_unusual_sessions(spark, archive_of(tmp_path, events)), "cs_sessionid", "is_unusual")
+    assert len(scored) == 202
+    assert [name for name, is_unusual in scored if is_unusual] == ["hammer"]
+
+
 def test_journal_lines_fall_into_the_patterns_that_made_them(spark, tmp_path):
     rng = random.Random(0)
     patterns = {"card retained after {n} tries": 40, "link to {word} restored after {n} ms": 60, "door open": 3}
