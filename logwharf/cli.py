@@ -23,8 +23,9 @@ from logwharf.storage.landing import AfterLoad, LandingFolder
 from logwharf.storage.warehouse import Warehouse, remove_scratch
 from logwharf.streaming import app_tables, atm_tables
 from logwharf.streaming.batches import CATCH_UP, Pace, Trigger, keep_current, run_until
-from logwharf.streaming.ingest import land_app_lines, land_atm_messages
+from logwharf.streaming.ingest import land_atm_messages
 from logwharf.streaming.loader import load_folder
+from logwharf.streaming.uploads import report_uploads, watch_share
 
 log = logging.getLogger("logwharf")
 
@@ -56,8 +57,9 @@ _OPTIONS = {
     "--run-id": {"help": "the name under which a stopped run is continued; by default its app and day"},
     "--archive": {"help": "move finished files into this folder; by default they are kept"},
     "--flat": {"action": "store_true", "help": "write into one folder instead of date=/hour=/minute="},
+    "--load": {"action": "store_true", "help": "also append each batch's files to the landing table at once"},
     "--records": {"type": int, "default": Pace.records, "help": "about how many records a batch has; 0 for any"},
-    "--seconds": {"type": int, "default": Pace.seconds, "help": "how often all that is pending is taken"},
+    "--seconds": {"type": int, "default": Pace.seconds, "help": "how long a record may wait for its batch"},
     "--catch-up": {"action": "store_true", "help": "end when nothing is pending"},
     "--data": {"required": True, "help": "the folder of the archived datasets"},
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
@@ -162,6 +164,20 @@ def merge(spark: SparkSession, given: Options) -> DataFrame:
     return maintenance.merge_new_events(warehouse.structured, warehouse.staging.read())
 
 
+@_command(*_WAREHOUSE, "--output")
+def diff(spark: SparkSession, given: Options) -> DataFrame:
+    """Show the events that step 4 would lose, add or change if it ran now."""
+    warehouse = _warehouse(spark, given)
+    compared = maintenance.compare_with_build(warehouse.structured.read(), warehouse.staging.read())
+    return compared.where("status <> 'same'")
+
+
+@_command(*_WAREHOUSE)
+def readmit(spark: SparkSession, given: Options) -> None:
+    """Land the export lines that were quarantined for an unreadable time at the present one, and refresh."""
+    recovery.readmit_lines(_warehouse(spark, given), utc_now())
+
+
 @_command(*_WAREHOUSE)
 def repair(spark: SparkSession, given: Options) -> DataFrame:
     """Remove doubled rows from the structured table."""
@@ -187,18 +203,19 @@ def replay_dumps(spark: SparkSession, given: Options) -> None:
 
 
 @_command(*_WAREHOUSE, "--share", "--lenient", *_PACE)
-def stream_exports(spark: SparkSession, given: Options) -> None:
-    """Land the gzip exports of all apps as they arrive."""
-    lines = exports.stream_share(Location(spark, given.share), given.records)
-    _run_stream(partial(land_app_lines, _warehouse(spark, given), lines, lenient=given.lenient), given)
+def stream_exports(spark: SparkSession, given: Options) -> DataFrame:
+    """Land the gzip exports of all apps as they arrive or change, and show the damaged files at the end."""
+    warehouse, share, pace = _warehouse(spark, given), Location(spark, given.share), Pace(given.records, given.seconds)
+    _run_stream(partial(watch_share, warehouse, share, pace=pace, lenient=given.lenient), given)
+    return report_uploads(warehouse).where("was_damaged")
 
 
-@_command(*_WAREHOUSE, "--folder", "--flat", "--lenient", *_PACE)
+@_command(*_WAREHOUSE, "--folder", "--flat", "--load", "--lenient", *_PACE)
 def stream_topic(spark: SparkSession, given: Options) -> None:
     """Write the ATM topic to a folder as all-text Parquet files."""
     folder = LandingFolder(Location(spark, given.folder), by_minute=not given.flat, codec=given.codec)
-    messages = topic.stream_topic(spark, given.records)
-    _run_stream(partial(land_atm_messages, _warehouse(spark, given), messages, folder, lenient=given.lenient), given)
+    warehouse, messages = _warehouse(spark, given), topic.stream_topic(spark, given.records, given.seconds)
+    _run_stream(partial(land_atm_messages, warehouse, messages, folder, lenient=given.lenient, load=given.load), given)
 
 
 @_command(*_WAREHOUSE, "--folder", "--archive", "--seconds", "--catch-up")
@@ -212,13 +229,16 @@ def load_files(spark: SparkSession, given: Options) -> None:
 def follow_exports(spark: SparkSession, given: Options) -> None:
     """Keep a table current as gzip exports arrive."""
     lines = exports.stream_share(Location(spark, given.share), given.records).withColumnRenamed("line", "log_text")
-    _run_stream(partial(keep_current, _TABLES[given.app_table](_warehouse(spark, given)), lines), given)
+    table = _TABLES[given.app_table](_warehouse(spark, given))
+    _run_stream(partial(keep_current, table, lines), given)
+    if isinstance(table, incremental.PublishedTable):
+        table.publish()
 
 
 @_command("atm_table", *_WAREHOUSE, *_PACE)
 def follow_topic(spark: SparkSession, given: Options) -> None:
     """Keep a table current from the ATM topic."""
-    messages = topic.stream_topic(spark, given.records)
+    messages = topic.stream_topic(spark, given.records, given.seconds)
     _run_stream(partial(keep_current, _TABLES[given.atm_table](_warehouse(spark, given)), messages), given)
 
 

@@ -8,25 +8,39 @@ together by a broken upload would pass as one. Each text is therefore parsed ins
 an end mark has to follow exactly one value.
 """
 
-import operator
-from collections.abc import Collection, Mapping
-from functools import reduce
+import re
+import secrets
+import sys
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from logwharf.functions.evaluation import let, once
+from logwharf.functions.sql_text import Projections, projected, sql_let, sql_name, sql_text
 
+# Executors receive these functions with their tasks and need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NO_LIMIT = str(2**31 - 1)
+# Spark cannot turn a value of more levels back into text.
+_DEEPEST_PRINTED = 1000
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
     "columnNameOfCorruptRecord": "unfit",
 }
 
-_FRAME = "logwharf_frame"
+# Drawn anew by each process, so that no text can forge the end mark.
+_FRAME = f"frame_{secrets.token_hex(8)}"
 _END_MARK = f'{{"{_FRAME}":""}}'
+# Put before a string to tell it from other values, whose text never begins so.
+_STRING_MARK = "s"
 
 # How Spark prints a fraction that it was asked to read as text: 5.10 comes back as 5.1.
 _REPRINTED_FRACTION = r'^(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
@@ -37,62 +51,114 @@ _KEY_AND_FRACTION = r'([^\s\\{\[,:]"\s*:\s*)(-?\d+[.eE][-+eE\d]*)'
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"(?=\s*:))*+)(?:(?<quote>"){_STRING_BODY}"|[-\d][-+.eE\d]*)'
 
+# In valid JSON: everything up to the next bracket outside strings, and up to the next bracket or comma.
+_UP_TO_BRACKET = re.compile(rf'(?:[^"\[\]{{}}]++|"{_STRING_BODY}")*+(.)')
+_UP_TO_BRACKET_OR_COMMA = re.compile(rf'(?:[^"\[\]{{}},]++|"{_STRING_BODY}")*+(.)')
+
 # JSON kinds by the first letters of the variant type; all other types are numbers.
 _KINDS = {"ARR": "array", "BOO": "boolean", "VOI": "null", "OBJ": "object", "STR": "string"}
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f",{_END_MARK}]}}"))
+def _framed(text: str) -> str:
+    return f"""concat('{{"{_FRAME}":[', {text}, ',{_END_MARK}]}}')"""
 
 
-def _parse(text: Column, shape: DataType) -> Column:
-    return F.from_json(_framed(text), StructType().add(_FRAME, ArrayType(shape)).add("unfit", "string"), _STRICT)
+def _parse(text: str, shape: str) -> str:
+    options = ", ".join(sql_text(part) for option in _STRICT.items() for part in option)
+    return f"from_json({_framed(text)}, {sql_text(f'{_FRAME} array<{shape}>, unfit string')}, map({options}))"
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one valid JSON value of any kind. Never null."""
+def _is_json(text: str) -> str:
+    # As a member that the shape lacks, the value is only checked and skipped, which works at any depth.
+    frame = _parse(f"""concat('{{"value":[', {text}, '],"{_FRAME}":""}}')""", f"struct<{_FRAME}: string>")
+    alone = _parse(f"""concat('{{"value":', {text}, ',"{_FRAME}":""}}')""", f"struct<{_FRAME}: string>")
+    is_intact = f"_frame.unfit IS NULL AND get(_frame.{_FRAME}, 0).{_FRAME} IS NOT NULL"
+    # Only a single value is valid both as the content of a list and as that of a member.
+    return f"({sql_let('_frame', frame, is_intact)} AND {sql_let('_frame', alone, is_intact)})"
 
-    def is_intact(frame: Column) -> Column:
-        return frame["unfit"].isNull() & F.get(frame[_FRAME], 1).eqNullSafe(_END_MARK)
 
-    return let(_parse(text, StringType()), is_intact)
+def is_json(text_column: str) -> Column:
+    """Whether the text is exactly one valid JSON value of any kind. Never null."""
+    return F.expr(_is_json(sql_name(text_column)))
 
 
-def _record(text: Column, shape: DataType) -> Column:
-    """``text`` read as ``shape``, or null if it is no record. ``shape`` has to have room for the end mark."""
+def _quoted_below(valid_json: str, depth: int) -> str:
+    """The text with each object or array that lies within ``depth`` others turned into a string of its own text."""
+    opens, end = "right(_part, 1) IN ('[', '{')", "_at.end + length(_part)"
+    step = f"""named_struct(
+        'depth', _at.depth + if({opens}, 1, -1),
+        'end', {end},
+        'cuts', CASE
+            WHEN _at.depth = {depth} AND {opens} THEN _at.cuts || array({end} - 1)
+            WHEN _at.depth = {depth + 1} AND NOT {opens} THEN _at.cuts || array({end})
+            ELSE _at.cuts END)"""
+    parts = f"regexp_extract_all({valid_json}, {sql_text(_UP_TO_BRACKET.pattern)}, 0)"
+    cuts = f"aggregate({parts}, named_struct('depth', 0, 'end', 0, 'cuts', array(0)), (_at, _part) -> {step}).cuts"
+    piece = f"substr({valid_json}, _cut + 1, coalesce(get(_cuts, _no + 1) - _cut, {_NO_LIMIT}))"
+    quoted = f"transform(_cuts, (_cut, _no) -> if(_no % 2 = 0, {piece}, btrim(to_json(array({piece})), '[]')))"
+    return sql_let("_cuts", cuts, f"array_join({quoted}, '')")
 
-    def content(frame: Column) -> Column:
-        is_alone = F.get(frame[_FRAME], 1)[_FRAME].isNotNull()
-        # Spark flags broken syntax and a mere change of type alike; a second look tells them apart.
-        return F.when(is_alone & (frame["unfit"].isNull() | is_json(text)), frame[_FRAME][0])
 
-    return let(_parse(text, shape), content)
+def _record(text: str, shape: str, depth: int) -> str:
+    """``text`` read as ``shape``, or null if it is no record. ``shape`` is so deep and has room for the end mark."""
+    is_alone = f"get(_parsed.{_FRAME}, 1)['{_FRAME}'] IS NOT NULL"
+    # Spark flags broken syntax, a mere change of type and a value too deep to print alike; a second look tells which.
+    content = f"""CASE
+        WHEN {is_alone} AND _parsed.unfit IS NULL THEN _parsed.{_FRAME}[0]
+        WHEN {text} IS NULL OR NOT ({text} RLIKE '^\\\\s*[{{]' AND {_is_json(text)}) THEN NULL
+        WHEN {is_alone} AND length({text}) < {2 * _DEEPEST_PRINTED} THEN _parsed.{_FRAME}[0]
+        ELSE get({_parse(_quoted_below(text, depth), shape)}.{_FRAME}, 0) END"""
+    return sql_let("_parsed", _parse(text, shape), content)
 
 
-def _is_reprinted(value: Column) -> Column:
+def _is_reprinted(value: str) -> str:
     # The byte comparisons spare nearly all values the regular expression.
-    return (value < ":") & (value.contains(".") | value.startswith('"')) & value.rlike(_REPRINTED_FRACTION)
+    is_likely = f"""{value} < ':' AND (contains({value}, '.') OR startswith({value}, '"'))"""
+    return f"{is_likely} AND {value} RLIKE {sql_text(_REPRINTED_FRACTION)}"
 
 
-def _fractions_quoted(text: Column) -> Column:
-    return F.regexp_replace(text, _KEY_AND_FRACTION, '$1"$2"')
+def _fractions_quoted(text: str) -> str:
+    return f"""regexp_replace({text}, {sql_text(_KEY_AND_FRACTION)}, '$1"$2"')"""
 
 
-def _allow_repeated_keys(rows: DataFrame) -> None:
-    """A key may be repeated in valid JSON, which Spark's variant parser only accepts by a session setting."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _strings_marked(text: str, keys: Iterable[str]) -> str:
+    """``text`` with ``_STRING_MARK`` at the start of each string under one of ``keys``, however the key is escaped."""
+    spellings = ("".join(rf"(?:\x{{{ord(c):x}}}|\\u(?i:{ord(c):04x}))" for c in key) for key in keys)
+    pattern = rf'"(?:{"|".join(spellings)})"\s*:\s*"'
+    return f"regexp_replace({text}, {sql_text(pattern)}, '$0{_STRING_MARK}')"
+
+
+def _shape(paths: Iterable[str]) -> str:
+    """The nested struct type that has a string at each of the dotted paths."""
+    branches = {}
+    for key, _, below in (path.partition(".") for path in paths):
+        branches.setdefault(key, []).append(below)
+    fields = (f"{sql_name(key)}: {_shape(below) if all(below) else 'string'}" for key, below in branches.items())
+    return f"struct<{', '.join(fields)}>"
+
 
+def field_projections(
+    text_column: str, paths: Mapping[str, str], flag: str = "is_record", strings_only: Collection[str] = ()
+) -> Projections:
+    """``with_fields`` as SQL."""
+    text = sql_name(text_column)
+    marked = _strings_marked(text, (paths[name].rpartition(".")[2] for name in strings_only)) if strings_only else text
 
-def _shape(leaves: Mapping[str, DataType]) -> StructType:
-    """The nested struct type that has the given types at the given dotted paths."""
-    fields, branches = [], {}
-    for path, leaf in leaves.items():
-        key, _, below = path.partition(".")
-        if below:
-            branches.setdefault(key, {})[below] = leaf
-        else:
-            fields.append(StructField(key, leaf))
-    return StructType(fields + [StructField(key, _shape(branch)) for key, branch in branches.items()])
+    def field(name: str, place: int) -> str:
+        value = f"_fields[{place}]"
+        return f"if(startswith({value}, '{_STRING_MARK}'), substr({value}, 2), NULL)" if name in strings_only else value
+
+    values = ", ".join(".".join(["_record", *map(sql_name, path.split("."))]) for path in paths.values())
+    json_paths = ", ".join(sql_text(f"$.{path}") for path in paths.values())
+    as_written = f"if({_is_reprinted('_value')}, get_json_object({_fractions_quoted(text)}, _path), _value)"
+    fields = f"zip_with(array({values}), array({json_paths}), (_value, _path) -> {as_written})"
+    record = _record(marked, _shape([*paths.values(), _FRAME]), 1 + max(path.count(".") for path in paths.values()))
+    parsed = sql_let("_record", record, f"if(_record IS NULL, NULL, {fields})")
+    named = [f"{field(name, place)} AS {name}" for place, name in enumerate(paths)]
+    return [
+        ["*", f"explode(array({parsed})) AS _fields"],
+        ["* EXCEPT (_fields)", f"_fields IS NOT NULL AS {flag}", *named],
+    ]
 
 
 def with_fields(
@@ -108,54 +174,56 @@ def with_fields(
     The boolean column ``flag`` says whether the text is a record; all fields of other texts are null.
     Columns named in ``strings_only`` are null unless their JSON value is a string.
     """
-    if strings_only:
-        _allow_repeated_keys(rows)
-    text = F.col(text_column)
-    leaves = {path: VariantType() if name in strings_only else StringType() for name, path in paths.items()}
-    shape = _shape(leaves).add(_FRAME, "string")
-
-    def field(record: Column, name: str) -> Column:
-        value = reduce(operator.getitem, paths[name].split("."), record)
-        return F.when(json_kind(value) == "string", value.cast("string")) if name in strings_only else value
-
-    def as_written(value: Column, path: Column) -> Column:
-        written = F.call_function("get_json_object", _fractions_quoted(text), path)
-        return F.when(_is_reprinted(value), written).otherwise(value)
-
-    def fields(record: Column) -> Column:
-        values = F.array(*[field(record, name) for name in paths])
-        json_paths = F.lit([f"$.{path}" for path in paths.values()])
-        return F.when(record.isNotNull(), F.zip_with(values, json_paths, as_written))
-
-    parsed = rows.withColumn("_fields", once(let(_record(text, shape), fields)))
-    named = [f"_fields[{place}] AS {name}" for place, name in enumerate(paths)]
-    return parsed.selectExpr("* EXCEPT (_fields)", f"_fields IS NOT NULL AS {flag}", *named)
+    return projected(rows, field_projections(text_column, paths, flag, strings_only))
 
 
 def with_members(rows: DataFrame, text_column: str) -> DataFrame:
     """Add ``members``, a map from each top-level key to its field, and the flag ``is_record``."""
-    text = F.col(text_column)
-    shape = MapType(StringType(), StringType())
-
-    def as_written(key: Column, value: Column) -> Column:
-        return F.when(_is_reprinted(value), _record(_fractions_quoted(text), shape)[key]).otherwise(value)
-
-    opened = rows.withColumn("members", once(F.transform_values(_record(text, shape), as_written)))
-    return opened.withColumn("is_record", F.col("members").isNotNull())
+    text, shape = sql_name(text_column), "map<string, string>"
+    as_written = f"if({_is_reprinted('_value')}, {_record(_fractions_quoted(text), shape, 1)}[_key], _value)"
+    members = F.expr(f"transform_values({_record(text, shape, 1)}, (_key, _value) -> {as_written})")
+    return rows.withColumn("members", once(members)).withColumn("is_record", F.col("members").isNotNull())
 
 
 def with_variant(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add the text as a variant column, for work that depends on the kinds of values.
 
-    The column is null unless the text is exactly one valid JSON value.
+    The column is null unless the text is exactly one valid JSON value within Spark's limits for a variant.
     """
-    _allow_repeated_keys(rows)
+    # A key may be repeated in valid JSON, which the variant parser only accepts by a session setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def content(frame: Column) -> Column:
         is_alone = F.try_variant_get(frame, f"$.{_FRAME}[1].{_FRAME}", "string").isNotNull()
         return F.when(is_alone, F.try_variant_get(frame, f"$.{_FRAME}[0]", "variant"))
 
-    return rows.withColumn(name, once(let(F.try_parse_json(_framed(F.col(text_column))), content)))
+    return rows.withColumn(name, once(let(F.try_parse_json(F.expr(_framed(sql_name(text_column)))), content)))
+
+
+def _elements(valid_array: str) -> Iterator[str]:
+    depth = 1
+    start = at = valid_array.index("[") + 1
+    while depth:
+        found = (_UP_TO_BRACKET_OR_COMMA if depth == 1 else _UP_TO_BRACKET).match(valid_array, at)
+        mark, at = found[1], found.end()
+        depth += (mark in "[{") - (mark in "]}")
+        if (mark == "," or not depth) and (element := valid_array[start : at - 1].strip()):
+            yield element
+            start = at
+
+
+def element_texts(text_column: str) -> Column:
+    """The elements of a text that is one valid JSON array, each exactly as written; null for any other text.
+
+    Spark's parsers would print each element anew, and so turn an id ``1.50`` into ``1.5``.
+    """
+
+    @F.arrow_udf("array<string>")
+    def split(arrays: pa.Array) -> pa.Array:
+        return pa.array([each and list(_elements(each)) for each in arrays.to_pylist()], pa.list_(pa.string()))
+
+    text = F.col(text_column)
+    return split(F.when(text.rlike(r"^\s*\[") & is_json(text_column), text))
 
 
 def outline(valid_json: Column) -> Column:
@@ -176,8 +244,3 @@ def json_kind(value: Column) -> Column:
 def object_members(value: Column) -> Column:
     """The keys and values of a variant that is an object; null for any other."""
     return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def array_elements(value: Column) -> Column:
-    """The elements of a variant that is an array; null for any other."""
-    return F.try_variant_get(value, "$", "array<variant>")

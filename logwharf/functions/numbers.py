@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logwharf.functions.sql_text import sql_text
+
 # Spark's own cast would also take padded text, "NaN", "1d" and hexadecimal fractions.
 _DECIMAL_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
@@ -13,6 +15,12 @@ def number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
+def number_sql(text: str) -> str:
+    """``number`` for a SQL expression."""
+    value = f"try_cast({text} AS double)"
+    return f"if({text} RLIKE {sql_text(_DECIMAL_NUMBER)} AND abs({value}) < double('inf'), {value}, NULL)"
+
+
 def money(text: Column) -> Column:
     """The number in ``text`` as ``decimal(18,2)``, halves away from zero; null if there is none or it is too large."""
     size = F.abs(number(text))

@@ -9,8 +9,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logwharf.functions.sql_text import sql_text
+
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 _DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_WALL_TIME = _DATE_TIME + r"Z?\z"
+_DIGITS = r"^\d+\z"
 
 # Epoch milliseconds of the first and last moment of the years 1 to 9999.
 _FIRST_MILLIS = -62_135_596_800_000
@@ -42,7 +46,7 @@ def from_millis(millis: Column) -> Column:
 def epoch_millis(text: Column) -> Column:
     """The epoch milliseconds in a text of digits only; null for any other text and beyond the year 9999."""
     millis = text.try_cast("bigint")
-    return F.when(text.rlike(r"^\d+\z") & (millis <= _LAST_MILLIS), millis)
+    return F.when(text.rlike(_DIGITS) & (millis <= _LAST_MILLIS), millis)
 
 
 def instant_millis(text: Column) -> Column:
@@ -64,7 +68,7 @@ def instant(text: Column) -> Column:
 def wall_time(text: Column) -> Column:
     """The clock reading in the first 23 characters of an ISO time, never shifted; null if they hold none."""
     clock = F.substring(text, 1, 23)
-    return F.when(clock.rlike(_DATE_TIME + r"Z?\z"), clock.try_cast("timestamp_ntz"))
+    return F.when(clock.rlike(_WALL_TIME), clock.try_cast("timestamp_ntz"))
 
 
 def real_date(text: Column) -> Column:
@@ -83,6 +87,24 @@ def millis_text(time: Column) -> Column:
     return F.substring((time + span(timedelta(microseconds=1))).cast("string"), 1, 23)
 
 
+def epoch_millis_sql(text: str) -> str:
+    """``epoch_millis`` for a SQL expression."""
+    millis = f"try_cast({text} AS bigint)"
+    return f"if({text} RLIKE {sql_text(_DIGITS)} AND {millis} <= {_LAST_MILLIS}, {millis}, NULL)"
+
+
+def epoch_text_sql(text: str) -> str:
+    """The ``millis_text`` of the epoch in a SQL expression."""
+    time = f"TIMESTAMP_NTZ '1970-01-01 00:00:00.000001' + {epoch_millis_sql(text)} * INTERVAL '0.001' SECOND"
+    return f"substr(string({time}), 1, 23)"
+
+
+def wall_time_sql(text: str) -> str:
+    """``wall_time`` for a SQL expression."""
+    clock = f"substr({text}, 1, 23)"
+    return f"if({clock} RLIKE {sql_text(_WALL_TIME)}, try_cast({clock} AS timestamp_ntz), NULL)"
+
+
 def _since_year_one(time: Column) -> Column:
     return time - F.lit("0001-01-01").cast("timestamp_ntz")
 

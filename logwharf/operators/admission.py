@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.functions.evaluation import once
-from logwharf.functions.json_text import array_elements, is_json, with_members, with_variant
+from logwharf.functions.json_text import element_texts, is_json, with_members
 from logwharf.functions.times import instant
 from logwharf.operators.app_records import APP_FIELDS, with_app_fields
 from logwharf.operators.envelopes import open_envelopes, with_inner_fields
@@ -61,7 +61,7 @@ def admit_app_lines(lines: DataFrame, *, lenient: bool = False, for_landing: boo
         F.when(F.col("is_record"), _bad_time(lenient))
         .when(line.isNull(), "damaged_file")
         .when(line.rlike(r"^[ \t]*\z"), "blank")
-        .when(is_json(line), "not_object")
+        .when(is_json("line"), "not_object")
         .otherwise("malformed")
     )
     timed = _with_event_time(records, "clientcreationdate", "client")
@@ -83,7 +83,7 @@ def admit_atm_messages(messages: DataFrame, *, lenient: bool = False, for_landin
             "source_position": F.col("offset_no"),
             "reason": reason,
             "raw": value,
-            "parsed_message": F.when(F.col("has_inner_record") | is_json(text), text),
+            "parsed_message": F.when(F.col("has_inner_record") | is_json("message_text"), text),
         }
     )
 
@@ -94,7 +94,7 @@ def admit_dumped_records(dumps: DataFrame) -> DataFrame:
     A dumped record carries the time that was chosen for it in ``timestamp``. A file that is no array is
     rejected whole, as one arrival without a position.
     """
-    parsed = with_variant(dumps, "content", "dump").withColumn("elements", once(array_elements(F.col("dump"))))
+    parsed = dumps.withColumn("elements", once(element_texts("content")))
     elements = parsed.select(
         F.col("dump_file").alias("source_id"),
         "ingest_ts",
@@ -106,7 +106,7 @@ def admit_dumped_records(dumps: DataFrame) -> DataFrame:
         F.col("place").cast("bigint").alias("source_position"),
         "ingest_ts",
         "unreadable",
-        F.to_json("element").alias("parsed_message"),
+        F.col("element").alias("parsed_message"),
     )
     # One task opens a dump, however large; its elements are then shared out.
     records = with_members(texts.repartition("source_id", "source_position"), "parsed_message")

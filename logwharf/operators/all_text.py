@@ -9,12 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.times import seconds_text
-
-# A client that uses ids as keys must not be able to widen a table without end. Keys beyond this
-# many columns are kept together, as JSON, in the overflow column.
-MAX_COLUMNS = 1000
-OVERFLOW_COLUMN = "other_members"
+from logwharf.functions.times import millis_text, seconds_text
 
 # Columns that the ingest or Spark adds. A key with one of these names gets an escaped column.
 ADDED_COLUMNS = frozenset(
@@ -28,12 +23,12 @@ ADDED_COLUMNS = frozenset(
         "date",
         "hour",
         "minute",
+        "timestamp",
         "timestamp_str",
         "at_timestamp_str",
         "parsed_message",
         "record_outline",
         "_metadata",
-        OVERFLOW_COLUMN,
     }
 )
 
@@ -52,10 +47,6 @@ def _key_of(column: str) -> str:
     return re.sub(r"_([0-9a-f]+)_", lambda match: chr(int(match[1], 16)), column.removeprefix(_ESCAPED))
 
 
-def _overflow() -> Column:
-    return F.from_json(OVERFLOW_COLUMN, "map<string,string>")
-
-
 def name_columns(keys: Sequence[str], known: Collection[str] = ()) -> dict[str, str]:
     """The column of each key, given the columns that earlier batches have.
 
@@ -73,57 +64,30 @@ def name_columns(keys: Sequence[str], known: Collection[str] = ()) -> dict[str,
 
 def key_columns(rows: DataFrame, *keys: str) -> list[Column]:
     """The values of top-level keys in widened rows, named in lower case; ``''`` if no record had the key."""
-    columns = rows.columns
-
-    def values(key: str, name: str) -> Column:
-        if name in columns:
-            return F.col(f"`{name}`")
-        if OVERFLOW_COLUMN in columns:
-            return F.coalesce(_overflow()[key], F.lit(""))
-        return F.lit("")
-
-    return [values(key, name).alias(key.lower()) for key, name in name_columns(keys, columns).items()]
+    names = name_columns(keys, rows.columns).items()
+    return [(F.col(f"`{name}`") if name in rows.columns else F.lit("")).alias(key.lower()) for key, name in names]
 
 
 def filled_keys(rows: DataFrame) -> Column:
     """The keys that have a non-empty value in each of the widened rows."""
     named = [F.when(F.col(f"`{name}`") != "", _key_of(name)) for name in rows.columns if name not in ADDED_COLUMNS]
-    keys = F.array_compact(F.array(*named)).cast("array<string>")
-    if OVERFLOW_COLUMN not in rows.columns:
-        return keys
-    others = F.map_keys(F.map_filter(_overflow(), lambda _, value: value != ""))
-    return F.concat(keys, F.coalesce(others, F.array()))
+    return F.array_compact(F.array(*named)).cast("array<string>")
 
 
-def discover_columns(
-    records: DataFrame, known: Collection[str] = (), max_columns: int = MAX_COLUMNS
-) -> tuple[dict[str, str], bool]:
-    """The column for each key in ``members``, and whether further keys have to share the overflow column."""
+def discover_columns(records: DataFrame, known: Collection[str] = ()) -> dict[str, str]:
+    """The column for each key in ``members``. Of two spellings of a new key, the commoner gets the plain name."""
     shapes = records.groupBy(F.map_keys("members").alias("keys")).count()
-    keys = shapes.select(F.explode("keys").alias("key"), "count").groupBy("key").agg(F.sum("count").alias("count"))
-    has_column = F.col("key").isin(list(known))
-    found = [row["key"] for row in keys.orderBy(has_column.desc(), F.desc("count"), "key").take(max_columns + 1)]
-    names = name_columns(found, known)
-    room = max(max_columns - len(set(known) - ADDED_COLUMNS), 0)
-    left_out = [key for key, name in names.items() if name not in known][room:]
-    return {key: name for key, name in names.items() if key not in left_out}, bool(left_out)
-
-
-def widen(
-    records: DataFrame, added: Sequence[Column | str], known: Collection[str] = (), max_columns: int = MAX_COLUMNS
-) -> DataFrame:
+    keys = shapes.select(F.explode("keys").alias("key"), "count").groupBy("key").sum("count").collect()
+    return name_columns([key for _, key in sorted((-count, key) for key, count in keys)], known)
+
+
+def widen(records: DataFrame, added: Sequence[Column | str], known: Collection[str] = ()) -> DataFrame:
     """The ``added`` columns and one string column per key in ``members``; absent keys and nulls become ``''``.
 
     This reads ``records`` once to find the keys, so they are best cached.
     """
-    columns, overflows = discover_columns(records, known, max_columns)
-    members = F.col("members")
-    values = [F.coalesce(members[key], F.lit("")).alias(name) for key, name in columns.items()]
-    if overflows:
-        others = F.array_except(F.map_keys(members), F.lit(list(columns)).cast("array<string>"))
-        rest = F.to_json(F.map_from_arrays(others, F.transform(others, lambda key: members[key])))
-        values.append(F.when(F.size(others) > 0, rest).otherwise("").alias(OVERFLOW_COLUMN))
-    return records.select(*added, *values)
+    members, columns = F.col("members"), discover_columns(records, known)
+    return records.select(*added, *[F.coalesce(members[key], F.lit("")).alias(name) for key, name in columns.items()])
 
 
 def time_texts() -> list[Column]:
@@ -149,6 +113,7 @@ def as_landing_rows(arrivals: DataFrame, known: Collection[str] = ()) -> DataFra
     added = [
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in (*passed_on, "parsed_message")],
         *minute_columns(seconds_text(F.col("event_time"))),
+        millis_text(F.col("event_time")).alias("timestamp"),
         *time_texts(),
     ]
     return widen(arrivals, added, known)

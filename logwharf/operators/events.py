@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.numbers import number
-from logwharf.functions.times import epoch_millis, from_millis, millis_text, wall_time
+from logwharf.functions.json_text import field_projections
+from logwharf.functions.numbers import number_sql
+from logwharf.functions.sql_text import Projections, projected, projected_sql
+from logwharf.functions.times import epoch_millis, epoch_millis_sql, epoch_text_sql, millis_text, wall_time_sql
 from logwharf.operators.app_records import APP_FIELDS, event_day, with_app_fields
 from logwharf.operators.joins import join_summary
 from logwharf.operators.sequences import find_large_groups, with_row_numbers
@@ -14,6 +16,7 @@ from logwharf.schemas import (
     EVENT_KEY,
     INAPP_CLOSE,
     LOADED_NAMES,
+    PARSED_COLUMNS,
     PUSH_TAP,
     SESSION_STOP,
     STRUCTURED_COLUMNS,
@@ -27,6 +30,7 @@ LARGE_EVENT_GROUP = 20_000
 _PROBED_SHARE = 0.005
 _KEY_FIELDS = ("customerid", "eventid", "eventdisplayname", "clientcreationdate", "receivedat")
 _EVENT_FIELDS = tuple(name for name in APP_FIELDS if name not in ("at_timestamp", "dp_deviceid"))
+_IS_LOADED = f"customerid IS NOT NULL AND eventdisplayname IN {LOADED_NAMES}"
 
 
 def staged_payloads(landed: DataFrame) -> DataFrame:
@@ -56,27 +60,58 @@ def with_event_keys(staged: DataFrame, *fields: str) -> DataFrame:
 
 def is_loaded_event() -> Column:
     """Whether a parsed record belongs in the structured table: it has a customer and one of the loaded names."""
-    return F.col("customerid").isNotNull() & F.col("eventdisplayname").isin(*LOADED_NAMES)
+    return F.expr(_IS_LOADED)
+
+
+def _parsing() -> Projections:
+    readers = {
+        **dict.fromkeys(("atr_duration", "cs_duration"), number_sql),
+        **dict.fromkeys(("clientcreationdate", "atr_entertime", "atr_exittime"), wall_time_sql),
+        **dict.fromkeys(("cs_startdatetime", "cs_stopdatetime", "receivedat"), epoch_text_sql),
+    }
+    return [
+        *field_projections("log_text", {name: APP_FIELDS[name] for name in _EVENT_FIELDS}),
+        [
+            f"* EXCEPT (is_record, {', '.join(readers)})",
+            "substr(clientcreationdate, 1, 10) AS tarih",
+            f"{epoch_millis_sql('receivedat')} AS received_ms",
+            *(f"{read(name)} AS {name}" for name, read in readers.items()),
+        ],
+        ["*", "coalesce(int(substr(cs_startdatetime, 12, 2)), hour(clientcreationdate)) AS cs_start_hour"],
+    ]
 
 
 def parse_events(staged: DataFrame) -> DataFrame:
     """Typed columns for each staged text that is a loaded event. Copies stay, and so do the input's columns."""
-    events = with_event_keys(staged, *_EVENT_FIELDS).where(is_loaded_event()).drop("is_record")
-    epochs = ("cs_startdatetime", "cs_stopdatetime")
-    typed = events.withColumns(
-        {
-            **{name: number(F.col(name)) for name in ("atr_duration", "cs_duration")},
-            **{name: wall_time(F.col(name)) for name in ("clientcreationdate", "atr_entertime", "atr_exittime")},
-            **{name: from_millis(epoch_millis(F.col(name))) for name in epochs},
-            "receivedat": from_millis(F.col("received_ms")),
-        }
-    )
-    return typed.withColumns(
-        {
-            "cs_start_hour": F.hour(F.coalesce("cs_startdatetime", "clientcreationdate")),
-            **{name: millis_text(F.col(name)) for name in (*epochs, "receivedat")},
-        }
-    )
+    return projected(staged, _parsing()).where(_IS_LOADED)
+
+
+def ranked_copies_sql(staging: str, block: int = LARGE_EVENT_GROUP) -> str:
+    """A query for the ``PARSED_COLUMNS`` and ``rn`` of all copies of all events in a staging table.
+
+    A view cannot probe for floods, so it splits every event. Equal texts are counted before the shuffle and ranked as
+    one row. Different ones are ranked within the second that they were received in, and the sizes of earlier seconds
+    are added. The counted texts then become rows again, ``block`` at a time and spread over the tasks.
+    """
+    key, shown = ", ".join(EVENT_KEY), ", ".join(PARSED_COLUMNS)
+    counted = f"(SELECT log_text, count(*) AS n FROM {staging} GROUP BY log_text)"
+    same_second = " AND ".join(f"own.{name} <=> seconds.{name}" for name in (*EVENT_KEY, "second"))
+    return f"""
+        WITH texts AS (
+            SELECT *, received_ms DIV 1000 AS second FROM {projected_sql(counted, _parsing())} WHERE {_IS_LOADED}
+        ), seconds AS (
+            SELECT {key}, second, sum(sum(n)) OVER (PARTITION BY {key} ORDER BY second NULLS LAST) - sum(n) AS earlier
+            FROM texts GROUP BY {key}, second
+        ), own AS (
+            SELECT {shown}, n, second, sum(n) OVER (PARTITION BY {key}, second ORDER BY received_ms, log_text) AS up_to
+            FROM texts
+        ), blocks AS (
+            SELECT /*+ REBALANCE(customerid, eventid, first_rn) */ own.*, earlier + up_to AS last_rn,
+                explode(sequence(earlier + up_to - n + 1, earlier + up_to, {block})) AS first_rn
+            FROM own JOIN seconds ON {same_second}
+        )
+        SELECT {shown}, explode(sequence(int(first_rn), int(least(first_rn + {block - 1}, last_rn)))) AS rn FROM blocks
+    """
 
 
 def rank_copies(events: DataFrame, large_groups: Sequence[int] = ()) -> DataFrame:
@@ -156,3 +191,8 @@ def as_structured(events: DataFrame, *kept: str) -> DataFrame:
     )
     with_hour = derived.withColumn("enter_time_hour", F.substring("enter_time", 12, 2).cast("int"))
     return with_hour.select(*STRUCTURED_COLUMNS, *kept)
+
+
+def structured_first_copies(staged: DataFrame, *kept: str) -> DataFrame:
+    """``as_structured`` for the first received copy of each staged event. Covered stops are still among them."""
+    return as_structured(first_received(parse_events(staged.select("log_text"))), *kept)

@@ -1,17 +1,18 @@
 """Merge small landed files into a table with few, well-sized files per hour."""
 
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.joins import join_summary
-from logwharf.storage.files import Location
+from logwharf.storage.files import Location, scratch_folder
 from logwharf.storage.landing import AfterLoad, GrowingTable, read_landed_files
 from logwharf.storage.warehouse import Warehouse
 
 UNKNOWN = "unknown"
+FILES_PER_PASS = 10_000
 _HOUR = ["date", "hour"]
 _ORIGIN = [*_HOUR, "landed_file"]
 _TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -45,33 +46,44 @@ def compacted_table(warehouse: Warehouse) -> HourlyTable:
     return warehouse.table("landing_by_hour", schema, _HOUR, HourlyTable)
 
 
-def compact(warehouse: Warehouse, folder: Location, after: AfterLoad = AfterLoad()) -> HourlyTable:
-    """Move the rows of the small files in ``folder``, unchanged, into the hourly table.
-
-    Rows keep the name of their small file, and a file that an hour already holds is passed over. A run after a
-    stop, or a later one with more files, therefore neither loses nor doubles rows. The small files are cleared
-    only after the table has been counted to hold all their rows.
-    """
-    after.check(folder)
-    table = compacted_table(warehouse)
-    files = folder.files("*.parquet")
-    if not files:
-        return table
-    small = _with_hour(read_landed_files(folder, files))
+def _take_in(table: HourlyTable, small: DataFrame) -> None:
+    """Merge rows into their hours, and fail unless these hours then hold exactly the rows of each of their files."""
     table.add_columns(small.columns)
-    stored = table.read().join(small.select(*_HOUR).distinct(), _HOUR, "left_semi")
-    if table.partitions() and not stored.isEmpty():
+    hours = [hour for (hour,) in small.select(F.concat_ws(" ", *_HOUR)).distinct().collect()]
+
+    def touched() -> DataFrame:
+        return table.read().where(F.concat_ws(" ", *_HOUR).isin(hours))
+
+    if (stored := touched()).isEmpty():
+        absent = {name: F.lit(None).cast("string") for name in table.columns_missing_from(small)}
+        table.replace_partitions(small.withColumns(absent))
+    else:
         fresh = join_summary(small, stored.select(*_ORIGIN).distinct(), _ORIGIN, "left_anti")
         neighbours = stored.join(fresh.select(*_HOUR).distinct(), _HOUR, "left_semi")
         table.rewrite(neighbours.unionByName(fresh, allowMissingColumns=True))
-    else:
-        absent = {name: F.lit(None).cast("string") for name in table.columns_missing_from(small)}
-        table.replace_partitions(small.withColumns(absent))
-
-    unmatched = small.groupBy("landed_file").count().exceptAll(table.read().groupBy("landed_file").count())
+    unmatched = small.groupBy("landed_file").count().exceptAll(touched().groupBy("landed_file").count())
     if example := unmatched.first():
         raise RuntimeError(f"the compacted table does not hold exactly the rows of {example['landed_file']}")
-    after.apply(folder, files)
+
+
+def compact(
+    warehouse: Warehouse, folder: Location, after: AfterLoad = AfterLoad(), files_per_pass: int = FILES_PER_PASS
+) -> HourlyTable:
+    """Move the rows of all small files in ``folder``, unchanged, into the hourly table, some files at a time.
+
+    Rows keep the name of their small file, and a file that an hour already holds is passed over. A run after a
+    stop, or a later one with more files, therefore neither loses nor doubles rows. The small files are cleared
+    only after their hours have been counted to hold all their rows.
+    """
+    after.check(folder)
+    table, pending = compacted_table(warehouse), folder.create().files(".parquet")
+    while files := list(islice(pending, files_per_pass)):
+        # Opening small files is the costly part, so they are read once, into few large ones.
+        gathered = scratch_folder(warehouse.spark, "small-files")
+        _with_hour(read_landed_files(folder, files)).write.parquet(gathered.uri)
+        _take_in(table, warehouse.spark.read.parquet(gathered.uri))
+        gathered.discard()
+        after.apply(folder, files)
     return table
 
 

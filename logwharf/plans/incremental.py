@@ -1,150 +1,135 @@
-"""Tables that are kept current delivery by delivery, however late a row comes."""
+"""Keep the count and structured tables current delivery by delivery, however late a row comes."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf import schemas
 from logwharf.operators import events
-from logwharf.operators.joins import join_summary, narrowed_to_keys_of
+from logwharf.operators.joins import join_summary
 from logwharf.plans.ingest import unfinished_loads
-from logwharf.plans.workflow import write_structured
-from logwharf.storage.files import cached
+from logwharf.storage.files import History, cached
+from logwharf.storage.live_tables import LiveTable
 from logwharf.storage.tables import Partition, Table
-from logwharf.storage.warehouse import Warehouse, columns_ddl
+from logwharf.storage.warehouse import Warehouse
 
+_REFRESH = "refresh_"
 
-class IncrementalTable(ABC):
-    """A partitioned table together with the *evidence* that it is computed from.
 
-    Each delivery is condensed and stored in the evidence table under its own id. Only the partitions that it
-    touches are then computed again, from their evidence. Both writes overwrite, so applying a delivery a
-    second time, after a stop at any point, changes nothing. No watermark is needed and no state sits in memory.
-    """
-
-    name: str
-    schema: str
-    partition: str
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self._columns = schemas.column_names(self.schema)
-        stored = self.schema if self.partition in self._columns else f"{self.schema}, {self.partition} string"
-        self.table = warehouse.table(self.name, stored, [self.partition])
+class PublishedTable(LiveTable):
+    """A live table by day whose changed days can be written into a plain table of the workflow."""
 
-    @abstractmethod
-    def condense(self, delivery: DataFrame) -> DataFrame:
-        """The little that has to be remembered of a delivery."""
+    partition = "tarih"
+    key: Sequence[str]
 
+    @property
     @abstractmethod
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        """The table's rows for the whole evidence of some partitions."""
-
-    def apply(self, delivery: DataFrame, delivery_id: str) -> set[Partition]:
-        """Upsert a delivery and return the partitions that were rewritten for it."""
-        evidence = self._remember(self.condense(delivery), delivery_id)
-        if touched := evidence.partitions(delivery_id=delivery_id):
-            self._write(self.summarise(evidence.read(touched)), touched)
-        return touched
-
-    def read(self) -> DataFrame:
-        """The current rows, in the columns of ``schema``."""
-        return self.table.read().select(*self._columns)
-
-    def _remember(self, condensed: DataFrame, delivery_id: str) -> Table:
-        """Store a condensed delivery and return the evidence table."""
-        rows = condensed.withColumn("delivery_id", F.lit(delivery_id))
-        evidence = self.warehouse.table(f"{self.name}_evidence", columns_ddl(rows), [self.partition, "delivery_id"])
-        evidence.replace_partitions(rows)
-        return evidence
-
-    def _write(self, rows: DataFrame, touched: Collection[Partition]) -> None:
-        self.table.replace_partitions(rows, touched)
-
-
-class KeyedIncrementalTable(IncrementalTable):
-    """An incremental table whose key holds no time, such as a session or a transaction.
-
-    A key lives in the partition of the delivery that first brought it. Most keys are over within minutes, so a
-    delivery rewrites a few recent partitions, where hash buckets would have it rewrite the whole table.
-
-    To find these, a delivery scans a side table with one 64-bit hash per key. Keys with the same hash merely
-    share a partition.
+    def plain(self) -> Table:
+        """The table to publish into."""
+
+    def shown(self, merged: DataFrame) -> DataFrame:
+        """The table's rows among the fully merged rows of some days."""
+        return merged
+
+    def publish(self) -> set[Partition]:
+        """Rewrite the days that deliveries have touched since the last call, and return them.
+
+        Rows whose key no delivery has brought came from elsewhere and may exist nowhere else, so they stay.
+        """
+        if days := set(self._history.state["unpublished"]):
+            table = self.plain
+            with cached(self.merge(self.read_runs(days)).select(*table.columns)) as merged:
+                from_elsewhere = join_summary(table.read(days), merged.select(*self.key), self.key, "left_anti")
+                if from_elsewhere.isEmpty():
+                    table.replace_partitions(self.shown(merged))
+                else:
+                    table.rewrite(self.shown(merged).unionByName(from_elsewhere))
+            self._history.update(unpublished=[])
+        return days
+
+
+class StructuredEvents(PublishedTable):
+    """The structured events, fed with staged texts.
+
+    Copies and covers never reach across days, so each day is merged on its own. The runs also hold the covered stops,
+    because a later copy can displace a view and bring its stop back.
     """
 
-    key: Sequence[str]
-    partition = "first_delivery"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self._homes = warehouse.table(f"{self.name}_homes", "key_hash bigint, first_delivery string", [self.partition])
-
-    def _remember(self, condensed: DataFrame, delivery_id: str) -> Table:
-        key_hash, this_delivery = F.xxhash64(*self.key).alias("key_hash"), F.lit(delivery_id)
-        if self._homes.partitions():
-            with cached(condensed.select("*", key_hash)) as rows:
-                known = narrowed_to_keys_of(self._homes.read(), rows, ["key_hash"])
-                homed = join_summary(rows, known, ["key_hash"]).fillna({self.partition: delivery_id})
-                evidence = super()._remember(homed.drop("key_hash"), delivery_id)
-        else:
-            evidence = super()._remember(condensed.withColumn(self.partition, this_delivery), delivery_id)
-        self._homes.replace_partitions(evidence.read([delivery_id]).select(key_hash, self.partition).distinct())
-        return evidence
-
-
-class StructuredEvents(IncrementalTable):
-    """The structured table, fed with staged texts.
-
-    Copies and covers never reach across days, so recomputing the touched days equals a full build. The evidence
-    also holds the covered stops, because a later copy can displace a view and bring its stop back.
+    name = "live_structured_events"
+    stored = f"{schemas.STRUCTURED_EVENTS}, received_ms bigint, log_text string"
+    key = schemas.EVENT_KEY
+    view = f"""
+        WITH kept AS (
+            SELECT {", ".join(schemas.STRUCTURED_COLUMNS)} FROM (
+                SELECT *, row_number() OVER (
+                    PARTITION BY tarih, customerid, eventid ORDER BY received_ms NULLS LAST, log_text
+                ) AS rn FROM runs
+            ) WHERE rn = 1
+        ), views AS (
+            SELECT DISTINCT {", ".join(events.COVER_KEY)} FROM kept WHERE eventdisplayname = '{schemas.VIEW_STOP}'
+        )
+        SELECT * FROM kept WHERE eventdisplayname <> '{schemas.SESSION_STOP}'
+        UNION ALL
+        SELECT * FROM kept ANTI JOIN views ON {" AND ".join(f"kept.{name} = views.{name}" for name in events.COVER_KEY)}
+        WHERE eventdisplayname = '{schemas.SESSION_STOP}'
     """
 
-    name = "structured_events"
-    schema = schemas.STRUCTURED_EVENTS
-    partition = "tarih"
+    @property
+    def plain(self) -> Table:
+        return self.warehouse.structured
 
     def condense(self, delivery: DataFrame) -> DataFrame:
-        kept = events.first_received(events.parse_events(delivery.select("log_text")))
-        return events.as_structured(kept, "received_ms", "log_text")
+        return events.structured_first_copies(delivery, "received_ms", "log_text")
 
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        return events.first_received(evidence).select(*schemas.STRUCTURED_COLUMNS)
+    def merge(self, runs: DataFrame) -> DataFrame:
+        return events.first_received(runs)
 
-    def _write(self, rows: DataFrame, touched: Collection[Partition]) -> None:
-        write_structured(self.table, rows, touched)
+    def shown(self, merged: DataFrame) -> DataFrame:
+        return events.drop_covered_stops(merged)
 
 
-class TextCounts(IncrementalTable):
-    """The count table, fed with staged texts. A text that was seen before has its count raised."""
+class TextCounts(PublishedTable):
+    """The counted texts, fed with staged texts. A text that was seen before has its count raised."""
 
-    name = "text_counts"
-    schema = schemas.TEXT_COUNTS
-    partition = "tarih"
+    name = "live_text_counts"
+    stored = schemas.TEXT_COUNTS
+    key = ("log_text",)
+    view = "SELECT log_text, sum(adet) AS adet, tarih FROM runs GROUP BY tarih, log_text"
+
+    @property
+    def plain(self) -> Table:
+        return self.warehouse.text_counts
 
     def condense(self, delivery: DataFrame) -> DataFrame:
         return events.count_texts(delivery)
 
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        return evidence.groupBy("log_text", "tarih").agg(F.sum("adet").alias("adet"))
+    def merge(self, runs: DataFrame) -> DataFrame:
+        return runs.groupBy("log_text", "tarih").agg(F.sum("adet").alias("adet"))
 
 
 def take_in_new_loads(warehouse: Warehouse) -> set[Partition]:
     """Bring the count and structured tables up to date with the landing table, and return the days rewritten.
 
-    The tables end up as steps 2 to 4 would build them, but only the loads that no earlier refresh took are read.
-    These are noted first, so that an interrupted refresh is repeated with exactly the same loads.
+    The tables get the rows that steps 2 to 4 would build, and keep those that have no landed text behind them. Only the
+    loads that no earlier refresh took are read. These are noted first, so that an interrupted refresh is repeated with
+    exactly the same loads.
     """
-    begun, finished = warehouse.journal("refreshes/begun"), warehouse.journal("refreshes/finished")
-    refreshes = {name: begun.read(name)["loads"] for name in begun.names()}
-    if new_loads := sorted(warehouse.landing.partitions().difference(unfinished_loads(warehouse), *refreshes.values())):
-        name = f"refresh_{len(refreshes):09d}"
-        refreshes[name] = begun.write(name, loads=new_loads)["loads"]
-    days = set()
-    for name in sorted(refreshes.keys() - finished.names()):
-        payloads = events.staged_payloads(warehouse.landing.read(refreshes[name]))
-        for kind in (TextCounts, StructuredEvents):
-            days |= kind(warehouse).apply(payloads, name)
-        finished.write(name)
-    return days
+    tables = [TextCounts(warehouse), StructuredEvents(warehouse)]
+    if streamed := [table.name for table in tables if not (table.last_delivery or _REFRESH).startswith(_REFRESH)]:
+        raise ValueError(f"a stream feeds {streamed[0]}, so a refresh would count its lines again")
+    history = History(warehouse.journal("refreshes").folder, number=0, earlier=[], latest=[])
+
+    def apply_latest() -> None:
+        if loads := history.state["latest"]:
+            payloads = events.staged_payloads(warehouse.landing.read(loads))
+            for table in tables:
+                table.apply(payloads, f"{_REFRESH}{history.state['number']:09d}")
+
+    apply_latest()
+    taken = history.state["earlier"] + history.state["latest"]
+    if new_loads := sorted(warehouse.landing.partitions().difference(unfinished_loads(warehouse), taken)):
+        history.update(number=history.state["number"] + 1, earlier=taken, latest=new_loads)
+        apply_latest()
+    return set().union(*(table.publish() for table in tables))

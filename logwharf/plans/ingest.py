@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 _LINE_COUNTS = ("n_lines", "n_rejected", "n_landed")
 # The files that one run takes from one day folder are a load, named <day>_<number>_<app>.
 _EXPORT_LOAD = re.compile(r"(?P<day>\d{4}-\d\d-\d\d)_\d+_(?P<app>.*)")
+# So is each batch that the watcher of the share takes, named with this and a number.
+UPLOAD_LOAD = "uploads_"
 
 
 def land(warehouse: Warehouse, arrivals: DataFrame, *, via_minute_files: bool = False) -> None:
@@ -59,8 +61,10 @@ def land_export_lines(warehouse: Warehouse, lines: DataFrame, load_id: str, inge
 
 
 def unfinished_loads(warehouse: Warehouse) -> set[str]:
-    """The landing loads of an ingest that stopped before it wrote the ledger. Its rerun will overwrite them."""
-    return set(filter(_EXPORT_LOAD.match, warehouse.landing.partitions())) - warehouse.export_ledger.partitions()
+    """The loads of an ingest that stopped before it wrote its ledger. Its rerun will overwrite them."""
+    loads = warehouse.landing.partitions() | warehouse.quarantine.partitions()
+    begun = {load for load in loads if _EXPORT_LOAD.match(load) or load.startswith(UPLOAD_LOAD)}
+    return begun and begun - warehouse.export_ledger.partitions() - warehouse.export_states.partitions()
 
 
 def _finished_loads(warehouse: Warehouse, days: Sequence[date], app_id: str | None) -> dict[str, tuple[str, str]]:

@@ -6,16 +6,12 @@ from pyspark.sql import functions as F
 from logwharf.operators import events
 from logwharf.operators.joins import count_by, counts_side_by_side, join_summary
 from logwharf.plans.workflow import write_structured
-from logwharf.schemas import EVENT_KEY
+from logwharf.schemas import EVENT_KEY, STRUCTURED_COLUMNS
 from logwharf.storage.files import cached, settled
 from logwharf.storage.tables import Table
 from logwharf.storage.warehouse import Warehouse
 
 
-def _first_copies(staged: DataFrame) -> DataFrame:
-    return events.as_structured(events.first_received(events.parse_events(staged.select("log_text"))))
-
-
 def empty_day_as_null(rows: DataFrame) -> DataFrame:
     """Rows as other tools partition them: their folders cannot tell an empty ``tarih`` from none."""
     return rows.withColumn("tarih", F.nullif("tarih", F.lit("")))
@@ -23,7 +19,7 @@ def empty_day_as_null(rows: DataFrame) -> DataFrame:
 
 def rebuild_day(warehouse: Warehouse, day: str) -> None:
     """Rebuild one day of the structured table from that day of the count table, which holds all its texts."""
-    write_structured(warehouse.structured, _first_copies(warehouse.text_counts.read([day])), [day])
+    write_structured(warehouse.structured, events.structured_first_copies(warehouse.text_counts.read([day])), [day])
 
 
 def merge_new_events(table: Table, staged: DataFrame) -> DataFrame:
@@ -32,7 +28,7 @@ def merge_new_events(table: Table, staged: DataFrame) -> DataFrame:
     Existing files are never touched, so merging the same texts again inserts nothing. Returns per ``tarih`` the
     ``existing_rows``, ``inserted_rows``, ``skipped_rows`` and ``final_rows``.
     """
-    with cached(_first_copies(staged)) as kept:
+    with cached(events.structured_first_copies(staged)) as kept:
         days = [row["tarih"] for row in empty_day_as_null(kept.select("tarih")).distinct().collect()]
         present = table.read(days).select(*EVENT_KEY).distinct().withColumn("is_present", F.lit(True))
         incoming = join_summary(empty_day_as_null(events.drop_covered_stops(kept)), present, EVENT_KEY)
@@ -45,6 +41,35 @@ def merge_new_events(table: Table, staged: DataFrame) -> DataFrame:
     return counts_side_by_side("tarih", before, count_by(table.read(), "tarih", "final_rows"))
 
 
+def compare_with_build(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """What a reload from ``staged`` texts would do to each event key of the ``stored`` structured rows, or add.
+
+    ``status`` is ``only_stored``, ``only_built``, ``changed`` or ``same``. ``n_stored`` counts the stored rows, and
+    ``changed_columns`` lists the columns in which any of them differs from the built row.
+    """
+    with cached(events.structured_first_copies(staged)) as kept:
+        built = settled(empty_day_as_null(events.drop_covered_stops(kept)))
+    compared = sorted(set(STRUCTURED_COLUMNS) - set(EVENT_KEY))
+    new_values = built.select(*EVENT_KEY, F.struct(*compared).alias("new"))
+    paired = join_summary(empty_day_as_null(stored), new_values, EVENT_KEY)
+    # One bit per column, so that all rows of a key are reduced to two numbers before they meet.
+    bits = " + ".join(f"if({name} <=> new.{name}, 0, {1 << bit})" for bit, name in enumerate(compared))
+    sides = paired.selectExpr(*EVENT_KEY, "true AS is_stored", f"if(new IS NULL, 0, {bits}) AS changes").union(
+        built.selectExpr(*EVENT_KEY, "false", "0")
+    )
+    changes, n_stored = F.bit_or("changes"), F.count_if("is_stored")
+    status = (
+        F.when(F.bool_and("is_stored"), "only_stored")
+        .when(n_stored == 0, "only_built")
+        .when(changes != 0, "changed")
+        .otherwise("same")
+    )
+    names = F.concat_ws(",", *[F.when(changes.bitwiseAND(1 << bit) != 0, name) for bit, name in enumerate(compared)])
+    return sides.groupBy(*EVENT_KEY).agg(
+        status.alias("status"), n_stored.alias("n_stored"), names.alias("changed_columns")
+    )
+
+
 def remove_copies(table: Table) -> DataFrame:
     """Keep one of each set of fully equal rows, rewriting only the days that have such a set.
 

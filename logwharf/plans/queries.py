@@ -17,9 +17,10 @@ from logwharf.operators.admission import admit_app_lines
 from logwharf.operators.all_text import key_columns, time_texts, widen
 from logwharf.operators.envelopes import open_envelopes, transaction_messages
 from logwharf.operators.flatten import flatten_records
-from logwharf.operators.joins import count_by, counts_side_by_side
+from logwharf.operators.joins import count_by, counts_side_by_side, join_summary
 from logwharf.plans import compaction, incremental, ingest, maintenance, recovery, workflow
-from logwharf.schemas import HEADLINE_COLUMNS, MESSAGE_KEY
+from logwharf.schemas import EVENT_KEY, HEADLINE_COLUMNS, MESSAGE_KEY
+from logwharf.session import tuned
 from logwharf.sources import archive
 from logwharf.sources.exports import day_to_ingest, days_between
 from logwharf.sources.replay import replay_as_landed_files, replay_as_share
@@ -40,7 +41,8 @@ def ingest_app_day(
     """The rows that the daily ingest lands from one app's gzip files of one day, by default the day before the run."""
     warehouse = Warehouse.scratch(spark, "ingest-day")
     day = day_to_ingest(date_argument, ingest_time)
-    delivered = archive.app_lines(spark, data_dir).where((F.col("app_id") == app_id) & (F.col("folder_day") == day))
+    lines = archive.read_dataset(spark, data_dir, "app_log_lines")
+    delivered = lines.where((F.col("app_id") == app_id) & (F.col("folder_day") == day))
     with replay_as_share(delivered) as share:
         ingest.ingest_day(warehouse, share, app_id, date_argument, ingest_time=ingest_time)
     landed = warehouse.landing.read()
@@ -86,6 +88,26 @@ def quarantine_app_lines(
     return stored.selectExpr("source_position AS line_id", "reason", "source_id AS source_file", "raw", "ingest_ts")
 
 
+def readmit_quarantined_lines(
+    spark: SparkSession, data_dir: str, *, event_time: datetime = datetime(2025, 3, 18, 3)
+) -> DataFrame:
+    """What has become of each quarantined export line once those with an unreadable time are readmitted."""
+    warehouse = Warehouse.scratch(spark, "readmission")
+    ingest.land_export_lines(warehouse, archive.app_lines(spark, data_dir), "archive", archive.EXPORTS_INGEST_TIME)
+    recovery.readmit_lines(warehouse, event_time)
+    landed = warehouse.landing.read([f"{recovery.READMITTED}_archive"])
+    texts = landed.selectExpr("bigint(source_position) AS line_id", "timestamp_str", "parsed_message AS log_text")
+    first_copies = events.first_received(incremental.StructuredEvents(warehouse).read_runs())
+    in_table = join_summary(first_copies, warehouse.structured.read().select(*EVENT_KEY), EVENT_KEY, "left_semi")
+    fates = join_summary(events.with_day(texts), in_table.selectExpr("log_text", "true AS in_structured"), ["log_text"])
+    return (
+        warehouse.quarantine.read()
+        .select(F.col("source_position").alias("line_id"), (F.col("reason") == recovery.READMITTED).alias("readmitted"))
+        .join(fates.drop("log_text"), "line_id", "left")
+        .fillna({"in_structured": False})
+    )
+
+
 def quarantine_atm_messages(
     spark: SparkSession, data_dir: str, *, ingest_time: datetime = archive.TOPIC_INGEST_TIME
 ) -> DataFrame:
@@ -171,6 +193,14 @@ def parsed_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_event_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored view ``parsed_events`` as another session reads it, after staging has been filled beneath it."""
+    warehouse = Warehouse.scratch(spark, "view")
+    name = workflow.store_parsed_events_view(warehouse)
+    workflow.stage_landed_payloads(warehouse, archive.read_dataset(spark, data_dir, "landing_rows"))
+    return tuned(spark.newSession()).table(name)
+
+
 def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day in the staging, count and structured tables after steps 2 to 4 have run on the landed rows."""
     warehouse = Warehouse.scratch(spark, "workflow")
@@ -199,9 +229,11 @@ def refresh_touched_days(spark: SparkSession, data_dir: str, *, new_from: date =
     table = incremental.StructuredEvents(Warehouse.scratch(spark, "refresh"))
     lines, is_new = archive.staged_lines(spark, data_dir), F.col("folder_day") >= new_from
     table.apply(lines.where(~is_new), "earlier")
-    before = settled(count_by(table.read(), "tarih", "rows_before"))
-    touched = table.apply(lines.where(is_new), "new")
-    counts = counts_side_by_side("tarih", before, count_by(table.read(), "tarih", "rows_after"))
+    table.publish()
+    before = settled(count_by(table.plain.read(), "tarih", "rows_before"))
+    table.apply(lines.where(is_new), "new")
+    touched = table.publish()
+    counts = counts_side_by_side("tarih", before, count_by(table.plain.read(), "tarih", "rows_after"))
     return counts.withColumn("rewritten", F.coalesce(one_of("tarih", touched), F.lit(False)))
 
 
@@ -236,6 +268,11 @@ def merge_into_screen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_new_events(table, archive.staged_lines(spark, data_dir))
 
 
+def diff_structured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events of the stored structured table a reload from the exports would lose, add or change, and where."""
+    return maintenance.compare_with_build(archive.screen_events(spark, data_dir), archive.staged_lines(spark, data_dir))
+
+
 def repair_doubled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day of a copy of the structured table before and after its doubled rows are removed."""
     return maintenance.remove_copies(_with_copy_of_screen_events(spark, data_dir, "repair").structured)

@@ -17,13 +17,16 @@ from logwharf.operators.admission import (
 from logwharf.operators.all_text import as_landing_rows
 from logwharf.operators.app_records import APP_FIELDS
 from logwharf.operators.joins import join_summary, narrowed_to_keys_of
+from logwharf.plans.incremental import take_in_new_loads
+from logwharf.plans.ingest import unfinished_loads
 from logwharf.schemas import MESSAGE_KEY
-from logwharf.sources.exports import finished_exports, with_origin
+from logwharf.sources.exports import app_of, finished_exports, with_origin
 from logwharf.sources.gzip_lines import unpack_damaged_files
 from logwharf.storage.files import cached, settled
 from logwharf.storage.tables import Table
 from logwharf.storage.warehouse import Warehouse
 
+READMITTED = "readmitted"
 _REPLAY = "dump_replay_"
 _ORIGIN = ("source_id", "source_position")
 _EVENT_IDS = ("customerid", "eventid")
@@ -61,6 +64,30 @@ def replay_dumps(warehouse: Warehouse, dumps: DataFrame, ingest_time: datetime)
     return landing.read(_replays(landing))
 
 
+def readmit_lines(warehouse: Warehouse, event_time: datetime) -> None:
+    """Land the export lines that were quarantined only for their time, at ``event_time``, and refresh the tables.
+
+    They stay in the quarantine with the reason ``readmitted``. Those of one load land as one load named after it, and
+    are marked only then, so a run that follows an interrupted one overwrites what that one landed.
+    """
+    quarantine = warehouse.quarantine
+    is_waiting = (F.col("reason") == "bad_time") & F.col("source_id").startswith("appId=")
+    found = {load for (load,) in quarantine.read().where(is_waiting).select("load_id").distinct().collect()}
+    if loads := found - unfinished_loads(warehouse):
+        lines = quarantine.read(loads).where(is_waiting)
+        labels = {
+            "line": F.col("raw"),
+            "app_id": app_of(F.col("source_id")),
+            "ingest_ts": moment(event_time),
+            "load_id": F.concat(F.lit(f"{READMITTED}_"), "load_id"),
+        }
+        with cached(slimmed(admit_app_lines(lines.withColumns(labels), lenient=True), "app_id", "load_id")) as arrivals:
+            warehouse.landing.load(as_landing_rows(arrivals, warehouse.landing.columns))
+        marked = F.when(is_waiting, READMITTED).otherwise(F.col("reason"))
+        quarantine.rewrite(quarantine.read(loads).withColumn("reason", marked))
+    take_in_new_loads(warehouse)
+
+
 def salvage(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Rescue the readable lines of damaged export files into ``salvaged_lines``, and return them.
 

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 STEPS = (2, 3, 4)
 PARSED_EVENTS_VIEW = "parsed_events"
+_STAGED_VIEW = "staged_texts"
 
 
 def stage_landed_payloads(warehouse: Warehouse, landed: DataFrame) -> None:
@@ -47,12 +48,25 @@ def write_structured(table: Table, kept: DataFrame, days: Collection[Partition])
         table.replace_partitions(events.drop_covered_stops(rows), days)
 
 
-def structure_staged_texts(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Step 4: replace the structured table, and leave the ranked copies it came from as the view ``parsed_events``."""
-    ranked = events.rank_copies(events.parse_events(staged.select("log_text")))
-    ranked.createOrReplaceTempView(PARSED_EVENTS_VIEW)
-    kept = events.as_structured(events.first_copies(ranked))
-    write_structured(warehouse.structured, kept, warehouse.structured.partitions())
+def store_parsed_events_view(warehouse: Warehouse) -> str:
+    """Create or replace the view ``parsed_events`` over the staging table, beside the tables. Returns its full name."""
+    name = f"{warehouse.database}.{PARSED_EVENTS_VIEW}"
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {events.ranked_copies_sql(warehouse.staging.name)}")
+    return name
+
+
+def structure_staged_texts(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
+    """Step 4: replace the structured table, and leave the ranked copies it came from as the view ``parsed_events``.
+
+    The view is stored if the texts are those of the staging table. Over other ``staged`` rows it can only be temporary.
+    """
+    if staged is None:
+        staged = warehouse.staging.read()
+        store_parsed_events_view(warehouse)
+    else:
+        staged.createOrReplaceTempView(_STAGED_VIEW)
+        warehouse.spark.sql(events.ranked_copies_sql(_STAGED_VIEW)).createOrReplaceTempView(PARSED_EVENTS_VIEW)
+    write_structured(warehouse.structured, events.structured_first_copies(staged), warehouse.structured.partitions())
 
 
 def create_parsed_events_view(staged: DataFrame) -> DataFrame:
@@ -68,7 +82,7 @@ def run_steps(warehouse: Warehouse, steps: Collection[int] = STEPS, landed: Data
     work = {
         2: lambda: stage_landed_payloads(warehouse, warehouse.landing.read() if landed is None else landed),
         3: lambda: count_staged_texts(warehouse, warehouse.staging.read()),
-        4: lambda: structure_staged_texts(warehouse, warehouse.staging.read()),
+        4: lambda: structure_staged_texts(warehouse),
     }
     warehouse.create_workflow_tables()
     for step in sorted(steps):

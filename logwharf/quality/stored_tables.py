@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logwharf.functions.sql_text import sql_name
 from logwharf.functions.times import real_date
 from logwharf.operators.fingerprints import find_copied_groups
 from logwharf.operators.joins import count_by, join_summary
@@ -15,7 +16,6 @@ from logwharf.schemas import EVENT_KEY
 from logwharf.sources.folders import read_files
 from logwharf.storage.compression import BUILT_IN_CODECS, checked_codec
 from logwharf.storage.files import Location, settled
-from logwharf.storage.tables import sql_name
 
 
 def _rules() -> dict[str, Column]:

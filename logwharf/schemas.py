@@ -38,6 +38,17 @@ STRUCTURED_EVENTS = """
 """
 STRUCTURED_COLUMNS = column_names(STRUCTURED_EVENTS)
 
+# The columns of the view of parsed events, but for its last: rn, the place of a copy among those of its event.
+PARSED_COLUMNS = (
+    "tarih",
+    *STRUCTURED_COLUMNS[: STRUCTURED_COLUMNS.index("message_str")],
+    "push_key",
+    "inapp_name",
+    "message_string",
+    "receivedat",
+    "cs_start_hour",
+)
+
 # What an event is, where it happened and how long it took: the short form of a structured row.
 HEADLINE_COLUMNS = (
     *EVENT_KEY,
@@ -59,10 +70,16 @@ QUARANTINE = """
 # The landing table starts with these columns and gains one for each further top-level key it meets.
 LANDING = """
     source_id string, source_position string, app_id string, landed_file string, date string, hour string,
-    minute string, timestamp_str string, at_timestamp_str string, parsed_message string, customerId string,
-    eventId string, message string, load_id string
+    minute string, timestamp string, timestamp_str string, at_timestamp_str string, parsed_message string,
+    customerId string, eventId string, message string, load_id string
 """
 
 EXPORT_LEDGER = """
     file_path string, length bigint, status string, n_lines bigint, n_rejected bigint, n_landed bigint, load_id string
 """
+
+# A state is all the bytes that an export file held at one time. The counts are of the lines that it was first to bring.
+EXPORT_STATES = """
+    file_path string, modified_at timestamp_ntz, length bigint, content_hash bigint, status string, n_lines bigint,
+    n_rejected bigint, n_landed bigint, load_id string
+"""

@@ -11,6 +11,7 @@ from logwharf.storage.files import Location
 DATASETS = {
     "app_log_lines": "line_id bigint, app_id string, folder_day date, file_name string, line string",
     "app_log_files": "file_path string, modified_at timestamp_ntz, content binary",
+    "app_log_uploads": "file_path string, modified_at timestamp_ntz, content binary",
     "atm_messages": "partition_no bigint, offset_no bigint, broker_time timestamp_ntz, msg_value string",
     "landing_rows": """
         landed_file string, timestamp_str string, at_timestamp_str string, customerid string, eventid string,
@@ -74,6 +75,12 @@ def app_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "app_log_files").selectExpr("*", "length(content) AS length")
 
 
+def app_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state in which a watcher saw an export file: half uploaded, whole, grown or sent again."""
+    files, uploads = (read_dataset(spark, data_dir, name) for name in ("app_log_files", "app_log_uploads"))
+    return files.union(uploads).selectExpr("*", "bigint(length(content)) length", "xxhash64(content) content_hash")
+
+
 def atm_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ATM topic as a consumer received it, re-read messages included."""
     return read_for_parsing(spark, data_dir, "atm_messages")

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.times import real_date
+from logwharf.functions.times import from_millis, real_date
 from logwharf.sources.folders import read_files, watch_files
 from logwharf.sources.gzip_lines import unpack_whole_files
 from logwharf.storage.files import Location
@@ -67,12 +67,22 @@ def finished_exports(files: DataFrame, days: Sequence[date] | None = None, app_i
 
 def _as_exports(binary_files: DataFrame) -> DataFrame:
     file_path = F.regexp_extract("path", _EXPORT_PATH, 0).alias("file_path")
-    return binary_files.select(file_path, "length", "content", "uri").where(F.col("file_path") != "")
+    modified_at = from_millis(F.unix_millis("modificationTime")).alias("modified_at")
+    return binary_files.select(file_path, modified_at, "length", "content", "uri").where(F.col("file_path") != "")
+
+
+def _unglobbed(name: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+
+
+def read_exports(share: Location, paths: Sequence[str]) -> DataFrame:
+    """The export files at some paths of a share, as they are now."""
+    return _as_exports(read_files(share.spark, [_unglobbed(f"{share}/{path}") for path in paths], "*.gz"))
 
 
 def read_share(share: Location, days: Sequence[date] | None = None, app_id: str | None = None) -> DataFrame:
     """The export files of some days, in the form that ``gzip_lines`` unpacks. No other folder is listed."""
-    app = "*" if app_id is None else re.sub(r"([\\*?\[\]{}])", r"\\\1", app_id)
+    app = "*" if app_id is None else _unglobbed(app_id)
     levels = ["year=*/month=*/day=*"] if days is None else [f"{day:year=%Y/month=%m/day=%d}" for day in days]
     folders = [folder for level in levels for folder in share.matches(f"appId={app}/{level}")]
     return _as_exports(read_files(share.spark, folders, "*.gz"))
@@ -98,7 +108,10 @@ def export_lines(files: DataFrame) -> DataFrame:
 
 
 def stream_share(share: Location, records_per_batch: int) -> DataFrame:
-    """The ``export_lines`` of the files on a share as they arrive. With 0 records, batches have no limit."""
+    """The ``export_lines`` of the files on a share as they arrive. With 0 records, batches have no limit.
+
+    Each path is read once, so uploads have to get their ``.gz`` name only when they are complete.
+    """
     limit = {"maxBytesPerTrigger": records_per_batch * PACKED_BYTES_PER_RECORD} if records_per_batch else {}
     return export_lines(_as_exports(watch_files(share, "*.gz", **limit)))
 

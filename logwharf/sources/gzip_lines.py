@@ -2,7 +2,8 @@
 
 Spark's text reader either fails on a cut-off file or silently keeps its beginning, and it lets invalid UTF-8
 through. The ingest must take a file whole or not at all, so tasks inflate the files themselves, piece by
-piece: the unpacked text of a file is never held in memory.
+piece, and Arrow cuts the text into lines. A file's text is held back until its end has proved sound. Only one too long
+for that is inflated a second time.
 
 Files are rows of ``file_path``, ``length`` and ``content``, and optionally ``uri``. A file that has a ``uri`` may be
 too large for a row: its task then reads it from there, through PyArrow's file systems.
@@ -13,8 +14,11 @@ import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -27,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LARGE_FILE_BYTES = 32 << 20
 MAX_ROW_BYTES = 512 << 20
+MAX_HELD_TEXT_BYTES = 128 << 20
 _LINE_COLUMNS = {"is_damaged": pa.bool_(), "line_no": pa.int64(), "line": pa.binary()}
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _PIECE_BYTES = 64 << 10
@@ -35,7 +40,7 @@ _ROW_OVERHEAD_BYTES = 100
 
 # Yields the bytes of a file in pieces, from its beginning on each call.
 _Content = Callable[[], Iterator[bytes]]
-# Turns a file into whether it is damaged and the lines to take from it.
+# Turns a file into whether it is damaged and the blocks of lines to take from it.
 _Reader = Callable[[_Content], tuple[bool, Iterable[bytes]]]
 
 
@@ -72,63 +77,78 @@ def _inflate(content: _Content) -> Iterator[bytes]:
         raise zlib.error("the file is cut off")
 
 
-def _is_damaged(content: _Content) -> bool:
-    decoder = codecs.getincrementaldecoder("utf-8")()
+def _examine(content: _Content) -> tuple[bool, Iterable[bytes]]:
+    """Whether a file is damaged, and its text as far as it can be inflated."""
+    decoder, held, size, is_damaged = codecs.getincrementaldecoder("utf-8")(), [], 0, False
     try:
         for text in _inflate(content):
+            if (size := size + len(text)) <= MAX_HELD_TEXT_BYTES:
+                held.append(text)
             decoder.decode(text)
         decoder.decode(b"", final=True)
     except (zlib.error, UnicodeDecodeError):
-        return True
-    return False
+        is_damaged = True
+    return is_damaged, _inflate(content) if is_damaged or size > MAX_HELD_TEXT_BYTES else held
 
 
-def _lines(content: _Content, *, keep_unfinished: bool) -> Iterator[bytes]:
-    unfinished = b""
+def _blocks(texts: Iterable[bytes], *, keep_unfinished: bool) -> Iterator[bytes]:
+    """Whole lines joined by LF, without the end of the last."""
+    unfinished = []
     try:
-        for text in _inflate(content):
-            *finished, unfinished = (unfinished + text).split(b"\n")
-            for line in finished:
-                yield line.removesuffix(b"\r")
+        for text in texts:
+            if end := text.rfind(b"\n") + 1:
+                yield b"".join([*unfinished, text[:end]]).replace(b"\r\n", b"\n")[:-1]
+                unfinished = []
+            unfinished.append(text[end:])
     except zlib.error:
         return
-    if unfinished and keep_unfinished:
-        yield unfinished
+    if keep_unfinished and any(unfinished):
+        yield b"".join(unfinished)
 
 
 def _read_whole(content: _Content) -> tuple[bool, Iterable[bytes]]:
-    is_damaged = _is_damaged(content)
-    return is_damaged, () if is_damaged else _lines(content, keep_unfinished=True)
+    is_damaged, texts = _examine(content)
+    return is_damaged, () if is_damaged else _blocks(texts, keep_unfinished=True)
 
 
 def _read_damaged(content: _Content) -> tuple[bool, Iterable[bytes]]:
-    is_damaged = _is_damaged(content)
-    return is_damaged, _lines(content, keep_unfinished=False) if is_damaged else ()
+    is_damaged, texts = _examine(content)
+    return is_damaged, _blocks(texts, keep_unfinished=False) if is_damaged else ()
+
 
+def _cut_into_lines(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
+    """A row for each line of blocks (place in ``files``, is_damaged, first line_no, text), after its file's columns.
 
-def _record_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-    """Rows of (place in ``files``, is_damaged, line_no, line), each preceded by the columns of its file."""
-    place, *columns = zip(*rows)
-    batch = files.take(pa.array(place))
-    for (name, kind), values in zip(_LINE_COLUMNS.items(), columns):
-        batch = batch.append_column(name, pa.array(values, kind))
-    return batch
+    Line 0 stands for the file itself, and has nulls for its number and text.
+    """
+    place, is_damaged, first_no, text = zip(*blocks)
+    lines = pc.split_pattern(pa.array(text, pa.binary()), "\n")
+    block = pc.list_parent_indices(lines).to_numpy()
+    line_no = (np.array(first_no) - lines.offsets.to_numpy()[:-1])[block] + np.arange(len(block))
+    columns = (
+        pa.array(is_damaged).take(block),
+        pa.array(line_no, mask=line_no == 0),
+        pc.if_else(line_no == 0, None, lines.flatten()),
+    )
+    about_file = files.take(np.array(place)[block])
+    return pa.record_batch([*about_file.columns, *columns], names=[*files.column_names, *_LINE_COLUMNS])
 
 
 def _unpack(read: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        files, rows, size = batch.drop_columns(["content", "uri"]), [], 0
+        files, blocks, size = batch.drop_columns(["content", "uri"]), [], 0
         for place, (held, uri) in enumerate(zip(batch["content"], batch["uri"])):
-            is_damaged, lines = read(partial(_pieces, held, uri))
-            rows.append((place, is_damaged, None, None))
-            for line_no, line in enumerate(lines, start=1):
-                rows.append((place, is_damaged, line_no, line))
-                size += len(line) + _ROW_OVERHEAD_BYTES
+            is_damaged, texts = read(partial(_pieces, held, uri))
+            line_no = 0
+            for text in chain([b""], texts):
+                blocks.append((place, is_damaged, line_no, text))
+                n_lines = text.count(b"\n") + 1
+                line_no, size = line_no + n_lines, size + len(text) + n_lines * _ROW_OVERHEAD_BYTES
                 if size >= _BATCH_BYTES:
-                    yield _record_batch(files, rows)
-                    rows, size = [], 0
-        if rows:
-            yield _record_batch(files, rows)
+                    yield _cut_into_lines(files, blocks)
+                    blocks, size = [], 0
+        if blocks:
+            yield _cut_into_lines(files, blocks)
 
 
 def _unpacked(files: DataFrame, read: _Reader, carried: Sequence[str] = ()) -> DataFrame:

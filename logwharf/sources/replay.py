@@ -7,16 +7,18 @@ scratch folder, which it removes afterwards.
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.sources.archive import dataset_location, read_dataset
+from logwharf.sources.exports import PACKED_BYTES_PER_RECORD
 from logwharf.storage.files import Location, scratch_folder
 
-MIN_BATCHES = 2
-MAX_FILES_PER_CORE = 16
+# A smaller share of a batch is not worth a task of its own.
+_FEWEST_RECORDS_PER_FILE = 1000
 
 
 @contextmanager
@@ -28,36 +30,73 @@ def _scratch(rows: DataFrame) -> Iterator[Location]:
         folder.discard()
 
 
-@contextmanager
-def replay_as_stream(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
-    """A dataset as a file stream of at least ``MIN_BATCHES`` batches, and more if it is large.
+class Feed:
+    """A ``stream`` of the rows that are sent to it, in batches of at most ``records`` rows; 0 is no limit."""
+
+    def __init__(self, folder: Location, like: DataFrame, records: int):
+        n_files = min(math.ceil(records / _FEWEST_RECORDS_PER_FILE), folder.spark.sparkContext.defaultParallelism)
+        self._folder, self._records_per_file = folder, records and records // n_files
+        reader = folder.spark.readStream.schema(like.schema).option("recursiveFileLookup", "true")
+        self.stream = (reader.option("maxFilesPerTrigger", n_files) if records else reader).parquet(folder.create().uri)
 
-    A dataset with too few files to occupy all cores in each batch is first copied into more.
-    """
-    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    def send(self, rows: DataFrame) -> None:
+        """Make ``rows`` arrive, all at once."""
+        draft = self._folder.new_child("_draft")
+        rows.write.option("maxRecordsPerFile", self._records_per_file).parquet(draft.uri)
+        draft.move_to(self._folder.new_child("sent"))
 
-    def stream(folder: Location, n_files: int) -> DataFrame:
-        files_per_batch = min(math.ceil(n_files / MIN_BATCHES), MAX_FILES_PER_CORE * cores)
-        return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.uri)
 
-    n_files, enough_files = len(rows.inputFiles()), MIN_BATCHES * cores
-    if n_files >= enough_files:
-        yield stream(dataset_location(spark, data_dir, name), n_files)
-        return
+@contextmanager
+def replay_as_feed(rows: DataFrame, records: int) -> Iterator[Feed]:
+    """A feed to which ``rows`` have been sent."""
     with _scratch(rows) as folder:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(folder.uri)
-        yield stream(folder, len(folder.names()))
+        feed = Feed(folder, rows, records)
+        feed.send(rows)
+        yield feed
+
+
+@contextmanager
+def replay_as_uploads(states: DataFrame, records: int) -> Iterator[DataFrame]:
+    """File states as a stream in order of ``modified_at``, in batches that hold about ``records`` lines."""
+    mean_length = states.agg(F.avg("length")).first()[0] or 1
+    states_per_batch = math.ceil(records * PACKED_BYTES_PER_RECORD / mean_length)
+    with _scratch(states) as folder:
+        n_parts = math.ceil(states.count() / states_per_batch) if records else 0
+        ordered = states.repartitionByRange(n_parts, "modified_at") if n_parts else states
+        ordered.write.parquet(folder.uri)
+        # A file stream goes by the files' times, and a part's number follows the word "part".
+        for place, name in enumerate(sorted(folder.names(), key=lambda name: int(name.split("-")[1])), start=1):
+            (folder / name).set_modified(1000 * place)
+        reader = states.sparkSession.readStream.schema(states.schema)
+        yield (reader.option("maxFilesPerTrigger", 1) if records else reader).parquet(folder.uri)
+
+
+def _name_on_share(file_name: str) -> str:
+    """``file_name``, unless the ingest would overlook a file so named or a file system refuse it."""
+    name = quote(file_name, safe=" +=,()")
+    return name if name.endswith(".gz") and not name.startswith(("_", ".")) else f"%{name}.gz"
 
 
 @contextmanager
 def replay_as_share(lines: DataFrame) -> Iterator[Location]:
-    """``app_log_lines`` as gzip files in the day folders of an export share."""
+    """``app_log_lines`` as the gzip files that they came in, in the day folders of an export share."""
     day = F.split(F.col("folder_day").cast("string"), "-")
-    folders = {"appId": F.col("app_id"), "year": day[0], "month": day[1], "day": day[2]}
-    with _scratch(lines) as share:
-        writer = lines.withColumns(folders).select("line", *folders).write.partitionBy(*folders)
+    file = F.concat(F.lit("x"), F.hex("file_name"))
+    folders = {"appId": F.col("app_id"), "year": day[0], "month": day[1], "day": day[2], "file": file}
+    with _scratch(lines) as scratch:
+        parts, share = scratch / "parts", scratch / "share"
+        by_file = lines.withColumns(folders).repartition(*folders).sortWithinPartitions(*folders, "line_id")
         # With CRLF as the line end, a line that itself ends in CR comes back unchanged.
-        writer.text(share.uri, compression="gzip", lineSep="\r\n")
+        writer = by_file.select("line", *folders).write.partitionBy(*folders).option("maxRecordsPerFile", 0)
+        writer.text(parts.uri, compression="gzip", lineSep="\r\n")
+
+        def name(part: str) -> None:
+            day_folder, _, rest = part.rpartition("/file=x")
+            file_name = bytes.fromhex(rest.partition("/")[0]).decode()
+            (parts / part).move_to(share / day_folder / _name_on_share(file_name))
+
+        with ThreadPoolExecutor() as threads:
+            list(threads.map(name, parts.files(".gz")))
         yield share
 
 

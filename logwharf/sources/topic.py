@@ -13,7 +13,7 @@ SETTINGS_PREFIX = "spark.logwharf.topic."
 _REQUIRED_OPTIONS = ("kafka.bootstrap.servers", "subscribe")
 
 
-def topic_options(spark: SparkSession, records_per_batch: int) -> dict[str, str]:
+def topic_options(spark: SparkSession, records_per_batch: int, seconds: int) -> dict[str, str]:
     """The options of the Kafka source: from the earliest offset and over TLS, unless the settings say otherwise."""
     configured = {
         name.removeprefix(SETTINGS_PREFIX): value
@@ -28,8 +28,9 @@ def topic_options(spark: SparkSession, records_per_batch: int) -> dict[str, str]
         # Lets several tasks share a busy topic partition.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
-    limit = {"maxOffsetsPerTrigger": str(records_per_batch)} if records_per_batch else {}
-    return defaults | limit | configured
+    size = str(records_per_batch)
+    pace = {"minOffsetsPerTrigger": size, "maxOffsetsPerTrigger": size, "maxTriggerDelay": f"{seconds}s"}
+    return defaults | (pace if records_per_batch else {}) | configured
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:
@@ -42,6 +43,7 @@ def as_messages(kafka_records: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic(spark: SparkSession, records_per_batch: int) -> DataFrame:
-    """The messages of the topic as a stream. With ``records_per_batch`` 0, batches have no limit."""
-    return as_messages(spark.readStream.format("kafka").options(**topic_options(spark, records_per_batch)).load())
+def stream_topic(spark: SparkSession, records_per_batch: int, seconds: int) -> DataFrame:
+    """The messages of the topic: a batch once so many are pending (0 for no limit), or after ``seconds``."""
+    options = topic_options(spark, records_per_batch, seconds)
+    return as_messages(spark.readStream.format("kafka").options(**options).load())

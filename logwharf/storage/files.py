@@ -7,11 +7,11 @@ import json
 import re
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from os import PathLike
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +90,18 @@ class Location:
         """The URIs below this folder that match a glob pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus((self / pattern)._path) or []]
 
-    def files(self, pattern: str) -> list[str]:
-        """The paths within this folder of all files, at any depth, whose name matches a glob pattern."""
-        if not self.exists():
-            return []
-        reader = self.spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup="true")
-        return sorted(self.relative(unquote(uri)) for uri in reader.load(self.uri).inputFiles())
+    def files(self, suffix: str) -> Iterator[str]:
+        """The paths within this folder of all files, at any depth, whose name ends so; listed as they are asked for."""
+        statuses = self._fs.listStatusIterator(self._path)
+        while statuses.hasNext():
+            status = statuses.next()
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from (f"{name}/{path}" for path in (self / name).files(suffix))
+            elif name.endswith(suffix):
+                yield name
 
     def relative(self, uri: str) -> str:
         """The path within this folder of something below it."""
@@ -110,6 +116,9 @@ class Location:
         """The bytes in this file or below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._fs.setTimes(self._path, epoch_millis, -1)
+
     def move_to(self, target: Location) -> None:
         """Rename this location to ``target``, which must not exist."""
         self._fs.mkdirs(target._path.getParent())
@@ -158,6 +167,26 @@ class Journal:
         return content
 
 
+class History:
+    """A state that is kept as numbered notes, of which only the latest counts. Finding it lists no folder."""
+
+    def __init__(self, folder: Location, **initial: Any):
+        self._notes = Journal(folder)
+        end = 1
+        while not self._lacks(end - 1):
+            end *= 2
+        self._n_notes = bisect_left(range(end), True, key=self._lacks)
+        self.state = self._notes.read(f"{self._n_notes - 1:09d}") if self._n_notes else initial
+
+    def _lacks(self, number: int) -> bool:
+        return not (self._notes.folder / f"{number:09d}.json").exists()
+
+    def update(self, **changes: Any) -> None:
+        """Change the state in one step. This fails if another writer has changed it in the meantime."""
+        self.state = self._notes.write(f"{self._n_notes:09d}", **self.state | changes)
+        self._n_notes += 1
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may lack one."""
     context = spark.sparkContext
@@ -180,13 +209,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return run_folder(spark).new_child(label)
 
 
-def settled(rows: DataFrame) -> DataFrame:
+def settled(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """``rows`` computed now and written to the shared folder, so that they outlive their inputs and any executor.
 
     Unlike a checkpoint, Parquet lets later steps skip columns and lets Spark see the size before it plans a join.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 

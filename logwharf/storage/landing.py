@@ -1,16 +1,17 @@
 """The landing table and the folders of all-text Parquet files that feed it."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.functions.sql_text import sql_name
 from logwharf.schemas import column_names
 from logwharf.storage.compression import DEFAULT_CODEC, checked_codec
 from logwharf.storage.files import Journal, Location
-from logwharf.storage.tables import ROWS_PER_FILE, Partition, Table, sql_name
+from logwharf.storage.tables import ROWS_PER_FILE, Partition, Table
 
 MINUTE_FOLDERS = ("date", "hour", "minute")
 AFTER_LOAD_ACTIONS = ("keep", "archive", "delete")
@@ -64,12 +65,12 @@ class GrowingTable(Table):
 class LandingTable(GrowingTable):
     """Accepted records as text. Each load is a partition, so repeating a load replaces it instead of doubling it."""
 
-    def load(self, rows: DataFrame) -> None:
-        """Store ``rows`` under the loads named in their ``load_id`` column."""
+    def load(self, rows: DataFrame, loads: Collection[Partition] = ()) -> None:
+        """Store ``rows`` under the loads named in their ``load_id`` column, and empty other ones of ``loads``."""
         self.add_columns(rows.columns)
         as_text = [f"coalesce(string({name}), '') AS {name}" for name in map(sql_name, rows.columns)]
         absent = [f"'' AS {sql_name(name)}" for name in self.columns_missing_from(rows)]
-        self.replace_partitions(rows.selectExpr(*as_text, *absent))
+        self.replace_partitions(rows.selectExpr(*as_text, *absent), loads)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The landed rows. A column that was added after a load reads as ``''`` in that load."""
@@ -115,21 +116,22 @@ class LandingFolder:
         """The columns of all batches so far, which a new batch has to spell in the same way."""
         return self._gained.columns()
 
-    def write_batch(self, name: str, rows: DataFrame) -> None:
-        """Add one batch of a stream exactly once, however often it is replayed under its name.
+    def write_batch(self, name: str, rows: DataFrame) -> list[str]:
+        """Add one batch of a stream exactly once, however often it is replayed, and return the paths of its files.
 
-        The files are finished beside the folder and noted before the first one moves in, so a replay only
-        moves those that are left.
+        Spark's own file sink cannot gain columns. So Spark commits the files beside the folder, they are noted, and
+        then they move in, in parallel. A replay moves only those that are left, and the folder is never listed.
         """
         if note := self._batches.read(name):
-            _move_contents(self._batches.folder / note["draft"], self.location)
-            return
+            _move_files(self._batches.folder / note["draft"], self.location, note["files"])
+            return note["files"]
         self._gained.add(rows.columns)
         draft = self._batches.folder.new_child("draft")
         self._write(rows, draft)
-        self._batches.write(name, draft=draft.name)
-        _move_contents(draft, self.location)
+        files = self._batches.write(name, draft=draft.name, files=list(draft.files(".parquet")))["files"]
+        _move_files(draft, self.location, files)
         draft.discard()
+        return files
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """All files as one table of strings, with ``''`` where a file lacks a column.
@@ -142,13 +144,19 @@ class LandingFolder:
         return self.spark.read.schema(_strings([*columns, *self._folders])).parquet(uri).fillna("")
 
 
-def _move_contents(source: Location, target: Location) -> None:
-    taken = set(target.names())
-    for name in source.names():
-        if name in taken and not name.endswith(".parquet"):
-            _move_contents(source / name, target / name)
-        elif name not in taken:
-            (source / name).move_to(target / name)
+def _in_parallel(act: Callable[[str], None], files: Iterable[str]) -> None:
+    with ThreadPoolExecutor(_FILE_THREADS) as threads:
+        list(threads.map(act, files))
+
+
+def _move_files(source: Location, target: Location, files: Iterable[str]) -> None:
+    """Move files to the same paths in another folder. Those that are gone already are skipped."""
+
+    def move(path: str) -> None:
+        if (source / path).exists():
+            (source / path).move_to(target / path)
+
+    _in_parallel(move, files)
 
 
 @dataclass(frozen=True)
@@ -172,14 +180,7 @@ class AfterLoad:
 
     def apply(self, folder: Location, files: Iterable[str]) -> None:
         """Clear loaded files, given by their paths within ``folder``. Those that are gone already are skipped."""
-
-        def clear(path: str) -> None:
-            file = folder / path
-            if self.action == "delete":
-                file.discard()
-            elif file.exists():
-                file.move_to(self.archive / path)
-
-        if self.action != "keep":
-            with ThreadPoolExecutor(_FILE_THREADS) as threads:
-                list(threads.map(clear, files))
+        if self.action == "delete":
+            _in_parallel(lambda path: (folder / path).discard(), files)
+        elif self.action == "archive":
+            _move_files(folder, self.archive, files)

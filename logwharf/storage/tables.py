@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.functions.sql_text import sql_name, sql_text
 from logwharf.storage.compression import DEFAULT_CODEC
 from logwharf.storage.files import Journal, Location
 
@@ -30,14 +31,9 @@ def _values_of_folder(folder: str) -> list[Partition]:
     return [{_NULL_FOLDER: None, _EMPTY: ""}.get(value, value.replace(_NUL, "\0")) for value in values]
 
 
-def sql_name(name: str) -> str:
-    """``name`` as a quoted Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_text(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _value_sql(column: str) -> str:
+    """The value that a partition column stands for."""
+    return f"if({column} = '{_EMPTY}', '', replace({column}, '{_NUL}', char(0)))"
 
 
 def _partition_clause(values: Mapping[str, Partition]) -> str:
@@ -126,12 +122,15 @@ class Table:
         rows = self.spark.table(self.name)
         if partitions is not None:
             rows = rows.where(one_of(self.partitioned_by[0], [_folder_value(value) for value in partitions]))
-        return rows.withColumns(
-            {
-                name: F.when(F.col(name) == _EMPTY, "").otherwise(F.replace(name, F.lit(_NUL), F.lit("\0")))
-                for name in self.partitioned_by
-            }
-        )
+        return rows.withColumns({name: F.expr(_value_sql(name)) for name in self.partitioned_by})
+
+    def select_sql(self, folders: Collection[Sequence[Partition]]) -> str:
+        """A query for the rows of some folders, each given by its values of all partition columns."""
+        columns = (f"{_value_sql(name)} AS {name}" if name in self.partitioned_by else name for name in self.columns)
+        path = " || '/' || ".join(f"coalesce({name}, '{_NULL_FOLDER}')" for name in self.partitioned_by)
+        paths = ("/".join(_folder_value(value) or _NULL_FOLDER for value in values) for values in folders)
+        is_wanted = f"{path} IN ({', '.join(map(sql_text, paths))})" if folders else "false"
+        return f"SELECT {', '.join(columns)} FROM {self.name} WHERE {is_wanted}"
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any existing file."""

@@ -11,10 +11,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from logwharf import schemas
+from logwharf.functions.sql_text import sql_name, sql_text
 from logwharf.storage.compression import DEFAULT_CODEC, checked_codec
 from logwharf.storage.files import RUN_ID, Journal, Location, run_folder, scratch_folder
 from logwharf.storage.landing import LandingTable
-from logwharf.storage.tables import ROWS_PER_FILE, Table, sql_name, sql_text
+from logwharf.storage.tables import ROWS_PER_FILE, Table
 
 _SCRATCH_DATABASES = f"logwharf_{RUN_ID.hex}_"
 
@@ -94,6 +95,11 @@ class Warehouse:
         """One row per export file that was ingested, with its line counts."""
         return self.table("export_ledger", schemas.EXPORT_LEDGER, ["load_id"])
 
+    @cached_property
+    def export_states(self) -> Table:
+        """One row per state of an export file that the watcher of the share has read."""
+        return self.table("export_states", schemas.EXPORT_STATES, ["load_id"])
+
     @cached_property
     def staging(self) -> Table:
         """The payload texts that steps 3 and 4 read."""

@@ -9,76 +9,77 @@ from logwharf.functions.evaluation import once
 from logwharf.functions.times import instant, slot_start
 from logwharf.operators.app_records import app_records
 from logwharf.operators.events import best_copy, with_event_keys
-from logwharf.plans.incremental import IncrementalTable, KeyedIncrementalTable
 from logwharf.schemas import EVENT_KEY, SESSION_STOP
+from logwharf.storage.live_tables import LiveTable
 
 
-class FirstReceivedEvents(IncrementalTable):
+class FirstReceivedEvents(LiveTable):
     """The copy of each event, of any name, that the server received first, with the number of copies seen."""
 
     name = "first_received_events"
-    schema = """
-        tarih string, customerid string, eventid string, line_id bigint, received_at bigint,
-        eventdisplayname string, n_copies bigint
+    stored = """
+        customerid string, eventid string, received_ms bigint, log_text string, line_id bigint, eventdisplayname string,
+        n_copies bigint, tarih string
     """
     partition = "tarih"
+    view = """
+        SELECT tarih, customerid, eventid, best.line_id, best.received_ms AS received_at, best.eventdisplayname,
+            n_copies
+        FROM (
+            SELECT tarih, customerid, eventid, sum(n_copies) AS n_copies,
+                min(struct(received_ms IS NULL, received_ms, log_text, line_id, eventdisplayname)) AS best
+            FROM runs GROUP BY ALL
+        )
+    """
 
     def condense(self, delivery: DataFrame) -> DataFrame:
         events = with_event_keys(delivery).where(F.col("customerid").isNotNull())
-        return self._best_copies(events.withColumn("n_copies", F.lit(1)))
-
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        return self._best_copies(evidence).withColumnRenamed("received_ms", "received_at")
+        return self.merge(events.withColumn("n_copies", F.lit(1)))
 
-    @staticmethod
-    def _best_copies(copies: DataFrame) -> DataFrame:
+    def merge(self, runs: DataFrame) -> DataFrame:
         return (
-            copies.groupBy(*EVENT_KEY)
+            runs.groupBy(*EVENT_KEY)
             .agg(best_copy("eventdisplayname").alias("best"), F.sum("n_copies").alias("n_copies"))
             .select(*EVENT_KEY, "best.*", "n_copies")
+            .drop("never_received")
         )
 
 
-class SessionTotals(KeyedIncrementalTable):
+class SessionTotals(LiveTable):
     """Totals per app session. A session is never final: events that come after its stop still count."""
 
     name = "session_totals"
-    schema = """
-        customerid string, session_id string, n_events bigint, n_screens bigint, first_event timestamp_ntz,
+    stored = """
+        customerid string, cs_sessionid string, eventid string, atr_viewid string, first_event timestamp_ntz,
         last_event timestamp_ntz, is_closed boolean
     """
-    key = ("customerid", "session_id")
+    view = """
+        SELECT customerid, cs_sessionid AS session_id, count(DISTINCT eventid) AS n_events,
+            count(DISTINCT atr_viewid) AS n_screens, min(first_event) AS first_event, max(last_event) AS last_event,
+            any(is_closed) AS is_closed
+        FROM runs GROUP BY ALL
+    """
 
     def condense(self, delivery: DataFrame) -> DataFrame:
         fields = ("customerid", "cs_sessionid", "eventid", "atr_viewid", "clientcreationdate", "eventdisplayname")
-        return (
-            app_records(delivery, *fields, text="log_text")
-            .dropna(subset=["customerid", "cs_sessionid"])
-            .withColumn("time", instant(F.col("clientcreationdate")))
-            .groupBy("customerid", F.col("cs_sessionid").alias("session_id"), "eventid", "atr_viewid")
-            .agg(
-                F.min("time").alias("first_event"),
-                F.max("time").alias("last_event"),
-                F.bool_or(F.col("eventdisplayname").eqNullSafe(SESSION_STOP)).alias("is_closed"),
-            )
-        )
+        time, is_stop = instant(F.col("clientcreationdate")), F.col("eventdisplayname").eqNullSafe(SESSION_STOP)
+        records = app_records(delivery, *fields, text="log_text").dropna(subset=["customerid", "cs_sessionid"])
+        return self.merge(records.withColumns({"first_event": time, "last_event": time, "is_closed": is_stop}))
 
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        return evidence.groupBy(self.partition, *self.key).agg(
-            F.count_distinct("eventid").alias("n_events"),
-            F.count_distinct("atr_viewid").alias("n_screens"),
+    def merge(self, runs: DataFrame) -> DataFrame:
+        return runs.groupBy("customerid", "cs_sessionid", "eventid", "atr_viewid").agg(
             F.min("first_event").alias("first_event"),
             F.max("last_event").alias("last_event"),
             F.bool_or("is_closed").alias("is_closed"),
         )
 
 
-class MinuteVolumes(IncrementalTable):
+class MinuteVolumes(LiveTable):
     """Records per app and event minute, and how many of them were delivered on a later day."""
 
     name = "minute_volumes"
-    schema = "app_id string, event_minute timestamp_ntz, n_records bigint, n_late bigint"
-    partition = "event_day"
+    stored = "app_id string, event_minute timestamp_ntz, n_records bigint, n_late bigint"
+    view = "SELECT app_id, event_minute, sum(n_records) AS n_records, sum(n_late) AS n_late FROM runs GROUP BY ALL"
 
     def condense(self, delivery: DataFrame) -> DataFrame:
         time = F.col("time")
@@ -88,9 +89,8 @@ class MinuteVolumes(IncrementalTable):
             .where(time.isNotNull())
             .groupBy("app_id", slot_start(time, timedelta(minutes=1)).alias("event_minute"))
             .agg(F.count("*").alias("n_records"), F.count_if(F.col("folder_day") > time.cast("date")).alias("n_late"))
-            .withColumn(self.partition, F.col("event_minute").cast("date").cast("string"))
         )
 
-    def summarise(self, evidence: DataFrame) -> DataFrame:
+    def merge(self, runs: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("n_records", "n_late")]
-        return evidence.groupBy(self.partition, "app_id", "event_minute").agg(*sums)
+        return runs.groupBy("app_id", "event_minute").agg(*sums)

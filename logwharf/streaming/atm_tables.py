@@ -1,44 +1,56 @@
 """Tables that follow the ATM topic. Transaction times decide, never the order in which messages arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.functions.times import seconds_text, span
 from logwharf.operators.envelopes import FAILURES, REQUESTED, RESULTS, inner_records
-from logwharf.operators.joins import join_summary
-from logwharf.plans.incremental import IncrementalTable, KeyedIncrementalTable
-from logwharf.schemas import MESSAGE_KEY
+from logwharf.storage.live_tables import LiveTable
+
+
+class _OfDistinctRows(LiveTable):
+    """A message may be read again in a later delivery, and then says nothing new."""
+
+    def merge(self, runs: DataFrame) -> DataFrame:
+        return runs.distinct()
 
 
-class LatestStatus(KeyedIncrementalTable):
+class LatestStatus(_OfDistinctRows):
     """Each transaction's latest status. A message without a readable time counts as the oldest."""
 
     name = "atm_latest_status"
-    schema = "transaction_id string, status string, terminal_id string, status_time timestamp_ntz, n_messages bigint"
-    key = ("transaction_id",)
+    stored = """
+        partition_no bigint, offset_no bigint, transaction_id string, status string, terminal_id string,
+        transaction_time timestamp_ntz
+    """
+    view = """
+        SELECT transaction_id, latest.status, latest.terminal_id, latest.transaction_time AS status_time, n_messages
+        FROM (
+            SELECT transaction_id, count(DISTINCT partition_no, offset_no) AS n_messages,
+                max(struct(transaction_time, partition_no, offset_no, status, terminal_id)) AS latest
+            FROM runs GROUP BY ALL
+        )
+    """
 
     def condense(self, delivery: DataFrame) -> DataFrame:
         messages = inner_records(delivery, "transaction_id", "status", "terminal_id")
         return messages.where(F.col("transaction_id").isNotNull()).distinct()
 
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        message = F.struct(F.col("transaction_time").alias("status_time"), *MESSAGE_KEY, "status", "terminal_id")
-        return (
-            evidence.groupBy(self.partition, *self.key)
-            .agg(F.max(message).alias("latest"), F.count_distinct(*MESSAGE_KEY).alias("n_messages"))
-            .select(self.partition, *self.key, "latest.*", "n_messages")
-        )
-
 
-class UnansweredRequests(KeyedIncrementalTable):
-    """Transactions whose request has no result in time. A result that arrives late but was timely clears its row."""
+class UnansweredRequests(_OfDistinctRows):
+    """Transactions whose request has no result in two minutes. One that arrives late but was timely clears its row."""
 
     name = "atm_unanswered_requests"
-    schema = "transaction_id string, requested_at timestamp_ntz, result_at timestamp_ntz"
-    key = ("transaction_id",)
-    patience = timedelta(minutes=2)
+    stored = "transaction_id string, transaction_time timestamp_ntz, is_request boolean"
+    view = """
+        SELECT transaction_id, requested_at,
+            min(transaction_time) FILTER (WHERE NOT is_request AND transaction_time >= requested_at) AS result_at
+        FROM runs JOIN (
+            SELECT transaction_id AS requested, min(transaction_time) AS requested_at
+            FROM runs WHERE is_request GROUP BY ALL
+        ) ON transaction_id <=> requested
+        GROUP BY transaction_id, requested_at
+        HAVING result_at IS NULL OR result_at > requested_at + INTERVAL 2 MINUTES
+    """
 
     def condense(self, delivery: DataFrame) -> DataFrame:
         return (
@@ -49,41 +61,18 @@ class UnansweredRequests(KeyedIncrementalTable):
             .distinct()
         )
 
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        time, requested_at, result_at = F.col("transaction_time"), F.col("requested_at"), F.col("result_at")
-        requests = evidence.where("is_request").groupBy(*self.key).agg(F.min(time).alias("requested_at"))
-        return (
-            join_summary(evidence, requests, self.key, "inner")
-            .groupBy(self.partition, *self.key, "requested_at")
-            .agg(F.min(F.when(~F.col("is_request") & (time >= requested_at), time)).alias("result_at"))
-            .where(result_at.isNull() | (result_at > requested_at + span(self.patience)))
-        )
 
-
-class FailureRates(IncrementalTable):
+class FailureRates(_OfDistinctRows):
     """The share of declined and failed results per region, in quarter-hours that start every five minutes."""
 
     name = "atm_failure_rates"
-    schema = "period_start timestamp_ntz, region string, n_results bigint, n_failed bigint, failure_rate double"
-    partition = "period_hour"
+    stored = "partition_no bigint, offset_no bigint, region string, status string, transaction_time timestamp_ntz"
+    view = f"""
+        SELECT window.start AS period_start, region, count(*) AS n_results, count_if(status IN {FAILURES}) AS n_failed,
+            count_if(status IN {FAILURES}) / count(*) AS failure_rate
+        FROM (SELECT DISTINCT * FROM runs)
+        GROUP BY window(transaction_time, '15 minutes', '5 minutes'), region
+    """
 
     def condense(self, delivery: DataFrame) -> DataFrame:
-        results = inner_records(delivery, "region", "status").where(F.col("status").isin(*RESULTS)).distinct()
-        period = F.window("transaction_time", "15 minutes", "5 minutes")
-        in_periods = results.select(
-            *MESSAGE_KEY,
-            "region",
-            F.col("status").isin(*FAILURES).alias("has_failed"),
-            period["start"].alias("period_start"),
-        )
-        hour = F.translate(F.substring(seconds_text(F.col("period_start")), 1, 13), " ", "T")
-        return in_periods.withColumn(self.partition, hour)
-
-    def summarise(self, evidence: DataFrame) -> DataFrame:
-        # A message may have been read again in a later delivery.
-        messages = evidence.drop("delivery_id").distinct()
-        return (
-            messages.groupBy(self.partition, "period_start", "region")
-            .agg(F.count("*").alias("n_results"), F.count_if("has_failed").alias("n_failed"))
-            .withColumn("failure_rate", F.col("n_failed") / F.col("n_results"))
-        )
+        return inner_records(delivery, "region", "status").where(F.col("status").isin(*RESULTS)).distinct()

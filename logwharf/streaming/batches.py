@@ -1,7 +1,7 @@
 """How streams are paced, started and stopped."""
 
 import threading
-import time
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
@@ -11,26 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logwharf.functions.times import utc_now
-from logwharf.plans.incremental import IncrementalTable
 from logwharf.storage.files import Journal, Location
+from logwharf.storage.live_tables import LiveTable
 
 # The arguments of Spark's ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
 _POLL_SECONDS = 1
+# A stopped query does not wait for its Python handler, so the next one on the same checkpoint has to.
+_BATCH_IN_HAND: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
 @dataclass(frozen=True)
 class Pace:
     """A batch once about ``records`` records are pending, and after ``seconds`` at the latest; 0 records is no limit.
 
-    It is the source that cuts the batches, so it has to be opened with the same ``records``.
+    It is the source that cuts the batches, so it has to be opened with the same pace. Spark's file source
+    cannot wait for a batch to fill, and hands on what it finds at each look.
     """
 
     records: int = 10_000
     seconds: int = 1020
 
+    @property
+    def trigger(self) -> Trigger:
+        """With limited batches, the source is asked often: one batch per interval would fall behind heavy traffic."""
+        return {"processingTime": f"{_POLL_SECONDS if self.records else self.seconds} seconds"}
+
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: Location, trigger: Trigger
@@ -43,43 +51,27 @@ def start_batches(
     journal = Journal(checkpoint)
     note = journal.read("stream") or journal.write("stream", begun=f"{utc_now():%Y%m%d%H%M%S%f}")
     mark = f"{checkpoint.name}_{note['begun']}"
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{mark}_{number:09d}"))
-        .option("checkpointLocation", checkpoint.uri)
-        .trigger(**trigger)
-        .start()
-    )
 
+    def handle_alone(batch: DataFrame, number: int) -> None:
+        with _BATCH_IN_HAND[checkpoint.uri]:
+            handle(batch, f"{mark}_{number:09d}")
+
+    writer = stream.writeStream.foreachBatch(handle_alone).option("checkpointLocation", checkpoint.uri)
+    return writer.trigger(**trigger).start()
 
-def keep_current(table: IncrementalTable, stream: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+
+def keep_current(table: LiveTable, stream: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Upsert each batch of ``stream`` into ``table``, which this stream must have fed from its first row on."""
     checkpoint = table.warehouse.checkpoint(table.name)
-    if not checkpoint.exists() and table.table.partitions():
-        raise ValueError(f"{table.name} has rows from elsewhere, which a new stream would overwrite or count again")
+    if not checkpoint.exists() and table.last_delivery:
+        raise ValueError(f"{table.name} has rows from elsewhere, which a new stream would count again")
     return start_batches(stream, table.apply, checkpoint, trigger)
 
 
-def _keep_catching_up(stop: threading.Event, start: Callable[[Trigger], StreamingQuery], longest_wait: float) -> None:
-    """Take all that is pending, again and again, and the sooner the more batches had piled up.
-
-    A timed trigger would take only one limited batch per interval, and fall behind any heavier traffic.
-    """
-    interval = longest_wait
-    while not stop.is_set():
-        started = time.monotonic()
-        query = start(CATCH_UP)
-        query.awaitTermination()
-        n_batches = len(query.recentProgress)
-        interval = max(interval / n_batches, _POLL_SECONDS) if n_batches > 1 else min(2 * interval, longest_wait)
-        stop.wait(started + interval - time.monotonic())
-
-
 def run_until(stop: threading.Event, start: Callable[[Trigger], StreamingQuery], pace: Pace = Pace()) -> None:
     """Run the stream that ``start`` begins until it fails or ``stop`` is set; what is pending then still lands."""
-    if pace.records:
-        _keep_catching_up(stop, start, pace.seconds)
-    else:
-        query = start({"processingTime": f"{pace.seconds} seconds"})
+    if not stop.is_set():
+        query = start(pace.trigger)
         while query.isActive and not stop.is_set():
             query.awaitTermination(_POLL_SECONDS)
         query.stop()

@@ -19,6 +19,7 @@ from logwharf.storage.files import cached
 from logwharf.storage.landing import LandingFolder
 from logwharf.storage.warehouse import Warehouse
 from logwharf.streaming.batches import CATCH_UP, Trigger, start_batches
+from logwharf.streaming.loader import load_files
 
 log = logging.getLogger(__name__)
 
@@ -69,16 +70,20 @@ def land_atm_messages(
     *,
     ingest_time: datetime | None = None,
     lenient: bool = False,
+    load: bool = False,
 ) -> StreamingQuery:
     """Write each batch of the ATM topic to ``folder`` as all-text Parquet, and quarantine what it rejects.
 
-    ``source_id`` and ``source_position`` hold a row's topic partition and offset.
+    ``source_id`` and ``source_position`` hold a row's topic partition and offset. With ``load``, a batch's files
+    are also appended to the landing table before the next batch begins, and are kept.
     """
 
     def store(arrivals: DataFrame, load_id: str) -> None:
         # The files are bound for the landing table, so its spelling of the columns counts too.
         known = [*warehouse.landing.columns, *folder.columns()]
-        folder.write_batch(load_id, as_landing_rows(arrivals.drop("load_id"), known))
+        files = folder.write_batch(load_id, as_landing_rows(arrivals.drop("load_id"), known))
+        if load:
+            load_files(warehouse, folder.location, files, load_id)
 
     admitted = admit_atm_messages(_with_ingest_time(messages, ingest_time), lenient=lenient)
     return _start_landing(warehouse, slimmed(admitted), store, "atm_topic", trigger)

@@ -2,14 +2,18 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logwharf.functions.times import utc_now
 from logwharf.operators.all_text import minute_columns
+from logwharf.schemas import QUARANTINE
 from logwharf.sources.folders import watch_files
-from logwharf.storage.files import Journal, Location
+from logwharf.storage.files import History, Location
 from logwharf.storage.landing import MINUTE_FOLDERS, AfterLoad, read_landed_files
 from logwharf.storage.warehouse import Warehouse
 from logwharf.streaming.batches import CATCH_UP, Trigger, start_batches
@@ -17,6 +21,43 @@ from logwharf.streaming.batches import CATCH_UP, Trigger, start_batches
 log = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
+# The error condition with which Spark blames a file, and not the cluster.
+_FILE_ERROR = "FAILED_READ_FILE"
+
+
+def load_files(warehouse: Warehouse, folder: Location, files: Sequence[str], load_id: str) -> None:
+    """Make landed files, given by their paths within ``folder``, one load of the landing table."""
+    rows = read_landed_files(folder, files).drop(*MINUTE_FOLDERS).withColumn("load_id", F.lit(load_id))
+    time = F.col("timestamp_str") if "timestamp_str" in rows.columns else F.lit("")
+    warehouse.landing.load(rows.select("*", *minute_columns(time)))
+
+
+def _unreadable(folder: Location, files: Sequence[str]) -> list[str]:
+    """Those of ``files`` that cannot be read to their end, found by halving."""
+    try:
+        read_landed_files(folder, files).write.format("noop").mode("overwrite").save()
+    except Py4JJavaError as error:
+        if _FILE_ERROR not in str(error):
+            raise
+        half = len(files) // 2
+        return _unreadable(folder, files[:half]) + _unreadable(folder, files[half:]) if half else list(files)
+    return []
+
+
+def _load_readable(warehouse: Warehouse, folder: Location, files: Sequence[str], load_id: str) -> list[str]:
+    """Load the files that can be read. The others are listed in the quarantine and returned."""
+    try:
+        load_files(warehouse, folder, files, load_id)
+        return []
+    except Py4JJavaError as error:
+        if _FILE_ERROR not in str(error):
+            raise
+    bad = _unreadable(folder, files)
+    if good := sorted(set(files) - set(bad)):
+        load_files(warehouse, folder, good, load_id)
+    entries = [(path, None, "unreadable_file", None, utc_now(), load_id) for path in bad]
+    warehouse.quarantine.replace_partitions(warehouse.spark.createDataFrame(entries, QUARANTINE))
+    return bad
 
 
 def load_folder(
@@ -29,20 +70,23 @@ def load_folder(
     """Watch ``folder`` and its subfolders, and append each new file to the landing table.
 
     The stream carries only the files' names, at most ``files_per_batch`` at a time, because a stream's schema is
-    fixed while files may bring new columns. A file is cleared only after its load is noted as done.
+    fixed while files may bring new columns. A file is cleared only after its load is noted as done. One that cannot
+    be read stays where it is and holds up no other; once its length has changed, the next batch tries it again.
     """
     after.check(folder)
     checkpoint = warehouse.checkpoint(f"files_{hashlib.sha256(folder.uri.encode()).hexdigest()[:8]}")
-    loaded = Journal(checkpoint / "loaded")
+    history = History(checkpoint / "loads", load_id=None, loaded=[], bad_lengths={})
 
     def handle(batch: DataFrame, load_id: str) -> None:
-        files = [folder.relative(row["path"]) for row in batch.collect()]
-        if files and not loaded.read(load_id):
-            rows = read_landed_files(folder, files).drop(*MINUTE_FOLDERS).withColumn("load_id", F.lit(load_id))
-            warehouse.landing.load(rows.select("*", *minute_columns(F.col("timestamp_str"))))
-            loaded.write(load_id, n_files=len(files))
-            log.info("%s: %d files loaded", load_id, len(files))
-        after.apply(folder, files)
+        if history.state["load_id"] != load_id:
+            waiting = {path: size for path, size in history.state["bad_lengths"].items() if (folder / path).exists()}
+            unchanged = {path: size for path, size in waiting.items() if (folder / path).size() == size}
+            files = [*(folder.relative(row["path"]) for row in batch.collect()), *waiting.keys() - unchanged.keys()]
+            bad = _load_readable(warehouse, folder, files, load_id) if files else []
+            lengths = unchanged | {path: (folder / path).size() for path in bad}
+            history.update(load_id=load_id, loaded=sorted(set(files) - set(bad)), bad_lengths=lengths)
+            log.info("%s: %d files loaded, %d unreadable", load_id, len(files) - len(bad), len(bad))
+        after.apply(folder, history.state["loaded"])
 
     names = watch_files(folder.create(), "*.parquet", maxFilesPerTrigger=files_per_batch).select("path")
     return start_batches(names, handle, checkpoint, trigger)

@@ -1,7 +1,8 @@
 """The streaming jobs, run on a folder of archived datasets.
 
-Each function replays a whole dataset as a stream of several batches into a scratch warehouse, waits until the
-job has caught up, and returns the table that it leaves.
+Each function replays a whole dataset as a stream into a scratch warehouse, waits until the job has caught up, and
+returns the table that it leaves. ``pace`` sets the size of the batches. A replay has all its rows pending from the
+start, so it never has to wait for the interval.
 """
 
 from datetime import datetime
@@ -9,35 +10,54 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwharf.functions.times import moment
 from logwharf.operators.all_text import key_columns
-from logwharf.plans.incremental import IncrementalTable, StructuredEvents, TextCounts
-from logwharf.schemas import HEADLINE_COLUMNS
+from logwharf.operators.joins import join_summary
+from logwharf.plans.incremental import PublishedTable, StructuredEvents, TextCounts
+from logwharf.schemas import HEADLINE_COLUMNS, MESSAGE_KEY
 from logwharf.sources import archive
-from logwharf.sources.replay import replay_as_landed_files, replay_as_stream
+from logwharf.sources.replay import replay_as_feed, replay_as_landed_files, replay_as_uploads
+from logwharf.storage.files import settled
 from logwharf.storage.landing import MINUTE_FOLDERS, AfterLoad, LandingFolder
+from logwharf.storage.live_tables import LiveTable
 from logwharf.storage.warehouse import Warehouse
 from logwharf.streaming.app_tables import FirstReceivedEvents, MinuteVolumes, SessionTotals
 from logwharf.streaming.atm_tables import FailureRates, LatestStatus, UnansweredRequests
-from logwharf.streaming.batches import keep_current
+from logwharf.streaming.batches import CATCH_UP, Pace, keep_current, start_batches
 from logwharf.streaming.ingest import land_app_lines, land_atm_messages
 from logwharf.streaming.loader import load_folder
+from logwharf.streaming.uploads import land_states
 
 
 def ingest_app_stream(
-    spark: SparkSession, data_dir: str, *, ingest_time: datetime = archive.EXPORTS_INGEST_TIME
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), ingest_time: datetime = archive.EXPORTS_INGEST_TIME
 ) -> DataFrame:
     """The landing table after the export lines of all apps have arrived."""
     warehouse = Warehouse.scratch(spark, "app-stream")
-    with replay_as_stream(spark, data_dir, "app_log_lines") as lines:
-        land_app_lines(warehouse, lines, ingest_time=ingest_time).awaitTermination()
+    with replay_as_feed(archive.read_dataset(spark, data_dir, "app_log_lines"), pace.records) as lines:
+        land_app_lines(warehouse, lines.stream, ingest_time=ingest_time).awaitTermination()
     line_id = F.col("source_position").cast("bigint").alias("line_id")
     return warehouse.landing.read().select(line_id, "app_id", "date", "timestamp_str", "parsed_message")
 
 
-def _land_topic(warehouse: Warehouse, data_dir: str, ingest_time: datetime, *, by_minute: bool) -> LandingFolder:
+def stream_gzip_exports(
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), ingest_time: datetime = datetime(2025, 3, 24, 3)
+) -> DataFrame:
+    """The landing table after export files have been seen half uploaded, finished, grown and sent again."""
+    warehouse = Warehouse.scratch(spark, "uploads")
+
+    def handle(batch: DataFrame, _: str) -> None:
+        land_states(warehouse, batch, ingest_time=ingest_time)
+
+    with replay_as_uploads(archive.app_file_states(spark, data_dir), pace.records) as states:
+        start_batches(states, handle, warehouse.checkpoint("uploads"), CATCH_UP).awaitTermination()
+    return warehouse.landing.read().selectExpr("source_id AS file_path", "timestamp", *MINUTE_FOLDERS, "parsed_message")
+
+
+def _land_topic(warehouse: Warehouse, data_dir: str, pace: Pace, time: datetime, *, by_minute: bool) -> LandingFolder:
     folder = LandingFolder(warehouse.root / "atm_files", by_minute=by_minute)
-    with replay_as_stream(warehouse.spark, data_dir, "atm_messages") as messages:
-        land_atm_messages(warehouse, messages, folder, ingest_time=ingest_time).awaitTermination()
+    with replay_as_feed(archive.read_dataset(warehouse.spark, data_dir, "atm_messages"), pace.records) as messages:
+        land_atm_messages(warehouse, messages.stream, folder, ingest_time=time).awaitTermination()
     return folder
 
 
@@ -49,28 +69,53 @@ def _message_key() -> list[Column]:
 
 
 def ingest_atm_stream(
-    spark: SparkSession, data_dir: str, *, ingest_time: datetime = archive.TOPIC_INGEST_TIME
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), ingest_time: datetime = archive.TOPIC_INGEST_TIME
 ) -> DataFrame:
     """The rows in the minute folders after the ATM topic has been consumed."""
     warehouse = Warehouse.scratch(spark, "atm-stream")
-    folder = _land_topic(warehouse, data_dir, ingest_time, by_minute=True)
+    folder = _land_topic(warehouse, data_dir, pace, ingest_time, by_minute=True)
     landed = folder.read(folder.columns() or warehouse.landing.columns)
     level = key_columns(landed, "level")
     return landed.select(*_message_key(), *MINUTE_FOLDERS, "timestamp_str", *level, "parsed_message")
 
 
 def ingest_atm_to_table(
-    spark: SparkSession, data_dir: str, *, ingest_time: datetime = archive.TOPIC_INGEST_TIME
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), ingest_time: datetime = archive.TOPIC_INGEST_TIME
 ) -> DataFrame:
     """The landing table after the ATM topic has been written to a flat folder, whose files are loaded and kept."""
     warehouse = Warehouse.scratch(spark, "atm-table")
-    folder = _land_topic(warehouse, data_dir, ingest_time, by_minute=False)
+    folder = _land_topic(warehouse, data_dir, pace, ingest_time, by_minute=False)
     load_folder(warehouse, folder.location, AfterLoad("keep")).awaitTermination()
     landed = warehouse.landing.read()
     envelope = key_columns(landed, "level", "agentBuild", "message", "host", "tags")
     return landed.select(*_message_key(), "timestamp_str", "at_timestamp_str", "parsed_message", *envelope)
 
 
+def stream_atm_write_and_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pace: Pace = Pace(),
+    ingest_time: datetime = archive.TOPIC_INGEST_TIME,
+    read_at: datetime = datetime(2025, 3, 21, 23),
+) -> DataFrame:
+    """The landing table of one consumer that writes and loads each batch, and what a reader saw while it ran."""
+    warehouse = Warehouse.scratch(spark, "atm-consumer")
+    folder = LandingFolder(warehouse.root / "atm_files", by_minute=False)
+    messages, is_early = archive.read_dataset(spark, data_dir, "atm_messages"), F.col("broker_time") < moment(read_at)
+    with replay_as_feed(messages.where(is_early), pace.records) as topic:
+        consumer = land_atm_messages(warehouse, topic.stream, folder, pace.trigger, ingest_time=ingest_time, load=True)
+        try:
+            consumer.processAllAvailable()
+            seen = settled(warehouse.landing.read().select(*_message_key(), F.lit(True).alias("seen_early")).distinct())
+            topic.send(messages.where(~is_early))
+            consumer.processAllAvailable()
+        finally:
+            consumer.stop()
+    landed = warehouse.landing.read().select(*_message_key(), "timestamp", "timestamp_str", "parsed_message")
+    return join_summary(landed, seen, MESSAGE_KEY).fillna({"seen_early": False})
+
+
 def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, payloads and time range of each landed file, as counted in the table that it was loaded into."""
     warehouse = Warehouse.scratch(spark, "loader")
@@ -89,48 +134,51 @@ def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _after_replay(spark: SparkSession, data_dir: str, dataset: str, kind: type[IncrementalTable]) -> DataFrame:
+def _after_replay(spark: SparkSession, data_dir: str, dataset: str, kind: type[LiveTable], pace: Pace) -> DataFrame:
     table = kind(Warehouse.scratch(spark, kind.name))
-    with replay_as_stream(spark, data_dir, dataset) as stream:
-        keep_current(table, stream.withColumnRenamed("line", "log_text")).awaitTermination()
-    return table.read()
+    with replay_as_feed(archive.read_dataset(spark, data_dir, dataset), pace.records) as feed:
+        keep_current(table, feed.stream.withColumnRenamed("line", "log_text")).awaitTermination()
+    if not isinstance(table, PublishedTable):
+        return table.read()
+    table.publish()
+    return table.plain.read()
 
 
-def stream_day_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_text_counts(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """The count table, kept current as export lines arrive."""
-    return _after_replay(spark, data_dir, "app_log_lines", TextCounts)
+    return _after_replay(spark, data_dir, "app_log_lines", TextCounts, pace)
 
 
-def stream_structured_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_structured_events(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """The structured table, kept current as export lines arrive and overturn earlier rows."""
-    return _after_replay(spark, data_dir, "app_log_lines", StructuredEvents).select(*HEADLINE_COLUMNS)
+    return _after_replay(spark, data_dir, "app_log_lines", StructuredEvents, pace).select(*HEADLINE_COLUMNS)
 
 
-def stream_first_received(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_received(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """The first received copy of every event of any name, whichever copy was delivered first."""
-    return _after_replay(spark, data_dir, "app_log_lines", FirstReceivedEvents)
+    return _after_replay(spark, data_dir, "app_log_lines", FirstReceivedEvents, pace)
 
 
-def stream_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_totals(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """Events, screens and time span of every app session, closed or not."""
-    return _after_replay(spark, data_dir, "app_log_lines", SessionTotals)
+    return _after_replay(spark, data_dir, "app_log_lines", SessionTotals, pace)
 
 
-def stream_minute_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_volumes(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """Records and late records per app and event minute."""
-    return _after_replay(spark, data_dir, "app_log_lines", MinuteVolumes)
+    return _after_replay(spark, data_dir, "app_log_lines", MinuteVolumes, pace)
 
 
-def stream_atm_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_atm_latest_status(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """The latest status of every ATM transaction."""
-    return _after_replay(spark, data_dir, "atm_messages", LatestStatus)
+    return _after_replay(spark, data_dir, "atm_messages", LatestStatus, pace)
 
 
-def stream_atm_unanswered(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_atm_unanswered(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """The ATM transactions whose request got no result within two minutes."""
-    return _after_replay(spark, data_dir, "atm_messages", UnansweredRequests)
+    return _after_replay(spark, data_dir, "atm_messages", UnansweredRequests, pace)
 
 
-def stream_atm_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_atm_failure_rates(spark: SparkSession, data_dir: str, *, pace: Pace = Pace()) -> DataFrame:
     """The failure rate of ATM transactions per region and sliding quarter-hour."""
-    return _after_replay(spark, data_dir, "atm_messages", FailureRates)
+    return _after_replay(spark, data_dir, "atm_messages", FailureRates, pace)

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory):
     """Folders of datasets by name: two samples, one made of odd rows and one without any row."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.01"),

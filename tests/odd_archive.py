@@ -165,6 +165,17 @@ def _app_log_files(rng):
     return [(f"{at}/{name}", datetime(2025, 3, 20), content) for at in folders for name, content in contents.items()]
 
 
+def _app_log_uploads(rng):
+    """States of a few paths: grown, rewritten, cut off and repeated, with tied times."""
+    lines = [_app_line(rng) for _ in range(30)]
+    states = []
+    for name in rng.choices(["whole.gz", "cut.gz", "new.gz", "other.gz", "new.gz.tmp"], k=40):
+        content = gzip.compress("".join(f"{line}\n" for line in rng.choices(lines, k=rng.randrange(25))).encode())
+        path = f"appId=RETAIL01/year=2025/month=03/day=17/{name}"
+        states.append((path, datetime(2025, 3, rng.randrange(18, 23)), content[: rng.choice([None, None, 0, -9])]))
+    return _with_repeats(rng, states)
+
+
 def _atm_value(rng):
     moment = datetime(2025, 3, 9, 1, 56) + timedelta(minutes=rng.randrange(12), milliseconds=rng.choice([0, 0, 1]))
     times = [moment.isoformat()] * 100 + ODD_TIMES
@@ -275,6 +286,7 @@ def datasets(seed=1):
         "buffer_dumps": _buffer_dumps(rng),
         "screen_events": _with_repeats(rng, [_screen_event(rng) for _ in range(2500)]),
         "ingest_runs": _ingest_runs(rng),
+        "app_log_uploads": _app_log_uploads(rng),
     }
 
 

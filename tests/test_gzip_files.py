@@ -4,6 +4,7 @@ import gzip
 import json
 import re
 import zlib
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -11,8 +12,10 @@ import pytest
 from logwharf.plans import queries
 from logwharf.sources import gzip_lines
 from logwharf.sources.exports import read_share
+from logwharf.streaming.batches import Pace
+from logwharf.streaming.queries import stream_gzip_exports
 from tests import odd_archive
-from tests.support import DAY, assert_same_rows, deliver, packed, rows_of
+from tests.support import DAY, assert_same_rows, dataset_rows, deliver, packed, rows_of
 
 _ISO_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
 
@@ -81,8 +84,27 @@ def test_salvage_rescues_the_finished_readable_lines(spark, archives, exports):
 def test_large_files_are_spread_and_oversized_ones_read_in_place(folder, monkeypatch):
     monkeypatch.setattr(gzip_lines, "LARGE_FILE_BYTES", 100)
     monkeypatch.setattr(gzip_lines, "MAX_ROW_BYTES", 10_000)
+    monkeypatch.setattr(gzip_lines, "MAX_HELD_TEXT_BYTES", 1000)
     expected = [(deliver(folder, "cut.gz", packed(*range(90_000))[:-1]), True, None, None)]
     for size in (3, 500, 90_000):
         path = deliver(folder, f"{size} lines+%.gz", packed(*range(size)))
         expected += [(path, False, None, None), *[(path, False, n + 1, str(n)) for n in range(size)]]
     assert_same_rows(rows_of(gzip_lines.unpack_whole_files(read_share(folder, [DAY]))), expected)
+
+
+def test_a_line_end_may_fall_between_two_pieces_of_a_file(folder, monkeypatch):
+    monkeypatch.setattr(gzip_lines, "_PIECE_BYTES", 1)
+    deliver(folder, "a.gz", gzip.compress("a\r\n\r\r\n\nç\rb\r\nlast\r".encode(), compresslevel=0))
+    lines = rows_of(gzip_lines.unpack_whole_files(read_share(folder, [DAY])), "line_no", "line")
+    assert_same_rows(lines, [(None, None), (1, "a"), (2, "\r"), (3, ""), (4, "ç\rb"), (5, "last\r")])
+
+
+@pytest.mark.parametrize(("archive", "records"), [("odd", 500), ("sample", 10_000)])
+def test_each_text_of_a_path_lands_as_often_as_its_fullest_state_holds_it(spark, archives, archive, records):
+    expected = Counter()
+    for dataset in ("app_log_files", "app_log_uploads"):
+        for path, _, content in map(dict.values, dataset_rows(archives[archive], dataset)):
+            lines = filter(is_accepted, lines_of(content) or []) if path.endswith(".gz") else []
+            expected |= Counter((path, line) for line in lines)
+    landed = stream_gzip_exports(spark, archives[archive], pace=Pace(records))
+    assert_same_rows(rows_of(landed, "file_path", "parsed_message"), expected.elements())

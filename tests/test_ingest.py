@@ -9,8 +9,10 @@ from logwharf.plans import compaction, incremental, ingest, recovery
 from logwharf.sources.archive import DATASETS
 from logwharf.sources.exports import day_to_ingest
 from logwharf.sources.folders import read_dumps
+from logwharf.sources.replay import replay_as_share
 from logwharf.storage.files import run_folder
 from logwharf.storage.landing import AfterLoad, LandingTable
+from logwharf.storage.tables import Table
 from logwharf.storage.warehouse import Warehouse
 from tests.support import (
     DAY,
@@ -89,6 +91,53 @@ def test_a_backfill_lands_each_file_once_across_stops_and_reruns(folder, warehou
     assert_same_rows(rows_of(backfill()), [expected[0], (damaged, "ok", 1, 0, 1), expected[2]])
 
 
+def export_lines(spark, *rows):
+    """``app_log_lines`` of one app and day, from pairs of a file's name and a line."""
+    return spark.createDataFrame([(no, "APP", DAY, *row) for no, row in enumerate(rows)], DATASETS["app_log_lines"])
+
+
+def test_replayed_files_keep_their_names_in_ledger_and_quarantine(spark, warehouse):
+    lines = export_lines(spark, ("a b.gz", record()), ("c.json.gz", record()), ("a b.gz", "{cut"), ("_odd/name", "{}"))
+    with replay_as_share(lines) as share:
+        report = rows_of(ingest.ingest_day(warehouse, share, "APP", ingest_time=NOW), "file_path", "n_landed")
+    at = "appId=APP/year=2025/month=03/day=10"
+    assert_same_rows(report, [(f"{at}/a b.gz", 1), (f"{at}/c.json.gz", 1), (f"{at}/%_odd%2Fname.gz", 1)])
+    assert rows_of(warehouse.quarantine.read(), "source_id", "source_position") == [(f"{at}/a b.gz", 2)]
+
+
+def test_every_key_gets_a_column_however_many_came_before(spark, warehouse):
+    keys = {f"junk{no}": no for no in range(1200)}
+    ingest.land_export_lines(warehouse, export_lines(spark, ("a.gz", record(**keys))).coalesce(1), "first", NOW)
+    later = export_lines(spark, ("a.gz", record(network="wifi", timestamp="own")))
+    ingest.land_export_lines(warehouse, later.coalesce(1), "second", NOW)
+    assert keys.keys() < set(warehouse.landing.columns)
+    landed, time = warehouse.landing.read(), "2025-03-10 08:15:30.250"
+    expected = [("1199", "", "", time), ("", "wifi", "own", time)]
+    assert_same_rows(rows_of(landed, "junk1199", "network", "key__timestamp", "timestamp"), expected)
+
+
+def test_readmission_lands_each_line_once_across_stops(spark, warehouse):
+    lines = export_lines(spark, *[("a.gz", line) for line in (record("fine"), "{cut", *[record(created="soon")] * 2)])
+    ingest.land_export_lines(warehouse, lines, "first", NOW)
+    for owner, name in [(Table, "rewrite"), (recovery, "take_in_new_loads")]:
+        with stopped_at(owner, name):
+            recovery.readmit_lines(warehouse, NOW)
+    recovery.readmit_lines(warehouse, NOW)
+    landed = rows_of(warehouse.landing.read(), "eventId", "app_id", "timestamp_str")
+    assert_same_rows(landed, [("fine", "APP", "2025-03-10 08:15:30"), *[("e1", "APP", "2025-03-11 03:00:00")] * 2])
+    assert sorted(rows_of(warehouse.quarantine.read(), "reason")) == [("malformed",), ("readmitted",), ("readmitted",)]
+    assert_same_rows(rows_of(warehouse.text_counts.read(), "tarih", "adet"), [("2025-03-10", 1), ("soon", 2)])
+    assert_same_rows(rows_of(warehouse.structured.read(), "tarih", "eventid"), [("2025-03-10", "fine"), ("soon", "e1")])
+
+
+def test_dumped_records_are_compared_and_landed_as_written(spark, warehouse):
+    warehouse.landing.load(spark.createDataFrame([("old", "1.50", "1e3")], ["load_id", "customerId", "eventId"]))
+    landed, lost = (f'{{"timestamp": 0, "customerId": 1.50, "eventId": {number}}}' for number in ("1e3", "1000.00"))
+    dumps = spark.createDataFrame([("a.json", f"[{landed},{lost}]")], DATASETS["buffer_dumps"])
+    recovered = recovery.replay_dumps(warehouse, dumps, NOW)
+    assert rows_of(recovered, "customerId", "eventId", "parsed_message") == [("1.50", "1000.00", lost)]
+
+
 def test_a_second_replay_of_dumps_appends_nothing(spark, folder, warehouse):
     warehouse.landing.load(spark.createDataFrame([("old", "c1", "landed")], ["load_id", "customerId", "eventId"]))
     elements = [record(event_id, timestamp=0) for event_id in ("landed", "lost", None)] + [record("timeless"), "7"]
@@ -116,7 +165,7 @@ def test_compaction_survives_a_stop_and_takes_later_files(folder):
     with stopped_at(AfterLoad, "apply"):
         compaction.compact(warehouse, small, archive)
     land_file(small, "minute=02/b.parquet", timestamp_str=["2025-03-20 22:02:00"] * 5, turn=["left"] * 5)
-    table = compaction.compact(warehouse, small, archive)
+    table = compaction.compact(warehouse, small, archive, files_per_pass=1)
     expected = [("2025-03-20", "22", 8, 2, 3), ("unknown", "unknown", 1, 1, 1)]
     assert_same_rows(rows_of(compaction.files_per_hour(table)), expected)
     assert table.read().where("turn = 'left'").count() == 5

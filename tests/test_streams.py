@@ -4,20 +4,19 @@ import threading
 import time
 from datetime import datetime, timezone
 from functools import partial
-from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from logwharf.plans import workflow
 from logwharf.plans.incremental import TextCounts
 from logwharf.sources import topic
 from logwharf.sources.exports import stream_share
-from logwharf.sources.replay import replay_as_stream
+from logwharf.sources.replay import replay_as_feed
 from logwharf.storage.files import Location
 from logwharf.storage.landing import AfterLoad, LandingFolder, LandingTable
-from logwharf.streaming import ingest
+from logwharf.storage.tables import Table
+from logwharf.streaming import ingest, queries, uploads
 from logwharf.streaming.atm_tables import LatestStatus, UnansweredRequests
 from logwharf.streaming.batches import CATCH_UP, Pace, keep_current, run_until, start_batches
 from logwharf.streaming.loader import load_folder
@@ -84,10 +83,65 @@ def test_a_backlog_is_taken_in_limited_batches_without_waiting_for_the_interval(
     assert time.monotonic() - started < 120
 
 
-def test_the_interval_shrinks_with_heavy_traffic_and_grows_back():
-    stop, backlogs = Mock(**{"is_set.side_effect": [False] * 5 + [True]}), iter([1, 4, 1, 1, 1, 1])
-    run_until(stop, lambda _: Mock(recentProgress=range(next(backlogs))), Pace(seconds=1000))
-    assert [call.args[0] for call in stop.wait.call_args_list] == pytest.approx([1000, 250, 500, 1000, 1000], abs=5)
+def test_the_watcher_lands_what_a_changed_file_gains_and_nothing_twice(folder, warehouse):
+    def look():
+        uploads.watch_share(warehouse, share, pace=Pace(records=0)).awaitTermination()
+
+    share, first = folder / "share", packed(record("a"), "{cut")
+    grown, finished = deliver(share, "a[1].gz", first), deliver(share, "b.gz", packed(record("b"))[:-5])
+    look()
+    deliver(share, "a[1].gz", first + packed(record("a"), record("more")))
+    deliver(share, "b.gz", packed(record("b")))
+    broken = deliver(share, "c.gz", b"no gzip")
+    # The lines have landed by the third write, which is that of the ledger.
+    with stopped_at(Table, "replace_partitions", call=3):
+        look()
+    look()
+    assert sorted(rows_of(warehouse.landing.read(), "eventId")) == [("a",), ("a",), ("b",), ("more",)]
+    assert rows_of(warehouse.quarantine.read(), "source_id", "reason") == [(grown, "malformed")]
+    report = [(grown, 3, 1, False, False), (finished, 1, 0, True, True), (broken, 0, 0, True, False)]
+    assert_same_rows(rows_of(uploads.report_uploads(warehouse)), report)
+
+
+def test_the_watcher_takes_full_batches_at_once_and_the_rest_when_it_stops(folder, warehouse, monkeypatch):
+    share, stop, batches = folder / "share", threading.Event(), []
+    for name in "abcde":
+        deliver(share, f"{name}.gz", b"x" * 100)
+
+    def land(_, states, **options):
+        batches.append(states.count())
+        land_states(warehouse, states, **options)
+
+    land_states, pace = uploads.land_states, Pace(records=2, seconds=3600)
+    monkeypatch.setattr(uploads, "land_states", land)
+    watcher = uploads.watch_share(warehouse, share, pace.trigger, pace=pace)
+    while not watcher.lastProgress:
+        watcher.awaitTermination(1)
+    watcher.stop()
+    assert batches == [2, 2]
+    stop.set()
+    run_until(stop, partial(uploads.watch_share, warehouse, share, pace=pace), pace)
+    assert batches == [2, 2, 1]
+
+
+@pytest.mark.parametrize("query", [queries.ingest_app_stream, queries.ingest_atm_stream])
+def test_a_query_keeps_to_its_batch_size(spark, archives, caplog, query):
+    caplog.set_level("INFO", ingest.log.name)
+    query(spark, archives["odd"], pace=Pace(records=600))
+    sizes = [entry.args[1] for entry in caplog.records if entry.name == ingest.log.name]
+    assert len(sizes) > 1 and max(sizes) == 600
+
+
+def test_one_consumer_writes_and_loads_once_across_a_stop_in_between(folder, warehouse):
+    messages, flat = FileTopic(folder), LandingFolder(folder / "flat", by_minute=False)
+    start = partial(ingest.land_atm_messages, warehouse, messages.stream, flat, load=True)
+    messages.send(envelope(time="2025-03-21T20:00:00.25Z"))
+    with stopped_at(ingest, "load_files"):
+        start().awaitTermination()
+    assert len(data_files(flat.location)) == 1 and warehouse.landing.read().isEmpty()
+    start().awaitTermination()
+    for rows in (flat.read(), warehouse.landing.read()):
+        assert rows_of(rows, "timestamp") == [("2025-03-21 20:00:00.250",)]
 
 
 def test_topic_messages_reach_folder_and_table_once_with_keys_of_later_batches(folder, warehouse):
@@ -129,6 +183,25 @@ def test_the_loader_clears_a_file_only_after_loading_it_once(folder, warehouse):
     assert_same_rows(rows_of(warehouse.landing.read(), "landed_file", "minute"), [(name, "01") for name in names])
 
 
+def test_an_unreadable_file_is_kept_and_listed_while_the_others_load(folder, warehouse):
+    def load():
+        load_folder(warehouse, landed, AfterLoad("archive", folder / "archive")).awaitTermination()
+        return sorted(name for (name,) in rows_of(warehouse.landing.read(), "landed_file"))
+
+    landed = folder / "landed"
+    for name in ("a.parquet", "cut.parquet", "z.parquet"):
+        land_file(landed, name, timestamp_str=["2025-03-20 22:01:00"])
+    cut = local_path(landed) / "cut.parquet"
+    whole = cut.read_bytes()
+    cut.write_bytes(whole[:-20])
+    assert load() == ["a.parquet", "z.parquet"] and data_files(landed) == {"cut.parquet"}
+    assert rows_of(warehouse.quarantine.read(), "source_id", "reason") == [("cut.parquet", "unreadable_file")]
+
+    cut.write_bytes(whole)
+    land_file(landed, "next.parquet", other=["x"])
+    assert load() == ["a.parquet", "cut.parquet", "next.parquet", "z.parquet"]
+
+
 def test_a_late_result_clears_a_request_after_a_restart(folder, warehouse):
     messages, table = FileTopic(folder), UnansweredRequests(warehouse)
     messages.send(envelope("t1"))
@@ -143,7 +216,7 @@ def test_a_replayed_batch_is_not_counted_twice(folder, warehouse):
     messages, table = FileTopic(folder), LatestStatus(warehouse)
     messages.send(envelope("t1", "approved", "2025-03-21T20:01:00Z"))
     messages.send(envelope("t1", "requested"), envelope("t2"))
-    with stopped_at(LatestStatus, "summarise", call=2):
+    with stopped_at(LatestStatus, "_point_view_at_runs", call=2):
         keep_current(table, messages.stream).awaitTermination()
     keep_current(table, messages.stream).awaitTermination()
     latest = rows_of(table.read(), "transaction_id", "status", "n_messages")
@@ -151,33 +224,31 @@ def test_a_replayed_batch_is_not_counted_twice(folder, warehouse):
 
 
 def test_a_new_stream_refuses_a_table_that_was_filled_otherwise(spark, folder, warehouse):
-    workflow.count_staged_texts(warehouse, staged(spark, record()))
+    TextCounts(warehouse).apply(staged(spark, record()), "by_hand")
     with pytest.raises(ValueError, match="rows from elsewhere"):
         keep_current(TextCounts(warehouse), FileTopic(folder).stream)
 
 
-@pytest.mark.parametrize("files_per_core", [0, 2], ids=["copied", "in place"])
-def test_a_replay_brings_every_row_once_in_several_batches(spark, folder, files_per_core):
-    dumps = spark.range(500, numPartitions=files_per_core * spark.sparkContext.defaultParallelism or 1)
-    dumps.selectExpr("string(id) AS dump_file", "'[]' AS content").write.parquet(f"{folder}/buffer_dumps.parquet")
-    files, batches = data_files(folder), []
-    with replay_as_stream(spark, folder.uri, "buffer_dumps") as stream:
-        start_batches(stream, lambda rows, _: batches.append(rows_of(rows)), folder / "at", CATCH_UP).awaitTermination()
-    assert len(batches) == 2
-    assert_same_rows(batches[0] + batches[1], [(str(number), "[]") for number in range(500)])
-    assert data_files(folder) == files
+@pytest.mark.parametrize(("records", "sizes"), [(2000, [1000, 2000, 2000]), (0, [5000])])
+def test_a_replay_brings_every_row_once_in_batches_of_the_given_size(spark, folder, records, sizes):
+    batches = []
+    with replay_as_feed(spark.range(5000, numPartitions=1), records) as feed:
+        start_batches(feed.stream, lambda rows, _: batches.append(rows_of(rows)), folder, CATCH_UP).awaitTermination()
+    assert sorted(map(len, batches)) == sizes
+    assert sorted(sum(batches, [])) == [(number,) for number in range(5000)]
 
 
 def test_the_topic_is_configured_by_session_settings(spark):
     session = spark.newSession()
     with pytest.raises(ValueError, match="kafka.bootstrap.servers"):
-        topic.topic_options(session, 500)
+        topic.topic_options(session, 500, 60)
     # The address is made up for the test.
     settings = {"kafka.bootstrap.servers": "broker.example:9093", "subscribe": "atm"}
     for name, value in settings.items():
         session.conf.set(topic.SETTINGS_PREFIX + name, value)
     expected = settings | {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
-    assert expected.items() <= topic.topic_options(session, 500).items()
+    expected |= {"minOffsetsPerTrigger": "500", "maxTriggerDelay": "60s"}
+    assert expected.items() <= topic.topic_options(session, 500, 60).items()
 
 
 def test_kafka_records_become_messages(spark):

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwharf.functions import numbers, times
-from logwharf.functions.json_text import is_json, json_kind, outline, with_fields, with_members, with_variant
+from logwharf.functions.json_text import (
+    element_texts,
+    is_json,
+    json_kind,
+    outline,
+    with_fields,
+    with_members,
+    with_variant,
+)
 from tests.support import rows_of
 
 
@@ -59,6 +67,18 @@ def test_values_are_read_strictly_in_any_time_zone(spark, read):
     assert dict(rows_of(texts(session, READINGS[read]), "text", read(F.col("text")))) == READINGS[read]
 
 
+def test_the_readers_for_views_agree_with_those_for_columns(spark):
+    pairs = {
+        numbers.number_sql: numbers.number,
+        times.epoch_millis_sql: times.epoch_millis,
+        times.wall_time_sql: times.wall_time,
+        times.epoch_text_sql: lambda text: times.millis_text(times.from_millis(times.epoch_millis(text))),
+    }
+    rows = texts(spark, [text for readings in READINGS.values() for text in readings])
+    as_sql = rows_of(rows.selectExpr(*(read("text") for read in pairs)))
+    assert as_sql == rows_of(rows, *(read(F.col("text")) for read in pairs.values()))
+
+
 def test_millisecond_text_keeps_trailing_zeros(spark):
     expected = {"0": "1970-01-01 00:00:00.000", "253402300799990": "9999-12-31 23:59:59.990"}
     assert dict(rows_of(texts(spark, expected), "text", times.millis_text(times.instant(F.col("text"))))) == expected
@@ -97,6 +117,26 @@ def test_members_are_text_as_written(spark):
     assert dict(members) == {"a": "5.10", "b": "7", "c": None, "d": '{"e":[1.5]}', "": "false"}
 
 
+def test_deep_records_and_long_numbers_are_records_and_forged_frames_are_not(spark):
+    deep, long = "[" * 50_000 + "]" * 50_000, "9" * 1200
+    expected = {
+        f'{{"m":{deep},"id":"x"}}': (True, "x", None, deep),
+        f'{{"m":{long},"id":{long}}}': (True, long, None, long),
+        '{"\\u006D" : "escaped key"}': (True, None, "escaped key", "escaped key"),
+        '{"id":"x"},{"logwharf_frame":""}]} junk': (False, None, None, None),
+    }
+    fields = with_fields(texts(spark, expected), "text", {"id": "id", "m": "m"}, flag="is_read", strings_only=["m"])
+    parsed = with_members(fields, "text").where("is_read = is_record")
+    found = rows_of(parsed.where(F.col("is_record") == is_json("text")), "text", "is_record", "id", "m", "members.m")
+    assert {text[:30]: tuple(values) for text, *values in found} == {text[:30]: each for text, each in expected.items()}
+
+
+def test_array_elements_keep_their_text(spark):
+    elements = ['{"z": 1.50, "a": [1e3, {"]": ",\\"["}]}', '"[,"', "null", "[]", "-0"]
+    expected = {" [\n" + " ,".join(elements) + "] ": elements, "[ ]": [], **none_for("[1,", "[1] x", "{}", "", None)}
+    assert dict(rows_of(texts(spark, expected), "text", element_texts("text"))) == expected
+
+
 def test_an_outline_keeps_keys_and_kinds(spark):
     record = {'k1": "': '":1,\\', "-2": [-1.5e30, "x" * 100_000 + '"\n' * 50_000, {}], "3": True, "": None}
     [(text,)] = rows_of(texts(spark, [json.dumps(record, indent=1)]), outline(F.col("text")))
@@ -124,7 +164,7 @@ def test_all_parsers_agree_with_python_on_mutilated_json(spark):
 
     parsed = with_fields(texts(spark, mutilated), "text", {"id": "id", "x": "at.x"}, flag="has_fields")
     parsed = with_variant(with_members(parsed, "text"), "text", "value")
-    verdicts = rows_of(parsed, "text", "has_fields", "is_record", is_json(F.col("text")), json_kind(F.col("value")))
+    verdicts = rows_of(parsed, "text", "has_fields", "is_record", is_json("text"), json_kind(F.col("value")))
     assert len(verdicts) == len(mutilated)
     for text, *verdict in verdicts:
         kind = kind_of(text)

@@ -33,7 +33,8 @@ def test_a_run_goes_on_from_the_step_that_failed(spark, warehouse):
     assert data_files(warehouse.staging.location) == staging_files
     assert rows_of(warehouse.text_counts.read()) == [(record(), 2, MONDAY)]
     assert rows_of(spark.sql(f"SELECT eventid FROM {warehouse.database}.structured_events")) == [("e1",)]
-    assert sorted(rows_of(spark.sql("SELECT atr_viewid, rn FROM parsed_events"))) == [("home", 1), ("home", 2)]
+    ranked = spark.newSession().sql(f"SELECT atr_viewid, rn FROM {warehouse.database}.parsed_events")
+    assert sorted(rows_of(ranked)) == [("home", 1), ("home", 2)]
 
     workflow.run_with_ingest(warehouse, "night", lambda: land(warehouse, "late load", record("late")))
     assert_same_rows(stored_events(warehouse), [(MONDAY, "e1"), (MONDAY, "late")])
@@ -63,7 +64,7 @@ def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(warehouse):
 
     # An earlier copy that is no view displaces the view, which brings back the stop that it covered.
     land(warehouse, "second", record("view", "buttonClick", receivedAt=10), stop)
-    with stopped_at(incremental, "write_structured"):
+    with stopped_at(incremental.StructuredEvents, "shown"):
         incremental.take_in_new_loads(warehouse)
     assert incremental.take_in_new_loads(warehouse) == {MONDAY}
     assert incremental.take_in_new_loads(warehouse) == set()
@@ -72,6 +73,28 @@ def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(warehouse):
     assert {file for file in data_files(warehouse.root) if TUESDAY in file} == quiet_files
 
 
+def test_a_refresh_keeps_rows_whose_raw_files_are_gone(spark, warehouse):
+    maintenance.merge_new_events(warehouse.structured, staged(spark, record("old1"), record("old2")))
+    workflow.count_staged_texts(warehouse, staged(spark, record("old1")))
+    land(warehouse, "late", record("late"), record("old2"))
+    assert incremental.take_in_new_loads(warehouse) == {MONDAY}
+    assert_same_rows(stored_events(warehouse), [(MONDAY, "old1"), (MONDAY, "old2"), (MONDAY, "late")])
+    assert warehouse.text_counts.read().count() == 3
+
+
+def test_a_comparison_names_the_columns_that_a_reload_would_change(spark):
+    old = [record("same"), record("lost"), record("moved", attributes={"viewId": "cards", "label": "x"})]
+    stored = events.structured_first_copies(staged(spark, *old))
+    texts = staged(spark, record("same"), record("moved"), record("new"))
+    compared = maintenance.compare_with_build(stored.union(stored), texts)
+    assert sorted(rows_of(compared.drop("tarih", "customerid"))) == [
+        ("lost", "only_stored", 2, ""),
+        ("moved", "changed", 2, "atr_label,atr_viewid"),
+        ("new", "only_built", 0, ""),
+        ("same", "same", 2, ""),
+    ]
+
+
 def test_merging_and_repairing_twice_change_nothing(spark, warehouse):
     table, texts = warehouse.structured, staged(spark, record(None, created=None), record("e", created=MONDAY))
     maintenance.merge_new_events(table, texts)
@@ -92,3 +115,16 @@ def test_a_flood_of_copies_is_ranked_exactly(spark):
     copies = spark.range(5000).selectExpr("id AS line_id", f"{text} AS log_text")
     ranked = events.rank_all_copies(copies, large_group=1000)
     assert_same_rows(rows_of(ranked, "line_id", "rn"), [(line_id, line_id + 1) for line_id in range(5000)])
+
+
+def test_the_view_ranks_a_flood_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = """format_string('{"customerId":"c","_eventDisplayName":"viewStop","receivedAt":%s}', at) AS log_text"""
+    times = session.range(5000).selectExpr("CASE WHEN id < 3000 THEN 0 WHEN id < 4990 THEN id * 10 END AS at")
+    times.selectExpr(text).createOrReplaceTempView("flood")
+    ranked = session.sql(events.ranked_copies_sql("flood", block=100))
+    rows = sorted(rows_of(ranked.selectExpr("rn", "receivedat", "spark_partition_id()")))
+    assert [rn for rn, _, _ in rows] == list(range(1, 5001))
+    assert [at for _, at, _ in rows] == sorted((at for _, at, _ in rows), key=lambda at: at or "never")
+    assert len({task for _, _, task in rows[:3000]}) > 4
