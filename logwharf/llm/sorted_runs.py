@@ -11,7 +11,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.storage.files import Journal, Location
+from logwharf.functions.sql_text import sql_text
+from logwharf.storage.files import History, Location
 
 ENTRIES_PER_BUCKET = 4_000_000
 
@@ -29,22 +30,20 @@ class SortedRuns:
     """
 
     def __init__(self, folder: Location, columns: str, n_buckets: int, **settings: int):
-        self._spark, self._files, self._notes = folder.spark, folder / "runs", Journal(folder / "notes")
+        self._spark, self._files = folder.spark, folder / "runs"
         self._columns, self._n_buckets = columns, n_buckets
         self._table = f"sorted_runs_{uuid.uuid4().hex}"
         self._written: dict[str, Location] = {}
-        layouts, wanted = Journal(folder), {"n_buckets": n_buckets, **settings}
-        if (layout := layouts.read("layout") or layouts.write("layout", **wanted)) != wanted:
-            raise ValueError(f"{folder} was made with {layout}, not {wanted}")
-        names = self._notes.names()
-        self._state = self._notes.read(names[-1]) if names else {"number": 0, "batches": [], "levels": [[]]}
+        layout = {"n_buckets": n_buckets, **settings}
+        self._history = History(folder / "notes", layout=layout, batches=[], levels=[[]])
+        if (stored := self._history.state["layout"]) != layout:
+            raise ValueError(f"{folder} was made with {stored}, not {layout}")
 
     def __enter__(self) -> Self:
-        location = self._files.create().uri.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
             f"CREATE TABLE {self._table} (digest binary, {self._columns}, run string) USING parquet "
             f"PARTITIONED BY (run) CLUSTERED BY (digest) SORTED BY (digest) INTO {self._n_buckets} BUCKETS "
-            f"LOCATION '{location}'"
+            f"LOCATION {sql_text(self._files.create().uri)}"
         )
         for run in self.runs:
             self._spark.sql(f"ALTER TABLE {self._table} ADD PARTITION (run = '{run}')")
@@ -57,12 +56,12 @@ class SortedRuns:
     @property
     def batches(self) -> list[str]:
         """The names of the batches taken in so far, oldest first."""
-        return list(self._state["batches"])
+        return list(self._history.state["batches"])
 
     @property
     def levels(self) -> list[list[str]]:
         """The names of the live runs on each level, oldest first."""
-        return [list(level) for level in self._state["levels"]]
+        return [list(level) for level in self._history.state["levels"]]
 
     @property
     def runs(self) -> list[str]:
@@ -86,8 +85,7 @@ class SortedRuns:
 
     def _commit(self, levels: list[list[str]], *new_batches: str) -> None:
         """Make ``levels`` the live runs in one step. Runs that this object wrote and that are dead now are removed."""
-        number, batches = self._state["number"] + 1, [*self.batches, *new_batches]
-        self._state = self._notes.write(f"{number:09d}", number=number, batches=batches, levels=levels)
+        self._history.update(batches=[*self.batches, *new_batches], levels=levels)
         for run in self._written.keys() - set(self.runs):
             self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS PARTITION (run = '{run}')")
             self._written.pop(run).discard()
