@@ -13,7 +13,8 @@ from logwharf.llm.jaccard_join import keep_one_per_class
 from logwharf.llm.language_id import keep_identified
 from logwharf.llm.language_model import train_language_model
 from logwharf.llm.line_dedup import without_repeated_lines
-from logwharf.llm.queries import packing_manifest
+from logwharf.llm.packing import pack_pieces
+from logwharf.llm.queries import training_pieces
 from logwharf.llm.secret_scan import redact_secrets
 from logwharf.session import build_session
 from logwharf.storage.files import scratch_folder
@@ -41,8 +42,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_manifest(docs)
+    """The token ids of every document, piece by piece, each piece with its place in a training sequence."""
+    return pack_pieces(training_pieces(docs))
 
 
 STAGES = [

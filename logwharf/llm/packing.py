@@ -124,7 +124,8 @@ def pack_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFra
     Columns so named are replaced. Offsets are gapless from 0, and every row gets a slot of its own, repeated or not.
     Pieces of equal length are interchangeable and are dealt by a hash of their id. An empty table stays empty.
     """
-    pieces = settled(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row")))
+    # Token ids have few repeats for Snappy to find, but shrink well under an entropy coder.
+    pieces = settled(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row")), "zstd")
     runs = plan_slots(dict(pieces.groupBy("length").count().collect()), max_length)
     columns = np.array(runs, np.int64).reshape(-1, len(SlotRun._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(SlotRun._fields, columns))))

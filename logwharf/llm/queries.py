@@ -26,15 +26,15 @@ N_NEIGHBOURS = 20
 QUERY_EVERY = 20
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece of each document with a checksum of its ids and its place in a sequence of 4096 tokens."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ``ids`` in pieces of at most 4096, with their checksum ``ids_crc32``."""
     pieces = cut_into_pieces(docs, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where best-fit packing puts each piece of each document."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return pack_pieces(training_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
