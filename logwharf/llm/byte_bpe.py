@@ -27,12 +27,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 1 << 16
 
 # What ``\s`` means in that pattern: the Unicode property White_Space.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 # ASCII punctuation but for the apostrophe, and the ideographic and full-width commas and stops.
 _MARKS = r"!-&(-/:-@\[-`{-~、。，．"
 # Places where a piece ends whatever comes before or after: ahead of the last white space before other text, and
 # between punctuation and an ASCII letter, a digit or a common ideograph.
-_SAFE_CUT = re.compile(f"(?=[{_SPACE}][^{_SPACE}])|(?<=[{_MARKS}])(?=[0-9A-Za-z一-龥])")
+_SAFE_CUT = re.compile(rf"(?=[{_SPACE}][^{_SPACE}])|(?<=[{_MARKS}])(?=[0-9A-Za-z一-龥])")
 
 
 def safe_chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
@@ -44,11 +44,24 @@ def safe_chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
+def load_encoding(rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file, each line of which has a token in Base64 and its rank. It has no special tokens."""
     fields = rank_lines.split()
     ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+class _ChunkEncoder:
+    def __init__(self, rank_lines: bytes):
+        self._rank_lines, self._ordinary, self._blank = rank_lines, load_encoding(rank_lines), None
+
+    def ids_of(self, chunk: str) -> list[int]:
+        """A long run of white space, which can only end a chunk, is one piece, and too much for the split pattern."""
+        end = len(chunk.rstrip(_SPACE))
+        if len(chunk) - end < CHUNK_CHARS:
+            return self._ordinary.encode_ordinary(chunk)
+        self._blank = self._blank or load_encoding(self._rank_lines, r"\s+")
+        return self._ordinary.encode_ordinary(chunk[:end]) + self._blank.encode_ordinary(chunk[end:])
 
 
 def encode_texts(docs: DataFrame, rank_file: str | PathLike, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -61,7 +74,7 @@ def encode_texts(docs: DataFrame, rank_file: str | PathLike, chunk_chars: int =
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = load_encoding(rank_lines.value).encode_ordinary
+        ids_of = _ChunkEncoder(rank_lines.value).ids_of
 
         def packed_ids(text: str) -> bytes:
             return b"".join(np.array(ids_of(chunk), "<u4").tobytes() for chunk in safe_chunks(text, chunk_chars))

@@ -43,6 +43,13 @@ def test_odd_texts_come_back_byte_for_byte(spark):
     assert plan_of(result).count("encode(") == 1 and "Exchange" not in plan_of(result)
 
 
+def test_a_run_of_white_space_may_be_longer_than_tiktoken_can_take(spark):
+    texts = [f"a.{' ' * 70_000}\n b", f"a{' ' * 1_500_000}b{chr(10) * 1_500_000}"]
+    rows = rows_of(decode_ids(encode_texts(documents(spark, texts), RANKS), RANKS), "doc_id", "ids", "decoded")
+    assert [decoded.decode() for _, _, decoded in sorted(rows)] == texts
+    assert np.frombuffer(min(rows)[1], "<u4").tolist() == ENCODING.encode_ordinary(texts[0])
+
+
 def test_ids_that_end_inside_a_character_decode_to_raw_bytes(spark):
     half = np.array([ENCODING.encode_single_token(b"\xf0")], "<u4").tobytes()
     rows = spark.createDataFrame([(half,), (None,)], "ids binary")
