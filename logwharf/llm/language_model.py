@@ -80,11 +80,11 @@ def _drawn_by_label(labelled: DataFrame, sample_size: int) -> DataFrame:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different labels")
     size_of = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry)).cast("map<string, bigint>")
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), size_of[F.col("label")]) < sample_size)
+    return labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size_of[F.col("label")]) < sample_size)
 
 
 def train_language_model(docs: DataFrame, label: str = "lang", sample_size: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``sample_size`` whole texts per language, drawn by a hash of their id.
+    """Fit on about ``sample_size`` whole texts per language, drawn by a hash of id and text.
 
     Rows without a label are left out. Without any labelled text, every text is ``UNDETERMINED``.
     """

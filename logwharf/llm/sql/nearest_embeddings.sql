@@ -5,7 +5,7 @@ WITH vectors AS (
 ), scored AS (
     SELECT asking.vec_id AS query_id,
            other.vec_id,
-           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asking.weights, other.weights)]), 0)::BIGINT AS score
+           coalesce(list_sum([xy[1] * xy[2] FOR xy IN list_zip(asking.weights, other.weights)]), 0)::BIGINT AS score
     FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id
     WHERE asking.vec_id % 20 = 0
 )

@@ -78,7 +78,8 @@ def test_pairs_run_between_the_first_of_each_set(spark):
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
-    rows = [(1, first), (1, first), (None, first), (2, edited(first, 0, 1)), (2, second), (None, third), (5, None), (6, "")]
+    rows = [(1, first), (1, first), (None, first), (2, edited(first, 0, 1)), (2, second), (None, third)]
+    rows += [(5, None), (6, "")]
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     kept = keep_one_per_class(docs)
     assert kept.dtypes == docs.dtypes

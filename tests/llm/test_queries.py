@@ -79,8 +79,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     without_footers = identified | {no: prose(no, 80) for no in range(5)}
     distinct = {no: text for no, text in without_footers.items() if no not in (21, 22)}
     redacted = distinct | {30: f"{prose(30, 80)} token=[REDACTED]"}
-    repeated = (20, texts[20])
-    outcomes = [[*identified.items(), repeated], [*without_footers.items(), repeated], distinct.items(), redacted.items()]
+    again = (20, texts[20])
+    outcomes = [[*identified.items(), again], [*without_footers.items(), again], distinct.items(), redacted.items()]
 
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
     for (_, stage), expected in zip(corpus_pipeline.STAGES, outcomes):

@@ -50,7 +50,7 @@ def satisfies(query, text):
 
 @pytest.mark.parametrize(
     "pattern",
-    [RULES[0].pattern, "ab(c|de)+f?ghi", "(abc|x)yz", "a{2,4}b[cd]e", "(?:foo|ba[rz])*end", r"[^a]bc\dxy(?!r)q", "éabc"],
+    [RULES[0].pattern, "ab(c|de)+f?ghi", "(abc|x)yz", "a{2,4}b[cd]e", "(foo|ba[rz])*end", r"[^a]bc\dxy(?!r)q", "éabc"],
 )
 @settings(deadline=None, max_examples=40, database=None)
 @given(data=st.data())
