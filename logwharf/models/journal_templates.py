@@ -24,7 +24,7 @@ _CUT_OFF_JSON = r'^\s*(?:\[\s*)?\{\s*(?:"|\z)'
 def journal_lines(messages: DataFrame) -> DataFrame:
     """Each non-blank ``line`` of the messages that hold plain text, with its ``broker_time``. Re-reads count once."""
     text = F.col("message_text")
-    journals = open_envelopes(messages).where(~text.rlike(_CUT_OFF_JSON) & ~is_json(text))
+    journals = open_envelopes(messages).where(~text.rlike(_CUT_OFF_JSON) & ~is_json("message_text"))
     distinct = journals.groupBy(*MESSAGE_KEY, text).agg(F.min("broker_time").alias("broker_time"))
     lines = distinct.select("broker_time", F.explode(F.split(text, r"\r?\n")).alias("line"))
     return lines.where(F.col("line").rlike(r"\S"))

@@ -55,10 +55,13 @@ def _stay(start: str, end: str) -> Column:
     return F.log1p((micros(F.col(end)) - micros(F.col(start))) / 1000).alias("stay")
 
 
-def _timing(steps: DataFrame, usual_stay: Column, prefix: str = "") -> list[Column]:
-    """Pace and regularity as aggregates over the ``stay`` of a session's ``steps``."""
-    variance = max(steps.agg(F.var_pop("stay")).first()[0] or 0, _SMALLEST_VARIANCE)
-    excess, n_steps = F.col("stay") - usual_stay, F.count("*")
+def _timing(steps: DataFrame, usual_stay: Column | None = None, prefix: str = "") -> list[Column]:
+    """Pace and regularity as aggregates over the ``stay`` of a session's ``steps``, by default against the mean."""
+    # Each session has one vote, so that a single flood of steps does not become the norm.
+    votes = steps.groupBy(*SESSION_KEY).agg(F.avg("stay").alias("mean"), F.avg(F.col("stay") ** 2).alias("square"))
+    mean, square = votes.agg(F.avg("mean"), F.avg("square")).fillna(0).first()
+    variance = max(square - mean**2, _SMALLEST_VARIANCE)
+    excess, n_steps = F.col("stay") - (mean if usual_stay is None else usual_stay), F.count("*")
     pace = F.sum(F.signum(excess) * F.least(F.abs(excess), F.lit(_LARGEST_EXCESS))) / F.sqrt(n_steps * variance)
     # The cube root of a ratio of variances is close to normal (Wilson and Hilferty, 1931).
     spread = F.try_divide(F.lit(2 / 9), n_steps - 1)
@@ -83,14 +86,11 @@ def _click_signs(events: DataFrame) -> DataFrame:
     clicks = timed.select(*SESSION_KEY, "eventid", F.col("clientcreationdate").alias("at")).distinct()
     ahead = Sequences.in_time(SESSION_KEY, "at", "eventid").with_neighbours(clicks, next_at=("at", 1))
     gaps = settled(ahead.where(F.col("next_at").isNotNull()).select(*SESSION_KEY, _stay("at", "next_at")))
-    # Each session has one vote, so that a single flood of clicks does not become the norm.
-    usual_gap = gaps.groupBy(*SESSION_KEY).agg(F.avg("stay").alias("stay")).agg(F.avg("stay")).first()[0]
-    timing = _timing(gaps, F.lit(usual_gap or 0.0), "click_")
-    return gaps.groupBy(*SESSION_KEY).agg(F.count("*").alias("n_click_gaps"), *timing)
+    return gaps.groupBy(*SESSION_KEY).agg(F.count("*").alias("n_click_gaps"), *_timing(gaps, prefix="click_"))
 
 
 def score_sessions(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """One row per session: the signs, 0 where it has too few steps for one, their joint ``score`` and ``is_unusual``."""
+    """One row per session: the signs (0 with too few steps), their joint ``score`` and ``is_unusual``."""
     sessions = events.where(F.col("cs_sessionid").isNotNull()).select(*SESSION_KEY).distinct()
     for signs in (_move_signs(events), _click_signs(events)):
         sessions = sessions.join(signs, list(SESSION_KEY), "left")

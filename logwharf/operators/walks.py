@@ -1,7 +1,7 @@
 """Random-walk equations over a weighted edge list, solved by GMRES (Saad and Schultz, 1986).
 
 Every vector is a column of a table with one row per node, and a step of the walk is a join and a sum. Only inner
-products reach the driver. Plain iteration needs ever more steps the slower a walk dies out; GMRES spends only a few
+products are collected. Plain iteration needs ever more steps the slower a walk dies out; GMRES spends only a few
 more on each slow loop.
 """
 

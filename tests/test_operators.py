@@ -128,7 +128,8 @@ def test_slow_loops_are_solved_beside_any_number_of_nodes(spark, n_others):
     terms += [("ping", "pong", 1.0), ("pong", "ping", 0.9998), ("pong", "goal", 0.0001)]
     terms += [(f"other{no}", f"other{(no + 1) % n_others}", 0.9) for no in range(n_others)]
     values = solved(spark, terms)
-    assert [values.pop(node) for node in ("goal", "itself", "ping", "pong")] == pytest.approx([1, 1, 0.5, 0.5], abs=1e-10)
+    chances = [values.pop(node) for node in ("goal", "itself", "ping", "pong")]
+    assert chances == pytest.approx([1, 1, 0.5, 0.5], abs=1e-10)
     assert list(values.values()) == [0] * n_others
 
 

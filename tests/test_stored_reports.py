@@ -26,6 +26,10 @@ def test_profiles_take_each_day_once_and_in_any_order(spark, warehouse):
         [("a", 4, 3, "5.9", "updated"), ("b", 1, 1, "5.8", "unchanged"), ("c", 1, 1, None, "inserted")],
     )
 
+    profiles.upsert(events(("b", 5, "5.8"), ("b", 5, "5.9")))
+    with_late_row = profiles.read().where("customerid = 'b'").drop("first_seen", "last_seen")
+    assert rows_of(with_late_row) == [("b", 2, 1, "5.9", "updated")]
+
 
 def test_failing_rows_name_every_rule_they_break(spark):
     schema = "tarih string, customerid string, eventid string, duration double, atr_entertime int, atr_exittime int"
