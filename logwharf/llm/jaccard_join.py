@@ -31,6 +31,8 @@ from logwharf.storage.files import settled
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GRAMS_PER_BLOCK = 1_000_000
+# A set travels once per block of its group. So past this many blocks they grow, up to this many times their size.
+_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,9 @@ def _memberships(sets: DataFrame, sets_per_block: int) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(F.min(F.xxhash64("set_id")).alias("leader"), F.count("*").alias("size"))
     members = look_up(banded, buckets.where("size > 1").drop("size"), ["bucket"], "inner")
     members = settled(members.groupBy("leader", "set_id", "n_grams").agg(F.expr("bit_or(shiftleft(1L, band)) AS mask")))
-    n_blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("n_grams") / _GRAMS_PER_BLOCK))
+    n_small = F.count("*") / sets_per_block
+    by_sets = F.greatest(F.least(n_small, F.lit(_GROWTH)), n_small / _GROWTH)
+    n_blocks = F.ceil(F.greatest(by_sets, F.sum("n_grams") / _GRAMS_PER_BLOCK))
     sized = look_up(members, members.groupBy("leader").agg(n_blocks.alias("n_blocks")), ["leader"])
     return sized.groupBy("set_id").agg(F.collect_list(F.struct("leader", "n_blocks", "mask")).alias("groups"))
 
@@ -93,37 +97,40 @@ def _tiles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
-def _verified_links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of both ends of each link that this tile is responsible for, and its similarity."""
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+def _verified_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip, the places of both ends of each link that this tile is responsible for, and its similarity."""
+    lefts, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    agree = bands[left, None, :] == bands[None, right, :]
-    is_candidate = agree.any(axis=2) & (tile["mask"].to_numpy()[left, None] >> agree.argmax(axis=2) & 1 == 1)
-    if len(left) == len(right) == len(tile):
-        is_candidate = np.triu(is_candidate, 1)
-    down, across = np.nonzero(is_candidate)
-    if not len(down):
-        return down, across, np.zeros(0)
-    grams = tile["grams"].combine_chunks()
-    sides = [unpack(grams.take(side), "u8") for side in (left, right)]
-    common = overlaps(*sides)[down, across]
-    jaccard = common / (np.diff(sides[0][1])[down] + np.diff(sides[1][1])[across] - common)
-    is_link = jaccard >= threshold
-    return left[down[is_link]], right[across[is_link]], jaccard[is_link]
-
-
-def _link_summary(tile: pa.Table, threshold: float) -> pa.Table:
+    masks, grams = tile["mask"].to_numpy(), tile["grams"].combine_chunks()
+    for first in range(0, len(lefts), similarity.sets_per_block):
+        left = lefts[first : first + similarity.sets_per_block]
+        agree = bands[left, None, :] == bands[None, right, :]
+        is_candidate = agree.any(axis=2) & (masks[left, None] >> agree.argmax(axis=2) & 1 == 1)
+        if len(lefts) == len(right) == len(tile):
+            is_candidate &= left[:, None] < right
+        down, across = np.nonzero(is_candidate)
+        if len(down):
+            sides = [unpack(grams.take(side), "u8") for side in (left, right)]
+            common = overlaps(*sides)[down, across]
+            jaccard = common / (np.diff(sides[0][1])[down] + np.diff(sides[1][1])[across] - common)
+            is_link = jaccard >= similarity.threshold
+            yield left[down[is_link]], right[across[is_link]], jaccard[is_link]
+
+
+def _link_summary(tile: pa.Table, similarity: Similarity) -> Iterator[pa.Table]:
     """For each linked set, how many documents it is linked to in this tile and a set that it is connected with."""
-    one, other, _ = _verified_links(tile, threshold)
     copies, size = tile["copies"].to_numpy(), len(tile)
-    n_links = (np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)).astype(np.int64)
-    roots = tile["set_id"].take(smallest_connected(one, other, size))
-    return pa.table({"set_id": tile["set_id"], "root": roots, "n_links": n_links}).filter(n_links > 0)
+    n_links, root = np.zeros(size, np.int64), np.arange(size)
+    for one, other, _ in _verified_links(tile, similarity):
+        n_links += (np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)).astype(np.int64)
+        root = smallest_connected(root[one], root[other], size)[root]
+    ids = tile["set_id"]
+    yield pa.table({"set_id": ids, "root": ids.take(root), "n_links": n_links}).filter(n_links > 0)
 
 
-def _link_list(tile: pa.Table, threshold: float) -> pa.Table:
-    one, other, jaccard = _verified_links(tile, threshold)
-    return pa.table({"one": tile["set_id"].take(one), "other": tile["set_id"].take(other), "jaccard": jaccard})
+def _link_list(tile: pa.Table, similarity: Similarity) -> Iterator[pa.Table]:
+    for one, other, jaccard in _verified_links(tile, similarity):
+        yield pa.table({"one": tile["set_id"].take(one), "other": tile["set_id"].take(other), "jaccard": jaccard})
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -142,10 +149,11 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(parts)
 
 
-def _verified(tiles: DataFrame, report: Callable[..., pa.Table], threshold: float, schema: str) -> DataFrame:
+def _verified(tiles: DataFrame, report: Callable, similarity: Similarity, schema: str) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _whole_tiles(batches):
-            yield from report(tile, threshold).combine_chunks().to_batches()
+            for rows in report(tile, similarity):
+                yield from rows.combine_chunks().to_batches()
 
     return tiles.sortWithinPartitions("tile", "set_id").mapInArrow(verify, schema)
 
@@ -159,7 +167,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     signatures = _signatures(docs, similarity)
     sets = _distinct_sets(signatures)
     schema = "one binary, other binary, jaccard double"
-    links = _verified(_tiles(docs, sets, similarity), _link_list, similarity.threshold, schema)
+    links = _verified(_tiles(docs, sets, similarity), _link_list, similarity, schema)
     for end in ("one", "other"):
         links = join_summary(links, sets.selectExpr(f"set_id AS {end}", f"doc_id AS {end}_id"), [end])
     pairs = links.selectExpr("least(one_id, other_id) AS doc_id", "greatest(one_id, other_id) AS other_id", "jaccard")
@@ -172,7 +180,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signatures = _signatures(docs, similarity)
     sets = _distinct_sets(signatures)
     schema = "set_id binary, root binary, n_links long"
-    found = settled(_verified(_tiles(docs, sets, similarity), _link_summary, similarity.threshold, schema))
+    found = settled(_verified(_tiles(docs, sets, similarity), _link_summary, similarity, schema))
     components = connected_components(found.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
     linked = settled(
         sets.join(found.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")

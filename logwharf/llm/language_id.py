@@ -7,7 +7,6 @@ towards that of its domain, the domain's towards that of its address suffix, and
 page is left out of its own statistics. So a long text speaks for itself and a short one borrows from its neighbours.
 """
 
-import operator
 from collections.abc import Collection, Sequence
 from functools import reduce
 

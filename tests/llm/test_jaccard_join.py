@@ -55,7 +55,7 @@ def test_bands_and_rows_reach_the_recall():
         Banding.for_recall(0.01, 0.999)
 
 
-@pytest.mark.parametrize("sets_per_block", [256, 7], ids=["whole groups, broadcast", "tiles, shuffled"])
+@pytest.mark.parametrize("sets_per_block", [256, 3], ids=["whole groups, broadcast", "tiles, shuffled"])
 def test_classes_and_link_counts_are_exact(spark, monkeypatch, sets_per_block):
     if sets_per_block < 256:
         monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
