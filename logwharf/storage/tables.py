@@ -113,9 +113,9 @@ class Table:
             return []
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clause(where)}").collect()]
 
-    def partitions(self, **where: Partition) -> set[Partition]:
-        """The partitions that the catalog knows, optionally only where other partition columns have given values."""
-        return {_values_of_folder(folder)[0] for folder in self._folders(**where)}
+    def partitions(self) -> set[Partition]:
+        """The partitions that the catalog knows."""
+        return {_values_of_folder(folder)[0] for folder in self._folders()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or only those of ``partitions``; the files of other partitions are not even listed."""
@@ -142,13 +142,13 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Overwrite each partition that occurs in ``rows``, and empty those of ``partitions`` that do not."""
-        folders = self._folders() if partitions else []
+        only = dict(zip(self.partitioned_by, partitions)) if len(partitions) == 1 and all(partitions) else {}
+        folders = self._folders(**only) if partitions else []
         old_files = {at: (self.location / at).any_entry() for at in folders if _values_of_folder(at)[0] in partitions}
         self._insert(rows, overwrite=True)
         # Every write names its files anew, so a folder that still has an old one received no row.
-        for folder, old_file in old_files.items():
-            if old_file is not None and old_file.exists():
-                self._empty(folder)
+        if stale := [folder for folder, old_file in old_files.items() if old_file is not None and old_file.exists()]:
+            self._empty(stale)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Like ``replace_partitions``, for rows that are computed from this table and exist nowhere else."""
@@ -197,8 +197,9 @@ class Table:
         # A stream writes through a session of its own, whose changes this one would not notice.
         self.spark.catalog.refreshTable(self.name)
 
-    def _empty(self, folder: str) -> None:
-        partition = _partition_clause(dict(zip(self.partitioned_by, _values_of_folder(folder))))
+    def _empty(self, folders: Sequence[str]) -> None:
+        clauses = [_partition_clause(dict(zip(self.partitioned_by, _values_of_folder(at)))) for at in folders]
         nothing = ", ".join(["NULL"] * (len(self.columns) - len(self.partitioned_by)))
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        for partition in clauses:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")

@@ -27,6 +27,7 @@ from logwharf.streaming.batches import CATCH_UP, Pace, Trigger, start_batches
 
 log = logging.getLogger(__name__)
 
+LOOK_SECONDS = 30
 _SEEN_AS = ("file_path", "modified_at", "length")
 _STATE = (*_SEEN_AS, "content_hash")
 
@@ -121,20 +122,23 @@ def watch_share(
 ) -> StreamingQuery:
     """Land the files on a share whose time or length is new, once they fill a batch or ``pace.seconds`` have passed.
 
-    Spark's file source sees a path only once. This stream therefore only ticks, and each tick lists the share.
+    Spark's file source sees a path only once. This stream therefore only ticks, and the share is listed at most every
+    ``LOOK_SECONDS``.
     """
-    due = time.monotonic() + pace.seconds
+    next_look, due = 0.0, time.monotonic() + pace.seconds
 
     def look(*_) -> None:
-        nonlocal due
-        takes_all = trigger == CATCH_UP or not pace.records or time.monotonic() >= due
+        nonlocal next_look, due
+        now = time.monotonic()
+        takes_all = trigger == CATCH_UP or not pace.records or now >= due
+        if now < next_look and not takes_all:
+            return
+        next_look, due = now + LOOK_SECONDS, now + pace.seconds if takes_all else due
         changed = read_share(share).select(*_SEEN_AS).join(warehouse.export_states.read(), list(_SEEN_AS), "left_anti")
         pending = changed.orderBy("modified_at").toLocalIterator()
         for paths, is_full in _in_batches(pending, pace.records * PACKED_BYTES_PER_RECORD):
             if is_full or takes_all:
                 land_states(warehouse, read_exports(share, paths).withColumn("content_hash", F.lit(0)), lenient=lenient)
-        if takes_all:
-            due = time.monotonic() + pace.seconds
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_batches(ticks, look, warehouse.checkpoint("share"), trigger)
