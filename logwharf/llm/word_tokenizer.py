@@ -1,6 +1,7 @@
 """A tokenizer of the ``tokenizers`` library that is asked about each distinct word only once."""
 
 import sys
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,14 +12,23 @@ from tokenizers import Tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The remembered words of one Python worker are forgotten once they take about this much memory.
-MAX_MEMORY_BYTES = 256 << 20
-_BYTES_PER_ENTRY = 130
+# The remembered words of one Python worker are forgotten once they take this much memory.
+MAX_MEMORY_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
-_TRAILING_MARKS = ".,;:!?"
 _PROBE = "The unheardof words,  don't\n\nstop... Été: 42 naïve e.g. ΟΔΟΣ 中文?! a\tb.\r\nplain words end"
 
 
+def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    ids = encode(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class WordTokenizer:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens around them.
 
@@ -30,51 +40,44 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._memory = 0
+        self._forget()
         probe = pa.array([_PROBE])
-        self._goes_by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
+        self._goes_by_word = _by_distinct_word(probe, self._encode_words).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        return self._encode_by_word(texts) if self._goes_by_word else self._encode_whole(texts)
+        return _by_distinct_word(texts, self._encode_words) if self._goes_by_word else self._encode_whole(texts)
+
+    def _forget(self) -> None:
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
         return pa.array((_packed(encoding.ids) for encoding in encodings), pa.binary())
 
-    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        if self._memory > MAX_MEMORY_BYTES:
-            self._known, self._memory = {}, 0
-        words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(numbered.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-
-    def _learn(self, words: list[str]) -> None:
-        known, parted = self._known, {}
-        for word in words:
-            stem = word.rstrip(_TRAILING_MARKS)
-            if stem != word and stem[-1:].isalpha() and stem[-1].isascii():
-                parted[word] = stem, word[len(stem) :]
-        units = {unit for word in words for unit in parted.get(word, (word,)) if unit not in known}
-        others, merge = [], self._tokenizer.model.tokenize
-        for unit in units:
-            # Plain lower-case letters pass through normalising and pre-splitting unchanged.
-            if unit.isascii() and unit.isalpha() and unit.islower():
-                known[unit] = _packed([token.id for token in merge(unit)])
-            else:
-                others.append(unit)
-        for first in range(0, len(others), _WORDS_PER_CALL):
-            some = others[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids, bounds = _packed(encoding.ids), 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            known.update(zip(some, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        known.update({word: known[stem] + known[marks] for word, (stem, marks) in parted.items()})
-        self._memory += sum(_BYTES_PER_ENTRY + len(word) + len(known[word]) for word in (*units, *parted))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """With the punctuation parted from their ends, far fewer words are new."""
+        return _by_distinct_word(pc.replace_substring_regex(words, "([A-Za-z])([.,;:!?]+)$", r"\1 \2"), self._recall)
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        if self._known.nbytes > MAX_MEMORY_BYTES:
+            self._forget()
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        learnt = pa.table([new, pa.array(self._learn(new), pa.binary())], schema=self._known.schema)
+        self._known, wanted = pa.concat_tables([self._known, learnt]), pa.concat_tables([met, learnt])
+        return wanted["ids"].combine_chunks().take(pc.index_in(words, wanted["word"]))
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    def _learn(self, words: pa.Array) -> Iterator[bytes]:
+        # Plain lower-case letters pass through normalising and pre-splitting unchanged.
+        is_plain, merge = pc.match_substring_regex(words, "^[a-z]+$"), self._tokenizer.model.tokenize
+        others = self._in_full(words.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False).tolist())
+        for word, plain in zip(words.to_numpy(zero_copy_only=False), is_plain.to_numpy(zero_copy_only=False)):
+            yield _packed([token.id for token in merge(word)]) if plain else next(others)
+
+    def _in_full(self, words: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids, bounds = _packed(encoding.ids), 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
