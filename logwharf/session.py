@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let adaptive execution size the partitions of cached rows too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Python workers hold several copies of a batch, and ten thousand long texts make a large one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 LOCAL_TUNING = {
     # Listing day and minute folders in tasks only pays where each listing is a network call.
