@@ -17,7 +17,7 @@ from logwharf.llm.trigrams import ANY_TEXT, build_postings, find_candidates, que
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of a leftmost non-overlapping match, if it has ``min_length`` characters or more.
+    """Each leftmost non-overlapping match is a span if its secret, ``group``, has ``min_length`` characters or more.
 
     The group must end where the match does, and a match must not be empty.
     """
@@ -71,12 +71,17 @@ def _spans_of(rule: Rule, number: int, text: Column) -> Column:
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
-        return F.struct(start, F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+    def span(end: Column, found: Column) -> Column:
+        return F.struct(
+            (end - F.length(found["match"])).alias("start"),
+            F.lit(number).alias("rule"),
+            F.lit(rule.kind).alias("kind"),
+            (end - F.length(found["secret"])).alias("secret_start"),
+            end.alias("end"),
+        )
 
-    spans = F.zip_with(_running_sums(steps), secrets, span)
-    return F.filter(spans, lambda each: each["end"] - each["start"] >= rule.min_length)
+    spans = F.zip_with(_running_sums(steps), F.arrays_zip(matches.alias("match"), secrets.alias("secret")), span)
+    return F.filter(spans, lambda each: each["end"] - each["secret_start"] >= rule.min_length)
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | None) -> DataFrame:
@@ -92,8 +97,9 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | No
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None) -> DataFrame:
-    """``doc_id`` and ``spans`` for every row: ``start``, ``rule`` (its place in ``rules``), ``kind`` and ``end``.
+    """``doc_id`` and the ``spans`` that the rules match, for every row.
 
+    A span has its ``start``, ``rule`` (the place in ``rules``), ``kind``, ``secret_start`` and ``end``.
     Spans count code points, exclude their end, may overlap and are ordered by start, then rule. Texts are scanned
     whole; a null or empty one has no spans. Null and repeated ids get their rows like any other, and an empty table
     gives an empty result. ``postings`` may be a stored index of these documents; without one, the lists that the rules
@@ -103,10 +109,10 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
 
 
 def _redacted(text: Column, spans: Column, mark: str) -> Column:
-    """``text`` with one ``mark`` in place of each run of spans that overlap or touch."""
-    # With starts and ends sorted apart, exactly the stretches from an end to the next start lie outside all spans.
+    """``text`` with one ``mark`` in place of each run of secrets that overlap or touch."""
+    # With starts and ends sorted apart, exactly the stretches from an end to the next start lie outside all secrets.
     ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    starts = F.array_append(spans["start"], F.length(text))
+    starts = F.array_append(F.sort_array(spans["secret_start"]), F.length(text))
     gaps = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("at"), (start - end).alias("n")))
     outside = F.filter(gaps, lambda gap, no: (gap["n"] > 0) | (no == 0) | (no == F.size(spans)))
 
@@ -119,6 +125,6 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = REDACTED) -> DataFrame:
-    """All rows and columns of ``docs``, with ``mark`` in place of what ``scan_secrets`` finds."""
+    """All rows and columns of ``docs``, with ``mark`` in place of each secret that ``scan_secrets`` finds."""
     redacted = F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans"), mark))
     return unboxed(_with_spans(docs, rules, None), redacted)

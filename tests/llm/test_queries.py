@@ -33,7 +33,7 @@ def test_query_returns_what_its_statement_says(spark, archives, name):
 def test_digests_are_taken_of_the_real_outputs(spark, folder):
     text = f"é token='{SECRET}' xoxb-0000000000"
     documents(spark, [text, None]).write.parquet(f"{folder}/documents.parquet")
-    generic, nothing = "assign:9:41,hex:9:41", hashlib.sha256().hexdigest()
+    generic, nothing = "assign:2:41,hex:9:41", hashlib.sha256().hexdigest()
     assert sorted(rows_of(queries.secret_spans(spark, folder.uri))) == [
         (0, 1, 0, 1, hashlib.sha256(generic.encode()).hexdigest(), f"{generic},slack:43:58"),
         (1, 0, 0, 0, nothing, ""),

@@ -30,7 +30,7 @@ TEXTS = [
 
 def spans_of(text, rules=RULES):
     found = [
-        (match.start(rule.group), no, rule.kind, match.end(rule.group))
+        (match.start(), no, rule.kind, *match.span(rule.group))
         for no, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
