@@ -70,11 +70,11 @@ def _parse(text: str, shape: str) -> str:
 
 def _is_json(text: str) -> str:
     # As a member that the shape lacks, the value is only checked and skipped, which works at any depth.
-    frame = _parse(f"""concat('{{"value":[', {text}, '],"{_FRAME}":""}}')""", f"struct<{_FRAME}: string>")
+    listed = _parse(f"""concat('{{"value":[', {text}, '],"{_FRAME}":""}}')""", f"struct<{_FRAME}: string>")
     alone = _parse(f"""concat('{{"value":', {text}, ',"{_FRAME}":""}}')""", f"struct<{_FRAME}: string>")
     is_intact = f"_frame.unfit IS NULL AND get(_frame.{_FRAME}, 0).{_FRAME} IS NOT NULL"
     # Only a single value is valid both as the content of a list and as that of a member.
-    return f"({sql_let('_frame', frame, is_intact)} AND {sql_let('_frame', alone, is_intact)})"
+    return f"({sql_let('_frame', listed, is_intact)} AND {sql_let('_frame', alone, is_intact)})"
 
 
 def is_json(text_column: str) -> Column:
@@ -150,7 +150,8 @@ def field_projections(
 
     values = ", ".join(".".join(["_record", *map(sql_name, path.split("."))]) for path in paths.values())
     json_paths = ", ".join(sql_text(f"$.{path}") for path in paths.values())
-    as_written = f"if({_is_reprinted('_value')}, get_json_object({_fractions_quoted(text)}, _path), _value)"
+    read_again = f"get_json_object({_fractions_quoted(text)}, _path)"
+    as_written = f"if({_is_reprinted('_value')}, coalesce({read_again}, _value), _value)"
     fields = f"zip_with(array({values}), array({json_paths}), (_value, _path) -> {as_written})"
     record = _record(marked, _shape([*paths.values(), _FRAME]), 1 + max(path.count(".") for path in paths.values()))
     parsed = sql_let("_record", record, f"if(_record IS NULL, NULL, {fields})")
