@@ -2,6 +2,11 @@
 
 Each stage takes what the one before it kept. Its result is written to the shared folder and read again, so a lost
 executor costs only tasks of the running stage.
+
+All stages but the last return the columns that they were given, whatever these are called, and ``n_chars`` follows a
+changed text. Texts are read whole. Null and empty texts go in the first stage; one that line dedup empties stays, as a
+copy of all other empty ones. Repeated rows become one in the third. Nulls elsewhere, also in ``doc_id``, drop no row,
+and an empty table stays empty.
 """
 
 import argparse
