@@ -31,7 +31,10 @@ def portions(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Consecutive slices of whole texts of about ``n_bytes`` each, to bound the working memory of a task."""
     portion_of_text = unpack(texts)[1][:-1] // n_bytes
     firsts = np.flatnonzero(np.diff(portion_of_text, prepend=-1)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    for first, end in pairwise([*firsts, len(texts)]):
+        yield slice(first, end)
+        # Arrow would keep what it has freed, which NumPy cannot reuse, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def places_within(sizes: np.ndarray) -> np.ndarray:

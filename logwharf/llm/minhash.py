@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The bands in which a set meets a group are the bits of one signed 64-bit number.
 MAX_BANDS = 63
-_TEXT_BYTES_AT_A_TIME = 2 << 20
+_TEXT_BYTES_AT_A_TIME = 1 << 19
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,7 +128,7 @@ def overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.nd
         rows, used = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), is_shared[own]
         cells.append((len(bounds) - 1, rows[used], column_of[own[used]]))
     counts = np.zeros((cells[0][0], cells[1][0]), np.int64)
-    width = math.ceil((1 << 22) / max(counts.shape))
+    width = math.ceil((1 << 20) / max(counts.shape))
     for first in range(0, n_shared, width):
         matrices = [np.zeros((n_sets, min(width, n_shared - first)), np.float32) for n_sets, _, _ in cells]
         for matrix, (_, rows, columns) in zip(matrices, cells):

@@ -23,7 +23,7 @@ from logwharf.llm.word_tokenizer import WordTokenizer
 from logwharf.storage.files import settled
 
 SEQUENCE_LENGTH = 4096
-_TEXT_BYTES_AT_A_TIME = 4 << 20
+_TEXT_BYTES_AT_A_TIME = 1 << 20
 
 
 def cut_into_pieces(

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The remembered words of one Python worker are forgotten once they take this much memory.
-MAX_MEMORY_BYTES = 48 << 20
+MAX_MEMORY_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 _PROBE = "The unheardof words,  don't\n\nstop... Été: 42 naïve e.g. ΟΔΟΣ 中文?! a\tb.\r\nplain words end"
 
