@@ -123,16 +123,22 @@ class LandingFolder:
         then they move in, in parallel. A replay moves only those that are left, and the folder is never listed.
         """
         if note := self._batches.read(name):
-            _move_files(self._batches.folder / note["draft"], self.location, note["files"])
+            self._move_in(self._batches.folder / note["draft"], note["files"])
             return note["files"]
         self._gained.add(rows.columns)
         draft = self._batches.folder.new_child("draft")
         self._write(rows, draft)
         files = self._batches.write(name, draft=draft.name, files=list(draft.files(".parquet")))["files"]
-        _move_files(draft, self.location, files)
+        self._move_in(draft, files)
         draft.discard()
         return files
 
+    def _move_in(self, draft: Location, files: Sequence[str]) -> None:
+        """A minute that is new moves in as a whole folder."""
+        minutes = {path: path.rpartition("/")[0] for path in files}
+        new = {minute for minute in set(minutes.values()) if minute and not (self.location / minute).exists()}
+        _move_files(draft, self.location, [*new, *(path for path in files if minutes[path] not in new)])
+
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """All files as one table of strings, with ``''`` where a file lacks a column.
 

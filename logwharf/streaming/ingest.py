@@ -5,6 +5,7 @@ No event is too late: a record lands under its own event time whenever it comes.
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,16 @@ def _with_ingest_time(stream: DataFrame, fixed: datetime | None) -> DataFrame:
 def _start_landing(
     warehouse: Warehouse, arrivals: DataFrame, store: Callable[[DataFrame, str], None], name: str, trigger: Trigger
 ) -> StreamingQuery:
+    quarantine = warehouse.quarantine
+
     def handle(batch: DataFrame, load_id: str) -> None:
-        with cached(batch.withColumn("load_id", F.lit(load_id))) as labelled:
+        with cached(batch.withColumn("load_id", F.lit(load_id))) as labelled, ThreadPoolExecutor(1) as aside:
             n_read, n_rejected = labelled.agg(F.count("*"), F.count("reason")).first()
-            if n_rejected:
-                warehouse.quarantine.replace_partitions(rejected(labelled))
+            # The few rejected rows leave most cores idle, so they are written while the others land.
+            writes = aside.map(quarantine.replace_partitions, [rejected(labelled)] if n_rejected else [])
             if n_read > n_rejected:
                 store(accepted(labelled), load_id)
+            list(writes)
         log.info("%s: %d read, %d landed, %d rejected", load_id, n_read, n_read - n_rejected, n_rejected)
 
     return start_batches(arrivals, handle, warehouse.checkpoint(name), trigger)
