@@ -47,6 +47,8 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 REDACTED = "[REDACTED]"
 _BLOCK = 128
+# Where posting lists are built for one scan, further ones cost more than the few false candidates that they spare.
+_TRIGRAMS_PER_SPELLING = 2
 
 
 def _running_sums(numbers: Column) -> Column:
@@ -87,6 +89,7 @@ def _spans_of(rule: Rule, number: int, text: Column) -> Column:
 def _with_spans(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | None) -> DataFrame:
     queries = {str(no): query for no, rule in enumerate(rules) if (query := query_for(rule.pattern)) != ANY_TEXT}
     if postings is None:
+        queries = {name: query.loosened(_TRIGRAMS_PER_SPELLING) for name, query in queries.items()}
         postings = build_postings(docs, set().union(*(query.trigrams for query in queries.values())))
     text, found = whole_text(), []
     for no, rule in enumerate(rules):
@@ -102,8 +105,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
     A span has its ``start``, ``rule`` (the place in ``rules``), ``kind``, ``secret_start`` and ``end``.
     Spans count code points, exclude their end, may overlap and are ordered by start, then rule. Texts are scanned
     whole; a null or empty one has no spans. Null and repeated ids get their rows like any other, and an empty table
-    gives an empty result. ``postings`` may be a stored index of these documents; without one, the lists that the rules
-    need are built.
+    gives an empty result. ``postings`` may be a stored index of these documents; without one, the lists of the rules'
+    rarest trigrams are built. The spans are the same either way.
     """
     return _with_spans(docs, rules, postings).select("doc_id", "spans")
 

@@ -6,6 +6,7 @@ Index" (2012). Only built-in functions touch the rows.
 
 from __future__ import annotations
 
+import math
 import operator
 import re
 from collections.abc import Collection, Iterable, Mapping
@@ -18,8 +19,18 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.functions.evaluation import once
+
 # A part of a pattern that can match more strings than this is treated as matching anything.
 _MAX_SPELLINGS = 16
+# Searching a text for more trigrams than this is slower than listing all that it has.
+_MAX_SEARCHES = 256
+# The space and the letters, from the most to the least frequent in English. Other characters count as rarer still.
+_BY_FREQUENCY = " etaoinshrdlcumwfgypbvkjxqz"
+
+
+def _rarity(trigram: str) -> int:
+    return math.prod(_BY_FREQUENCY.find(each) + 1 or len(_BY_FREQUENCY) + 1 for each in trigram)
 
 
 @dataclass(frozen=True)
@@ -33,6 +44,13 @@ class TrigramQuery:
     def trigrams(self) -> set[str]:
         return set().union(*({part} if isinstance(part, str) else part.trigrams for part in self.parts))
 
+    def loosened(self, n_trigrams: int) -> TrigramQuery:
+        """The query with only the rarest trigrams of each conjunction. It holds wherever this one does."""
+        queries = [part.loosened(n_trigrams) for part in self.parts if not isinstance(part, str)]
+        trigrams = sorted((part for part in self.parts if isinstance(part, str)), key=lambda t: (-_rarity(t), t))
+        kept = trigrams[:n_trigrams] if self.needs_all else trigrams
+        return TrigramQuery(self.needs_all, frozenset([*queries, *kept]))
+
     def holds_for(self, present: Column) -> Column:
         """Whether a document with the trigrams in the array ``present`` is a candidate."""
         tests = (F.array_contains(present, p) if isinstance(p, str) else p.holds_for(present) for p in self.parts)
@@ -120,23 +138,38 @@ def query_for(pattern: str) -> TrigramQuery:
         return ANY_TEXT
 
 
-def _tree_pattern(strings: Collection[str]) -> str:
-    """A pattern for strings of equal length that compares each character of the text only once."""
-    if "" in strings:
-        return ""
-    rests = {f"\\x{ord(first):02x}": [s[1:] for s in same] for first, same in groupby(sorted(strings), lambda s: s[0])}
-    return f"(?=[{''.join(rests)}])(?:{'|'.join(first + _tree_pattern(rest) for first, rest in rests.items())})"
+def _all_postings(docs: DataFrame) -> DataFrame:
+    as_written = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?=(\p{ASCII}{3}))"), 1))
+    in_lower_case = F.array_distinct(F.transform(as_written, lambda each: F.lower(each)))
+    return docs.select(F.explode(in_lower_case).alias("trigram"), "doc_id")
+
+
+def _rarest_character(trigram: str) -> str:
+    return max(trigram, key=_rarity)
+
+
+def _searched_postings(docs: DataFrame, vocabulary: Collection[str]) -> DataFrame:
+    """Each trigram is searched for, except in the texts that lack its rarest character."""
+    # A Turkish locale would lower the letter I to one without a dot.
+    lowered = docs.select("doc_id", once(F.lower(F.replace("text", F.lit("I"), F.lit("i")))).alias("text"))
+    text, nothing, found = F.col("text"), F.array().cast("array<string>"), []
+    for character, trigrams in groupby(sorted(sorted(vocabulary), key=_rarest_character), _rarest_character):
+        present = F.array(*(F.when(text.contains(trigram), trigram) for trigram in trigrams))
+        found.append(F.when(text.contains(character), present).otherwise(nothing))
+    return lowered.select(F.explode(F.concat(nothing, *found)).alias("trigram"), "doc_id").where("trigram IS NOT NULL")
 
 
 def build_postings(docs: DataFrame, vocabulary: Collection[str] | None = None) -> DataFrame:
     """The inverted index: a row of ``trigram`` and ``doc_id`` for each distinct trigram of each whole text.
 
-    With a ``vocabulary``, only the posting lists of those trigrams are made.
+    With a ``vocabulary``, only the posting lists of those trigrams are made. They may then also name a text in which
+    another character lowers to an ASCII letter, as the Kelvin sign does.
     """
-    trigram = r"\p{ASCII}{3}" if vocabulary is None else _tree_pattern(vocabulary) if vocabulary else "(?!)"
-    as_written = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({trigram}))"), 1))
-    in_lower_case = F.array_distinct(F.transform(as_written, lambda each: F.lower(each)))
-    return docs.select(F.explode(in_lower_case).alias("trigram"), "doc_id")
+    if vocabulary is None:
+        return _all_postings(docs)
+    if len(vocabulary) > _MAX_SEARCHES:
+        return _all_postings(docs).where(F.col("trigram").isin(sorted(vocabulary)))
+    return _searched_postings(docs, vocabulary)
 
 
 def write_index(docs: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logwharf.llm import trigrams
 from logwharf.llm.secret_scan import RULES, Rule, redact_secrets, scan_secrets
 from logwharf.llm.trigrams import ANY_TEXT, build_postings, find_candidates, query_for, write_index
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, prose, uses_python
@@ -55,7 +56,22 @@ def satisfies(query, text):
 @settings(deadline=None, max_examples=40, database=None)
 @given(data=st.data())
 def test_every_match_satisfies_the_trigram_query(pattern, data):
-    assert satisfies(query_for(pattern), data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True)))
+    query, match = query_for(pattern), data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True))
+    assert satisfies(query, match) and satisfies(query.loosened(1), match)
+
+
+def test_a_loosened_query_keeps_the_rarest_trigrams_of_every_spelling():
+    assert query_for("password|token").loosened(2).trigrams == {"ssw", "wor", "tok", "ken"}
+
+
+@pytest.mark.parametrize("max_searches", [0, 256], ids=["listed", "searched"])
+def test_the_lists_of_a_vocabulary_are_those_of_the_full_index(spark, monkeypatch, max_searches):
+    monkeypatch.setattr(trigrams, "_MAX_SEARCHES", max_searches)
+    docs, vocabulary = documents(spark, TEXTS[:-2]), {"aki", "i_k", "://", "---", "'s ", "zzz"}
+    expected = [posting for posting in rows_of(build_postings(docs)) if posting[0] in vocabulary]
+    assert {trigram for trigram, _ in expected} == vocabulary - {"zzz"}
+    assert_same_rows(rows_of(build_postings(docs, vocabulary)), expected)
+    assert rows_of(build_postings(docs, set())) == []
 
 
 def test_only_a_rule_without_mandatory_trigrams_scans_everything():
