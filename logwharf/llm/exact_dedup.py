@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.llm.corpus import id_ranges, whole_text
-from logwharf.llm.lookups import look_up
+from logwharf.llm.corpus import boxed, id_ranges, unboxed, whole_text
+from logwharf.llm.lookups import look_up, thinned
 from logwharf.llm.sorted_runs import SortedRuns, buckets_for
 from logwharf.storage.files import Location, scratch_folder, settled
 
@@ -12,13 +12,16 @@ from logwharf.storage.files import Location, scratch_folder, settled
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " "), 256)).alias("digest")
+
+
 def digest_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, the SHA-256 ``digest`` of the text with each run of white space as one space, and a ``row_tag``.
 
     The rows are stored, so texts are read once and never shuffled. The tag tells repeated rows apart.
     """
-    digest = F.unhex(F.sha2(F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " "), 256))
-    return settled(docs.select("doc_id", digest.alias("digest"), F.monotonically_increasing_id().alias("row_tag")))
+    return settled(docs.select("doc_id", _digest(), F.monotonically_increasing_id().alias("row_tag")))
 
 
 class DigestIndex(SortedRuns):
@@ -80,3 +83,9 @@ def find_exact_copies(docs: DataFrame, n_batches: int = 3) -> DataFrame:
         for number, batch in enumerate(batches):
             index.add(f"range-{number}", batch)
         return index.judge(digests)
+
+
+def without_exact_copies(docs: DataFrame) -> DataFrame:
+    """The rows that ``find_exact_copies`` keeps, with all their columns and their texts as they were."""
+    verdicts = find_exact_copies(docs).where("group_size > 1").withColumnRenamed("kept", "stays")
+    return unboxed(thinned(boxed(docs).select("doc_id", _digest(), "row"), verdicts, ["doc_id", "digest"]))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logwharf.llm.buffers import unpack
 from logwharf.llm.corpus import boxed, shuffle_width, text_version, unboxed, whole_text
-from logwharf.llm.lookups import look_up
+from logwharf.llm.lookups import look_up, thinned
 from logwharf.llm.minhash import Banding, ngram_set, overlaps, signature
 from logwharf.operators.graphs import connected_components, smallest_connected
 from logwharf.operators.joins import join_summary
@@ -208,10 +208,6 @@ def classify_documents(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """With all its columns, the one row that names each class of ``classify_documents``."""
-    keys, linked = ["doc_id", "version"], _classified(docs, similarity).where("n_links > 0")
-    stays = F.expr("any(doc_id <=> first.doc_id AND version = first.version) AS stays")
-    doubtful = settled(linked.groupBy(*keys).agg(stays, F.count("*").alias("n")).where("NOT stays OR n > 1").drop("n"))
-    rows = look_up(boxed(docs), doubtful, keys)
-    kept = rows.where("stays IS NULL")
-    # Only a first document that is itself a repeated row needs a shuffle to be thinned out.
-    return unboxed(kept if doubtful.where("stays").isEmpty() else kept.union(rows.where("stays").dropDuplicates(keys)))
+    stays = F.expr("doc_id <=> first.doc_id AND version = first.version")
+    verdicts = _classified(docs, similarity).where("n_links > 0").withColumn("stays", stays)
+    return unboxed(thinned(boxed(docs), verdicts, ["doc_id", "version"]))

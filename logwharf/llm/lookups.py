@@ -22,3 +22,18 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     stored = settled(table)
     n_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return join_summary(rows, F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored, keys, how)
+
+
+def thinned(rows: DataFrame, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without those that ``verdicts`` (``keys`` and ``stays``, one for each row judged) speak against.
+
+    Of judged rows with the same keys, one is left if any of them stays. Rows that are not judged all stay.
+    """
+    by_key = verdicts.groupBy(*keys).agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
+    doubtful = settled(by_key.where("NOT stays OR n > 1").drop("n"))
+    judged = look_up(rows, doubtful, keys)
+    kept = judged.where("stays IS NULL")
+    # Only a row that stays and is itself repeated needs a shuffle to be thinned out.
+    if not doubtful.where("stays").isEmpty():
+        kept = kept.union(judged.where("stays").dropDuplicates(list(keys)))
+    return kept.drop("stays")

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from logwharf.llm import lookups
-from logwharf.llm.exact_dedup import DigestIndex, digest_texts, find_exact_copies
+from logwharf.llm.exact_dedup import DigestIndex, digest_texts, find_exact_copies, without_exact_copies
 from logwharf.llm.line_dedup import LineIndex, drop_lines, find_surplus_lines, hash_lines, without_repeated_lines
 from logwharf.llm.sorted_runs import SortedRuns
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, uses_python
@@ -37,6 +37,18 @@ def test_one_of_repeated_rows_stays_and_a_null_id_comes_last(spark, monkeypatch)
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20], ids=["shuffled", "broadcast"])
+def test_the_rows_that_stay_come_back_as_they_were(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    staying = [(1, "a\tb"), (2, "other"), (3, None), (None, "alone"), (5, prose(0, 100_000))]
+    ids, texts = zip(*staying, (1, "a\tb"), (2, "a b"), (4, ""), (None, "other"))
+    docs = documents(spark, texts, ids)
+    kept = without_exact_copies(docs)
+    assert kept.dtypes == docs.dtypes and not uses_python(kept)
+    assert_same_rows(rows_of(kept, "doc_id", "text"), staying)
+    assert rows_of(without_exact_copies(docs.limit(0))) == []
+
+
 def test_the_digest_index_outlives_its_job_and_survives_a_stop(spark, folder):
     monday = digest_texts(documents(spark, ["a", "b"], [5, 6]))
     tuesday = digest_texts(documents(spark, ["b", "c", "c"], [1, 3, 2]))
