@@ -6,26 +6,27 @@ piece, and Arrow cuts the text into lines. A file's text is held back until its
 for that is inflated a second time.
 
 Files are rows of ``file_path``, ``length`` and ``content``, and optionally ``uri``. A file that has a ``uri`` may be
-too large for a row: its task then reads it from there, through PyArrow's file systems.
+too large for a row: its task then reads it from there, as ``direct_reads`` describes.
 """
 
 import codecs
 import sys
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from logwharf.sources.direct_reads import locate, store_settings
+
 # Executors receive these functions with their tasks and need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,11 +45,11 @@ _Content = Callable[[], Iterator[bytes]]
 _Reader = Callable[[_Content], tuple[bool, Iterable[bytes]]]
 
 
-def _pieces(held: pa.BinaryScalar, uri: pa.StringScalar) -> Iterator[bytes]:
+def _pieces(held: pa.BinaryScalar, uri: pa.StringScalar, settings: Mapping[str, str]) -> Iterator[bytes]:
     if held.is_valid:
         file = pa.BufferReader(held.as_buffer())
     else:
-        file_system, path = FileSystem.from_uri(uri.as_py().replace("s3a://", "s3://", 1))
+        file_system, path = locate(uri.as_py(), settings)
         file = file_system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES)
     with file:
         yield from iter(partial(file.read, _PIECE_BYTES), b"")
@@ -134,11 +135,11 @@ def _cut_into_lines(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatc
     return pa.record_batch([*about_file.columns, *columns], names=[*files.column_names, *_LINE_COLUMNS])
 
 
-def _unpack(read: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(read: _Reader, settings: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files, blocks, size = batch.drop_columns(["content", "uri"]), [], 0
         for place, (held, uri) in enumerate(zip(batch["content"], batch["uri"])):
-            is_damaged, texts = read(partial(_pieces, held, uri))
+            is_damaged, texts = read(partial(_pieces, held, uri, settings))
             line_no = 0
             for text in chain([b""], texts):
                 blocks.append((place, is_damaged, line_no, text))
@@ -155,12 +156,13 @@ def _unpacked(files: DataFrame, read: _Reader, carried: Sequence[str] = ()) -> D
     about_file = files.select("file_path", *carried).schema
     schema = StructType([*about_file, *from_arrow_schema(pa.schema(_LINE_COLUMNS))])
     length = F.col("length")
+    unpack = partial(_unpack, read, store_settings(files.sparkSession) if "uri" in files.columns else {})
 
     def held(condition: Column) -> DataFrame:
         return files.where(condition).select(*about_file.names, "content", F.lit(None).cast("string").alias("uri"))
 
     def lines(chosen: DataFrame) -> DataFrame:
-        return chosen.mapInArrow(partial(_unpack, read), schema).withColumn("line", F.col("line").cast("string"))
+        return chosen.mapInArrow(unpack, schema).withColumn("line", F.col("line").cast("string"))
 
     large = held(length > LARGE_FILE_BYTES)
     if "uri" in files.columns:
