@@ -47,8 +47,17 @@ class _Splitter(NamedTuple):
     rows_below: int
 
 
+def _digits(number: Column) -> Column:
+    return F.lpad(F.hex(number), _TEXT_DIGITS, "0")
+
+
 def _sort_key() -> Column:
-    return F.concat(*(F.lpad(F.hex(F.xxhash64(part)), _TEXT_DIGITS, "0") for part in (whole_text(), F.col("doc_id"))))
+    return F.concat(_digits(F.xxhash64(whole_text())), _digits(F.xxhash64("doc_id")))
+
+
+def _with_unique_keys(keyed: DataFrame) -> DataFrame:
+    """The rows are stored, since a task that is run again might number them differently."""
+    return settled(keyed.withColumn("key", F.concat("key", _digits(F.monotonically_increasing_id()))))
 
 
 def _histogram(keys: DataFrame, digits: int) -> list[_Interval]:
@@ -65,8 +74,11 @@ def _refined(keys: DataFrame, intervals: Sequence[_Interval], coarse: set[_Inter
     return sorted([*set(intervals) - coarse, *_histogram(within, digits)])
 
 
-def _find_splitters(keys: DataFrame, n_shards: int, ranges_per_shard: int, tolerance: float) -> list[_Splitter]:
-    """The lower end of each range of each shard. The ends within a shard only spread the sorting and may be rough."""
+def _find_splitters(keys: DataFrame, n_shards: int, ranges_per_shard: int, tolerance: float) -> list[_Splitter] | None:
+    """The lower end of each range of each shard, or None if one would have to fall among equal keys.
+
+    The ends within a shard only spread the sorting and may be rough.
+    """
     intervals = sorted(_histogram(keys, _DIGITS_PER_PASS + 1))
     if not intervals:
         return [_Splitter("", 0)]
@@ -83,10 +95,12 @@ def _find_splitters(keys: DataFrame, n_shards: int, ranges_per_shard: int, toler
             allowed = total / n_ranges / 2 if number % ranges_per_shard else tolerance * total / n_shards / 2
             around = intervals[place]
             is_small_group = around.shared_digits >= _TEXT_DIGITS and around.n_bytes <= largest
-            if miss > allowed and around.first_key != around.last_key and not is_small_group:
+            if miss > allowed and not is_small_group:
                 coarse.add(around)
         if not coarse:
             break
+        if any(each.first_key == each.last_key for each in coarse):
+            return None
         intervals = _refined(keys, intervals, coarse)
     # "G" sorts after every hexadecimal key.
     lower_ends = [*(each.first_key for each in intervals), "G"]
@@ -111,8 +125,8 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> D
 
     The size is that of the text in UTF-8 (0 if null) plus ``ID_BYTES``. A shard differs from the mean size by at most
     the share ``tolerance`` of it or by the largest document, whichever is more, so a very long text may leave others
-    empty. Equal texts stay in one shard unless that bound demands a cut. Rows equal in text and id (null is an id too)
-    always do, and weigh as one document, but each has its own slot. An empty table stays empty.
+    empty. Equal texts stay in one shard unless that bound demands a cut. That goes for repeated rows and null ids too,
+    and each has its own slot; a cut among them costs one more write of the documents. An empty table stays empty.
 
     A shard is sorted in several key ranges, whose first slots follow from the histogram, so no task sees a whole shard.
     """
@@ -122,6 +136,9 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001) -> D
     keyed = docs.select(_sort_key().alias("key"), size.alias("size"), F.struct("*").alias("row"))
     per_shard = math.ceil(_RANGES_PER_PARTITION * shuffle_width(docs.sparkSession) / n_shards)
     splitters = _find_splitters(settled(keyed.select("key", "size")), n_shards, per_shard, tolerance)
+    if splitters is None:
+        keyed = _with_unique_keys(keyed)
+        splitters = _find_splitters(keyed, n_shards, per_shard, tolerance)
     first_slots = [each.rows_below - splitters[no - no % per_shard].rows_below for no, each in enumerate(splitters)]
     ranged = keyed.withColumn("range", _count_up_to([each.key for each in splitters], F.col("key")) - 1)
     place = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1

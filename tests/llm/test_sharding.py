@@ -39,6 +39,18 @@ def test_few_copies_stay_together_and_repeated_rows_get_their_own_slots(spark):
     assert_same_rows(rows_of(assign_shards(docs.repartition(5), 5), "text", "shard", "slot"), rows)
 
 
+@pytest.mark.parametrize(("doc_id", "text"), [(7, prose("hot", 3)), (None, None)], ids=["repeated", "null"])
+def test_a_flood_of_equal_rows_is_cut_like_any_others(spark, doc_id, text):
+    texts, ids = [*VARIED[:100], *[text] * 5000], [*range(100), *[doc_id] * 5000]
+    rows = rows_of(assign_shards(documents(spark, texts, ids), 7), "doc_id", "text", "size", "shard", "slot")
+    assert_same_rows([row[:2] for row in rows], zip(ids, texts))
+    sizes = [row[2] for row in rows]
+    for shard in range(7):
+        own = [row for row in rows if row[3] == shard]
+        assert sorted(row[4] for row in own) == list(range(len(own)))
+        assert abs(sum(row[2] for row in own) - sum(sizes) / 7) <= max(sizes) + 1
+
+
 def test_documents_are_exchanged_once_and_written_by_shard(spark, folder):
     docs = documents(spark, VARIED[:200])
     placed = assign_shards(docs, 3)
