@@ -6,8 +6,9 @@
 3. A group is cut into blocks of bounded size, and each two blocks meet in a *tile*. A tile verifies its candidates on
    the full sets by a matrix product. A pair is verified once, in the group that has the first band it shares.
 
-No task holds more than two blocks and no candidate pair becomes a row, so a group may be of any size. The work within
-a group of *different* near copies is still quadratic, as the number of its links is.
+No task holds more than two blocks and no candidate pair becomes a row, so a group may be of any size. Listing or
+counting the links within a group of *different* near copies is still quadratic, as their number is. Keeping one
+document per class is not: it skips the pairs that other links connect already.
 """
 
 import sys
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.llm.buffers import unpack
@@ -34,6 +35,11 @@ _GRAMS_PER_BLOCK = 1_000_000
 # A set travels once per block of its group. So past this many blocks they grow, up to this many times their size.
 _GROWTH = 16
 
+# Which blocks of its group a block meets: all, or itself and its parent and children in a binary tree.
+_ALL_BLOCKS = "sequence(0, n_blocks - 1)"
+_TREE_NEIGHBOURS = "filter(array_distinct(array(block, block DIV 2, 2 * block, 2 * block + 1)), no -> no < n_blocks)"
+_TREE_IS_CHEAPER = "n_blocks > 4"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,31 +68,65 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     return settled(sets.select("set_id", "copies", "first.doc_id", "first.version", "first.n_grams", "first.bands"))
 
 
-def _memberships(sets: DataFrame, sets_per_block: int) -> DataFrame:
-    """For each ``set_id`` that shares a bucket, its ``groups``: leader, number of blocks and a mask of its bands."""
+def _members(sets: DataFrame) -> DataFrame:
+    """Each ``set_id`` that shares a bucket, once per group: ``leader``, ``n_grams`` and a ``mask`` of its bands."""
     banded = sets.select("set_id", "n_grams", F.posexplode("bands").alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.min(F.xxhash64("set_id")).alias("leader"), F.count("*").alias("size"))
     members = look_up(banded, buckets.where("size > 1").drop("size"), ["bucket"], "inner")
-    members = settled(members.groupBy("leader", "set_id", "n_grams").agg(F.expr("bit_or(shiftleft(1L, band)) AS mask")))
-    n_small = F.count("*") / sets_per_block
-    by_sets = F.greatest(F.least(n_small, F.lit(_GROWTH)), n_small / _GROWTH)
-    n_blocks = F.ceil(F.greatest(by_sets, F.sum("n_grams") / _GRAMS_PER_BLOCK))
+    return settled(members.groupBy("leader", "set_id", "n_grams").agg(F.expr("bit_or(shiftleft(1L, band)) AS mask")))
+
+
+def _blocks_for(n_sets: Column, n_grams: Column, sets_per_block: int, growth: int = _GROWTH) -> Column:
+    n_small = n_sets / sets_per_block
+    return F.ceil(F.greatest(F.least(n_small, F.lit(growth)), n_small / growth, n_grams / _GRAMS_PER_BLOCK))
+
+
+def _block_among(n_blocks: str) -> Column:
+    return F.pmod(F.hash("set_id", "leader"), F.col(n_blocks))
+
+
+def _seats(members: DataFrame, sets_per_block: int, growth: int = _GROWTH) -> DataFrame:
+    """``members`` with their ``block`` among the ``n_blocks`` of the group."""
+    n_blocks = _blocks_for(F.count("*"), F.sum("n_grams"), sets_per_block, growth)
     sized = look_up(members, members.groupBy("leader").agg(n_blocks.alias("n_blocks")), ["leader"])
-    return sized.groupBy("set_id").agg(F.collect_list(F.struct("leader", "n_blocks", "mask")).alias("groups"))
+    return sized.withColumn("block", _block_among("n_blocks"))
+
+
+def _seats_for_strays(members: DataFrame, components: DataFrame, sets_per_block: int) -> DataFrame:
+    """Seats in which the *strays* of a group, the sets outside its largest component, meet all of the group.
+
+    The strays take the first blocks. The other sets count only those as their ``n_blocks``, and so do not meet each
+    other. A group without strays gets no seats.
+    """
+    placed = members.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    parts = placed.groupBy("leader", "component").agg(F.count("*").alias("n_sets"), F.sum("n_grams").alias("n_grams"))
+    core = F.max(F.struct("n_sets", "n_grams", "component"))
+    layouts = parts.groupBy("leader").agg(
+        core["component"].alias("core"),
+        _blocks_for(core["n_sets"], core["n_grams"], sets_per_block).alias("n_core"),
+        _blocks_for(*(F.sum(size) - core[size] for size in ("n_sets", "n_grams")), sets_per_block).alias("n_stray"),
+    )
+    is_stray, n_stray = F.col("component") != F.col("core"), F.col("n_stray")
+    return look_up(placed, layouts.where(n_stray > 0), ["leader"], "inner").select(
+        *("leader", "set_id", "mask"),
+        F.when(is_stray, _block_among("n_stray")).otherwise(n_stray + _block_among("n_core")).alias("block"),
+        F.when(is_stray, n_stray + F.col("n_core")).otherwise(n_stray).alias("n_blocks"),
+    )
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full n-gram set of each member of a group, once for every ``tile`` that its block takes part in."""
+def _tiles(docs: DataFrame, sets: DataFrame, seats: DataFrame, n: int, blocks_met: str = _ALL_BLOCKS) -> DataFrame:
+    """The full n-gram set of each seated member, once for every ``tile`` that its block takes part in."""
     width = shuffle_width(docs.sparkSession)
-    wanted = settled(sets.join(_memberships(sets, similarity.sets_per_block), "set_id"))
+    groups = F.collect_list(F.struct("leader", "block", "n_blocks", "mask")).alias("groups")
+    wanted = settled(sets.join(seats.groupBy("set_id").agg(groups), "set_id"))
     texts = docs.select("doc_id", text_version(), whole_text().alias("text"))
     texts = look_up(texts, wanted.select("doc_id", "version", "set_id"), ["doc_id", "version"], "inner")
     members = texts.select("set_id", "text").distinct().repartition(width, "set_id").join(wanted, "set_id")
-    block, other = F.pmod(F.hash("set_id", "leader"), F.col("n_blocks")), F.col("other")
+    block, other = F.col("block"), F.col("other")
     return (
-        members.select("set_id", "copies", "bands", "groups", ngram_set(F.col("text"), similarity.n).alias("grams"))
+        members.select("set_id", "copies", "bands", "groups", ngram_set(F.col("text"), n).alias("grams"))
         .select("*", F.inline("groups"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("other", F.explode(F.expr(blocks_met)))
         .select(
             F.concat_ws(":", "leader", F.least(block, other), F.greatest(block, other)).alias("tile"),
             (block <= other).alias("is_left"),
@@ -97,6 +137,10 @@ def _tiles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
+def _all_tiles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    return _tiles(docs, sets, _seats(_members(sets), similarity.sets_per_block), similarity.n)
+
+
 def _verified_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Strip by strip, the places of both ends of each link that this tile is responsible for, and its similarity."""
     lefts, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
@@ -167,7 +211,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     signatures = _signatures(docs, similarity)
     sets = _distinct_sets(signatures)
     schema = "one binary, other binary, jaccard double"
-    links = _verified(_tiles(docs, sets, similarity), _link_list, similarity, schema)
+    links = _verified(_all_tiles(docs, sets, similarity), _link_list, similarity, schema)
     for end in ("one", "other"):
         links = join_summary(links, sets.selectExpr(f"set_id AS {end}", f"doc_id AS {end}_id"), [end])
     pairs = links.selectExpr("least(one_id, other_id) AS doc_id", "greatest(one_id, other_id) AS other_id", "jaccard")
@@ -175,18 +219,43 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return pairs, members.select("doc_id", "copy_of")
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _summaries(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    return settled(_verified(tiles, _link_summary, similarity, "set_id binary, root binary, n_links long"))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
+
+
+def _all_links(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    return _summaries(_all_tiles(docs, sets, similarity), similarity)
+
+
+def _spanning_links(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Summaries that connect just what ``_all_links`` connects. Their ``n_links`` only says that a set has a link.
+
+    The blocks of a large group first meet along a tree, which connects most near copies in linear work. The sets that
+    this leaves out then meet the whole group. So every candidate pair is either verified or connected already.
+    """
+    seats = _seats(_members(sets), similarity.sets_per_block, growth=1)
+    blocks_met = f"if({_TREE_IS_CHEAPER}, {_TREE_NEIGHBOURS}, {_ALL_BLOCKS})"
+    found = _summaries(_tiles(docs, sets, seats, similarity.n, blocks_met), similarity)
+    if (unfinished := seats.where(_TREE_IS_CHEAPER)).isEmpty():
+        return found
+    seats = settled(_seats_for_strays(unfinished, _components(found), similarity.sets_per_block))
+    return found if seats.isEmpty() else found.union(_summaries(_tiles(docs, sets, seats, similarity.n), similarity))
+
+
+def _classified(docs: DataFrame, similarity: Similarity, find_links: Callable) -> DataFrame:
     """``doc_id``, ``version`` and ``n_links`` of every row, with the id and version of the ``first`` of its class."""
     signatures = _signatures(docs, similarity)
     sets = _distinct_sets(signatures)
-    schema = "set_id binary, root binary, n_links long"
-    found = settled(_verified(_tiles(docs, sets, similarity), _link_summary, similarity, schema))
-    components = connected_components(found.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
+    found = find_links(docs, sets, similarity)
     linked = settled(
         sets.join(found.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
         .withColumn("n_links", F.expr("copies - 1 + coalesce(n_links, 0)"))
         .where("n_links > 0")
-        .join(components, "set_id", "left")
+        .join(_components(found), "set_id", "left")
         .select("set_id", "doc_id", "version", "n_links", F.coalesce("component", "set_id").alias("component"))
     )
     itself = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "version")
@@ -203,11 +272,12 @@ def classify_documents(docs: DataFrame, similarity: Similarity = Similarity()) -
     similarity just at the threshold links. Texts without words, null ones too, are copies of each other, and so are
     repeated rows. A null id names a class only if it has no other. An empty table gives an empty result.
     """
-    return _classified(docs, similarity).select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
+    rows = _classified(docs, similarity, _all_links)
+    return rows.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """With all its columns, the one row that names each class of ``classify_documents``."""
     stays = F.expr("doc_id <=> first.doc_id AND version = first.version")
-    verdicts = _classified(docs, similarity).where("n_links > 0").withColumn("stays", stays)
+    verdicts = _classified(docs, similarity, _spanning_links).where("n_links > 0").withColumn("stays", stays)
     return unboxed(thinned(boxed(docs), verdicts, ["doc_id", "version"]))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from logwharf.llm import lookups
+from logwharf.llm import jaccard_join, lookups
 from logwharf.llm.jaccard_join import Similarity, classify_documents, keep_one_per_class, similar_pairs
 from logwharf.llm.minhash import Banding
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -46,6 +46,27 @@ LINKS = {
 }
 
 
+def classes_by_all_pairs():
+    classes = list(range(len(TEXTS)))
+    for one, other in LINKS:
+        low, high = sorted((classes[one], classes[other]))
+        classes = [low if each == high else each for each in classes]
+    return classes
+
+
+@pytest.fixture
+def travelled(monkeypatch):
+    """For each pass over tiles, how many n-gram sets were sent to them."""
+    counts, summaries = [], jaccard_join._summaries
+
+    def counted(tiles, similarity):
+        counts.append(tiles.count())
+        return summaries(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_summaries", counted)
+    return counts
+
+
 def test_bands_and_rows_reach_the_recall():
     banding = Banding.for_recall(0.8, 0.99999)
     assert banding == Banding(29, 5)
@@ -59,10 +80,7 @@ def test_bands_and_rows_reach_the_recall():
 def test_classes_and_link_counts_are_exact(spark, monkeypatch, sets_per_block):
     if sets_per_block < 256:
         monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
-    classes = list(range(len(TEXTS)))
-    for one, other in LINKS:
-        low, high = sorted((classes[one], classes[other]))
-        classes = [low if each == high else each for each in classes]
+    classes = classes_by_all_pairs()
     expected = [(no, classes[no], sum(no in link for link in LINKS)) for no in range(len(TEXTS))]
     found = classify_documents(documents(spark, TEXTS), Similarity(sets_per_block=sets_per_block))
     assert_same_rows(rows_of(found), expected)
@@ -84,3 +102,20 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     kept = keep_one_per_class(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(rows_of(kept, "doc_id", "text"), [(1, first), (2, second), (None, third), (5, None)])
+
+
+def test_sets_that_their_neighbours_in_the_tree_miss_still_find_their_class(spark, monkeypatch, travelled):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
+    kept = keep_one_per_class(documents(spark, TEXTS), Similarity(sets_per_block=1))
+    assert_same_rows(rows_of(kept, "doc_id"), [(first,) for first in set(classes_by_all_pairs())])
+    assert len(travelled) == 2
+
+
+def test_thinning_a_flood_of_near_copies_takes_linear_work(spark, travelled):
+    def work(n_copies):
+        travelled.clear()
+        flood = documents(spark, [f"{prose('flood', 200)} end{no}" for no in range(n_copies)])
+        assert rows_of(keep_one_per_class(flood, Similarity(sets_per_block=8)), "doc_id") == [(0,)]
+        return sum(travelled)
+
+    assert work(4000) < 1.25 * 8 * work(500)
