@@ -1,17 +1,19 @@
 """The licence of each file: the one it states, or else that of the nearest licence file above it.
 
-Passages that may be notices are compared with the templates by the cosine of sparse TF-IDF vectors over words and pairs
+The passages of every text are compared with the templates by the cosine of sparse TF-IDF vectors over words and pairs
 of words. The IDF counts licences, so wording that all of them share weighs little, and a file's own result does not
-depend on the corpus around it.
+depend on the corpus around it. A passage is skipped only if an upper bound on its cosine proves that it cannot match.
 """
 
 import math
 import re
 import sys
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -25,15 +27,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_COSINE = 0.6
 
-# A notice begins on a line with one of these words, wherever in the file that is.
-_CUE = "(?i)licen[cs]e|copyright|rights|permission|redistribut|public domain|(?:released|distributed) under"
 _LINES_PER_NOTICE = (1, 2, 3, 4, 6, 8, 10, 12, 14, 16, 20, 24)
+_PASSAGES_PER_BLOCK = 2048
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:-[^.]*)?(?:\.(?:txt|md|rst|lesser))?$"
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", text.lower().replace("licence", "license"))
+
+
+def _pairs(words: Sequence[str]) -> Iterator[str]:
+    return map(" ".join, pairwise(words))
+
+
 def _terms(text: str) -> Counter:
-    words = re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", text.lower().replace("licence", "license"))
-    return Counter([*words, *map(" ".join, pairwise(words))])
+    words = _words(text)
+    return Counter([*words, *_pairs(words)])
 
 
 class TemplateMatcher:
@@ -46,9 +55,15 @@ class TemplateMatcher:
         # Names, years and other words that no template has count against a match, but less than a telling word for it.
         self._unknown_idf = math.log(len(templates) + 2) / 2
         self._names, self._min_cosine, self._postings = [name for name, _ in counted], min_cosine, defaultdict(list)
+        self._weights = {term: np.zeros(len(counted)) for term in self._idf}
         for number, (_, terms) in enumerate(counted):
             for term, weight in self._unit_vector(terms).items():
                 self._postings[term].append((number, weight))
+                self._weights[term][number] = weight
+        written = set(re.findall(r"[^\W\d_]+", " ".join(chain(*templates.values()))))
+        self._acronyms = {word.lower() for word in written} - {word.lower() for word in written if not word.isupper()}
+        # Bounds are held against a slightly lower cosine, so that rounding never costs a match.
+        self._min_square = max(min_cosine - 1e-9, 0.0) ** 2
 
     def _unit_vector(self, terms: Counter) -> dict[str, float]:
         weights = {term: (1 + math.log(n)) * self._idf.get(term, self._unknown_idf) for term, n in terms.items()}
@@ -56,36 +71,88 @@ class TemplateMatcher:
         return {term: weight / norm for term, weight in weights.items()}
 
     def _matches(self, passage: str) -> Iterator[tuple[str, float]]:
-        cosines = defaultdict(float)
+        """An acronym that is all a passage shares with a template must be in capitals: "Mit." is a German sentence."""
+        cosines, backed = defaultdict(float), set()
         for term, weight in self._unit_vector(_terms(passage)).items():
+            is_evidence = term not in self._acronyms or term.upper() in passage
             for number, other in self._postings.get(term, ()):
                 cosines[number] += weight * other
-        return ((self._names[no], round(cosine, 6)) for no, cosine in cosines.items() if cosine >= self._min_cosine)
+                if is_evidence:
+                    backed.add(number)
+        return ((self._names[no], round(cosines[no], 6)) for no in backed if cosines[no] >= self._min_cosine)
 
     def best(self, passages: Iterable[str]) -> tuple[str | None, float | None]:
         """The licence that a passage is closest to, and the cosine. Any grant goes before a reservation of rights."""
         matches = (match for passage in passages for match in self._matches(passage))
         return min(matches, key=lambda match: (match[0] == RIGHTS_RESERVED, -match[1], match[0]), default=(None, None))
 
-
-def passages_of(text: str) -> Iterator[str]:
-    """The whole text, each sentence with a cue, and runs of several lengths from each line with a cue."""
-    yield text
-    lines = text.split("\n")
-    for no, line in enumerate(lines):
-        if re.search(_CUE, line):
-            yield from (part for part in re.split(r"(?<=\.)\s+(?=[A-Z])", line) if re.search(_CUE, part))
-            yield from {"\n".join(lines[no : no + n]) for n in _LINES_PER_NOTICE}
+    def may_match_within(self, text: str) -> bool:
+        """False only if no passage of ``text`` can match.
+
+        By Cauchy-Schwarz, a cosine is at most the length of the part of the template's vector that the text has.
+        """
+        words = _words(text)
+        shared = [self._weights[term] for term in self._idf.keys() & chain(words, _pairs(words))]
+        return bool(shared) and np.square(shared).sum(axis=0).max() >= self._min_square
+
+    def candidates(self, words: Sequence[str], spans: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """Those ``spans`` of ``words`` whose cosine has an upper bound that is enough for a match.
+
+        The products with the templates are exact, and the length of a span's vector is never overrated: n different
+        words make at least 2n - 1 different terms, and those that no template has are taken to occur once.
+        """
+        found = defaultdict(list)
+        for at, term in chain(enumerate(words), enumerate(_pairs(words))):
+            if term in self._idf:
+                found[term].append(at)
+        places = [(np.array(ats), term.count(" ")) for term, ats in found.items()]
+        idf, vectors = (np.array([table[term] for term in found]) for table in (self._idf, self._weights))
+        while found and (block := list(set(islice(spans, _PASSAGES_PER_BLOCK)))):
+            starts, ends = np.array(block).T
+            counts = np.array([ats.searchsorted(ends - reach) - ats.searchsorted(starts) for ats, reach in places]).T
+            weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+            slack = (weights @ vectors).max(axis=1) ** 2 - self._min_square * np.square(weights).sum(axis=1)
+            n_known = (counts > 0).sum(axis=1)
+            for no in np.flatnonzero((slack >= 0) & (n_known > 0)):
+                n_unknown = 2 * len(set(words[slice(*block[no])])) - 1 - n_known[no]
+                if self._min_square * self._unknown_idf**2 * n_unknown <= slack[no]:
+                    yield block[no]
+
+
+def _spans(sentence_edges: Sequence[int], line_edges: Sequence[int]) -> Iterator[tuple[int, int]]:
+    n_lines = len(line_edges) - 1
+    yield 0, line_edges[-1]
+    yield from pairwise(sentence_edges)
+    for no in range(n_lines):
+        yield from ((line_edges[no], line_edges[min(no + n, n_lines)]) for n in _LINES_PER_NOTICE)
+
+
+def passages_of(text: str, matcher: TemplateMatcher | None = None) -> Iterator[str]:
+    """The whole text, each sentence, and runs of several lengths from each line.
+
+    With a ``matcher``, passages that provably match none of its templates are left out.
+    """
+    if matcher and not matcher.may_match_within(text):
+        return
+    sentences, words, sentence_edges, line_edges = [], [], [0], [0]
+    for line in text.split("\n"):
+        for sentence in re.split(r"(?<=\.)\s+(?=[A-Z])", line):
+            sentences.append(sentence)
+            words += _words(sentence)
+            sentence_edges.append(len(words))
+        line_edges.append(len(words))
+    spans = _spans(sentence_edges, line_edges)
+    for start, end in matcher.candidates(words, spans) if matcher else spans:
+        yield " ".join(sentences[bisect_left(sentence_edges, start) : bisect_left(sentence_edges, end)])
 
 
 def _stated_license(text: Column, matcher: TemplateMatcher) -> Column:
     @F.arrow_udf("license string, cosine double")
     def match(texts: pa.Array) -> pa.Array:
-        found = [matcher.best(passages_of(text.as_py()) if text.is_valid else ()) for text in texts]
+        found = [matcher.best(passages_of(text.as_py(), matcher) if text.is_valid else ()) for text in texts]
         return pa.array(found, pa.struct({"license": pa.string(), "cosine": pa.float64()}))
 
-    # Only texts with a cue leave the JVM.
-    return match(F.when(text.rlike(_CUE), text))
+    return match(text)
 
 
 def _governing(files: DataFrame) -> DataFrame:

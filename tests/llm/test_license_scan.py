@@ -3,6 +3,8 @@
 import textwrap
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from logwharf.llm.license_scan import MIN_COSINE, TemplateMatcher, passages_of, scan_licenses
 from logwharf.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
@@ -11,10 +13,24 @@ from tests.support import assert_same_rows, rows_of
 
 MATCHER = TemplateMatcher(TEMPLATES, MIN_COSINE)
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+CC0_OPENING = """Creative Commons Legal Code
+
+CC0 1.0 Universal
+
+    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE
+    LEGAL SERVICES.
+
+Statement of Purpose
+
+The laws of most jurisdictions throughout the world automatically confer
+exclusive Copyright and Related Rights (defined below) upon the creator
+"""
 
 
 def license_of(text):
-    return MATCHER.best(passages_of(text))[0]
+    found = MATCHER.best(passages_of(text, MATCHER))
+    assert found == MATCHER.best(passages_of(text))
+    return found[0]
 
 
 @pytest.mark.parametrize("name", TEMPLATES)
@@ -36,12 +52,44 @@ def test_every_wording_is_found_in_a_wrapped_comment(name):
         ("The MIT campus has a licensed bar and an Apache server.", None),
         ("Licensed under the Made Up Corporate License.", None),
         ("Human rights are for all.", None),
+        ("Kaffee gibt es auch ohne Milch. Mit. Danke.", None),
+        (f"{prose(0, 80)}\nMIT", "MIT"),
+        ("license: mit", "MIT"),
     ],
 )
 def test_other_wordings_match_and_other_talk_does_not(text, expected):
     assert license_of(text) == expected
 
 
+def test_a_notice_needs_no_keyword_wherever_it_stands(spark):
+    filler = "\n".join(prose(no, 20) for no in range(500))
+    cases = [
+        ("a/bare.txt", "CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("a/deep.txt", f"{filler}\nCC BY-SA 4.0\n{filler}", "CC-BY-SA-4.0"),
+        ("a/wrapped.txt", f"{prose(0, 80)}\nCC\nBY-ND\n\n4.0\n{prose(1, 80)}", "CC-BY-ND-4.0"),
+        ("b/LICENSE", CC0_OPENING, "CC0-1.0"),
+        ("b/src/x.py", "code", "CC0-1.0"),
+    ]
+    paths, texts, names = zip(*cases)
+    assert_same_rows(rows_of(scan_licenses(documents(spark, texts, path=paths)), "path", "license"), zip(paths, names))
+
+
+def test_other_templates_are_found_by_their_own_words(spark):
+    files = documents(spark, [f"{prose(0, 80)}\nShare and enjoy."], path=["a/x.txt"])
+    assert rows_of(scan_licenses(files, {"Made-Up": ["Share and enjoy."]}), "license") == [("Made-Up",)]
+
+
+@settings(deadline=None, max_examples=150, database=None)
+@given(random=st.randoms(use_true_random=True), min_cosine=st.sampled_from([0.0, 0.3, MIN_COSINE, 0.9, 1.0]))
+def test_no_passage_that_matches_is_skipped(random, min_cosine):
+    wordings = [*(wording for each in TEMPLATES.values() for wording in each), *(prose(no, 6) for no in range(80))]
+    words = [word for wording in random.sample(wordings, 3) for word in wording.split() if random.random() < 0.8]
+    text = "".join(word + random.choice([" ", " ", " ", " ", ". ", "\n", "\n\n"]) for word in words)
+    matcher = TemplateMatcher(TEMPLATES, min_cosine)
+    skipped = set(passages_of(text)) - set(passages_of(text, matcher))
+    assert matcher.best(skipped) == (None, None)
+
+
 def test_a_file_has_its_own_licence_or_the_nearest_above(spark):
     cases = [
         ("a/LICENSE", MIT, "MIT", "a/LICENSE"),
