@@ -42,7 +42,7 @@ FORMAT_RULES = (
     Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:([^\s/@]{4,128})(?=@)", 1),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@]{4,}+)(?=@)", 1),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 REDACTED = "[REDACTED]"

@@ -104,6 +104,15 @@ def test_a_stored_index_serves_new_rules(spark, folder):
         assert_same_rows(scanned(result), enumerate(spans_of(text, rules) for text in texts))
 
 
+def test_a_password_in_an_address_is_redacted_whatever_its_length(spark):
+    logins = [("u" * n_user, "z" * n_password) for n_user, n_password in [(4, 129), (65, 4), (100_000, 100_000)]]
+    no_login = "https://someone:" + "z:" * 100_000
+    texts = [f"https://{user}:{password}@host.example/" for user, password in logins]
+    expected = [f"https://{user}:[REDACTED]@host.example/" for user, _ in logins]
+    result = redact_secrets(documents(spark, [*texts, no_login]))
+    assert_same_rows(rows_of(result, "doc_id", "text"), enumerate([*expected, no_login]))
+
+
 def test_redaction_covers_overlapping_spans_and_leaves_the_rest(spark):
     redacted = {
         f'😀 token = "{HEX}" end': '😀 token = "[REDACTED]" end',
