@@ -26,7 +26,15 @@ PRIOR_PAGES = 8.0
 TAG_TRUST = 0.9
 
 _LEVELS = ("suffix", "domain", "host")
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[!/a-z][^<>]*+>|&#?\w++;"
+# Stopping at the next tag of the same name keeps a page with many unclosed menus linear.
+_UP_TO_SAME_TAG = r"(?:[^<]++|<(?!/?\2[\s/>]))*+"
+_INNER_MENU = rf"<\2(?=[\s/>]){_UP_TO_SAME_TAG}</\2\s*>"
+# Unclosed comments and code run to the end of the page, as in a browser. An unclosed menu loses only its tag.
+_NOT_CONTENT = (
+    r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+    rf"|<(nav|footer)(?=[\s/>]){_UP_TO_SAME_TAG}(?:{_INNER_MENU}{_UP_TO_SAME_TAG})*+</\2\s*>"
+    r"|<[!/a-z][^<>]*+>|&#?\w++;"
+)
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)(?:[^/?#@]*@)?([^/?#:\s]+?)\.?(?:[/?#:\s]|$)"
 # The last label of a host, or the last two where a country registers names one level down, as in co.uk.
 _SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.]*)$"

@@ -61,6 +61,27 @@ def test_origin_decides_a_short_text_but_not_a_long_one(spark, model):
     assert [found[no] for no in range(len(cases))] == [language for _, language in cases]
 
 
+def test_unclosed_menus_and_custom_elements_leave_the_body(spark):
+    texts = {
+        "<nav>menu<p>body</p>": "menu body",
+        "<footer class='x'><p>body</p>": "body",
+        "<nav-bar>menu</nav-bar><p>body</p>": "menu body",
+        "<script-box>one</script-box><style-box>two</style-box>": "one two",
+        "<nav/><p>body</p><nav>menu</nav>": "body",
+        "<NAV\nid=x><a>menu</a><nav-item>more</nav-item></nav >body<footer><nav>x</nav>small</footer>": "body",
+        "<nav>menu<nav>inner</nav>more</nav>body": "body",
+        "body<script>code": "body",
+        "body<style media=x>code": "body",
+        "body<!-- note": "body",
+        "<nav>" * 50_000 + "body": "body",
+        "<nav>" + "<a>menu</a>" * 50_000 + "</nav>body": "body",
+    }
+    rows = [(no, None, html) for no, html in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted(rows_of(page_evidence(pages), "page_id", "text"))
+    assert [" ".join(text.split()) for _, text in found] == list(texts.values())
+
+
 def test_only_clear_documents_in_wanted_languages_stay(spark, model):
     long = written_in("aa", 0, 100_000)
     rows = [(1, long), (1, long), (None, written_in("aa")), (2, written_in("aa")), (2, written_in("bb"))]
