@@ -83,3 +83,6 @@ EXPORT_STATES = """
     file_path string, modified_at timestamp_ntz, length bigint, content_hash bigint, status string, n_lines bigint,
     n_rejected bigint, n_landed bigint, load_id string
 """
+
+# A source that hands over several batches in one trigger tells them apart by this column.
+BATCH_KEY = "batch_key"

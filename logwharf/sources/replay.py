@@ -14,11 +14,16 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwharf.schemas import BATCH_KEY
 from logwharf.sources.exports import PACKED_BYTES_PER_RECORD
 from logwharf.storage.files import Location, scratch_folder
 
 # A smaller share of a batch is not worth a task of its own.
 _FEWEST_RECORDS_PER_FILE = 1000
+# A long backlog is spread over at least so many triggers, so that readers see a replay advance.
+_BACKLOG_STEPS = 8
+# Batches that share a trigger are a task each, so fewer would leave cores idle.
+_FEWEST_SHARING = 8
 
 
 @contextmanager
@@ -30,14 +35,30 @@ def _scratch(rows: DataFrame) -> Iterator[Location]:
         folder.discard()
 
 
+def _batches_per_trigger(n_pending: int, most: int) -> int:
+    if most <= 1 or n_pending < 2 * _FEWEST_SHARING:
+        return 1
+    return min(max(n_pending // _BACKLOG_STEPS, _FEWEST_SHARING), most)
+
+
+def _with_file_as_batch(stream: DataFrame) -> DataFrame:
+    return stream.withColumn(BATCH_KEY, F.hex(F.xxhash64("_metadata.file_name")))
+
+
 class Feed:
-    """A ``stream`` of the rows that are sent to it, in batches of at most ``records`` rows; 0 is no limit."""
+    """A ``stream`` of the rows that are sent to it, in batches of at most ``records`` rows; 0 is no limit.
+
+    A trigger takes up to ``at_once`` batches. If that is more than one, each row names its batch in ``BATCH_KEY``.
+    """
 
-    def __init__(self, folder: Location, like: DataFrame, records: int):
-        n_files = min(math.ceil(records / _FEWEST_RECORDS_PER_FILE), folder.spark.sparkContext.defaultParallelism)
+    def __init__(self, folder: Location, like: DataFrame, records: int, at_once: int = 1):
+        tasks_per_batch = folder.spark.sparkContext.defaultParallelism if at_once == 1 else 1
+        n_files = min(math.ceil(records / _FEWEST_RECORDS_PER_FILE), tasks_per_batch)
         self._folder, self._records_per_file = folder, records and records // n_files
-        reader = folder.spark.readStream.schema(like.schema).option("recursiveFileLookup", "true")
-        self.stream = (reader.option("maxFilesPerTrigger", n_files) if records else reader).parquet(folder.create().uri)
+        limit = {"maxFilesPerTrigger": n_files * at_once} if records else {}
+        reader = folder.spark.readStream.schema(like.schema).options(recursiveFileLookup="true", **limit)
+        stream = reader.parquet(folder.create().uri)
+        self.stream = stream if at_once == 1 else _with_file_as_batch(stream)
 
     def send(self, rows: DataFrame) -> None:
         """Make ``rows`` arrive, all at once."""
@@ -47,10 +68,11 @@ class Feed:
 
 
 @contextmanager
-def replay_as_feed(rows: DataFrame, records: int) -> Iterator[Feed]:
-    """A feed to which ``rows`` have been sent."""
+def replay_as_feed(rows: DataFrame, records: int, at_once: int = 1) -> Iterator[Feed]:
+    """A feed to which ``rows`` have been sent. Of a long backlog, a trigger takes up to ``at_once`` batches."""
+    n_pending = math.ceil(rows.count() / records) if records and at_once > 1 else 1
     with _scratch(rows) as folder:
-        feed = Feed(folder, rows, records)
+        feed = Feed(folder, rows, records, _batches_per_trigger(n_pending, at_once))
         feed.send(rows)
         yield feed
 

@@ -8,9 +8,11 @@ from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwharf.functions.times import utc_now
+from logwharf.schemas import BATCH_KEY
 from logwharf.storage.files import Journal, Location
 from logwharf.storage.live_tables import LiveTable
 
@@ -29,10 +31,14 @@ class Pace:
 
     It is the source that cuts the batches, so it has to be opened with the same pace. Spark's file source
     cannot wait for a batch to fill, and hands on what it finds at each look.
+
+    Planning and committing a trigger costs more than the rows of one batch do. A replay that is far behind therefore
+    hands over up to ``at_once`` pending batches per trigger, which are stored in parallel and appear together.
     """
 
     records: int = 10_000
     seconds: int = 1020
+    at_once: int = 100
 
     @property
     def trigger(self) -> Trigger:
@@ -60,6 +66,16 @@ def start_batches(
     return writer.trigger(**trigger).start()
 
 
+def with_load_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``load_id``: ``name``, followed by the row's batch if the trigger has brought several."""
+    return rows.withColumn("load_id", F.concat_ws("_", F.lit(name), *batch_columns(rows)))
+
+
+def batch_columns(rows: DataFrame) -> list[str]:
+    """The column that tells the batches of one trigger apart, if their source gives one."""
+    return [BATCH_KEY] if BATCH_KEY in rows.columns else []
+
+
 def keep_current(table: LiveTable, stream: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Upsert each batch of ``stream`` into ``table``, which this stream must have fed from its first row on."""
     checkpoint = table.warehouse.checkpoint(table.name)

@@ -19,11 +19,14 @@ from logwharf.sources.exports import with_origin
 from logwharf.storage.files import cached
 from logwharf.storage.landing import LandingFolder
 from logwharf.storage.warehouse import Warehouse
-from logwharf.streaming.batches import CATCH_UP, Trigger, start_batches
+from logwharf.streaming.batches import CATCH_UP, Trigger, batch_columns, start_batches, with_load_ids
 from logwharf.streaming.loader import load_files
 
 log = logging.getLogger(__name__)
 
+# Takes the accepted arrivals of a trigger, its name, and the values of their ``load_id``, one per batch.
+_Store = Callable[[DataFrame, str, list[str]], None]
+
 
 def _with_ingest_time(stream: DataFrame, fixed: datetime | None) -> DataFrame:
     # In a stream the current time is the batch's own, which Spark logs and gives a replay again.
@@ -32,19 +35,21 @@ def _with_ingest_time(stream: DataFrame, fixed: datetime | None) -> DataFrame:
 
 
 def _start_landing(
-    warehouse: Warehouse, arrivals: DataFrame, store: Callable[[DataFrame, str], None], name: str, trigger: Trigger
+    warehouse: Warehouse, arrivals: DataFrame, store: _Store, name: str, trigger: Trigger
 ) -> StreamingQuery:
     quarantine = warehouse.quarantine
 
-    def handle(batch: DataFrame, load_id: str) -> None:
-        with cached(batch.withColumn("load_id", F.lit(load_id))) as labelled, ThreadPoolExecutor(1) as aside:
-            n_read, n_rejected = labelled.agg(F.count("*"), F.count("reason")).first()
+    def handle(batches: DataFrame, trigger_name: str) -> None:
+        with cached(with_load_ids(batches, trigger_name)) as labelled, ThreadPoolExecutor(1) as aside:
+            counts = sorted(labelled.groupBy("load_id").agg(F.count("*"), F.count("reason")).collect())
+            has_rejected = any(n_rejected for _, _, n_rejected in counts)
             # The few rejected rows leave most cores idle, so they are written while the others land.
-            writes = aside.map(quarantine.replace_partitions, [rejected(labelled)] if n_rejected else [])
-            if n_read > n_rejected:
-                store(accepted(labelled), load_id)
+            writes = aside.map(quarantine.replace_partitions, [rejected(labelled)] if has_rejected else [])
+            if loads := [load_id for load_id, n_read, n_rejected in counts if n_read > n_rejected]:
+                store(accepted(labelled), trigger_name, loads)
             list(writes)
-        log.info("%s: %d read, %d landed, %d rejected", load_id, n_read, n_read - n_rejected, n_rejected)
+        for load_id, n_read, n_rejected in counts or [(trigger_name, 0, 0)]:
+            log.info("%s: %d read, %d landed, %d rejected", load_id, n_read, n_read - n_rejected, n_rejected)
 
     return start_batches(arrivals, handle, warehouse.checkpoint(name), trigger)
 
@@ -59,11 +64,11 @@ def land_app_lines(
 ) -> StreamingQuery:
     """Append each batch of a stream of export lines to the landing table, and quarantine what it rejects."""
 
-    def store(arrivals: DataFrame, _: str) -> None:
+    def store(arrivals: DataFrame, *_) -> None:
         warehouse.landing.load(as_landing_rows(arrivals, warehouse.landing.columns))
 
     admitted = admit_app_lines(_with_ingest_time(with_origin(lines), ingest_time), lenient=lenient)
-    return _start_landing(warehouse, slimmed(admitted, "app_id"), store, "app_exports", trigger)
+    return _start_landing(warehouse, slimmed(admitted, "app_id", *batch_columns(lines)), store, "app_exports", trigger)
 
 
 def land_atm_messages(
@@ -82,7 +87,7 @@ def land_atm_messages(
     are also appended to the landing table before the next batch begins, and are kept.
     """
 
-    def store(arrivals: DataFrame, load_id: str) -> None:
+    def store(arrivals: DataFrame, load_id: str, _: list[str]) -> None:
         # The files are bound for the landing table, so its spelling of the columns counts too.
         known = [*warehouse.landing.columns, *folder.columns()]
         files = folder.write_batch(load_id, as_landing_rows(arrivals.drop("load_id"), known))

@@ -2,7 +2,7 @@
 
 Each function replays a whole dataset as a stream into a scratch warehouse, waits until the job has caught up, and
 returns the table that it leaves. ``pace`` sets the size of the batches. A replay has all its rows pending from the
-start, so it never has to wait for the interval.
+start, so it never has to wait for the interval, and it takes several batches per trigger if there are many.
 """
 
 from datetime import datetime
@@ -34,7 +34,7 @@ def ingest_app_stream(
 ) -> DataFrame:
     """The landing table after the export lines of all apps have arrived."""
     warehouse = Warehouse.scratch(spark, "app-stream")
-    with replay_as_feed(archive.read_dataset(spark, data_dir, "app_log_lines"), pace.records) as lines:
+    with replay_as_feed(archive.read_dataset(spark, data_dir, "app_log_lines"), pace.records, pace.at_once) as lines:
         land_app_lines(warehouse, lines.stream, ingest_time=ingest_time).awaitTermination()
     line_id = F.col("source_position").cast("bigint").alias("line_id")
     return warehouse.landing.read().select(line_id, "app_id", "date", "timestamp_str", "parsed_message")
