@@ -136,7 +136,7 @@ def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_replay(spark: SparkSession, data_dir: str, dataset: str, kind: type[LiveTable], pace: Pace) -> DataFrame:
     table = kind(Warehouse.scratch(spark, kind.name))
-    with replay_as_feed(archive.read_dataset(spark, data_dir, dataset), pace.records) as feed:
+    with replay_as_feed(archive.read_dataset(spark, data_dir, dataset), pace.records, pace.at_once) as feed:
         keep_current(table, feed.stream.withColumnRenamed("line", "log_text")).awaitTermination()
     if not isinstance(table, PublishedTable):
         return table.read()

@@ -76,3 +76,13 @@ def test_batches_that_share_a_trigger_land_once_across_a_stop(spark, folder, war
     ingest.land_app_lines(warehouse, feed.stream).awaitTermination()
     assert_same_rows(rows_of(warehouse.landing.read(), "source_position"), [(str(n),) for n in range(1, 6)])
     assert rows_of(warehouse.quarantine.read(), "source_position") == [(0,)]
+
+
+LIVE_TABLES = [
+    "stream_day_text_counts",
+]
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_live_table_takes_in_several_pending_batches_per_upsert(triggers_of, name):
+    assert triggers_of(name) == 3
