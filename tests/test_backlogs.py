@@ -80,6 +80,7 @@ def test_batches_that_share_a_trigger_land_once_across_a_stop(spark, folder, war
 
 LIVE_TABLES = [
     "stream_day_text_counts",
+    "stream_first_received",
 ]
 
 
