@@ -82,6 +82,7 @@ LIVE_TABLES = [
     "stream_day_text_counts",
     "stream_first_received",
     "stream_structured_events",
+    "stream_session_totals",
 ]
 
 
