@@ -83,6 +83,7 @@ LIVE_TABLES = [
     "stream_first_received",
     "stream_structured_events",
     "stream_session_totals",
+    "stream_minute_volumes",
 ]
 
 
