@@ -78,8 +78,11 @@ def replay_as_feed(rows: DataFrame, records: int, at_once: int = 1) -> Iterator[
 
 
 @contextmanager
-def replay_as_uploads(states: DataFrame, records: int) -> Iterator[DataFrame]:
-    """File states as a stream in order of ``modified_at``, in batches that hold about ``records`` lines."""
+def replay_as_uploads(states: DataFrame, records: int, at_once: int = 1) -> Iterator[DataFrame]:
+    """File states as a stream in order of ``modified_at``, in batches that hold about ``records`` lines.
+
+    Of a long backlog, a trigger takes up to ``at_once`` batches; each state then names its own in ``BATCH_KEY``.
+    """
     mean_length = states.agg(F.avg("length")).first()[0] or 1
     states_per_batch = math.ceil(records * PACKED_BYTES_PER_RECORD / mean_length)
     with _scratch(states) as folder:
@@ -90,7 +93,9 @@ def replay_as_uploads(states: DataFrame, records: int) -> Iterator[DataFrame]:
         for place, name in enumerate(sorted(folder.names(), key=lambda name: int(name.split("-")[1])), start=1):
             (folder / name).set_modified(1000 * place)
         reader = states.sparkSession.readStream.schema(states.schema)
-        yield (reader.option("maxFilesPerTrigger", 1) if records else reader).parquet(folder.uri)
+        n_files = _batches_per_trigger(n_parts, at_once)
+        stream = (reader.option("maxFilesPerTrigger", n_files) if records else reader).parquet(folder.uri)
+        yield stream if n_files == 1 else _with_file_as_batch(stream)
 
 
 def _name_on_share(file_name: str) -> str:

@@ -46,10 +46,10 @@ def stream_gzip_exports(
     """The landing table after export files have been seen half uploaded, finished, grown and sent again."""
     warehouse = Warehouse.scratch(spark, "uploads")
 
-    def handle(batch: DataFrame, _: str) -> None:
-        land_states(warehouse, batch, ingest_time=ingest_time)
+    def handle(batches: DataFrame, name: str) -> None:
+        land_states(warehouse, batches, name, ingest_time=ingest_time)
 
-    with replay_as_uploads(archive.app_file_states(spark, data_dir), pace.records) as states:
+    with replay_as_uploads(archive.app_file_states(spark, data_dir), pace.records, pace.at_once) as states:
         start_batches(states, handle, warehouse.checkpoint("uploads"), CATCH_UP).awaitTermination()
     return warehouse.landing.read().selectExpr("source_id AS file_path", "timestamp", *MINUTE_FOLDERS, "parsed_message")
 

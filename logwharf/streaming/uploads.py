@@ -7,7 +7,7 @@ it, so only what a state has beyond the earlier ones is new, and the order of th
 
 import logging
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, Window
@@ -23,20 +23,23 @@ from logwharf.sources.exports import PACKED_BYTES_PER_RECORD, app_of, finished_e
 from logwharf.sources.gzip_lines import unpack_whole_files
 from logwharf.storage.files import Location, cached, scratch_folder
 from logwharf.storage.warehouse import Warehouse
-from logwharf.streaming.batches import CATCH_UP, Pace, Trigger, start_batches
+from logwharf.streaming.batches import CATCH_UP, Pace, Trigger, batch_columns, start_batches, with_load_ids
 
 log = logging.getLogger(__name__)
 
 LOOK_SECONDS = 30
 _SEEN_AS = ("file_path", "modified_at", "length")
-_STATE = (*_SEEN_AS, "content_hash")
+_STATE = (*_SEEN_AS, "content_hash", "load_id")
 
 
-def _taken_before(warehouse: Warehouse, states: DataFrame) -> DataFrame:
-    """How often each ``line`` of these paths has landed or been quarantined. Only their own loads are read."""
+def _taken_before(warehouse: Warehouse, states: DataFrame, redone: Collection[str]) -> DataFrame:
+    """How often each ``line`` of these paths has landed or been quarantined, outside the loads that are ``redone``.
+
+    Only the loads of these paths are read.
+    """
     paths = states.select("file_path")
     whole = narrowed_to_keys_of(warehouse.export_states.read().where("n_landed + n_rejected > 0"), paths, ["file_path"])
-    loads = [load for (load,) in whole.select("load_id").distinct().collect()]
+    loads = [load for (load,) in whole.select("load_id").distinct().collect() if load not in redone]
     landed = warehouse.landing.read(loads).select("source_id", "parsed_message")
     taken = landed.union(warehouse.quarantine.read(loads).select("source_id", "raw")).toDF("file_path", "line")
     return narrowed_to_keys_of(taken, paths, ["file_path"]).groupBy("file_path", "line").count()
@@ -52,42 +55,52 @@ def _new_lines(lines: DataFrame, taken: DataFrame) -> DataFrame:
 
 
 def land_states(
-    warehouse: Warehouse, states: DataFrame, *, ingest_time: datetime | None = None, lenient: bool = False
+    warehouse: Warehouse,
+    states: DataFrame,
+    name: str | None = None,
+    *,
+    ingest_time: datetime | None = None,
+    lenient: bool = False,
 ) -> None:
     """Land or quarantine the new lines of ``states``, and enter each state in ``export_states``.
 
     A state has ``file_path``, ``modified_at``, ``length``, ``content`` and a ``content_hash`` that tells it from others
     of the same path, time and length. The entries are written last and make the load count: after a stop before them,
     the next call takes the same id and overwrites the leftovers.
+
+    States of several batches become one load per batch, and need the ``name`` of their trigger: a call under the same
+    name redoes all these loads, even if a stop left only some of them entered.
     """
-    ledger, states = warehouse.export_states, finished_exports(states)
-    load_id = f"{UPLOAD_LOAD}{len(ledger.partitions()):09d}"
+    load_id = f"{UPLOAD_LOAD}{len(warehouse.export_states.partitions()):09d}" if name is None else UPLOAD_LOAD + name
+    ledger, states, loads = warehouse.export_states, with_load_ids(finished_exports(states), load_id), [load_id]
+    if batch_columns(states):
+        loads = [load for (load,) in states.select("load_id").distinct().collect()]
     labels = {
         "source_id": F.col("file_path"),
         "source_position": F.col("line_no"),
         "app_id": app_of(F.col("file_path")),
         "ingest_ts": moment(ingest_time or utc_now()),
-        "load_id": F.lit(load_id),
     }
     with cached(unpack_whole_files(states, carried=_STATE[1:])) as lines:
-        new = _new_lines(lines.where(F.col("line_no").isNotNull()), _taken_before(warehouse, states))
+        new = _new_lines(lines.where(F.col("line_no").isNotNull()), _taken_before(warehouse, states, loads))
         # Stored rather than cached: they depend on the tables that are about to change.
         stored = scratch_folder(warehouse.spark, "uploads")
         admitted = admit_app_lines(new.withColumns(labels), lenient=lenient)
-        slimmed(admitted, "app_id", "load_id", *_STATE).write.parquet(stored.uri)
+        slimmed(admitted, "app_id", *_STATE).write.parquet(stored.uri)
         arrivals = warehouse.spark.read.parquet(stored.uri)
-        warehouse.quarantine.replace_partitions(rejected(arrivals), [load_id])
-        warehouse.landing.load(as_landing_rows(accepted(arrivals), warehouse.landing.columns), [load_id])
+        warehouse.quarantine.replace_partitions(rejected(arrivals), loads)
+        warehouse.landing.load(as_landing_rows(accepted(arrivals), warehouse.landing.columns), loads)
         read = lines.groupBy(*_STATE).agg(
             F.expr("if(any(is_damaged), 'damaged', 'ok') AS status"), F.max("line_no").alias("n_lines")
         )
         brought = arrivals.groupBy(*_STATE).agg(
             F.count("reason").alias("n_rejected"), F.expr("count_if(reason IS NULL) AS n_landed")
         )
-        ledger.replace_partitions(join_summary(read, brought, _STATE).fillna(0).withColumn("load_id", F.lit(load_id)))
+        ledger.replace_partitions(join_summary(read, brought, _STATE).fillna(0))
     stored.discard()
-    totals = ledger.read([load_id]).agg(F.count("*"), F.sum("n_landed"), F.sum("n_rejected")).fillna(0).first()
-    log.info("%s: %d file states, %d lines landed, %d rejected", load_id, *totals)
+    by_load = ledger.read(loads).groupBy("load_id").agg(F.count("*"), F.sum("n_landed"), F.sum("n_rejected"))
+    for totals in sorted(by_load.collect()) or [(load_id, 0, 0, 0)]:
+        log.info("%s: %d file states, %d lines landed, %d rejected", *totals)
 
 
 def report_uploads(warehouse: Warehouse) -> DataFrame:

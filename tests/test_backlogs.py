@@ -10,7 +10,7 @@ from logwharf.sources.archive import DATASETS
 from logwharf.sources.replay import Feed, replay_as_feed
 from logwharf.statements import duckdb_statements
 from logwharf.storage.warehouse import Warehouse
-from logwharf.streaming import ingest
+from logwharf.streaming import ingest, uploads
 from logwharf.streaming.batches import CATCH_UP, Pace, start_batches
 from tests.support import DAY, NOW, assert_same_rows, duckdb_over, envelope, packed, record, rows_of, stopped_at
 
@@ -90,3 +90,25 @@ LIVE_TABLES = [
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_a_live_table_takes_in_several_pending_batches_per_upsert(triggers_of, name):
     assert triggers_of(name) == 3
+
+
+def test_a_backlog_of_uploads_keeps_one_load_per_batch(spark, backlog, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda *_: warehouse)
+    landed = QUERIES["stream_gzip_exports"](spark, backlog, pace=Pace(records=1))
+    expected = [(PATHS[n], text) for n in (22, 23) for text in UPLOADED[: n + 1] if text != "{cut"]
+    assert_same_rows(rows_of(landed, "file_path", "parsed_message"), expected)
+    assert len(warehouse.checkpoint("uploads").matches("commits/[0-9]*")) == 3
+    assert len(warehouse.export_states.partitions()) == 24
+
+
+def test_uploads_that_share_a_trigger_land_once_when_it_is_repeated(spark, warehouse):
+    path = "appId=APP/year=2025/month=03/day=10/a.gz"
+    rows = [(path, NOW + timedelta(minutes=n), packed(*[record()] * n, "{cut")) for n in (1, 3)]
+    states = spark.createDataFrame(rows, DATASETS["app_log_uploads"]).selectExpr(
+        "*", "bigint(length(content)) length", "xxhash64(content) content_hash", "string(minute(modified_at)) batch_key"
+    )
+    for _ in range(2):
+        uploads.land_states(warehouse, states, "first")
+        landed = rows_of(warehouse.landing.read().groupBy("load_id").count())
+        assert_same_rows(landed, [("uploads_first_1", 1), ("uploads_first_3", 2)])
+        assert rows_of(warehouse.quarantine.read(), "load_id") == [("uploads_first_1",)]
