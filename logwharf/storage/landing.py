@@ -107,8 +107,10 @@ class LandingFolder:
         """Add ``rows`` as uniquely named files. Date, hour and minute stay out of the file bodies."""
         self._write(rows, self.location)
 
-    def _write(self, rows: DataFrame, target: Location) -> None:
-        arranged = rows.hint("rebalance", *self._folders) if self._folders else rows.drop(*MINUTE_FOLDERS)
+    def _write(self, rows: DataFrame, target: Location, *, as_dealt: bool = False) -> None:
+        arranged = rows if self._folders else rows.drop(*MINUTE_FOLDERS)
+        if self._folders and not as_dealt:
+            arranged = arranged.hint("rebalance", *self._folders)
         writer = arranged.write.options(compression=self.codec, maxRecordsPerFile=ROWS_PER_FILE)
         writer.partitionBy(*self._folders).mode("append").parquet(target.uri)
 
@@ -116,18 +118,24 @@ class LandingFolder:
         """The columns of all batches so far, which a new batch has to spell in the same way."""
         return self._gained.columns()
 
-    def write_batch(self, name: str, rows: DataFrame) -> list[str]:
+    def write_batch(self, name: str, rows: DataFrame, loads: Sequence[str] = ()) -> list[str]:
         """Add one batch of a stream exactly once, however often it is replayed, and return the paths of its files.
 
         Spark's own file sink cannot gain columns. So Spark commits the files beside the folder, they are noted, and
         then they move in, in parallel. A replay moves only those that are left, and the folder is never listed.
+
+        Batches that arrive together are given as ``loads``, the values of the rows' ``load_id``. Each is written by
+        a task of its own and so gets files of its own, without that column.
         """
         if note := self._batches.read(name):
             self._move_in(self._batches.folder / note["draft"], note["files"])
             return note["files"]
+        if len(loads) > 1:
+            rows = rows.repartitionById(len(loads), F.array_position(F.lit(list(loads)), F.col("load_id")).cast("int"))
+        rows = rows.drop("load_id") if loads else rows
         self._gained.add(rows.columns)
         draft = self._batches.folder.new_child("draft")
-        self._write(rows, draft)
+        self._write(rows, draft, as_dealt=len(loads) > 1)
         files = self._batches.write(name, draft=draft.name, files=list(draft.files(".parquet")))["files"]
         self._move_in(draft, files)
         draft.discard()

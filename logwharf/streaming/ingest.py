@@ -84,15 +84,15 @@ def land_atm_messages(
     """Write each batch of the ATM topic to ``folder`` as all-text Parquet, and quarantine what it rejects.
 
     ``source_id`` and ``source_position`` hold a row's topic partition and offset. With ``load``, a batch's files
-    are also appended to the landing table before the next batch begins, and are kept.
+    are also appended to the landing table before the next trigger begins, and are kept.
     """
 
-    def store(arrivals: DataFrame, load_id: str, _: list[str]) -> None:
+    def store(arrivals: DataFrame, name: str, loads: list[str]) -> None:
         # The files are bound for the landing table, so its spelling of the columns counts too.
         known = [*warehouse.landing.columns, *folder.columns()]
-        files = folder.write_batch(load_id, as_landing_rows(arrivals.drop("load_id"), known))
+        files = folder.write_batch(name, as_landing_rows(arrivals, known), loads)
         if load:
-            load_files(warehouse, folder.location, files, load_id)
+            load_files(warehouse, folder.location, files, name)
 
     admitted = admit_atm_messages(_with_ingest_time(messages, ingest_time), lenient=lenient)
-    return _start_landing(warehouse, slimmed(admitted), store, "atm_topic", trigger)
+    return _start_landing(warehouse, slimmed(admitted, *batch_columns(messages)), store, "atm_topic", trigger)

@@ -56,7 +56,8 @@ def stream_gzip_exports(
 
 def _land_topic(warehouse: Warehouse, data_dir: str, pace: Pace, time: datetime, *, by_minute: bool) -> LandingFolder:
     folder = LandingFolder(warehouse.root / "atm_files", by_minute=by_minute)
-    with replay_as_feed(archive.read_dataset(warehouse.spark, data_dir, "atm_messages"), pace.records) as messages:
+    archived = archive.read_dataset(warehouse.spark, data_dir, "atm_messages")
+    with replay_as_feed(archived, pace.records, pace.at_once) as messages:
         land_atm_messages(warehouse, messages.stream, folder, ingest_time=time).awaitTermination()
     return folder
 

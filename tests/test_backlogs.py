@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logwharf.catalogue import QUERIES
 from logwharf.sources.archive import DATASETS
@@ -112,3 +113,15 @@ def test_uploads_that_share_a_trigger_land_once_when_it_is_repeated(spark, wareh
         landed = rows_of(warehouse.landing.read().groupBy("load_id").count())
         assert_same_rows(landed, [("uploads_first_1", 1), ("uploads_first_3", 2)])
         assert rows_of(warehouse.quarantine.read(), "load_id") == [("uploads_first_1",)]
+
+
+def batches_in_each_file(warehouse):
+    files = warehouse.spark.read.parquet((warehouse.root / "atm_files").uri)
+    assert not {"load_id", "batch_key"} & set(files.columns)
+    counted = files.groupBy("_metadata.file_path").agg(F.expr("count(DISTINCT int(source_position) DIV 2) AS n"))
+    return [n for (n,) in rows_of(counted, "n")]
+
+
+def test_batches_that_share_a_trigger_keep_their_own_minute_files(triggers_of, warehouse):
+    assert triggers_of("ingest_atm_stream") == 3
+    assert batches_in_each_file(warehouse) == [1] * 48
