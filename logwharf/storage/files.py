@@ -227,3 +227,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def parked(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the shared folder while several writes use them, and remove them afterwards.
+
+    For the parsed texts of a whole dataset. Spark's cache hardly compresses them, so that one cached partition would be
+    ten to twenty times the size of the input that it came from.
+    """
+    folder = scratch_folder(rows.sparkSession, "parked")
+    try:
+        rows.write.parquet(folder.uri)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    finally:
+        folder.discard()
