@@ -7,6 +7,7 @@ from logwharf.storage.files import run_folder
 
 PARSING_EVERYTHING = [
     "exports_to_structured",
+    "readmit_quarantined_lines",
 ]
 
 
