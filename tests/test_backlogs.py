@@ -85,6 +85,7 @@ LIVE_TABLES = [
     "stream_structured_events",
     "stream_session_totals",
     "stream_minute_volumes",
+    "stream_atm_latest_status",
 ]
 
 
