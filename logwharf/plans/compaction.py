@@ -1,12 +1,13 @@
 """Merge small landed files into a table with few, well-sized files per hour."""
 
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.operators.joins import join_summary
+from logwharf.sources.folders import list_files
 from logwharf.storage.files import Location, scratch_folder
 from logwharf.storage.landing import AfterLoad, GrowingTable, read_landed_files
 from logwharf.storage.warehouse import Warehouse
@@ -69,19 +70,23 @@ def _take_in(table: HourlyTable, small: DataFrame) -> None:
 def compact(
     warehouse: Warehouse, folder: Location, after: AfterLoad = AfterLoad(), files_per_pass: int = FILES_PER_PASS
 ) -> HourlyTable:
-    """Move the rows of all small files in ``folder``, unchanged, into the hourly table, some files at a time.
+    """Move the rows of all small files in ``folder``, unchanged, into the hourly table.
+
+    The files are opened ``files_per_pass`` at a time, but each hour is written once, however many passes bring it rows.
 
     Rows keep the name of their small file, and a file that an hour already holds is passed over. A run after a
     stop, or a later one with more files, therefore neither loses nor doubles rows. The small files are cleared
     only after their hours have been counted to hold all their rows.
     """
     after.check(folder)
-    table, pending = compacted_table(warehouse), folder.create().files(".parquet")
-    while files := list(islice(pending, files_per_pass)):
+    table = compacted_table(warehouse)
+    if files := list_files(folder.create(), "*.parquet"):
         # Opening small files is the costly part, so they are read once, into few large ones.
         gathered = scratch_folder(warehouse.spark, "small-files")
-        _with_hour(read_landed_files(folder, files)).write.parquet(gathered.uri)
-        _take_in(table, warehouse.spark.read.parquet(gathered.uri))
+        for start in range(0, len(files), files_per_pass):
+            rows = read_landed_files(folder, files[start : start + files_per_pass])
+            _with_hour(rows).write.mode("append").parquet(gathered.uri)
+        _take_in(table, warehouse.spark.read.option("mergeSchema", "true").parquet(gathered.uri))
         gathered.discard()
         after.apply(folder, files)
     return table

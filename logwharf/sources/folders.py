@@ -4,6 +4,7 @@ Content is only read where a plan uses it.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ def read_files(spark: SparkSession, folders: Sequence[str], pattern: str) -> Dat
     return files.selectExpr("*", _URI)
 
 
+def list_files(folder: Location, pattern: str) -> list[str]:
+    """The paths within ``folder`` of the files that ``read_files`` finds. Spark lists many subfolders in parallel."""
+    paths = (folder.relative(unquote(uri)) for uri in read_files(folder.spark, [folder.uri], pattern).inputFiles())
+    return sorted(path for path in paths if "/_" not in f"/{path}")
+
+
 def watch_files(folder: Location, pattern: str, **batch_limit: int) -> DataFrame:
     """A stream of the files that appear at any depth of ``folder``. ``batch_limit`` is one of Spark's own options."""
     return (

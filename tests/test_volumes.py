@@ -3,7 +3,10 @@
 import pytest
 
 from logwharf.catalogue import QUERIES
+from logwharf.plans import compaction
 from logwharf.storage.files import run_folder
+from logwharf.storage.tables import Table
+from tests.support import assert_same_rows, land_file, rows_of
 
 PARSING_EVERYTHING = [
     "exports_to_structured",
@@ -20,3 +23,19 @@ def test_the_parsed_records_of_a_whole_dataset_stay_out_of_the_cache(spark, arch
     sources = [file for rows in held if "members" in rows.columns for file in rows.inputFiles()]
     assert not [file for file in sources if archives["sample"] in file]
     assert not run_folder(spark).matches("parked-*")
+
+
+def test_compaction_writes_an_hour_once_however_many_passes_read_its_files(folder, warehouse, monkeypatch):
+    def counted(table, rows, **options):
+        written.append(rows.count())
+        insert(table, rows, **options)
+
+    small, insert, written = folder / "small", Table._insert, []
+    keys = {"a +%41.parquet": "kind", "minute=01/b.parquet": "Kind", "ç.parquet": "other", "_hour=1/d.parquet": "kind"}
+    for name, key in keys.items():
+        land_file(small, name, timestamp_str=["2025-03-20 22:01:00"], **{key: ["x"]})
+    monkeypatch.setattr(Table, "_insert", counted)
+    table = compaction.compact(warehouse, small, files_per_pass=1)
+    assert written == [3]
+    expected = [("a +%41.parquet", "x", None), ("minute=01/b.parquet", "x", None), ("ç.parquet", None, "x")]
+    assert_same_rows(rows_of(table.read(), "landed_file", "kind", "other"), expected)
