@@ -126,3 +126,8 @@ def batches_in_each_file(warehouse):
 def test_batches_that_share_a_trigger_keep_their_own_minute_files(triggers_of, warehouse):
     assert triggers_of("ingest_atm_stream") == 3
     assert batches_in_each_file(warehouse) == [1] * 48
+
+
+def test_a_backlog_reaches_the_flat_folder_as_one_file_per_batch(triggers_of, warehouse):
+    assert triggers_of("ingest_atm_to_table", "atm_topic") == 3
+    assert batches_in_each_file(warehouse) == [1] * 24
