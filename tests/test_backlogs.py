@@ -86,6 +86,7 @@ LIVE_TABLES = [
     "stream_session_totals",
     "stream_minute_volumes",
     "stream_atm_latest_status",
+    "stream_atm_failure_rates",
 ]
 
 
