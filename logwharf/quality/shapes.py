@@ -9,7 +9,7 @@ from logwharf.functions.json_text import json_kind, object_members, outline, wit
 from logwharf.operators.all_text import filled_keys, widen
 from logwharf.operators.app_records import app_records
 from logwharf.operators.joins import join_summary
-from logwharf.storage.files import cached, settled
+from logwharf.storage.files import parked, settled
 from logwharf.storage.landing import LandingFolder
 
 
@@ -54,7 +54,7 @@ def land_with_outlines(folder: LandingFolder, texts_by_source: Mapping[str, Data
     """
     for source, texts in texts_by_source.items():
         records = with_members(texts, "text").where("is_record")
-        with cached(records.select("members", outline(F.col("text")).alias("record_outline"))) as batch:
+        with parked(records.select("members", outline(F.col("text")).alias("record_outline"))) as batch:
             added = [F.lit(source).alias("source_id"), "record_outline"]
             folder.write_batch(source, widen(batch, added, folder.columns()))
 

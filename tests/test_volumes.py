@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, land_file, rows_of
 PARSING_EVERYTHING = [
     "exports_to_structured",
     "readmit_quarantined_lines",
+    "landing_schema_union",
 ]
 
 
