@@ -24,7 +24,7 @@ from logwharf.session import tuned
 from logwharf.sources import archive
 from logwharf.sources.exports import day_to_ingest, days_between
 from logwharf.sources.replay import replay_as_landed_files, replay_as_share
-from logwharf.storage.files import cached, scratch_folder, settled
+from logwharf.storage.files import parked, scratch_folder, settled
 from logwharf.storage.landing import MINUTE_FOLDERS, AfterLoad
 from logwharf.storage.tables import one_of
 from logwharf.storage.warehouse import Warehouse
@@ -128,8 +128,8 @@ def resolve_event_times(
 def landing_all_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Some columns of the wide all-string table that has a column for every top-level key of the app records."""
     records = with_members(archive.app_lines(spark, data_dir), "line").where("is_record").select("line_id", "members")
-    with cached(records):
-        wide = Warehouse.scratch(spark, "all-text").save("app_records", widen(records, ["line_id"]))
+    with parked(records) as parsed:
+        wide = Warehouse.scratch(spark, "all-text").save("app_records", widen(parsed, ["line_id"]))
     shown = ("eventId", "customerId", "receivedAt", "retryCount", "debug", "attributes", "network", "experiments")
     return wide.select("line_id", *key_columns(wide, *shown))
 

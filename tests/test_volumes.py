@@ -12,6 +12,7 @@ PARSING_EVERYTHING = [
     "exports_to_structured",
     "readmit_quarantined_lines",
     "landing_schema_union",
+    "landing_all_text",
 ]
 
 
