@@ -23,7 +23,7 @@ LINES = [
 PATHS = [f"appId=APP/year=2025/month=03/day=10/{n % 2}.gz" for n in range(24)]
 UPLOADED = [line[-1] for line in LINES[:6]] * 4
 MESSAGES = [
-    (0, n, NOW, envelope(f"t{n % 9}", "failed" if n % 4 else "requested", f"2025-03-21T20:0{n % 2 * 5}:00Z"))
+    (0, n, NOW, envelope(f"t{n % 9}", "failed" if n % 2 else "requested", f"2025-03-21T20:0{n % 2 * 5}:00Z"))
     for n in range(48)
 ]
 
@@ -87,6 +87,7 @@ LIVE_TABLES = [
     "stream_minute_volumes",
     "stream_atm_latest_status",
     "stream_atm_failure_rates",
+    "stream_atm_unanswered",
 ]
 
 
