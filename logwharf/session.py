@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Python workers hold several copies of a batch, and ten thousand long texts make a large one.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Spark would list with a task per path, and a task's report is several times the size of one file's entry.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 LOCAL_TUNING = {
     # Listing day and minute folders in tasks only pays where each listing is a network call.

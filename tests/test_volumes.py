@@ -1,10 +1,14 @@
 """What keeps tasks small and work in proportion when the input is large."""
 
+import time
+
 import pytest
 
 from logwharf.catalogue import QUERIES
 from logwharf.plans import compaction
-from logwharf.storage.files import run_folder
+from logwharf.session import tuned
+from logwharf.sources.folders import watch_files
+from logwharf.storage.files import Location, run_folder
 from logwharf.storage.tables import Table
 from tests.support import assert_same_rows, land_file, rows_of
 
@@ -41,3 +45,20 @@ def test_compaction_writes_an_hour_once_however_many_passes_read_its_files(folde
     assert written == [3]
     expected = [("a +%41.parquet", "x", None), ("minute=01/b.parquet", "x", None), ("ç.parquet", None, "x")]
     assert_same_rows(rows_of(table.read(), "landed_file", "kind", "other"), expected)
+
+
+def test_many_landing_folders_are_listed_by_few_tasks(spark, folder):
+    session, context = tuned(spark.newSession()), spark.sparkContext
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+    for number in range(200):
+        land_file(folder, f"{number}/a.parquet", text=["x"])
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        watch_files(Location(session, folder.uri), "*.parquet")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    deadline = time.monotonic() + 30
+    while not (jobs := tracker.getJobIdsForGroup("listing")) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert {tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds} == {64}
