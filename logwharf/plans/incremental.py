@@ -40,9 +40,9 @@ class PublishedTable(LiveTable):
         """
         if days := set(self._history.state["unpublished"]):
             table = self.plain
-            with cached(self.merge(self.read_runs(days)).select(*table.columns)) as merged:
+            with cached(self.read_merged(days).select(*table.columns)) as merged:
                 from_elsewhere = join_summary(table.read(days), merged.select(*self.key), self.key, "left_anti")
-                if from_elsewhere.isEmpty():
+                if days.isdisjoint(table.partitions()) or from_elsewhere.isEmpty():
                     table.replace_partitions(self.shown(merged))
                 else:
                     table.rewrite(self.shown(merged).unionByName(from_elsewhere))

@@ -16,6 +16,10 @@ TUNING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Spark would list with a task per path, and a task's report is several times the size of one file's entry.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Log text grows tenfold as it is read, and a task that sorts a larger piece of it spills.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # In proportion to that, so that a task still takes 32 small files.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 LOCAL_TUNING = {
     # Listing day and minute folders in tasks only pays where each listing is a network call.

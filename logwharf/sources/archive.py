@@ -27,7 +27,7 @@ YEAR = 2025
 EXPORTS_INGEST_TIME = datetime(2025, 3, 17, 3)
 TOPIC_INGEST_TIME = datetime(2025, 3, 22, 3)
 
-# Spark does not cut a scan into pieces smaller than this.
+# A smaller piece of a scan seldom holds a row group of its own.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 

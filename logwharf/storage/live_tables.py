@@ -1,6 +1,7 @@
 """Tables that are current after every delivery, however late its rows, without being rewritten for it."""
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Collection, Iterator
 from itertools import count, takewhile
 
@@ -8,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwharf.storage.files import History, cached
-from logwharf.storage.tables import Partition, one_of
+from logwharf.storage.tables import Partition, Table, one_of
 from logwharf.storage.warehouse import Warehouse
 
 FAN_IN = 8
+# A delivery of more rows fills its files well enough without being shuffled a second time, by partition.
+MOST_ROWS_GATHERED = 100_000
 
 
 def _live_runs(n_deliveries: int) -> Iterator[str]:
@@ -20,6 +23,12 @@ def _live_runs(n_deliveries: int) -> Iterator[str]:
         yield from (f"{level}-{place}" for place in range(n_deliveries // FAN_IN**level % FAN_IN, 0, -1))
 
 
+class _Runs(Table):
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Only the live table knows whether a run is small enough to be worth gathering.
+        return rows
+
+
 class LiveTable(ABC):
     """A table that is merged on reading: the view ``name`` over the *runs* in the table ``<name>_runs``.
 
@@ -42,7 +51,7 @@ class LiveTable(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         folders = [self.partition, "run"] if self.partition else ["run"]
-        self.runs = warehouse.table(f"{self.name}_runs", f"{self.stored}, run string", folders)
+        self.runs = warehouse.table(f"{self.name}_runs", f"{self.stored}, run string", folders, _Runs)
         self._earlier = warehouse.journal(f"{self.name}/deliveries")
         self._history = History(warehouse.journal(f"{self.name}/states").folder, last=None, counts=[], unpublished=[])
         self._point_view_at_runs()
@@ -67,6 +76,13 @@ class LiveTable(ABC):
         """The stored rows of all partitions or some, not merged."""
         return self._rows_of([at for at in self._live_folders() if partitions is None or at[0] in partitions])
 
+    def read_merged(self, partitions: Collection[Partition]) -> DataFrame:
+        """One stored row per key of some partitions. A partition with a single run has that without a shuffle."""
+        n_runs = Counter(partition for partition, _ in self._live_folders())
+        several = {partition for partition in partitions if n_runs[partition] > 1}
+        rows = self.read_runs(set(partitions) - several)
+        return rows.unionByName(self.merge(self.read_runs(several))) if several else rows
+
     def apply(self, delivery: DataFrame, delivery_id: str) -> None:
         """Upsert a delivery, unless one of this id has been."""
         last = self.last_delivery
@@ -75,13 +91,13 @@ class LiveTable(ABC):
                 self._earlier.write(last)
             if self.partition:
                 with cached(self.condense(delivery)) as rows:
-                    touched = {value for (value,) in rows.select(self.partition).distinct().collect()}
-                    self._add_run(rows, touched, delivery_id)
+                    sizes = dict(rows.groupBy(self.partition).count().collect())
+                    self._add_run(rows, set(sizes), delivery_id, gather=sum(sizes.values()) <= MOST_ROWS_GATHERED)
             else:
                 self._add_run(self.condense(delivery), {None}, delivery_id)
         self._point_view_at_runs()
 
-    def _add_run(self, rows: DataFrame, touched: set[Partition], delivery_id: str) -> None:
+    def _add_run(self, rows: DataFrame, touched: set[Partition], delivery_id: str, *, gather: bool = True) -> None:
         counts, targets, merged_away = dict(self._history.state["counts"]), {}, []
         for partition in touched:
             before = set(_live_runs(counts.get(partition, 0)))
@@ -93,9 +109,10 @@ class LiveTable(ABC):
             rows = self.merge(rows.unionByName(self._rows_of(merged_away)))
         if self.partition:
             run = F.coalesce(*[F.when(one_of(self.partition, some), run) for run, some in targets.items()], F.lit(""))
-            self.runs.replace_partitions(rows.withColumn("run", run))
+            rows, replaced = rows.withColumn("run", run), ()
         else:
-            self.runs.replace_partitions(rows.withColumn("run", F.lit(*targets)), targets)
+            rows, replaced = rows.withColumn("run", F.lit(*targets)), targets
+        self.runs.replace_partitions(rows.hint("rebalance", *self.runs.partitioned_by) if gather else rows, replaced)
         unpublished = list(touched.union(self._history.state["unpublished"]))
         self._history.update(last=delivery_id, counts=list(counts.items()), unpublished=unpublished)
 

@@ -6,11 +6,12 @@ import pytest
 
 from logwharf.catalogue import QUERIES
 from logwharf.plans import compaction
+from logwharf.plans.incremental import StructuredEvents, TextCounts
 from logwharf.session import tuned
 from logwharf.sources.folders import watch_files
 from logwharf.storage.files import Location, run_folder
 from logwharf.storage.tables import Table
-from tests.support import assert_same_rows, land_file, rows_of
+from tests.support import assert_same_rows, land_file, record, rows_of, staged
 
 PARSING_EVERYTHING = [
     "exports_to_structured",
@@ -62,3 +63,37 @@ def test_many_landing_folders_are_listed_by_few_tasks(spark, folder):
     while not (jobs := tracker.getJobIdsForGroup("listing")) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert {tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds} == {64}
+
+
+def test_publishing_merges_only_the_days_that_have_several_runs(spark, warehouse, monkeypatch):
+    table, merged_days = StructuredEvents(warehouse), set()
+    table.apply(staged(spark, record(receivedAt=20), *[record(created="2025-03-11")] * 2), "first")
+    table.apply(staged(spark, record(name="buttonClick", receivedAt=10)), "second")
+    merge = table.merge
+    monkeypatch.setattr(table, "merge", lambda runs: merged_days.update(rows_of(runs, "tarih")) or merge(runs))
+    table.publish()
+    assert merged_days == {("2025-03-10",)}
+    expected = [("2025-03-10", "buttonClick"), ("2025-03-11", "viewStop")]
+    assert_same_rows(rows_of(table.plain.read(), "tarih", "eventdisplayname"), expected)
+
+
+def test_a_scan_is_cut_into_small_pieces_however_few_the_cores(spark, tmp_path):
+    session = tuned(spark.newSession())
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    (tmp_path / "lines.txt").write_bytes(b"line\n" * (8 << 20))
+    assert session.read.text(str(tmp_path)).rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize(("n_rows", "is_gathered"), [(10, True), (100_001, False)])
+def test_only_a_small_delivery_is_shuffled_again_by_day(spark, warehouse, monkeypatch, capsys, n_rows, is_gathered):
+    def explained(rows):
+        arrange(rows).explain()
+        return arrange(rows)
+
+    table = TextCounts(warehouse)
+    arrange = table.runs._arranged
+    monkeypatch.setattr(table.runs, "_arranged", explained)
+    text = "to_json(named_struct('clientCreationDate', '2025-03-10', 'n', id)) AS log_text"
+    table.apply(spark.range(n_rows).selectExpr(text), "first")
+    assert ("REBALANCE" in capsys.readouterr().out) == is_gathered
+    assert table.read().count() == n_rows
