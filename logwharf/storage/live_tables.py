@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwharf.storage.files import History, cached
+from logwharf.storage.files import History, Location, cached
 from logwharf.storage.tables import Partition, Table, one_of
 from logwharf.storage.warehouse import Warehouse
 
@@ -16,6 +16,10 @@ FAN_IN = 8
 # A delivery of more rows fills its files well enough without being shuffled a second time, by partition.
 MOST_ROWS_GATHERED = 100_000
 
+_FIRST_RUN = "0-1"
+# Where the rows of a large delivery wait for a merge. No reader sees this run.
+_WAITING_RUN = "waiting"
+
 
 def _live_runs(n_deliveries: int) -> Iterator[str]:
     """The runs that hold so many deliveries, newest first: on each level as many as that digit in base ``FAN_IN``."""
@@ -89,32 +93,59 @@ class LiveTable(ABC):
         if delivery_id != last and self._earlier.read(delivery_id) is None:
             if last and self._earlier.read(last) is None:
                 self._earlier.write(last)
-            if self.partition:
-                with cached(self.condense(delivery)) as rows:
-                    sizes = dict(rows.groupBy(self.partition).count().collect())
-                    self._add_run(rows, set(sizes), delivery_id, gather=sum(sizes.values()) <= MOST_ROWS_GATHERED)
-            else:
-                self._add_run(self.condense(delivery), {None}, delivery_id)
+            touched, state = self._write(delivery), self._history.state
+            counts = Counter(dict(state["counts"])) + Counter(touched)
+            unpublished = list(touched.union(state["unpublished"]))
+            self._history.update(last=delivery_id, counts=list(counts.items()), unpublished=unpublished)
         self._point_view_at_runs()
 
-    def _add_run(self, rows: DataFrame, touched: set[Partition], delivery_id: str, *, gather: bool = True) -> None:
-        counts, targets, merged_away = dict(self._history.state["counts"]), {}, []
+    def _write(self, delivery: DataFrame) -> set[Partition]:
+        """Write the next run of each partition that a delivery touches, and return these partitions."""
+        rows = self.condense(delivery)
+        if not self.partition:
+            self._write_next_runs(rows, {None}, gather=True)
+            return {None}
+        if delivery.count() > MOST_ROWS_GATHERED:
+            return self._write_directly(rows)
+        with cached(rows):
+            touched = {partition for (partition,) in rows.select(self.partition).distinct().collect()}
+            self._write_next_runs(rows, touched, gather=True)
+        return touched
+
+    def _write_directly(self, rows: DataFrame) -> set[Partition]:
+        """Write rows that are too many to cache in a single pass, and tell their partitions by the new files."""
+        counts = dict(self._history.state["counts"])
+        runs = {at: next(_live_runs(n + 1)) if (n + 1) % FAN_IN else _WAITING_RUN for at, n in counts.items()}
+
+        def targets() -> dict[Partition, Location]:
+            return {at: folder for (at, run), folder in self.runs.folders().items() if run == runs.get(at, _FIRST_RUN)}
+
+        old_files = {at: folder.any_entry() for at, folder in targets().items()}
+        self.runs.replace_partitions(rows.withColumn("run", self._run_of_row(runs)))
+        untouched = {at for at, old_file in old_files.items() if old_file and old_file.exists()}
+        touched = {at for at, folder in targets().items() if at not in untouched and folder.any_entry()}
+        if due := {at for at in touched if runs.get(at) == _WAITING_RUN}:
+            self._write_next_runs(self._rows_of([(at, _WAITING_RUN) for at in due]), due)
+        return touched
+
+    def _write_next_runs(self, rows: DataFrame, touched: set[Partition], *, gather: bool = False) -> None:
+        counts, runs, merged_away = dict(self._history.state["counts"]), {}, []
         for partition in touched:
-            before = set(_live_runs(counts.get(partition, 0)))
-            counts[partition] = counts.get(partition, 0) + 1
-            new, *staying = _live_runs(counts[partition])
-            targets.setdefault(new, []).append(partition)
-            merged_away += [(partition, run) for run in before.difference(staying)]
+            n_deliveries = counts.get(partition, 0)
+            runs[partition], *staying = _live_runs(n_deliveries + 1)
+            merged_away += [(partition, run) for run in _live_runs(n_deliveries) if run not in staying]
         if merged_away:
             rows = self.merge(rows.unionByName(self._rows_of(merged_away)))
-        if self.partition:
-            run = F.coalesce(*[F.when(one_of(self.partition, some), run) for run, some in targets.items()], F.lit(""))
-            rows, replaced = rows.withColumn("run", run), ()
-        else:
-            rows, replaced = rows.withColumn("run", F.lit(*targets)), targets
+        rows, replaced = rows.withColumn("run", self._run_of_row(runs)), () if self.partition else [runs[None]]
         self.runs.replace_partitions(rows.hint("rebalance", *self.runs.partitioned_by) if gather else rows, replaced)
-        unpublished = list(touched.union(self._history.state["unpublished"]))
-        self._history.update(last=delivery_id, counts=list(counts.items()), unpublished=unpublished)
+
+    def _run_of_row(self, runs: Mapping[Partition, str]) -> Column:
+        """The run that ``runs`` names for a row's partition, or else the first."""
+        if not self.partition:
+            return F.lit(runs[None])
+        sharing = {run: [at for at in runs if runs[at] == run] for run in set(runs.values())}
+        named = [F.when(one_of(self.partition, partitions), run) for run, partitions in sharing.items()]
+        return F.coalesce(*named, F.lit(_FIRST_RUN))
 
     def _live_folders(self) -> list[tuple[Partition, str]]:
         return [(partition, run) for partition, n in self._history.state["counts"] for run in _live_runs(n)]

@@ -113,6 +113,10 @@ class Table:
             return []
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clause(where)}").collect()]
 
+    def folders(self) -> dict[tuple[Partition, ...], Location]:
+        """The folders that the catalog knows, by their values of all partition columns."""
+        return {tuple(_values_of_folder(folder)): self.location / folder for folder in self._folders()}
+
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog knows."""
         return {_values_of_folder(folder)[0] for folder in self._folders()}

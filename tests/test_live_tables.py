@@ -83,3 +83,20 @@ def test_the_view_covers_stops_and_takes_any_text_as_a_day(spark, warehouse):
     assert_same_rows(rows_of(table.read(), "tarih", "eventid"), [(day, "e1") for day in (DAY, *days)])
     assert table.publish() == {DAY, *days}
     assert_same_rows(rows_of(warehouse.structured.read()), rows_of(table.read()))
+
+
+def test_large_deliveries_skip_the_cache_and_count_once_across_merges_and_stops(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(live_tables, "FAN_IN", 2)
+    monkeypatch.setattr(live_tables, "MOST_ROWS_GATHERED", 0)
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda _: pytest.fail("a large delivery was cached"))
+    table = FirstReceivedEvents(warehouse)
+    # The third delivery misses days whose next folder still holds a run that has been merged away.
+    for number, days in enumerate([(DAY, None, "a/b=c"), (DAY, None, ""), ("", "a/b=c"), (DAY,)]):
+        lines = staged(spark, *(record(created=day, receivedAt=9 - number) for day in days))
+        lines = lines.selectExpr("*", f"bigint({number}) AS line_id")
+        with stopped_at(History, "update"):
+            table.apply(lines, str(number))
+        table.apply(lines, str(number))
+    expected = [(DAY, 3, 3), (None, 1, 2), ("", 2, 2), ("a/b=c", 2, 2)]
+    assert_same_rows(rows_of(table.read(), "tarih", "line_id", "n_copies"), expected)
+    assert table.read_runs().count() == 5
