@@ -10,7 +10,7 @@ from logwharf import schemas
 from logwharf.operators import events
 from logwharf.operators.joins import join_summary
 from logwharf.plans.ingest import unfinished_loads
-from logwharf.storage.files import History, cached
+from logwharf.storage.files import History, parked
 from logwharf.storage.live_tables import LiveTable
 from logwharf.storage.tables import Partition, Table
 from logwharf.storage.warehouse import Warehouse
@@ -40,7 +40,7 @@ class PublishedTable(LiveTable):
         """
         if days := set(self._history.state["unpublished"]):
             table = self.plain
-            with cached(self.read_merged(days).select(*table.columns)) as merged:
+            with parked(self.read_merged(days).select(*table.columns)) as merged:
                 from_elsewhere = join_summary(table.read(days), merged.select(*self.key), self.key, "left_anti")
                 if days.isdisjoint(table.partitions()) or from_elsewhere.isEmpty():
                     table.replace_partitions(self.shown(merged))

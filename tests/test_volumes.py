@@ -97,3 +97,12 @@ def test_only_a_small_delivery_is_shuffled_again_by_day(spark, warehouse, monkey
     table.apply(spark.range(n_rows).selectExpr(text), "first")
     assert ("REBALANCE" in capsys.readouterr().out) == is_gathered
     assert table.read().count() == n_rows
+
+
+def test_publishing_keeps_the_merged_days_out_of_the_cache(spark, warehouse, monkeypatch):
+    table = StructuredEvents(warehouse)
+    table.apply(staged(spark, record("view"), record("stop", "clientSessionStop")), "first")
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda _: pytest.fail("whole days were cached"))
+    table.publish()
+    assert rows_of(table.plain.read(), "eventid") == [("view",)]
+    assert not run_folder(spark).matches("parked-*")
