@@ -103,7 +103,8 @@ class LiveTable(ABC):
         """Write the next run of each partition that a delivery touches, and return these partitions."""
         rows = self.condense(delivery)
         if not self.partition:
-            self._write_next_runs(rows, {None}, gather=True)
+            # With a single folder to fill, gathering would only hand the rows of all tasks to one.
+            self._write_next_runs(rows, {None})
             return {None}
         if delivery.count() > MOST_ROWS_GATHERED:
             return self._write_directly(rows)

@@ -8,7 +8,7 @@ import pytest
 from logwharf.plans.incremental import StructuredEvents, TextCounts
 from logwharf.sources.replay import Feed
 from logwharf.storage import live_tables
-from logwharf.storage.files import History
+from logwharf.storage.files import History, Location
 from logwharf.storage.warehouse import Warehouse
 from logwharf.streaming.app_tables import FirstReceivedEvents, MinuteVolumes, SessionTotals
 from logwharf.streaming.atm_tables import FailureRates, LatestStatus, UnansweredRequests
@@ -100,3 +100,25 @@ def test_large_deliveries_skip_the_cache_and_count_once_across_merges_and_stops(
     expected = [(DAY, 3, 3), (None, 1, 2), ("", 2, 2), ("a/b=c", 2, 2)]
     assert_same_rows(rows_of(table.read(), "tarih", "line_id", "n_copies"), expected)
     assert table.read_runs().count() == 5
+
+
+UNPARTITIONED = [
+    SessionTotals,
+]
+
+
+@pytest.mark.parametrize("kind", UNPARTITIONED, ids=lambda kind: kind.name)
+def test_new_and_merged_runs_are_written_by_several_tasks(spark, folder, monkeypatch, kind):
+    monkeypatch.setattr(live_tables, "FAN_IN", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    times = [f"{DAY}T08:{minute:02d}:00Z" for minute in range(40)]
+    rows = [(record(at, created=at), envelope(at, "failed", at), n) for n, at in enumerate(times)]
+    delivery = session.createDataFrame(rows, "log_text string, msg_value string, offset_no long").selectExpr(
+        "*", "0L AS partition_no", "'APP' AS app_id", f"date('{DAY}') AS folder_day"
+    )
+    table = kind(Warehouse(Location(session, folder.uri)))
+    for run in ("0-1", "1-1"):
+        table.apply(delivery, run)
+        assert len(data_files(table.runs.location / f"run={run}")) > 1
+        assert table.read_runs().count() == 40
