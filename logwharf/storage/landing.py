@@ -81,12 +81,14 @@ class LandingTable(GrowingTable):
         return rows
 
 
-def read_landed_files(folder: Location, files: Sequence[str]) -> DataFrame:
+def read_landed_files(folder: Location, files: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Landed files, given by their paths within ``folder``, as one table with the union of their columns.
 
     ``landed_file`` names the file of each row, unless the row already carries the name of an earlier one.
+    A caller who knows the ``columns`` spares a look at each file.
     """
-    rows = folder.spark.read.option("mergeSchema", "true").parquet(*[f"{folder}/{path}" for path in files])
+    reader = folder.spark.read.schema(_strings(columns)) if columns else folder.spark.read.option("mergeSchema", "true")
+    rows = reader.parquet(*[f"{folder}/{path}" for path in files])
     own_name = folder.path_within(F.col("_metadata.file_path"))
     has_earlier_name = "landed_file" in rows.columns
     return rows.withColumn("landed_file", F.coalesce("landed_file", own_name) if has_earlier_name else own_name)

@@ -89,10 +89,10 @@ def land_atm_messages(
 
     def store(arrivals: DataFrame, name: str, loads: list[str]) -> None:
         # The files are bound for the landing table, so its spelling of the columns counts too.
-        known = [*warehouse.landing.columns, *folder.columns()]
-        files = folder.write_batch(name, as_landing_rows(arrivals, known), loads)
+        rows = as_landing_rows(arrivals, [*warehouse.landing.columns, *folder.columns()])
+        files = folder.write_batch(name, rows, loads)
         if load:
-            load_files(warehouse, folder.location, files, name)
+            load_files(warehouse, folder.location, files, name, rows.columns)
 
     admitted = admit_atm_messages(_with_ingest_time(messages, ingest_time), lenient=lenient)
     return _start_landing(warehouse, slimmed(admitted, *batch_columns(messages)), store, "atm_topic", trigger)

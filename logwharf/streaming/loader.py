@@ -25,9 +25,14 @@ FILES_PER_BATCH = 10_000
 _FILE_ERROR = "FAILED_READ_FILE"
 
 
-def load_files(warehouse: Warehouse, folder: Location, files: Sequence[str], load_id: str) -> None:
-    """Make landed files, given by their paths within ``folder``, one load of the landing table."""
-    rows = read_landed_files(folder, files).drop(*MINUTE_FOLDERS).withColumn("load_id", F.lit(load_id))
+def load_files(
+    warehouse: Warehouse, folder: Location, files: Sequence[str], load_id: str, columns: Sequence[str] = ()
+) -> None:
+    """Make landed files, given by their paths within ``folder``, one load of the landing table.
+
+    Their ``columns`` are looked up in the files unless they are given.
+    """
+    rows = read_landed_files(folder, files, columns).drop(*MINUTE_FOLDERS).withColumn("load_id", F.lit(load_id))
     time = F.col("timestamp_str") if "timestamp_str" in rows.columns else F.lit("")
     warehouse.landing.load(rows.select("*", *minute_columns(time)))
 

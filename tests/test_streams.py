@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from logwharf.plans.incremental import TextCounts
 from logwharf.sources import topic
@@ -144,6 +145,19 @@ def test_one_consumer_writes_and_loads_once_across_a_stop_in_between(folder, war
         assert rows_of(rows, "timestamp") == [("2025-03-21 20:00:00.250",)]
 
 
+def test_the_consumer_loads_its_own_files_without_inferring_their_columns(folder, warehouse, monkeypatch):
+    messages, flat = FileTopic(folder), LandingFolder(folder / "flat", by_minute=False)
+    messages.send(envelope(level="INFO"))
+    messages.send(envelope(Level="other", agentBuild=412))
+    option, asked = DataFrameReader.option, []
+    monkeypatch.setattr(DataFrameReader, "option", lambda *given: asked.append(given[1]) or option(*given))
+    ingest.land_atm_messages(warehouse, messages.stream, flat, load=True).awaitTermination()
+    assert "mergeSchema" not in asked
+    written = flat.read()
+    assert_same_rows(rows_of(warehouse.landing.read(), *written.columns), rows_of(written))
+    assert_same_rows(rows_of(written, "source_position", "agentBuild"), [("0", ""), ("1", "412")])
+
+
 def test_topic_messages_reach_folder_and_table_once_with_keys_of_later_batches(folder, warehouse):
     def consume():
         ingest.land_atm_messages(warehouse, messages.stream, flat).awaitTermination()
