@@ -17,7 +17,7 @@ from logwharf.operators.admission import admit_app_lines
 from logwharf.operators.all_text import key_columns, time_texts, widen
 from logwharf.operators.envelopes import open_envelopes, transaction_messages
 from logwharf.operators.flatten import flatten_records
-from logwharf.operators.joins import count_by, counts_side_by_side, join_summary
+from logwharf.operators.joins import count_by, counts_side_by_side, join_summary, narrowed_to_keys_of
 from logwharf.plans import compaction, incremental, ingest, maintenance, recovery, workflow
 from logwharf.schemas import EVENT_KEY, HEADLINE_COLUMNS, MESSAGE_KEY
 from logwharf.session import tuned
@@ -97,7 +97,8 @@ def readmit_quarantined_lines(
     recovery.readmit_lines(warehouse, event_time)
     landed = warehouse.landing.read([f"{recovery.READMITTED}_archive"])
     texts = landed.selectExpr("bigint(source_position) AS line_id", "timestamp_str", "parsed_message AS log_text")
-    first_copies = events.first_received(incremental.StructuredEvents(warehouse).read_runs())
+    runs = incremental.StructuredEvents(warehouse).read_runs()
+    first_copies = events.first_received(narrowed_to_keys_of(runs, events.parse_events(texts), EVENT_KEY))
     in_table = join_summary(first_copies, warehouse.structured.read().select(*EVENT_KEY), EVENT_KEY, "left_semi")
     fates = join_summary(events.with_day(texts), in_table.selectExpr("log_text", "true AS in_structured"), ["log_text"])
     return (

@@ -22,7 +22,7 @@ from logwharf.plans.ingest import unfinished_loads
 from logwharf.schemas import MESSAGE_KEY
 from logwharf.sources.exports import app_of, finished_exports, with_origin
 from logwharf.sources.gzip_lines import unpack_damaged_files
-from logwharf.storage.files import cached, settled
+from logwharf.storage.files import cached, parked, settled
 from logwharf.storage.tables import Table
 from logwharf.storage.warehouse import Warehouse
 
@@ -81,7 +81,7 @@ def readmit_lines(warehouse: Warehouse, event_time: datetime) -> None:
             "ingest_ts": moment(event_time),
             "load_id": F.concat(F.lit(f"{READMITTED}_"), "load_id"),
         }
-        with cached(slimmed(admit_app_lines(lines.withColumns(labels), lenient=True), "app_id", "load_id")) as arrivals:
+        with parked(slimmed(admit_app_lines(lines.withColumns(labels), lenient=True), "app_id", "load_id")) as arrivals:
             warehouse.landing.load(as_landing_rows(arrivals, warehouse.landing.columns))
         marked = F.when(is_waiting, READMITTED).otherwise(F.col("reason"))
         quarantine.rewrite(quarantine.read(loads).withColumn("reason", marked))

@@ -2,16 +2,20 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from logwharf.catalogue import QUERIES
+from logwharf.operators import events
 from logwharf.plans import compaction
 from logwharf.plans.incremental import StructuredEvents, TextCounts
 from logwharf.session import tuned
+from logwharf.sources.archive import DATASETS
 from logwharf.sources.folders import watch_files
+from logwharf.storage import live_tables
 from logwharf.storage.files import Location, run_folder
 from logwharf.storage.tables import Table
-from tests.support import assert_same_rows, land_file, record, rows_of, staged
+from tests.support import DAY, assert_same_rows, land_file, record, rows_of, staged
 
 PARSING_EVERYTHING = [
     "exports_to_structured",
@@ -106,3 +110,19 @@ def test_publishing_keeps_the_merged_days_out_of_the_cache(spark, warehouse, mon
     table.publish()
     assert rows_of(table.plain.read(), "eventid") == [("view",)]
     assert not run_folder(spark).matches("parked-*")
+
+
+def test_a_readmission_caches_no_large_load_and_reports_from_its_own_events(spark, tmp_path, monkeypatch):
+    # The unreadable time is made up for the test.
+    untimed = {"@timestamp": "soon", "receivedAt": 2}
+    texts = [record("new", **untimed), record("old", **untimed), record("old", receivedAt=1), record("other")]
+    lines = [(n, "APP", DAY, "a.gz", text) for n, text in enumerate(texts)]
+    archived = spark.createDataFrame(lines, DATASETS["app_log_lines"])
+    pq.write_table(archived.toArrow(), tmp_path / "app_log_lines.parquet")
+    rank, ranked = events.first_received, []
+    monkeypatch.setattr(events, "first_received", lambda copies: ranked.append(copies) or rank(copies))
+    monkeypatch.setattr(live_tables, "MOST_ROWS_GATHERED", 0)
+    monkeypatch.setattr(type(archived), "persist", lambda _: pytest.fail("a whole load was cached"))
+    fates = QUERIES["readmit_quarantined_lines"](spark, str(tmp_path))
+    assert_same_rows(rows_of(fates, "line_id", "readmitted", "in_structured"), [(0, True, True), (1, True, False)])
+    assert_same_rows(rows_of(ranked[-1], "eventid"), [("new",), ("old",)])
