@@ -105,6 +105,7 @@ def test_large_deliveries_skip_the_cache_and_count_once_across_merges_and_stops(
 UNPARTITIONED = [
     SessionTotals,
     MinuteVolumes,
+    LatestStatus,
 ]
 
 
