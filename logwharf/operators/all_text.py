@@ -4,7 +4,7 @@ Because every column is text, batches always fit together, whatever types the ap
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,19 +74,27 @@ def filled_keys(rows: DataFrame) -> Column:
     return F.array_compact(F.array(*named)).cast("array<string>")
 
 
-def discover_columns(records: DataFrame, known: Collection[str] = ()) -> dict[str, str]:
+def discover_columns(
+    records: DataFrame, known: Collection[str] = (), key_counts: Mapping[str, int] | None = None
+) -> dict[str, str]:
     """The column for each key in ``members``. Of two spellings of a new key, the commoner gets the plain name."""
-    shapes = records.groupBy(F.map_keys("members").alias("keys")).count()
-    keys = shapes.select(F.explode("keys").alias("key"), "count").groupBy("key").sum("count").collect()
-    return name_columns([key for _, key in sorted((-count, key) for key, count in keys)], known)
-
-
-def widen(records: DataFrame, added: Sequence[Column | str], known: Collection[str] = ()) -> DataFrame:
+    if key_counts is None:
+        shapes = records.groupBy(F.map_keys("members").alias("keys")).count()
+        key_counts = dict(shapes.select(F.explode("keys").alias("key"), "count").groupBy("key").sum("count").collect())
+    return name_columns(sorted(key_counts, key=lambda key: (-key_counts[key], key)), known)
+
+
+def widen(
+    records: DataFrame,
+    added: Sequence[Column | str],
+    known: Collection[str] = (),
+    key_counts: Mapping[str, int] | None = None,
+) -> DataFrame:
     """The ``added`` columns and one string column per key in ``members``; absent keys and nulls become ``''``.
 
-    This reads ``records`` once to find the keys, so they are best cached.
+    Unless ``key_counts`` says how often each key occurs, this reads ``records`` once more, so they are best cached.
     """
-    members, columns = F.col("members"), discover_columns(records, known)
+    members, columns = F.col("members"), discover_columns(records, known, key_counts)
     return records.select(*added, *[F.coalesce(members[key], F.lit("")).alias(name) for key, name in columns.items()])
 
 
@@ -107,7 +115,9 @@ def minute_columns(timestamp_str: Column) -> list[Column]:
     ]
 
 
-def as_landing_rows(arrivals: DataFrame, known: Collection[str] = ()) -> DataFrame:
+def as_landing_rows(
+    arrivals: DataFrame, known: Collection[str] = (), key_counts: Mapping[str, int] | None = None
+) -> DataFrame:
     """Accepted arrivals as all-text rows: origin, event minute, times, payload and a column per key."""
     passed_on = [name for name in ("source_id", "source_position", "app_id", "load_id") if name in arrivals.columns]
     added = [
@@ -116,4 +126,4 @@ def as_landing_rows(arrivals: DataFrame, known: Collection[str] = ()) -> DataFra
         millis_text(F.col("event_time")).alias("timestamp"),
         *time_texts(),
     ]
-    return widen(arrivals, added, known)
+    return widen(arrivals, added, known, key_counts)

@@ -4,6 +4,7 @@ No event is too late: a record lands under its own event time whenever it comes.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -24,8 +25,8 @@ from logwharf.streaming.loader import load_files
 
 log = logging.getLogger(__name__)
 
-# Takes the accepted arrivals of a trigger, its name, and the values of their ``load_id``, one per batch.
-_Store = Callable[[DataFrame, str, list[str]], None]
+# Takes the accepted arrivals of a trigger, the counts of their keys, its name, and the ``load_id`` of each batch.
+_Store = Callable[[DataFrame, Counter[str], str, list[str]], None]
 
 
 def _with_ingest_time(stream: DataFrame, fixed: datetime | None) -> DataFrame:
@@ -34,6 +35,23 @@ def _with_ingest_time(stream: DataFrame, fixed: datetime | None) -> DataFrame:
     return stream.withColumn("ingest_ts", batch_time if fixed is None else moment(fixed))
 
 
+def _take_stock(arrivals: DataFrame) -> tuple[Counter[str], Counter[str], Counter[str]]:
+    """The rows read and the rows rejected per load, and how often each key occurs in accepted ones, in one pass."""
+    is_rejected = F.col("reason").isNotNull()
+    keys = F.posexplode_outer(F.when(~is_rejected, F.map_keys("members"))).alias("place", "key")
+    # An arrival counts for its load only with its first key.
+    load_once = F.expr("if(place > 0, NULL, load_id)")
+    groups = arrivals.select("load_id", "reason", keys).groupBy(load_once, is_rejected, "key").count()
+    n_read, n_rejected, key_counts = Counter(), Counter(), Counter()
+    for load_id, are_rejected, key, count in groups.collect():
+        if load_id is not None:
+            n_read[load_id] += count
+            n_rejected[load_id] += count if are_rejected else 0
+        if key is not None:
+            key_counts[key] += count
+    return n_read, n_rejected, key_counts
+
+
 def _start_landing(
     warehouse: Warehouse, arrivals: DataFrame, store: _Store, name: str, trigger: Trigger
 ) -> StreamingQuery:
@@ -41,15 +59,14 @@ def _start_landing(
 
     def handle(batches: DataFrame, trigger_name: str) -> None:
         with cached(with_load_ids(batches, trigger_name)) as labelled, ThreadPoolExecutor(1) as aside:
-            counts = sorted(labelled.groupBy("load_id").agg(F.count("*"), F.count("reason")).collect())
-            has_rejected = any(n_rejected for _, _, n_rejected in counts)
+            n_read, n_rejected, key_counts = _take_stock(labelled)
             # The few rejected rows leave most cores idle, so they are written while the others land.
-            writes = aside.map(quarantine.replace_partitions, [rejected(labelled)] if has_rejected else [])
-            if loads := [load_id for load_id, n_read, n_rejected in counts if n_read > n_rejected]:
-                store(accepted(labelled), trigger_name, loads)
+            writes = aside.map(quarantine.replace_partitions, [rejected(labelled)] if n_rejected.total() else [])
+            if n_landed := n_read - n_rejected:
+                store(accepted(labelled), key_counts, trigger_name, sorted(n_landed))
             list(writes)
-        for load_id, n_read, n_rejected in counts or [(trigger_name, 0, 0)]:
-            log.info("%s: %d read, %d landed, %d rejected", load_id, n_read, n_read - n_rejected, n_rejected)
+        for load in sorted(n_read) or [trigger_name]:
+            log.info("%s: %d read, %d landed, %d rejected", load, n_read[load], n_landed[load], n_rejected[load])
 
     return start_batches(arrivals, handle, warehouse.checkpoint(name), trigger)
 
@@ -64,8 +81,8 @@ def land_app_lines(
 ) -> StreamingQuery:
     """Append each batch of a stream of export lines to the landing table, and quarantine what it rejects."""
 
-    def store(arrivals: DataFrame, *_) -> None:
-        warehouse.landing.load(as_landing_rows(arrivals, warehouse.landing.columns))
+    def store(arrivals: DataFrame, key_counts: Counter[str], *_) -> None:
+        warehouse.landing.load(as_landing_rows(arrivals, warehouse.landing.columns, key_counts))
 
     admitted = admit_app_lines(_with_ingest_time(with_origin(lines), ingest_time), lenient=lenient)
     return _start_landing(warehouse, slimmed(admitted, "app_id", *batch_columns(lines)), store, "app_exports", trigger)
@@ -87,9 +104,9 @@ def land_atm_messages(
     are also appended to the landing table before the next trigger begins, and are kept.
     """
 
-    def store(arrivals: DataFrame, name: str, loads: list[str]) -> None:
+    def store(arrivals: DataFrame, key_counts: Counter[str], name: str, loads: list[str]) -> None:
         # The files are bound for the landing table, so its spelling of the columns counts too.
-        rows = as_landing_rows(arrivals, [*warehouse.landing.columns, *folder.columns()])
+        rows = as_landing_rows(arrivals, [*warehouse.landing.columns, *folder.columns()], key_counts)
         files = folder.write_batch(name, rows, loads)
         if load:
             load_files(warehouse, folder.location, files, name, rows.columns)

@@ -177,6 +177,20 @@ def test_topic_messages_reach_folder_and_table_once_with_keys_of_later_batches(f
     assert sorted(rows_of(warehouse.quarantine.read(), "reason")) == [("no_value",), ("not_record",)]
 
 
+def test_one_pass_counts_the_rows_of_a_batch_and_finds_their_keys(spark, folder, warehouse, monkeypatch, caplog):
+    caplog.set_level("INFO", ingest.log.name)
+    messages, flat = FileTopic(folder), LandingFolder(folder / "flat", by_minute=False)
+    messages.send("{}", "{cut", envelope(time="soon", refused=1), envelope(Level="a"), *[envelope(level="b")] * 2)
+    frames, passes = type(spark.range(1)), []
+    group = frames.groupBy
+    monkeypatch.setattr(frames, "groupBy", lambda rows, *keys: passes.append(rows) or group(rows, *keys))
+    ingest.land_atm_messages(warehouse, messages.stream, flat).awaitTermination()
+    assert len(passes) == 1
+    assert [entry.args[1:] for entry in caplog.records if entry.name == ingest.log.name] == [(6, 4, 2)]
+    assert "refused" not in flat.columns()
+    assert_same_rows(rows_of(flat.read(), "level", "key___4c_evel"), [("", ""), ("", "a"), ("b", ""), ("b", "")])
+
+
 def test_the_loader_clears_a_file_only_after_loading_it_once(folder, warehouse):
     def load():
         load_folder(warehouse, landed, AfterLoad("archive", archive)).awaitTermination()
