@@ -106,6 +106,7 @@ UNPARTITIONED = [
     SessionTotals,
     MinuteVolumes,
     LatestStatus,
+    FailureRates,
 ]
 
 
