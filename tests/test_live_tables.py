@@ -107,6 +107,7 @@ UNPARTITIONED = [
     MinuteVolumes,
     LatestStatus,
     FailureRates,
+    UnansweredRequests,
 ]
 
 
