readmit_quarantined_lines: drop the refresh's needless passes

Symptom: Bringing the count and structured tables up to date read the landed rows four times, and copied both tables before publishing them.
Evidence: On 70,012 lines the query read 1,008,480 rows; 137,660 of them went to two counts that only chose how to write, and 118,379 to copies of days that needed no merge.
Fix: A refresh sizes up its loads once for both tables and stops reading as soon as it knows they are large; days that need no merge are published from the files they lie in.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2038 -> 1608 s, shuffle 8.06 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 11.08 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 8464 -> 6554 s, shuffle 48.76 -> 48.85 GB, spill 0.00 -> 0.00 GB, read 91.10 -> 66.44 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1700 -> 1504 s, shuffle 8.06 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 11.08 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from logwharf.operators import events
 from logwharf.operators.joins import join_summary
 from logwharf.plans.ingest import unfinished_loads
 from logwharf.storage.files import History, parked
-from logwharf.storage.live_tables import LiveTable
+from logwharf.storage.live_tables import LiveTable, is_large
 from logwharf.storage.tables import Partition, Table
 from logwharf.storage.warehouse import Warehouse
 
@@ -40,7 +41,9 @@ class PublishedTable(LiveTable):
         """
         if days := set(self._history.state["unpublished"]):
             table = self.plain
-            with parked(self.read_merged(days).select(*table.columns)) as merged:
+            # Parking spares each further read the merge. Single runs need none, and are read where they lie.
+            held = parked if self.with_several_runs(days) else nullcontext
+            with held(self.read_merged(days).select(*table.columns)) as merged:
                 from_elsewhere = join_summary(table.read(days), merged.select(*self.key), self.key, "left_anti")
                 if days.isdisjoint(table.partitions()) or from_elsewhere.isEmpty():
                     table.replace_partitions(self.shown(merged))
@@ -122,10 +125,12 @@ def take_in_new_loads(warehouse: Warehouse) -> set[Partition]:
     history = History(warehouse.journal("refreshes").folder, number=0, earlier=[], latest=[])
 
     def apply_latest() -> None:
-        if loads := history.state["latest"]:
+        loads, delivery_id = history.state["latest"], f"{_REFRESH}{history.state['number']:09d}"
+        if loads and any(table.last_delivery != delivery_id for table in tables):
             payloads = events.staged_payloads(warehouse.landing.read(loads))
+            large = is_large(payloads)
             for table in tables:
-                table.apply(payloads, f"{_REFRESH}{history.state['number']:09d}")
+                table.apply(payloads, delivery_id, large=large)
 
     apply_latest()
     taken = history.state["earlier"] + history.state["latest"]

@@ -27,6 +27,11 @@ def _live_runs(n_deliveries: int) -> Iterator[str]:
         yield from (f"{level}-{place}" for place in range(n_deliveries // FAN_IN**level % FAN_IN, 0, -1))
 
 
+def is_large(delivery: DataFrame) -> bool:
+    """Whether a delivery has more than ``MOST_ROWS_GATHERED`` rows. Unlike a count, this reads only until it knows."""
+    return bool(delivery.select().offset(MOST_ROWS_GATHERED).take(1))
+
+
 class _Runs(Table):
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Only the live table knows whether a run is small enough to be worth gathering.
@@ -80,33 +85,39 @@ class LiveTable(ABC):
         """The stored rows of all partitions or some, not merged."""
         return self._rows_of([at for at in self._live_folders() if partitions is None or at[0] in partitions])
 
+    def with_several_runs(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of ``partitions`` that have to be merged on reading."""
+        n_runs = Counter(partition for partition, _ in self._live_folders())
+        return {partition for partition in partitions if n_runs[partition] > 1}
+
     def read_merged(self, partitions: Collection[Partition]) -> DataFrame:
         """One stored row per key of some partitions. A partition with a single run has that without a shuffle."""
-        n_runs = Counter(partition for partition, _ in self._live_folders())
-        several = {partition for partition in partitions if n_runs[partition] > 1}
+        several = self.with_several_runs(partitions)
         rows = self.read_runs(set(partitions) - several)
         return rows.unionByName(self.merge(self.read_runs(several))) if several else rows
 
-    def apply(self, delivery: DataFrame, delivery_id: str) -> None:
-        """Upsert a delivery, unless one of this id has been."""
+    def apply(self, delivery: DataFrame, delivery_id: str, *, large: bool | None = None) -> None:
+        """Upsert a delivery, unless one of this id has been. A caller who knows if it ``is_large`` spares a look."""
         last = self.last_delivery
         if delivery_id != last and self._earlier.read(delivery_id) is None:
             if last and self._earlier.read(last) is None:
                 self._earlier.write(last)
-            touched, state = self._write(delivery), self._history.state
+            touched, state = self._write(delivery, large), self._history.state
             counts = Counter(dict(state["counts"])) + Counter(touched)
             unpublished = list(touched.union(state["unpublished"]))
             self._history.update(last=delivery_id, counts=list(counts.items()), unpublished=unpublished)
         self._point_view_at_runs()
 
-    def _write(self, delivery: DataFrame) -> set[Partition]:
+    def _write(self, delivery: DataFrame, large: bool | None) -> set[Partition]:
         """Write the next run of each partition that a delivery touches, and return these partitions."""
         rows = self.condense(delivery)
         if not self.partition:
             # With a single folder to fill, gathering would only hand the rows of all tasks to one.
             self._write_next_runs(rows, {None})
             return {None}
-        if delivery.count() > MOST_ROWS_GATHERED:
+        if large is None:
+            large = is_large(delivery)
+        if large:
             return self._write_directly(rows)
         with cached(rows):
             touched = {partition for (partition,) in rows.select(self.partition).distinct().collect()}

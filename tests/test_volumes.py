@@ -103,6 +103,13 @@ def test_only_a_small_delivery_is_shuffled_again_by_day(spark, warehouse, monkey
     assert table.read().count() == n_rows
 
 
+def test_a_large_delivery_is_recognised_without_reading_to_its_end(spark):
+    most = live_tables.MOST_ROWS_GATHERED
+    assert [live_tables.is_large(spark.range(n)) for n in (0, most, most + 1)] == [False, False, True]
+    delivery = spark.range(20 * most, numPartitions=40).where(f"assert_true(id < {5 * most}, 'read too far') IS NULL")
+    assert live_tables.is_large(delivery)
+
+
 def test_publishing_keeps_the_merged_days_out_of_the_cache(spark, warehouse, monkeypatch):
     table = StructuredEvents(warehouse)
     table.apply(staged(spark, record("view"), record("stop", "clientSessionStop")), "first")

@@ -4,6 +4,7 @@ import pytest
 
 from logwharf.operators import events
 from logwharf.plans import incremental, maintenance, workflow
+from logwharf.storage import live_tables
 from tests.support import assert_same_rows, data_files, record, rows_of, staged, stopped_at
 
 MONDAY, TUESDAY = "2025-03-10", "2025-03-11"
@@ -73,6 +74,43 @@ def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(warehouse):
     assert {file for file in data_files(warehouse.root) if TUESDAY in file} == quiet_files
 
 
+def test_a_refresh_sizes_up_new_loads_once_and_without_counting_them(spark, warehouse, monkeypatch):
+    land(warehouse, "first", record("view"), record("stop", "clientSessionStop"))
+    is_large, looks = live_tables.is_large, []
+    for module in (incremental, live_tables):
+        monkeypatch.setattr(module, "is_large", lambda rows: looks.append(rows) or is_large(rows))
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda _: pytest.fail("a load was read only to count it"))
+    assert incremental.take_in_new_loads(warehouse) == {MONDAY}
+    assert incremental.take_in_new_loads(warehouse) == set()
+    assert len(looks) == 1
+    assert stored_events(warehouse) == [(MONDAY, "view")]
+
+
+def test_publishing_copies_days_only_if_it_has_to_merge_them(spark, warehouse, monkeypatch):
+    table, park, copies = incremental.TextCounts(warehouse), incremental.parked, []
+    monkeypatch.setattr(incremental, "parked", lambda rows: copies.append(rows) or park(rows))
+    for n_runs, n_copies in [(1, 0), (2, 1)]:
+        table.apply(staged(spark, record()), f"delivery {n_runs}")
+        table.publish()
+        assert len(copies) == n_copies
+        assert rows_of(table.plain.read()) == [(record(), n_runs, MONDAY)]
+
+
+def test_refreshes_treat_null_keys_repeats_and_odd_texts_as_the_steps_do(warehouse):
+    keyless = [record(None), record(None, receivedAt=5), record(customerId=None), record(created=None)]
+    # The broken texts are made up for the test.
+    odd = [record(created=""), record("stop", "clientSessionStop", attributes={}), "{cut", "[]"]
+    loads = {"blank": [None, ""], "first": [*keyless, *odd] * 2, "second": [record(None, receivedAt=1), *keyless]}
+    for load_id, texts in loads.items():
+        land(warehouse, load_id, *texts)
+        incremental.take_in_new_loads(warehouse)
+    counts, structured = rows_of(warehouse.text_counts.read()), rows_of(warehouse.structured.read())
+    assert_same_rows(stored_events(warehouse), [(MONDAY, None), (MONDAY, "stop"), (None, "e1"), ("", "e1")])
+    workflow.run_steps(warehouse)
+    assert_same_rows(counts, rows_of(warehouse.text_counts.read()))
+    assert_same_rows(structured, rows_of(warehouse.structured.read()))
+
+
 def test_a_refresh_keeps_rows_whose_raw_files_are_gone(spark, warehouse):
     maintenance.merge_new_events(warehouse.structured, staged(spark, record("old1"), record("old2")))
     workflow.count_staged_texts(warehouse, staged(spark, record("old1")))
