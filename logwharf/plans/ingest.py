@@ -23,7 +23,7 @@ from logwharf.sources.exports import (
     with_origin,
 )
 from logwharf.sources.gzip_lines import unpack_whole_files
-from logwharf.storage.files import Location, cached, parked, scratch_folder
+from logwharf.storage.files import Location, cached, parked, scratch_folder, unsorted_writes
 from logwharf.storage.landing import LandingFolder
 from logwharf.storage.warehouse import Warehouse
 
@@ -56,7 +56,9 @@ def land(warehouse: Warehouse, arrivals: DataFrame, *, via_minute_files: bool =
 def land_export_lines(warehouse: Warehouse, lines: DataFrame, load_id: str, ingest_time: datetime) -> None:
     """Land lines that are unpacked already, in the form of the archived ``app_log_lines``, as one load."""
     labelled = with_origin(lines).withColumns({"ingest_ts": moment(ingest_time), "load_id": F.lit(load_id)})
-    with parked(slimmed(admit_app_lines(labelled), "app_id", "load_id")) as arrivals:
+    admitted = slimmed(admit_app_lines(labelled), "app_id", "load_id")
+    # Parked by reason, the rejected lines are read without the others. A few reasons and one load need no sorting.
+    with unsorted_writes(warehouse.spark), parked(admitted, by="reason") as arrivals:
         land(warehouse, arrivals)
 
 

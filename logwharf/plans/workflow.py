@@ -45,6 +45,8 @@ def count_staged_texts(warehouse: Warehouse, staged: DataFrame) -> None:
 def write_structured(table: Table, kept: DataFrame, days: Collection[Partition]) -> None:
     """Write structured first copies without their covered stops. Those of ``days`` that get no row are emptied."""
     with cached(kept) as rows:
+        # Fill the cache first. Its three readers would each start to fill it, and repeat the work on other executors.
+        rows.select().write.format("noop").mode("append").save()
         table.replace_partitions(events.drop_covered_stops(rows), days)
 
 

@@ -20,6 +20,7 @@ RUN_ID = uuid.uuid4()
 
 # Hadoop and Spark spell one file as file:/a and as file:///a.
 _SCHEME = r"^[\w+.-]+:/+"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Location:
@@ -230,15 +231,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def parked(rows: DataFrame) -> Iterator[DataFrame]:
+def parked(rows: DataFrame, by: str | None = None) -> Iterator[DataFrame]:
     """Keep ``rows`` in the shared folder while several writes use them, and remove them afterwards.
 
     For the parsed texts of a whole dataset. Spark's cache hardly compresses them, so that one cached partition would be
-    ten to twenty times the size of the input that it came from.
+    ten to twenty times the size of the input that it came from. Each value of the column ``by`` gets its own files,
+    so that a filter on it reads no others.
     """
     folder = scratch_folder(rows.sparkSession, "parked")
     try:
-        rows.write.parquet(folder.uri)
+        rows.write.parquet(folder.uri, partitionBy=by)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
     finally:
         folder.discard()
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, most_open: int = 8) -> Iterator[None]:
+    """For writes that fill only a few folders: a task keeps a file open in each instead of sorting its rows by folder.
+
+    This holds for the whole session while the block runs, so jobs on other threads need a session of their own. A limit
+    that the cluster or the caller has set stays as it is.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, most_open)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)

@@ -116,6 +116,26 @@ def test_every_key_gets_a_column_however_many_came_before(spark, warehouse):
     assert_same_rows(rows_of(landed, "junk1199", "network", "key__timestamp", "timestamp"), expected)
 
 
+def test_rejected_lines_are_read_without_the_accepted_ones(spark, warehouse, monkeypatch, capsys):
+    rejected = ingest.rejected
+    monkeypatch.setattr(ingest, "rejected", lambda arrivals: rejected(arrivals).explain() or rejected(arrivals))
+    ingest.land_export_lines(warehouse, export_lines(spark, ("a.gz", record()), ("a.gz", "{cut")), "first", NOW)
+    assert "PartitionFilters: [isnotnull(reason" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("fine", [[], [record(None, customerId=None), "{}"]])
+@pytest.mark.parametrize(
+    "refused",
+    [{}, {None: "damaged_file", "": "blank", "[]": "not_object", "{cut": "malformed", record(created="x"): "bad_time"}],
+)
+def test_each_line_lands_or_is_quarantined_as_often_as_it_came(spark, warehouse, fine, refused):
+    rows = [(7, "APP", DAY, "a.gz", line) for line in [*fine, *refused] * 2]
+    lines = spark.createDataFrame(rows, DATASETS["app_log_lines"]).coalesce(1)
+    ingest.land_export_lines(warehouse, lines, "first", NOW)
+    assert_same_rows(rows_of(warehouse.landing.read(), "parsed_message"), [(line,) for line in fine] * 2)
+    assert_same_rows(rows_of(warehouse.quarantine.read(), "raw", "reason"), [*refused.items()] * 2)
+
+
 def test_readmission_lands_each_line_once_across_stops(spark, warehouse):
     lines = export_lines(spark, *[("a.gz", line) for line in (record("fine"), "{cut", *[record(created="soon")] * 2)])
     ingest.land_export_lines(warehouse, lines, "first", NOW)

@@ -4,16 +4,17 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logwharf.catalogue import QUERIES
 from logwharf.operators import events
-from logwharf.plans import compaction
+from logwharf.plans import compaction, workflow
 from logwharf.plans.incremental import StructuredEvents, TextCounts
 from logwharf.session import tuned
 from logwharf.sources.archive import DATASETS
 from logwharf.sources.folders import watch_files
 from logwharf.storage import live_tables
-from logwharf.storage.files import Location, run_folder
+from logwharf.storage.files import Location, run_folder, unsorted_writes
 from logwharf.storage.tables import Table
 from tests.support import DAY, assert_same_rows, land_file, record, rows_of, staged
 
@@ -36,6 +37,27 @@ def test_the_parsed_records_of_a_whole_dataset_stay_out_of_the_cache(spark, arch
     assert not run_folder(spark).matches("parked-*")
 
 
+def test_first_copies_are_computed_once_before_their_readers_start(spark, warehouse, monkeypatch):
+    n_computed, drop, seen = spark.sparkContext.accumulator(0), events.drop_covered_stops, []
+    counted = F.udf(lambda event_id: n_computed.add(1) or event_id)
+    kept = events.structured_first_copies(staged(spark, record("view"), record("stop", "clientSessionStop")))
+    monkeypatch.setattr(events, "drop_covered_stops", lambda rows: seen.append(n_computed.value) or drop(rows))
+    workflow.write_structured(warehouse.structured, kept.withColumn("eventid", counted("eventid")), [])
+    assert seen == [2] and n_computed.value == 2
+    assert rows_of(warehouse.structured.read(), "eventid") == [("view",)]
+
+
+@pytest.mark.parametrize(("given", "used"), [(None, "8"), ("0", "0")])
+def test_unsorted_writes_leave_the_session_as_it_was(spark, given, used):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if given:
+        session.conf.set(setting, given)
+    with pytest.raises(OSError), unsorted_writes(session):
+        assert session.conf.get(setting) == used
+        raise OSError("the write failed")
+    assert session.conf.get(setting, None) == given
+
+
 def test_compaction_writes_an_hour_once_however_many_passes_read_its_files(folder, warehouse, monkeypatch):
     def counted(table, rows, **options):
         written.append(rows.count())
